@@ -15,9 +15,11 @@ from importlib import import_module, resources
 from pyspark.sql import DataFrame
 
 _PACKAGES = tuple(
-    f"leadloom.{name}" for name in ("sources", "plans", "jobs", "quality", "analytics", "streaming", "models")
+    f"leadloom.{name}"
+    for name in ("functions", "sources", "plans", "jobs", "quality", "analytics", "streaming", "models")
 )
 _PREFIX = "run_"
+_INCLUDE = re.compile(r"\$([a-z_]+)(?:\(([\w.]+)\))?")
 
 
 @cache
@@ -35,7 +37,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 @cache
 def _sql_files() -> dict[str, str]:
     return {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8").strip()
         for package in _PACKAGES
         for file in (resources.files(package) / "sql").iterdir()
     }
@@ -45,17 +47,11 @@ def has_sql(name: str) -> bool:
     return name in _sql_files()
 
 
-def sql_for(name: str) -> str:
-    """One statement over the input tables. A file may read from other files by name; they become its CTEs."""
-    files = _sql_files()
-    ordered: dict[str, str] = {}
+def sql_for(name: str, column: str | None = None) -> str:
+    """A file's SQL, ready to run over the input tables."""
+    return expand_sql(_sql_files()[name].replace("$0", column or ""))
 
-    def include(part: str) -> None:
-        for used in re.findall(r"\b(?:from|join)\s+(\w+)", files[part]):
-            if used in files and used not in ordered:
-                include(used)
-        ordered[part] = files[part]
 
-    include(name)
-    parts = ",\n".join(f"{part} as (\n{text})" for part, text in ordered.items())
-    return f"with {parts}\nselect * from {name}"
+def expand_sql(text: str) -> str:
+    """Fill in includes: `$other` is another file, and `$other(x)` is that file with the column x for its `$0`."""
+    return _INCLUDE.sub(lambda include: f"({sql_for(*include.groups())})", text)

@@ -12,7 +12,8 @@ DAYPARTS = ("Early Morning", "Morning", "Afternoon", "Evening", "Night", "Late N
 
 
 def _label_at(labels: Sequence[str], position: Column) -> Column:
-    return F.element_at(F.lit(list(labels)), position)
+    # Plain element_at takes its result on a literal array to be never null, and labels a null position too.
+    return F.try_element_at(F.lit(list(labels)), position)
 
 
 @dataclass(frozen=True)

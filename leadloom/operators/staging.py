@@ -3,11 +3,10 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.storage.folders import scratch_folder
+from leadloom.storage.folders import scratch_folder, temporary_folder
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -15,21 +14,19 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and gives later joins a measured size.
     """
-    path = scratch_folder(rows.sparkSession, "stage").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_files(rows, scratch_folder(rows.sparkSession, "stage").path)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for a `with` block, unless the caller already has. Lost blocks are recomputed from the lineage."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stage` for the length of a `with` block, so that a job that never ends doesn't pile up files."""
+    with temporary_folder(rows.sparkSession, "stage") as folder:
+        yield _through_files(rows, folder.path)
+
+
+def _through_files(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -112,7 +112,7 @@ def campaign_brand(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> D
     """
     activity = all_activity(leads, invoices).withColumn("side", F.when(F.col("brand").isNull(), F.col("is_lead")))
     by_status = {f"{status}_lead": F.lower("lead_status") == status for status in LEAD_STATUSES}
-    brands = tally(activity, ["utm_key", "brand", "side"], leads_where=by_status)
+    brands = tally(activity, ["utm_key", "brand", "side"], leads_where=by_status).fillna(0, "revenue")
     described = campaigns(sends, F.min("brand_name").alias("primary_brand"))
     return described.join(brands, "utm_key", "left").select(
         *described.columns,

@@ -15,9 +15,7 @@ def unattributed_keys(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -
     """What the campaign reports miss, per key. Rows without a key are always among it."""
     seen = {"first_seen": (F.min, "day"), "last_seen": (F.max, "day")}
     per_key = tally(all_activity(leads, invoices), ["utm_key"], also=seen).fillna(0, "revenue")
-    # An anti join would be pushed below the aggregation and shuffle every row of a hot key to one task.
-    send_counts = sends.groupBy("utm_key").agg(F.count("*").alias("sends"))
-    return per_key.join(send_counts, "utm_key", "left").where(F.col("sends").isNull()).drop("sends")
+    return per_key.join(sends.select("utm_key").distinct(), "utm_key", "left_anti")
 
 
 def utm_typo_matches(unattributed: DataFrame, sends: DataFrame) -> DataFrame:

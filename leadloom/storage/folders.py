@@ -2,13 +2,18 @@
 
 import json
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# This process's scratch folder under each shared root that it has used.
+_own_folders: dict[str, str] = {}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -45,13 +50,6 @@ class Folder:
         if self._file_system.exists(final) or not self._file_system.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def new_temporary_folder(self, prefix: str) -> "Folder":
-        """Make a subfolder with a fresh name. It, and nothing else, is removed when the application ends."""
-        made = self / f"{prefix}-{uuid4().hex}"
-        self._file_system.mkdirs(made._location())
-        self._file_system.deleteOnExit(made._location())
-        return made
-
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
@@ -61,13 +59,27 @@ class Folder:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A fresh folder that every executor can reach and that lasts as long as the application."""
-    return _application_folder(spark, _shared_root(spark)) / f"{purpose}-{uuid4().hex}"
-
-
-@cache
-def _application_folder(spark: SparkSession, root: str) -> Folder:
-    return Folder(spark, root).new_temporary_folder("leadloom")
+    """A fresh folder that every executor can reach and that lasts as long as the application.
+
+    All of them lie in one folder that this process makes under a random name. Only that is removed at the end.
+    """
+    root = _shared_root(spark)
+    if root not in _own_folders:
+        own = Folder(spark, root) / f"leadloom-{uuid4().hex}"
+        own._file_system.mkdirs(own._location())
+        own._file_system.deleteOnExit(own._location())
+        _own_folders[root] = own.path
+    return Folder(spark, _own_folders[root]) / f"{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A fresh scratch folder that is removed after the `with` block."""
+    made = scratch_folder(spark, purpose)
+    try:
+        yield made
+    finally:
+        made._file_system.delete(made._location(), True)
 
 
 def _shared_root(spark: SparkSession) -> str:

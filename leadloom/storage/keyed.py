@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.operators.sizing import estimated_bytes
 from leadloom.operators.skew import lookup_join
-from leadloom.operators.staging import cached
+from leadloom.operators.staging import staged
 from leadloom.storage.warehouse import Batch, Table, no_rows, partitions_of
 
 BUCKET_BYTES = 256 << 20
@@ -51,7 +51,7 @@ class KeyedTable:
         if buckets == 1 or needed >= 2 * buckets:
             self.table.replace(combine(stored, changes), self._bucket(needed), batch, {"buckets": needed})
             return
-        with cached(changes):
+        with staged(changes) as changes:
             touched = partitions_of(changes, self._bucket(buckets))
             merged = combine(self.table.read(touched), changes)
             self.table.replace_partitions(merged, self._bucket(buckets), touched, batch)

@@ -59,6 +59,10 @@ def _partition_name(partition_by: Column) -> Column:
     return F.coalesce(partition_by.cast("string"), F.lit("none"))
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class Table:
     """One stored table. `partition_by` is an integer or date expression; use the same one for every write."""
 
@@ -172,7 +176,7 @@ class Table:
             applied=previous.applied | ({batch.name: batch.sequence} if batch else {}),
             properties=previous.properties | dict(properties or {}),
         )
-        self._versions.write_json(f"{version.number:010d}.json", asdict(version))
+        self._versions.write_json(_version_file(version.number), asdict(version))
 
 
 class Warehouse:
@@ -192,6 +196,19 @@ class Warehouse:
         """Replace a table in full and return its rows as stored."""
         return self.table(name).replace(rows)
 
+    def store_model(self, name: str, save: Callable[[str], None]) -> None:
+        """Let `save(path)` write a model to a new folder, and then make that the published version."""
+        folder, versions = uuid4().hex, self.root / name / "versions"
+        save((self.root / name / "data" / folder).path)
+        versions.write_json(_version_file(len(versions.names()) + 1), {"folder": folder})
+
+    def model_path(self, name: str) -> str:
+        """Where the published version of a model lies."""
+        versions = self.root / name / "versions"
+        if not (published := versions.names()):
+            raise FileNotFoundError(f"Nothing has been published in {versions.path}")
+        return (self.root / name / "data" / versions.read_json(published[-1])["folder"]).path
+
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a view of the session, and return what it shows."""
         rows.createOrReplaceTempView(name)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from leadloom.operators.sizing import estimated_bytes
-from leadloom.operators.staging import cached
+from leadloom.operators.staging import staged
 from leadloom.session import shuffle_partitions, side_by_side, temporary_settings
 from leadloom.storage.folders import scratch_folder
 from leadloom.storage.warehouse import Batch, Warehouse
@@ -47,10 +47,9 @@ class StreamTarget:
         """Start or resume the stream `name`. A micro-batch that is retried comes with the same `Batch`."""
 
         def handle(output: DataFrame, batch_id: int) -> None:
-            with cached(output):
-                # State is committed by computing the batch: once in full, even if `write` finds nothing to do.
-                output.count()
-                write(output, Batch(name, batch_id))
+            # State is committed by computing the batch: once in full, however often `write` reads it.
+            with staged(output) as computed:
+                write(computed, Batch(name, batch_id))
 
         writer = (
             rows.writeStream.outputMode(mode)
