@@ -24,9 +24,7 @@ def latest_send_attribution(sends: DataFrame, leads: DataFrame, invoices: DataFr
     send_day = ["utm_key", "sent_date"]
     real_sends = sends.where(F.col("sent") > 0).dropna(subset=send_day)
     activity = all_activity(leads, invoices)
-    credited = as_of_join(
-        dated_with_key(activity), real_sends, "utm_key", "day", "sent_date", keys_like=activity.select("utm_key")
-    )
+    credited = as_of_join(dated_with_key(activity), real_sends, ["utm_key"], "day", "sent_date", keys_like=activity)
     next_day = F.lead("sent_date").over(Window.partitionBy("utm_key").orderBy("sent_date"))
     send_days = real_sends.groupBy(*send_day).agg(
         next_day.alias("next_sent_date"), F.sum("sent").alias("sent"), F.sum("cost").alias("cost")
@@ -73,7 +71,8 @@ def _touches(messages: DataFrame, purchase_days: DataFrame, lookback_days: int)
         F.date_sub(F.min("invoice_date"), lookback_days).alias("since"), F.max("invoice_date").alias("until")
     )
     read = with_known_phone(messages.dropna(subset=["read_at", "sent_at"])).withColumn("day", utc_date("sent_at"))
-    relevant = lookup_join(read, buying_spans, ["phone"]).where(F.col("day").between(F.col("since"), F.col("until")))
+    in_span = F.col("day").between(F.col("since"), F.col("until"))
+    relevant = lookup_join(read, buying_spans, ["phone"], keys_like=messages).where(in_span)
     order = F.struct("sent_at", "message_id")
     return (
         each_message_once(relevant, "phone", "day", "utm_key", "sent_at")

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadloom.functions.channels import crm_channel
-from leadloom.functions.dates import month_of
+from leadloom.functions.channels import OTHER_CHANNEL, crm_channel
+from leadloom.functions.dates import month_number, month_of
 from leadloom.functions.measures import or_zero, ratio, sale_key
 from leadloom.functions.text import display_name, email_id, phone_id
+from leadloom.operators.asof import as_of_join
 from leadloom.operators.components import connected_components
+from leadloom.operators.reshape import stack
 from leadloom.operators.skew import lookup_join
 from leadloom.operators.staging import with_computed
 from leadloom.plans.activity import purchases
 from leadloom.plans.cleaning import Dataset
+from leadloom.plans.monthly import monthly_sends
 
 # A contact on more leads than this belongs to a front desk or is a placeholder, and says nothing about a person.
 SHARED_CONTACT_LEADS = 100
@@ -55,6 +58,64 @@ def new_vs_repeat_revenue(invoices: DataFrame) -> DataFrame:
     )
 
 
+def customer_lifetime_value(sends: DataFrame, invoices: DataFrame) -> DataFrame:
+    """What the customers won in one month through one channel have spent per head so far, and what each cost.
+
+    There is a row for every month in which any of them bought. The cost is the channel's spend in the first month.
+    """
+    cohort = ["cohort_month", "channel"]
+    purchase = F.struct("invoice_date", F.coalesce(crm_channel(), F.lit(OTHER_CHANNEL)).alias("channel"))
+    months = (
+        customer_purchases(invoices)
+        .groupBy("customer", month_number("invoice_date").alias("month"))
+        .agg(F.sum("amount").alias("amount"), F.min(purchase).alias("first_of_month"))
+        .withColumn("first", F.min("first_of_month").over(Window.partitionBy("customer")))
+        .groupBy(
+            month_of("first.invoice_date").alias("cohort_month"),
+            "first.channel",
+            (F.col("month") - month_number("first.invoice_date")).alias("months_since"),
+        )
+        .agg(F.count("*").alias("active_customers"), F.sum("amount").alias("revenue"))
+    )
+    so_far = Window.partitionBy(*cohort).orderBy("months_since")
+    customers = F.first("active_customers").over(so_far)
+    spend = monthly_sends(sends).withColumnRenamed("month", "cohort_month")
+    return months.join(spend, cohort, "left").select(
+        *cohort,
+        "months_since",
+        customers.alias("customers"),
+        "active_customers",
+        "revenue",
+        (F.sum("revenue").over(so_far) / customers).alias("value_per_customer"),
+        (F.col("cost") / customers).alias("cost_per_customer"),
+    )
+
+
+def returns_by_sale_month(invoices: DataFrame) -> DataFrame:
+    """Refunds set against the month of the sale that they undo: the customer's latest earlier one of that model.
+
+    The dashboards book a refund when it is paid. Refunds for which no sale is found have a null `sale_month`.
+    """
+    item = ["invoice_costomer_number", "invoice_model_number"]
+    lines = with_computed(invoices, day=F.col("invoice_date"), amount=F.col("invoice_billing_amount"))
+    dated = lines.select(*item, "day", "amount", "invoice_brand_name").where(F.col("day").isNotNull())
+    amount = F.col("amount")
+    sold = dated.where(amount > 0).withColumnRenamed("day", "sold_on")
+    returned = as_of_join(dated.where(amount < 0), sold, item, "day", "sold_on", "left")
+    return (
+        stack([sold, returned])
+        .groupBy(month_of("sold_on").alias("sale_month"), display_name("invoice_brand_name").alias("brand"))
+        .agg(
+            F.sum(F.greatest(amount, F.lit(0))).alias("gross_revenue"),
+            F.sum(F.greatest(-amount, F.lit(0))).alias("refunded"),
+            F.sum(amount).alias("net_revenue"),
+            F.count_if(amount < 0).alias("return_lines"),
+            F.avg(F.datediff("day", "sold_on")).alias("mean_days_to_return"),
+        )
+        .withColumn("refund_rate", ratio("refunded", "gross_revenue"))
+    )
+
+
 def contact_identity_resolution(leads: DataFrame, shared_contact_leads: int = SHARED_CONTACT_LEADS) -> DataFrame:
     """Per lead, the person it belongs to: leads that share a phone or e-mail address, through chains of any length.
 
@@ -99,3 +160,14 @@ def run_new_vs_repeat_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_contact_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group leads into people by shared phones and e-mail addresses."""
     return contact_identity_resolution(Dataset(spark, data_dir).raw("leads_raw"))
+
+
+def run_customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow what each month's new customers go on to spend, next to what they cost to win."""
+    data = Dataset(spark, data_dir)
+    return customer_lifetime_value(data.sends, data.invoices)
+
+
+def run_returns_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each month's revenue per brand net of the refunds that its own sales led to."""
+    return returns_by_sale_month(Dataset(spark, data_dir).invoices)

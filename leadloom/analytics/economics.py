@@ -79,9 +79,7 @@ def kpi_cube(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFra
         "utm_key", month_of("sent_date").alias("month"), "business", send_channel().alias("channel"), "cost"
     )
     activity = all_activity(leads, invoices)
-    placed = lookup_join(
-        pool(activity, ["utm_key"]), keys.drop("cost"), ["utm_key"], keys_like=activity.select("utm_key")
-    )
+    placed = lookup_join(pool(activity, ["utm_key"]), keys.drop("cost"), ["utm_key"], keys_like=activity)
     additive = ("campaigns", "cost", "pooled_leads", "pooled_sales", "amount")
     cells = (
         stack([placed, keys.withColumn("campaigns", F.lit(1))])

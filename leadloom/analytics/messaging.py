@@ -8,6 +8,7 @@ from leadloom.functions.dates import MICROS_PER_HOUR, utc_date, utc_hour
 from leadloom.functions.measures import or_zero, ratio, wilson_lower_bound
 from leadloom.functions.text import phone_text
 from leadloom.operators.reshape import top_rows
+from leadloom.operators.skew import lookup_join
 from leadloom.operators.staging import with_computed
 from leadloom.operators.timeline import Timeline
 from leadloom.plans.cleaning import Dataset, each_message_once, with_known_phone
@@ -63,9 +64,8 @@ def recipient_best_daypart(messages: DataFrame) -> DataFrame:
 
 def message_fatigue(messages: DataFrame, hours: int = 168, top_band: int = 10) -> DataFrame:
     """Read rates by the messages that the recipient got in the preceding hours; `top_band` means that or more."""
-    addressed = with_known_phone(sent_messages(messages))
-    timeline = Timeline(addressed.select("phone"), "phone", "sent_at", "message_id")
-    once = each_message_once(addressed, "phone", "sent_at", "channel", "is_read")
+    timeline = Timeline(messages, "phone", "sent_at", "message_id")
+    once = each_message_once(with_known_phone(sent_messages(messages)), "phone", "sent_at", "channel", "is_read")
     return (
         timeline.with_recent_count(once, "prior_messages", hours * MICROS_PER_HOUR, top_band)
         .groupBy("channel", "prior_messages")
@@ -106,6 +106,24 @@ def send_log_reconciliation(sends: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def messages_after_opt_out(messages: DataFrame, error_code: str = "opted_out") -> DataFrame:
+    """Per campaign and channel, the messages sent to people after a delivery on that channel reported an opt-out."""
+    person = ["phone", "channel"]
+    addressed = with_known_phone(sent_messages(messages))
+    refusals = addressed.where(F.col("error_code") == error_code).groupBy(*person).agg(F.min("sent_at").alias("since"))
+    unwanted = lookup_join(addressed, refusals, person, keys_like=messages).where(F.col("sent_at") > F.col("since"))
+    return (
+        each_message_once(unwanted, "utm_key", *person, "sent_at", "delivered_at")
+        .groupBy("utm_key", "channel")
+        .agg(
+            F.count("*").alias("sent_count"),
+            F.count("delivered_at").alias("delivered_count"),
+            F.count_distinct("phone").alias("recipients"),
+            F.max("sent_at").alias("last_sent_at"),
+        )
+    )
+
+
 def run_best_send_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the three best weekday and hour slots per channel."""
     return best_send_slots(Dataset(spark, data_dir).messages)
@@ -125,3 +143,8 @@ def run_send_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """Check the send sheet's message counts against the log."""
     data = Dataset(spark, data_dir)
     return send_log_reconciliation(data.sends, data.messages)
+
+
+def run_messages_after_opt_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the campaigns that kept messaging people who had opted out."""
+    return messages_after_opt_out(Dataset(spark, data_dir).messages)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadloom.functions.channels import crm_channel
+from leadloom.functions.channels import OTHER_CHANNEL, crm_channel
 from leadloom.functions.dates import month_number, month_of
 from leadloom.functions.measures import or_zero
 from leadloom.operators.staging import with_computed
@@ -13,8 +13,6 @@ from leadloom.periods import AS_OF
 from leadloom.plans.activity import purchases
 from leadloom.plans.cleaning import Dataset
 
-OTHER_CHANNEL = "Other"
-
 
 def on_first_day(value: Column | str) -> Column:
     """Aggregate: the smallest non-null value among a lead's rows of its earliest `lead_date`."""

@@ -14,28 +14,48 @@ from leadloom.plans.cleaning import Dataset
 from leadloom.plans.monthly import monthly_results
 
 
-def monthly_kpi_trend(results: DataFrame) -> DataFrame:
-    """Growth, year-to-date revenue and channel share, from `monthly_results` or the stored channel report."""
+def _months_earlier(figure: Column | str, months: int) -> Column:
+    # A range frame finds exactly that month, where lag would bridge a gap with an older one.
     by_month = Window.partitionBy("crm_channel").orderBy(month_number("crm_month"))
+    return F.sum(figure).over(by_month.rangeBetween(-months, -months))
 
-    def against(figure: str, months_back: int) -> Column:
-        # A range frame finds exactly that month, where lag would bridge a gap with an older one.
-        return ratio(figure, F.sum(figure).over(by_month.rangeBetween(-months_back, -months_back)))
 
+def monthly_kpi_trend(results: DataFrame) -> DataFrame:
+    """Growth, year-to-date revenue and channel share, from `monthly_results` or the stored channel report."""
     year_so_far = Window.partitionBy("crm_channel", F.year("crm_month")).orderBy("crm_month")
     return results.fillna(0, "revenue").select(
         "crm_month",
         "crm_channel",
         "lead",
         "revenue",
-        against("lead", 1).alias("lead_vs_last_month"),
-        against("revenue", 1).alias("revenue_vs_last_month"),
-        against("revenue", 12).alias("revenue_vs_last_year"),
+        ratio("lead", _months_earlier("lead", 1)).alias("lead_vs_last_month"),
+        ratio("revenue", _months_earlier("revenue", 1)).alias("revenue_vs_last_month"),
+        ratio("revenue", _months_earlier("revenue", 12)).alias("revenue_vs_last_year"),
         F.sum("revenue").over(year_so_far).alias("ytd_revenue"),
         ratio("revenue", F.sum("revenue").over(Window.partitionBy("crm_month"))).alias("revenue_share"),
     )
 
 
+def revenue_change_factors(results: DataFrame) -> DataFrame:
+    """Each channel's change in revenue since the month before, split among leads, conversion and order value.
+
+    Revenue is the product of the three. Each is credited with its effect averaged over the orders in which they
+    could have changed (its Shapley value), so the parts add up. They are null if a month has no leads or no sales.
+    """
+    factors = {"leads": F.col("lead"), "conversion": ratio("sale", "lead"), "order_value": ratio("revenue", "sale")}
+    pairs = {name: (_months_earlier(now, 1), now) for name, now in factors.items()}
+
+    def effect(name: str) -> Column:
+        was, now = pairs[name]
+        (a_was, a_now), (b_was, b_now) = (pair for other, pair in pairs.items() if other != name)
+        return (now - was) * (2 * a_was * b_was + a_was * b_now + a_now * b_was + 2 * a_now * b_now) / 6
+
+    change = (F.col("revenue") - _months_earlier("revenue", 1)).alias("revenue_change")
+    effects = (effect(name).alias(f"from_{name}") for name in factors)
+    explained = results.fillna(0, "revenue").select("crm_month", "crm_channel", "revenue", change, *effects)
+    return explained.where(F.col("revenue_change").isNotNull())
+
+
 def trailing_kpi(leads: DataFrame, invoices: DataFrame, as_of: date, days: int = 30) -> DataFrame:
     """Exact distinct leads and sales, and revenue, per channel over the window that ends on each day.
 
@@ -67,10 +87,18 @@ def trailing_kpi(leads: DataFrame, invoices: DataFrame, as_of: date, days: int =
     )
 
 
+def _monthly_results(data: Dataset) -> DataFrame:
+    return monthly_results(dated_with_channel(all_activity(data.leads, data.invoices)))
+
+
 def run_monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each channel's month with the month before, the year before and the other channels."""
-    data = Dataset(spark, data_dir)
-    return monthly_kpi_trend(monthly_results(dated_with_channel(all_activity(data.leads, data.invoices))))
+    return monthly_kpi_trend(_monthly_results(Dataset(spark, data_dir)))
+
+
+def run_revenue_change_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each channel's monthly change in revenue by leads, conversion and order value."""
+    return revenue_change_factors(_monthly_results(Dataset(spark, data_dir)))
 
 
 def run_trailing_30_day_kpi(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

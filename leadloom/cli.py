@@ -10,6 +10,7 @@ from leadloom.session import build_session
 from leadloom.sources.csv_folder import SPREADSHEET_CSV
 
 _OPTION_TYPES = {date: date.fromisoformat, int: int, float: float}
+_OPTION_HELP = {"output_dir": "the warehouse folder; without it, stored tables last only as long as the run"}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -24,7 +25,7 @@ def _parser() -> argparse.ArgumentParser:
                 f"--{parameter.name.replace('_', '-')}",
                 type=_OPTION_TYPES.get(parameter.annotation, str),
                 default=parameter.default,
-                help="the warehouse folder for stored tables" if parameter.name == "output_dir" else "default: %(default)s",
+                help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
             )
         command.add_argument("--master", help="the Spark master; leave it out under spark-submit")
         command.add_argument("--export", metavar="FOLDER", help="write the whole result to a new folder")

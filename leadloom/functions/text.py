@@ -15,7 +15,7 @@ WORD_DELIMITERS = '[]{}()/|\\<>!?@"^#$&~_,.:;*%+-'
 PHONE_DIGITS = 10
 
 _DELIMITERS = r"\p{IsWhite_Space}" + re.escape(WORD_DELIMITERS)
-_WORD_OR_GAP = f"[^{_DELIMITERS}]+|[{_DELIMITERS}]+"
+_WORD_AND_GAP = f"(?!\\z)[^{_DELIMITERS}]*+[{_DELIMITERS}]*+"
 
 
 def strip(text: Column | str) -> Column:
@@ -30,7 +30,7 @@ def normalize(text: Column | str) -> Column:
 
 def display_name(text: Column | str) -> Column:
     """One spelling for all case and padding variants: " o'NEIL 24H-pro" becomes "O'neil 24h-Pro"."""
-    pieces = F.regexp_extract_all(normalize(text), F.lit(_WORD_OR_GAP), 0)
+    pieces = F.regexp_extract_all(normalize(text), F.lit(_WORD_AND_GAP), 0)
     capitalized = F.transform(pieces, lambda piece: F.overlay(piece, F.upper(F.substring(piece, 1, 1)), 1, 1))
     return F.array_join(capitalized, "")
 

@@ -3,6 +3,7 @@
 from contextlib import suppress
 from datetime import date
 from functools import partial
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,16 +68,11 @@ def full_refresh(
     waves = [CLEANING, (MAPPING, ANCHOR), (*CAMPAIGN_REPORTS, *monthly_reports(as_of)), (MONTHLY_FUNNEL,)]
     for wave in waves:
         side_by_side(spark, [partial(complete, step) for step in wave], at_once)
-    return stack(
-        refresh.stored[step.name].select(
-            F.lit(step.name).alias("table_name"),
-            F.lit(step.kind).alias("kind"),
-            F.lit(built_in_run[step.name]).alias("built_in_run"),
-            F.count("*").alias("row_count"),
-        )
-        for wave in waves
-        for step in wave
+    described = stack(
+        refresh.describe(step, F.lit(step.kind).alias("kind"), F.lit(built_in_run[step.name]).alias("built_in_run"))
+        for step in chain(*waves)
     )
+    return described.select("table_name", "kind", "built_in_run", "row_count")
 
 
 def run_full_refresh_with_restart(

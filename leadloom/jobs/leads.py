@@ -1,17 +1,14 @@
-"""The current state of each lead and the history of its status, from the lead sheet and the CRM's change feed."""
+"""The current state of each lead, from the lead sheet and the CRM's change feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import normalize
 from leadloom.jobs.batches import in_batches
-from leadloom.operators.timeline import Timeline
-from leadloom.plans.cleaning import Dataset
-from leadloom.sources.tables import read_table
+from leadloom.plans.cleaning import Dataset, is_deletion
 from leadloom.storage.keyed import KeyedTable
 from leadloom.storage.warehouse import Batch, Warehouse
 
-DELETE = "delete"
 _STATE = ("lead_status", "lead_sub_status", "lead_brand", "utm_key")
 
 
@@ -50,7 +47,7 @@ class CurrentLeads:
             "lead_id",
             F.col("changed_at").alias("lead_updated_at"),
             "change_id",
-            (F.col("change_type") == DELETE).alias("deleted"),
+            is_deletion().alias("deleted"),
             *_STATE,
         )
         self._table.merge(edits, _newest_per_lead, batch)
@@ -65,28 +62,6 @@ def _newest_per_lead(stored: DataFrame, edits: DataFrame) -> DataFrame:
     return stored.unionByName(edits).groupBy("lead_id").agg(newest.alias("edit")).select("lead_id", "edit.*")
 
 
-def lead_status_history(changes: DataFrame) -> DataFrame:
-    """The periods for which each lead held a status. Edits that keep the status don't start one; deletes end one."""
-    timeline = Timeline(changes.select("lead_id"), "lead_id", "changed_at", "change_id")
-    deleted = F.col("change_type") == DELETE
-    state = F.struct(deleted.alias("deleted"), F.when(~deleted, normalize("lead_status")).alias("status"))
-    edits = changes.select("lead_id", "changed_at", "change_id", state.alias("state")).distinct()
-    turns = (
-        timeline.with_previous(edits, "state_before", F.col("state"))
-        .where(~F.col("state").eqNullSafe(F.col("state_before")))
-        .drop("state_before")
-    )
-    periods = timeline.with_next(turns, "valid_to", F.col("changed_at")).where(~F.col("state.deleted"))
-    return timeline.with_position(periods, "version").select(
-        "lead_id",
-        F.col("version").cast("int"),
-        "state.status",
-        F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
-
-
 def run_lead_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the lead sheet to the latest state of each lead."""
     return lead_latest_state(Dataset(spark, data_dir).leads)
@@ -99,9 +74,3 @@ def run_lead_changes_merge(spark: SparkSession, data_dir: str, output_dir: str |
     for batch, changes in in_batches(data.raw("lead_changes"), "changed_at"):
         current.merge(changes, batch)
     return current.read()
-
-
-def run_lead_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each lead's statuses as periods of validity."""
-    history = lead_status_history(read_table(spark, data_dir, "lead_changes"))
-    return Warehouse(spark, output_dir).store("lead_status_history", history)

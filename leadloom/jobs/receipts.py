@@ -28,7 +28,7 @@ class StoredMessages:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._messages = warehouse.table("messages")
+        self._messages = warehouse.table("messages", rebalance=False)
         self._rejects = warehouse.table("receipt_rejects")
 
     def start(self, log: DataFrame) -> None:

@@ -8,8 +8,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.operators.reshape import stack
@@ -17,11 +18,9 @@ from leadloom.periods import AS_OF
 from leadloom.plans import campaign, cleaning, conversion, monthly
 from leadloom.session import side_by_side
 from leadloom.sources.sheets import accepted_rows, rejected_lines
-from leadloom.sources.tables import read_table
+from leadloom.sources.tables import RAW_TABLES, read_table
 from leadloom.storage.warehouse import Warehouse
 
-# The raw table that each spreadsheet tab stands for.
-RAW_TABLES = {"leads": "leads_raw", "sends": "campaign_raw", "invoices": "invoice_raw"}
 _SHEETS = _SENDS, _LEADS, _INVOICES = ("clean_campaigns", "clean_leads", "clean_invoices")
 _REVENUE_LINES = "if(metric = 'Revenue', total_value, null)"
 
@@ -38,6 +37,9 @@ class Step:
     control_figure: str = "revenue"
     kind: str = "table"
 
+    def control_sum(self) -> Column:
+        return F.sum(F.expr(self.control_figure).cast("double"))
+
 
 CLEANING = (
     Step(_LEADS, cleaning.clean_leads, ("leads_raw",), "null"),
@@ -69,12 +71,17 @@ def monthly_reports(as_of: date) -> tuple[Step, ...]:
     )
 
 
+def dashboard_waves(as_of: date) -> list[Sequence[Step]]:
+    """All eleven reports and both views, given the cleaned tables."""
+    return [(ANCHOR, *monthly_reports(as_of)), (*CAMPAIGN_REPORTS, MONTHLY_FUNNEL)]
+
+
 class Refresh:
-    """Builds steps from raw tables into a warehouse. `stored` holds each finished object as it is read back."""
+    """Builds steps from given tables into a warehouse. `stored` holds each finished object as it is read back."""
 
-    def __init__(self, warehouse: Warehouse, raw: Mapping[str, DataFrame], audit: Audit | None = None):
+    def __init__(self, warehouse: Warehouse, given: Mapping[str, DataFrame], audit: Audit | None = None):
         self.warehouse = warehouse
-        self.stored = dict(raw)
+        self.stored = dict(given)
         self._audit = audit
 
     @classmethod
@@ -96,23 +103,42 @@ class Refresh:
         for wave in waves:
             side_by_side(self.warehouse.spark, [partial(self.build, step) for step in wave])
 
-    def control_sums(self, steps: Sequence[Step]) -> DataFrame:
-        """The row count and control sum of each object as stored."""
-        return stack(
-            self.stored[step.name].select(
-                F.lit(step.name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                F.sum(F.expr(step.control_figure).cast("double")).alias("control_sum"),
-            )
-            for step in steps
+    def describe(self, step: Step, *figures: Column, title: str | None = None) -> DataFrame:
+        """One row with the name and row count of an object as stored, and further aggregates of it."""
+        name = F.lit(title or step.name).alias("table_name")
+        return self.stored[step.name].select(name, F.count("*").alias("row_count"), *figures)
+
+    def control_sums(self, *waves: Sequence[Step]) -> DataFrame:
+        return stack(self.describe(step, step.control_sum().alias("control_sum")) for step in chain(*waves))
+
+
+def refresh_source_layer(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Rebuild the cleaned tables and the invoice mapping from lines of sheet exports, setting broken lines aside."""
+    refresh = Refresh(warehouse, {name: accepted_rows(lines, tab, keep=()) for tab, name in RAW_TABLES.items()})
+    rejects = [Step(f"{tab}_sheet_rejects", partial(rejected_lines, lines, tab), ()) for tab in RAW_TABLES]
+    refresh.build_waves([*CLEANING, *rejects], [MAPPING])
+    titles = ("leads", "campaigns", "invoices", MAPPING.name)
+    dates = ("lead_date", "sent_date_clean", "invoice_date", "invoice_date")
+    keyed = F.count("utm_key").alias("keyed_rows")
+    return stack(
+        refresh.describe(
+            step, keyed, F.count(day).alias("dated_rows"), step.control_sum().alias("amount_total"), title=title
         )
+        for step, title, day in zip((*CLEANING, MAPPING), titles, dates)
+    )
+
+
+def refresh_dashboards(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """Rebuild all dashboards from the cleaned tables that the warehouse already holds."""
+    refresh = Refresh(warehouse, {name: warehouse.read(name) for name in _SHEETS})
+    refresh.build_waves(*dashboard_waves(as_of))
+    return refresh.control_sums(*dashboard_waves(as_of))
 
 
-def attach_dashboards(spark: SparkSession, output_dir: str) -> list[str]:
+def attach_dashboards(warehouse: Warehouse) -> list[str]:
     """Make a warehouse's stored dashboards and their funnel views available to `spark.sql`; returns their names."""
-    warehouse = Warehouse(spark, output_dir)
     attached: dict[str, DataFrame] = {}
-    for step in (*CLEANING, MAPPING, ANCHOR, *CAMPAIGN_REPORTS, *monthly_reports(AS_OF), MONTHLY_FUNNEL):
+    for step in chain(CLEANING, [MAPPING], *dashboard_waves(AS_OF)):
         if step.kind == "table" and warehouse.table(step.name).exists():
             attached[step.name] = warehouse.publish_view(step.name, warehouse.read(step.name))
         elif step.kind == "view" and attached.keys() >= set(step.inputs):
@@ -122,30 +148,14 @@ def attach_dashboards(spark: SparkSession, output_dir: str) -> list[str]:
 
 def run_refresh_source_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the three cleaned tables and the invoice mapping from sheet exports, and describe them as stored."""
-    lines = read_table(spark, data_dir, "sheet_lines")
-    raw = {name: accepted_rows(lines, tab, keep=()) for tab, name in RAW_TABLES.items()}
-    rejects = [Step(f"{tab}_sheet_rejects", partial(rejected_lines, lines, tab), ()) for tab in RAW_TABLES]
-    refresh = Refresh(Warehouse(spark, output_dir), raw)
-    refresh.build_waves([*CLEANING, *rejects], [MAPPING])
-    titles = ("leads", "campaigns", "invoices", MAPPING.name)
-    dates = ("lead_date", "sent_date_clean", "invoice_date", "invoice_date")
-    return stack(
-        refresh.stored[step.name].select(
-            F.lit(title).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count("utm_key").alias("keyed_rows"),
-            F.count(day).alias("dated_rows"),
-            F.sum(F.expr(step.control_figure).cast("double")).alias("amount_total"),
-        )
-        for step, title, day in zip((*CLEANING, MAPPING), titles, dates)
-    )
+    return refresh_source_layer(read_table(spark, data_dir, "sheet_lines"), Warehouse(spark, output_dir))
 
 
 def run_refresh_campaign_dashboards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the five campaign reports and their funnel view, and describe them as stored."""
     refresh = Refresh.of_folder(spark, data_dir, output_dir)
     refresh.build_waves(CLEANING, [ANCHOR], CAMPAIGN_REPORTS)
-    return refresh.control_sums([ANCHOR, *CAMPAIGN_REPORTS])
+    return refresh.control_sums([ANCHOR], CAMPAIGN_REPORTS)
 
 
 def run_refresh_monthly_dashboards(
@@ -154,4 +164,13 @@ def run_refresh_monthly_dashboards(
     """Rebuild the six monthly reports and their funnel view, and describe them as stored."""
     refresh, reports = Refresh.of_folder(spark, data_dir, output_dir), monthly_reports(as_of)
     refresh.build_waves(CLEANING, reports, [MONTHLY_FUNNEL])
-    return refresh.control_sums([*reports, MONTHLY_FUNNEL])
+    return refresh.control_sums(reports, [MONTHLY_FUNNEL])
+
+
+def run_refresh_from_sheet_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Go all the way from sheet exports to the eleven reports and two views, and describe those as stored."""
+    warehouse = Warehouse(spark, output_dir)
+    refresh_source_layer(read_table(spark, data_dir, "sheet_lines"), warehouse)
+    return refresh_dashboards(warehouse, as_of)

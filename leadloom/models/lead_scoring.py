@@ -15,7 +15,7 @@ from leadloom.storage.warehouse import Warehouse
 
 MODEL = "lead_conversion_model"
 CONVERSION_DAYS = 30
-# What the enquiry form supplies. Statuses, remarks and closing dates are filled in later and would give the answer away.
+# What the enquiry form supplies. Statuses, remarks and closing dates come later and would give the answer away.
 FORM_FIELDS = ("lead_source", "lead_brand", "city_name", "lead_os_name")
 
 

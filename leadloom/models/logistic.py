@@ -14,7 +14,7 @@ from leadloom.operators.staging import stage
 
 # How far, in log odds, a category is expected to lie from the average. Rare ones are pulled in accordingly.
 EFFECT_SPREAD = 0.5
-_FEATURE_SLOTS = 1 << 15
+_FEATURE_SLOTS = 1 << 13
 
 
 def fit_logistic(examples: DataFrame, categories: Sequence[str]) -> PipelineModel:

@@ -30,12 +30,12 @@ def journey_steps(invoices: DataFrame, messages: DataFrame, since: date) -> Data
     first_purchases = bought.groupBy("phone").agg(F.min("invoice_date").alias("bought_on"))
     read = with_known_phone(messages.dropna(subset=["sent_at", "read_at", "channel"]))
     converted = F.col("bought_on").isNotNull()
-    on_path = lookup_join(read, first_purchases, ["phone"], "left").where(
+    on_path = lookup_join(read, first_purchases, ["phone"], "left", keys_like=messages).where(
         ~converted | (utc_date("sent_at") <= F.col("bought_on"))
     )
     touches = each_message_once(on_path, "phone", "sent_at", "channel", converted.alias("converted"))
     per_person = (
-        Timeline(read.select("phone"), "phone", "sent_at", "message_id")
+        Timeline(messages, "phone", "sent_at", "message_id")
         .with_previous(touches, "previous", F.col("channel"))
         .groupBy("phone", "converted", "channel", "previous")
         .count()

@@ -1,5 +1,8 @@
 """An as-of join on dates."""
 
+from collections.abc import Sequence
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,14 +11,20 @@ from leadloom.operators.staging import with_computed
 
 
 def as_of_join(
-    facts: DataFrame, marks: DataFrame, key: str, day: str, mark: str, keys_like: DataFrame | None = None
+    facts: DataFrame,
+    marks: DataFrame,
+    key: Sequence[str],
+    day: str,
+    mark: str,
+    how: Literal["inner", "left"] = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each fact the latest date `mark` of its key that is on or before its `day`; facts without one drop out.
+    """Give each fact the latest date `mark` of its key that is on or before its `day`.
 
     A key's distinct dates, which the calendar bounds, travel as one array. The facts are thus never multiplied by
     the marks, nor sorted by key as a window would have them.
     """
-    calendars = marks.groupBy(key).agg(F.collect_set(mark).alias("_marks"))
+    calendars = marks.groupBy(*key).agg(F.collect_set(mark).alias("_marks"))
     latest = F.array_max(F.filter("_marks", lambda candidate: candidate <= F.col(day)))
-    joined = lookup_join(facts, calendars, [key], keys_like=keys_like)
-    return with_computed(joined, **{mark: latest}).drop("_marks").where(F.col(mark).isNotNull())
+    marked = with_computed(lookup_join(facts, calendars, key, how, keys_like), **{mark: latest}).drop("_marks")
+    return marked if how == "left" else marked.where(F.col(mark).isNotNull())

@@ -1,5 +1,9 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by repeated contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +14,12 @@ from leadloom.operators.staging import stage
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node that has an edge to another with one node of its component.
 
-    `edges` has the columns `a` and `b`; the result has `node` and `component`.
+    `edges` has the bigint columns `a` and `b`; the result has `node` and `component`.
 
-    In each pass every node joins whichever of itself and its neighbours has the lowest hash, and the edges are
-    redrawn between those leaders. A fresh hash per pass removes a steady share of the nodes whatever the graph's
-    shape, so even a long chain takes only a logarithmic number of ever smaller passes. No component is ever
-    gathered in one place.
+    In each pass every task merges the nodes that its own edges connect. A node seen by several tasks follows the
+    leader with the lowest hash, and the edges are redrawn between leaders. A fresh hash per pass removes a steady
+    share of the nodes whatever the graph's shape, so even a long chain takes only a logarithmic number of ever
+    smaller passes, and no task needs a whole component.
     """
     passes: list[DataFrame] = []
     edges = stage(_simplified(edges))
@@ -38,13 +42,20 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
-        F.least(rank_a, rank_b).alias("rank"),
-    )
-    return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
+    def merge_own_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+        nodes, positions = np.unique(ends, return_inverse=True)
+        unmerged, root = positions.reshape(ends.shape), np.arange(len(nodes))
+        while unmerged.size:
+            np.minimum.at(root, unmerged.max(axis=0), unmerged.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+            unmerged = root[unmerged]
+            unmerged = unmerged[:, unmerged[0] != unmerged[1]]
+        yield pa.record_batch({"node": nodes, "leader": nodes[root]})
+
+    offers = edges.mapInArrow(merge_own_edges, "node bigint, leader bigint")
+    return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:

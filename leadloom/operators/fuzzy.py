@@ -7,7 +7,8 @@ Two filters find the pairs worth measuring, and neither can lose one:
 2. Names made from a template differ in just a few characters, so thousands can share a block. In such a crowded
    block the left-out parts must also become equal when up to two characters are deleted from each.
 
-The first filter costs the same few rows for a text of any length; the second runs only on short remainders.
+The first filter costs the same few rows for a text of any length. The second is used wherever it makes fewer rows
+than the block has texts, so a text's work depends on its length and its matches, not on how many texts there are.
 """
 
 from itertools import combinations, product
@@ -31,8 +32,9 @@ def near_matches(texts: DataFrame, known: DataFrame, crowded_block: int = CROWDE
     """
     known_blocks = _blocks(known.toDF("known"), "known", [(*pair, 0, 0) for pair in combinations(range(_SEGMENTS), 2)])
     text_blocks = _blocks(texts.toDF("text"), "text", _alignments())
-    sizes = known_blocks.groupBy("block").count()
-    crowded = stage(sizes.where(F.col("count") > crowded_block).select("block", F.lit(True).alias("crowded")))
+    deletions = F.max(F.length("remainder")) ** 2 / 2
+    is_crowded = F.count("*") > F.greatest(deletions, F.lit(crowded_block))
+    crowded = stage(known_blocks.groupBy("block").agg(is_crowded.alias("crowded")).where("crowded"))
     pairs = _signatures(text_blocks, "text", crowded).join(_signatures(known_blocks, "known", crowded), "signature")
     measured = pairs.select("text", "known", F.levenshtein("text", "known", MAX_DISTANCE).alias("distance"))
     return measured.where(F.col("distance") >= 0).distinct()

@@ -18,19 +18,23 @@ _MIN_SAMPLE_FRACTION = 0.001
 _SALT = "_salt"
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, key: Sequence[str], skip_nulls: bool = False) -> Column | None:
     """A condition that holds for keys with more than half a task's fair share of rows; None if there are none.
 
     Shares are measured on a sample. They only decide how work is divided, never what is computed. By their
     definition there are fewer hot keys than twice the number of shuffle partitions, and only their hashes are
     collected. Small tables and streams, whose micro-batches are of limited size, aren't examined.
+
+    Spark evaluates a plain projection for the sampled rows only, but a filter for all, so pass unfiltered rows.
     """
+    rows = rows.select(*key)
     if rows.isStreaming or is_small(rows):
         return None
     shares = 2 * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(1, estimated_bytes(rows))))
     key_hash = F.xxhash64(*key)
-    counts = rows.sample(fraction, seed=1).select(key_hash.alias("hash")).rollup("hash").count()
+    sample = rows.sample(fraction, seed=1)
+    counts = (sample.dropna("all") if skip_nulls else sample).select(key_hash.alias("hash")).rollup("hash").count()
     heaviest = dict(counts.orderBy(F.desc("count"), "hash").limit(shares + 1).collect())
     sampled = heaviest.pop(None, 0)
     hot = [value for value, count in heaviest.items() if count * shares > sampled]

@@ -44,16 +44,17 @@ def tally(
     )
 
 
-def pool(activity: DataFrame, cell: Sequence[str]) -> DataFrame:
+def pool(activity: DataFrame, cell: Sequence[str], keys_like: DataFrame | None = None) -> DataFrame:
     """Shrink activity before a step that copies each cell into many groups, keeping distinct counts exact.
 
     A lead or sale that occurs in a single cell can't be counted twice by a group that takes each cell once, so
     these, nearly all of them, become the plain numbers `pooled_leads` and `pooled_sales` on one row per cell.
-    Those that span cells keep their own rows. A group's count is its distinct ids plus its pooled numbers.
+    Those that span cells, or are hot in `keys_like`, keep their own rows. A group's count is its distinct ids plus
+    its pooled numbers.
     """
     rows = activity.select(*cell, *IDENTITY, "amount")
     scattered = F.col("lead_id").isNull() & F.col("sale_key").isNull()
-    if (hot := hot_key_test(rows, IDENTITY)) is not None:
+    if (hot := hot_key_test(rows if keys_like is None else keys_like, IDENTITY, skip_nulls=True)) is not None:
         scattered |= hot
     owner = [*IDENTITY, "_salt"]
     occurrences = (

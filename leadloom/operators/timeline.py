@@ -24,7 +24,7 @@ class Timeline:
     def __init__(self, keys_like: DataFrame, key: str, time: str, tiebreak: str):
         self._key, self._time = key, time
         self._order = (time, tiebreak)
-        self._hot = hot_key_test(keys_like, [key])
+        self._hot = hot_key_test(keys_like, [key], skip_nulls=True)
         self._partition = [key] if self._hot is None else [key, _SLICE]
         self._within_slice = Window.partitionBy(*self._partition).orderBy(*self._order)
 

@@ -92,6 +92,11 @@ def with_known_phone(rows: DataFrame) -> DataFrame:
     return with_computed(rows, phone=F.col("phone")).where(F.col("phone").isNotNull())
 
 
+def is_deletion() -> Column:
+    """Whether a row of the change feed removes its lead. Any other type of change inserts or overwrites it."""
+    return F.col("change_type") == "delete"
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The tables of a data folder, cleaned as they are read."""

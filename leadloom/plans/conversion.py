@@ -27,21 +27,17 @@ def conversion_curve(sends: DataFrame, leads: DataFrame, invoices: DataFrame) ->
     """
     masters = campaigns(sends).select("utm_key", _MASTER).dropna()
     dated_leads = dated_with_key(lead_activity(leads)).select("utm_key", "day", "lead_id")
-    lines = dated_with_key(invoice_activity(invoices))
+    lines = invoice_activity(invoices)
 
     lead_days = dated_leads.select("utm_key", "day").distinct()
     calendars = lead_days.groupBy("utm_key").agg(F.collect_list("day").alias("lead_days"))
-    sales = lookup_join(
-        pool(lines, ["utm_key", "day"]),
-        calendars.join(masters, "utm_key", "left"),
-        ["utm_key"],
-        keys_like=invoices.select("utm_key"),
-    )
+    sale_days = pool(dated_with_key(lines), ["utm_key", "day"], keys_like=lines)
+    sales = lookup_join(sale_days, calendars.join(masters, "utm_key", "left"), ["utm_key"], keys_like=lines)
     gaps = F.transform("lead_days", lambda lead_day: F.greatest(F.datediff("day", lead_day), F.lit(1)))
     by_gap = sales.withColumn("conversion_days", F.explode(F.array_distinct(gaps)))
     daily = tally_pooled(by_gap, [_MASTER, "conversion_days"])
 
-    mastered_leads = lookup_join(dated_leads, masters, ["utm_key"], keys_like=leads.select("utm_key"))
+    mastered_leads = lookup_join(dated_leads, masters, ["utm_key"], keys_like=leads)
     lead_totals = mastered_leads.groupBy(_MASTER).agg(F.count_distinct("lead_id").alias("master_leads"))
     so_far = F.sum("sale").over(Window.partitionBy(_MASTER).orderBy("conversion_days"))
     return daily.join(lead_totals, _MASTER, "left").select(

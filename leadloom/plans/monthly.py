@@ -85,9 +85,9 @@ def daily_send_funnel(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -
     real_sends = sends.where((F.col("sent") > 0) & F.col("sent_date").isNotNull())
     slots_of_keys = real_sends.select("utm_key", *slot).dropna().distinct()
     activity = all_activity(leads, invoices)
-    pooled = pool(dated_with_key(activity), ["utm_key", "month"])
+    pooled = pool(dated_with_key(activity), ["utm_key", "month"], keys_like=activity)
     reached = (
-        lookup_join(pooled, slots_of_keys, ["utm_key"], keys_like=activity.select("utm_key"))
+        lookup_join(pooled, slots_of_keys, ["utm_key"], keys_like=activity)
         .where(F.col("month") >= month_of("sent_date"))
         .withColumn("is_current", F.col("month") == month_of("sent_date"))
     )
@@ -106,22 +106,22 @@ def daily_send_funnel(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -
 
 
 def with_sends_of_month(activity: DataFrame, sends: DataFrame) -> DataFrame:
-    """Add the key's `first_send` and `master` within the row's own month; null if it sent nothing then."""
+    """The dated activity with a channel, with its key's `first_send` and `master` in the row's own month, if any."""
     by_month = sends.groupBy("utm_key", month_of("sent_date").alias("month")).agg(
         F.min("sent_date").alias("first_send"), F.min("master_campaign_name").alias("master")
     )
-    return lookup_join(activity, by_month, ["utm_key", "month"], "left")
+    return lookup_join(dated_with_channel(activity), by_month, ["utm_key", "month"], "left", keys_like=activity)
 
 
 def with_monthly_age(activity: DataFrame, sends: DataFrame) -> DataFrame:
-    """Add `aging_order`, the bucket of days since the key's first send in the row's own month."""
+    """`with_sends_of_month` with `aging_order`, the bucket of days since that first send."""
     age = MONTHLY_AGING.order(F.datediff("day", "first_send"))
     return with_sends_of_month(activity, sends).withColumn("aging_order", age)
 
 
 def monthly_aging(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """How soon after the month's first send results came. Whatever no send of that month precedes is Old Campaign."""
-    aged = with_monthly_age(dated_with_channel(all_activity(leads, invoices)), sends)
+    aged = with_monthly_age(all_activity(leads, invoices), sends)
     return tally(aged, ["month", "channel", "aging_order"]).select(
         "month",
         month_label("month").alias("month_label"),
@@ -137,10 +137,9 @@ def monthly_aging(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> Da
 
 
 def _recent_activity(leads: DataFrame, invoices: DataFrame, as_of: date) -> DataFrame:
-    """Activity with a channel from three months before `as_of` on. On stored tables the dates reach the scan."""
+    """Activity from three months before `as_of` on. On stored tables the dates reach the scan."""
     start = month_start(as_of, -HORIZON_MONTHS)
-    recent = all_activity(leads.where(F.col("lead_date") >= start), invoices.where(F.col("invoice_date") >= start))
-    return with_channel(recent)
+    return all_activity(leads.where(F.col("lead_date") >= start), invoices.where(F.col("invoice_date") >= start))
 
 
 def _lead_quality(activity: DataFrame, keys: list[str]) -> DataFrame:
@@ -177,7 +176,7 @@ def monthly_campaign_quality(sends: DataFrame, leads: DataFrame, invoices: DataF
 def monthly_brand_contribution(leads: DataFrame, invoices: DataFrame, as_of: date) -> DataFrame:
     """Recent leads and sales per brand, marking brands that were only asked about or only bought."""
     brand_type = F.when(F.col("only_leads"), "Lead Only").when(F.col("any_lead"), CURRENT).otherwise("Sale Only")
-    return _lead_quality(_recent_activity(leads, invoices, as_of), ["month", "channel", "brand"]).select(
+    return _lead_quality(with_channel(_recent_activity(leads, invoices, as_of)), ["month", "channel", "brand"]).select(
         "month", "month_label", "channel", "brand", brand_type.alias("brand_type"), *_QUALITY_FIGURES
     )
 

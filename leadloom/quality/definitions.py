@@ -60,7 +60,7 @@ def current_rolling_rule_comparison(sends: DataFrame, invoices: DataFrame) -> Da
         "by_first_send": F.when(early, CURRENT).when(~early, ROLLING),
         "by_same_month": F.when(sent_that_month, monthly.CURRENT_CAMPAIGN).otherwise(monthly.OLD_CAMPAIGN),
     }
-    placed = lookup_join(lines, calendars, ["utm_key"], "left", keys_like=invoices.select("utm_key"))
+    placed = lookup_join(lines, calendars, ["utm_key"], "left", keys_like=invoices)
     counted = tally(placed.withColumns(labels), ["month", *labels], also={"line_count": (F.sum, F.lit(1))})
     return counted.select("month", *labels, "line_count", "sale", or_zero("revenue").alias("revenue"))
 

@@ -1,15 +1,20 @@
-"""Campaign keys that match no send, and the campaigns that were probably meant."""
+"""Campaign keys that match no send, the campaigns that were probably meant, and what repairing them would change."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.functions.measures import or_zero, ratio
+from leadloom.functions.text import normalize
 from leadloom.operators.fuzzy import near_matches
-from leadloom.operators.reshape import top_rows
+from leadloom.operators.reshape import stack, top_rows
+from leadloom.operators.skew import lookup_join
 from leadloom.operators.staging import stage
 from leadloom.operators.tally import tally
 from leadloom.plans.activity import all_activity
 from leadloom.plans.cleaning import Dataset
 
+_CAMPAIGN_IN_LINK = "[?&]utm_campaign=([^&#]*)"
+
 
 def unattributed_keys(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """What the campaign reports miss, per key. Rows without a key are always among it."""
@@ -18,17 +23,58 @@ def unattributed_keys(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -
     return per_key.join(sends.select("utm_key").distinct(), "utm_key", "left_anti")
 
 
-def utm_typo_matches(unattributed: DataFrame, sends: DataFrame) -> DataFrame:
-    """For each unattributed key within two edits of a real one: the nearest, and how many are equally near."""
-    strays = stage(unattributed.select("utm_key", "lead", "revenue")).where(F.col("utm_key") != "")
-    real_keys = sends.select("utm_key").where(F.col("utm_key") != "").distinct()
+def _named_keys(rows: DataFrame) -> DataFrame:
+    return rows.select("utm_key").where(F.col("utm_key") != "").distinct()
+
+
+def typo_matches(strays: DataFrame, sends: DataFrame) -> DataFrame:
+    """For each stray key within two edits of a real one: the nearest, and how many are equally near."""
     by_distance = (
-        near_matches(strays.select("utm_key"), real_keys)
+        near_matches(_named_keys(strays), _named_keys(sends))
         .groupBy(F.col("text").alias("utm_key"), "distance")
         .agg(F.min("known").alias("suggested_key"), F.count("*").alias("candidates"))
     )
-    nearest = top_rows(by_distance, ["utm_key"], ["distance"], 1, "closeness").join(strays, "utm_key")
-    return nearest.select("utm_key", "suggested_key", "distance", "candidates", "lead", "revenue")
+    nearest = top_rows(by_distance, ["utm_key"], ["distance"], 1, "closeness")
+    return nearest.select("utm_key", "suggested_key", "distance", "candidates")
+
+
+def link_matches(strays: DataFrame, sends: DataFrame) -> DataFrame:
+    """The stray rows whose key is a whole link to a real campaign, with that campaign as `suggested_key`."""
+    named = normalize(F.try_url_decode(F.regexp_extract("utm_key", _CAMPAIGN_IN_LINK, 1)))
+    links = strays.where(F.col("utm_key").rlike(_CAMPAIGN_IN_LINK)).withColumn("suggested_key", named)
+    return lookup_join(links, _named_keys(sends).toDF("suggested_key"), ["suggested_key"], "left_semi")
+
+
+def key_repairs(strays: DataFrame, sends: DataFrame) -> DataFrame:
+    """The `suggested_key` of each stray key that leaves no doubt: a link, or a slip with one nearest campaign."""
+    slips = typo_matches(strays.where(~F.col("utm_key").rlike(_CAMPAIGN_IN_LINK)), sends).where("candidates = 1")
+    return stack([link_matches(strays, sends), slips]).select("utm_key", "suggested_key")
+
+
+def repaired_campaign_results(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The campaigns that gain from `key_repairs`, counted anew: a lead already under the right key isn't recovered."""
+    activity = all_activity(leads, invoices)
+    strays = stage(_named_keys(activity).join(_named_keys(sends), "utm_key", "left_anti"))
+    moved = F.col("suggested_key").isNotNull()
+    repaired = lookup_join(activity, stage(key_repairs(strays, sends)), ["utm_key"], "left")
+    results = tally(
+        repaired.withColumn("utm_key", F.coalesce("suggested_key", "utm_key")),
+        ["utm_key"],
+        leads_where={"own_leads": ~moved},
+        also={"gains": (F.max, moved), "moved_revenue": (F.sum, F.when(moved, F.col("amount")))},
+    )
+    costs = sends.groupBy("utm_key").agg(F.sum("cost").alias("cost"))
+    revenue, recovered = or_zero("revenue"), or_zero("moved_revenue")
+    return costs.join(results.where("gains"), "utm_key").select(
+        "utm_key",
+        "cost",
+        "lead",
+        (F.col("lead") - F.col("own_leads")).alias("recovered_leads"),
+        revenue.alias("revenue"),
+        recovered.alias("recovered_revenue"),
+        ratio(revenue - recovered, "cost").alias("reported_roas"),
+        ratio(revenue, "cost").alias("repaired_roas"),
+    )
 
 
 def run_unattributed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +82,23 @@ def run_unattributed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return unattributed_keys(*Dataset(spark, data_dir).sheets)
 
 
+def _staged_strays(data: Dataset) -> DataFrame:
+    return stage(unattributed_keys(*data.sheets).select("utm_key", "lead", "revenue"))
+
+
 def run_utm_typo_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the intended campaign for each mistyped key."""
     data = Dataset(spark, data_dir)
-    return utm_typo_matches(unattributed_keys(*data.sheets), data.sends)
+    strays = _staged_strays(data)
+    return typo_matches(strays, data.sends).join(strays, "utm_key")
+
+
+def run_pasted_link_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the campaign in each link that was pasted where its name belongs."""
+    data = Dataset(spark, data_dir)
+    return link_matches(_staged_strays(data), data.sends).select("utm_key", "suggested_key", "lead", "revenue")
+
+
+def run_repaired_campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each campaign's leads, revenue and return on spend once slips and pasted links are repaired."""
+    return repaired_campaign_results(*Dataset(spark, data_dir).sheets)

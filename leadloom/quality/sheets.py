@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.channels import crm_channel
+from leadloom.functions.dates import month_of
 from leadloom.functions.measures import or_zero, ratio
 from leadloom.operators.reshape import stack
 from leadloom.operators.staging import with_computed
 from leadloom.plans.cleaning import clean_campaigns, clean_leads, typed_invoices
 from leadloom.plans.funnel import ENGAGEMENT
-from leadloom.sources.tables import read_table
+from leadloom.sources.tables import RAW_TABLES, read_table
 from leadloom.storage.warehouse import Warehouse
 
 REPEATED_ROW = "repeated_row"
@@ -48,10 +49,13 @@ def sheet_checks() -> dict[str, SheetChecks]:
     }
 
 
+def _with_copies(raw: DataFrame) -> DataFrame:
+    return raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+
+
 def failing_rows(table_name: str, raw: DataFrame, checks: SheetChecks) -> DataFrame:
     """Each distinct failing row once: its `cells` as JSON, its number of `copies` and its `failed_checks`."""
-    distinct = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
-    cleaned = checks.clean(distinct.withColumn("cells", F.struct(*raw.columns)))
+    cleaned = checks.clean(_with_copies(raw).withColumn("cells", F.struct(*raw.columns)))
     failed = F.array_remove(F.array(*(F.when(test, name).otherwise("") for name, test in checks.failures.items())), "")
     return (
         with_computed(cleaned, failed_checks=failed)
@@ -83,7 +87,28 @@ def source_quality_report(raw_tables: dict[str, DataFrame], warehouse: Warehouse
     )
 
 
+def repeated_line_revenue(invoice_raw: DataFrame) -> DataFrame:
+    """Per month and channel, the revenue of lines pasted twice. Reports count their sale once but add every copy."""
+    lines = typed_invoices(_with_copies(invoice_raw))
+    copies, amount = F.col("copies"), F.col("invoice_billing_amount")
+    return (
+        lines.groupBy(month_of("invoice_date").alias("month"), crm_channel().alias("channel"))
+        .agg(
+            F.sum(copies).alias("line_count"),
+            F.sum(copies - 1).alias("repeated_lines"),
+            or_zero(F.sum(copies * amount)).alias("revenue"),
+            or_zero(F.sum((copies - 1) * amount)).alias("repeated_revenue"),
+        )
+        .withColumn("repeated_share", ratio("repeated_revenue", "revenue"))
+    )
+
+
 def run_source_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the sheet rows that reports would lose or miscount, and set them aside for repair."""
-    raw_tables = {name: read_table(spark, data_dir, name) for name in ("leads_raw", "campaign_raw", "invoice_raw")}
+    raw_tables = {name: read_table(spark, data_dir, name) for name in RAW_TABLES.values()}
     return source_quality_report(raw_tables, Warehouse(spark, output_dir))
+
+
+def run_repeated_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far repeated invoice lines overstate each month's revenue."""
+    return repeated_line_revenue(read_table(spark, data_dir, "invoice_raw"))

@@ -8,7 +8,8 @@ with pairs as (
     where stray.utm_key <> '' and known.utm_key <> ''
 ),
 measured as (
-    select *, levenshtein(translate(utm_key, both_wide, spare), translate(suggestion, both_wide, spare))::int as distance
+    select *,
+        levenshtein(translate(utm_key, both_wide, spare), translate(suggestion, both_wide, spare))::int as distance
     from pairs, (select array_to_string([chr(code::int) for code in range(14, 32)], '') as spare)
 )
 select utm_key, min(suggestion) as suggested_key, distance, count(*) as candidates, lead, revenue

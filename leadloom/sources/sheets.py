@@ -26,14 +26,14 @@ _READERS = {LongType(): strict_integer, DateType(): strict_date, TimestampType()
 
 
 def split_record(line: Column) -> Column:
-    """The unquoted cells of one CSV record; null if it has an unclosed or stray quote."""
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(written, _unquote))
+    """The unquoted cells of one CSV record, empty ones as null; null if it has an unclosed or stray quote."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    return F.transform(F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), with_quotes), _unquote)
 
 
 def _unquote(cell: Column) -> Column:
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)
+    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
 
 
 def _with_cells(lines: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def _data_lines(lines: DataFrame, tab: str) -> DataFrame:
 
 
 def _cell_text(position: int) -> Column:
-    return F.expr(f"nullif(get(cells, {position}), '')")
+    return F.get("cells", position)
 
 
 def _cell_value(position: int, column: StructField) -> Column:

@@ -2,9 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadloom.sources.csv_folder import read_csv_folder
 from leadloom.sources.schemas import TABLES
+from leadloom.storage.folders import Folder
+
+# The raw table that each spreadsheet tab stands for.
+RAW_TABLES = {"leads": "leads_raw", "sends": "campaign_raw", "invoices": "invoice_raw"}
+_TABS = {name: tab for tab, name in RAW_TABLES.items()}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, a file or a folder of files, with its declared schema.
+
+    A spreadsheet tab may instead lie there as it was exported, in `<name>.csv`.
+    """
+    folder = Folder(spark, str(data_dir))
+    if name in _TABS and not folder.holds(f"{name}.parquet") and folder.holds(f"{name}.csv"):
+        return read_csv_folder(spark, (folder / f"{name}.csv").path, _TABS[name])
+    return spark.read.schema(TABLES[name]).parquet((folder / f"{name}.parquet").path)

@@ -32,6 +32,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._location()))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def holds(self, name: str) -> bool:
+        return self._file_system.exists((self / name)._location())
+
     def read_json(self, name: str) -> Any:
         stream = self._file_system.open((self / name)._location())
         try:
@@ -47,7 +50,7 @@ class Folder:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        if self._file_system.exists(final) or not self._file_system.rename(draft, final):
+        if self.holds(name) or not self._file_system.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def _location(self):

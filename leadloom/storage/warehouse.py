@@ -64,20 +64,28 @@ def _version_file(number: int) -> str:
 
 
 class Table:
-    """One stored table. `partition_by` is an integer or date expression; use the same one for every write."""
+    """One stored table. `partition_by` is an integer or date expression; use the same one for every write.
 
-    def __init__(self, folder: Folder):
+    Partitioned writes `rebalance`, which gives a small partition one file and splits a large one over many tasks.
+    Turn that shuffle off if every task has plenty of rows for each partition anyway.
+    """
+
+    def __init__(self, folder: Folder, rebalance: bool = True):
         self.spark = folder.spark
         self._data = folder / "data"
         self._versions = folder / "versions"
+        self._rebalance = rebalance
+        self._seen = Version()
 
     def version(self) -> Version:
         """The published version, numbered 0 if there is none."""
-        names = self._versions.names()
-        return Version(**self._versions.read_json(names[-1])) if names else Version()
+        if not self._seen.number or self._versions.holds(_version_file(self._seen.number + 1)):
+            for newest in self._versions.names()[-1:]:
+                self._seen = Version(**self._versions.read_json(newest))
+        return self._seen
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self.version().number > 0
 
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self.version().applied.get(batch.name, -1) >= batch.sequence
@@ -152,9 +160,9 @@ class Table:
         if partition_by is None:
             rows.write.parquet(target.path)
             return {_UNPARTITIONED: [write]}
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        named = rows.withColumn(_PARTITION, _partition_name(partition_by)).hint("rebalance", _PARTITION)
-        named.write.partitionBy(_PARTITION).parquet(target.path)
+        named = rows.withColumn(_PARTITION, _partition_name(partition_by))
+        spread = named.hint("rebalance", _PARTITION) if self._rebalance else named
+        spread.write.partitionBy(_PARTITION).parquet(target.path)
         return {name.removeprefix(f"{_PARTITION}="): [f"{write}/{name}"] for name in target.names()}
 
     def _scan(self, schema: StructType, folders: Mapping[str, list[str]]) -> DataFrame:
@@ -177,6 +185,7 @@ class Table:
             properties=previous.properties | dict(properties or {}),
         )
         self._versions.write_json(_version_file(version.number), asdict(version))
+        self._seen = version
 
 
 class Warehouse:
@@ -186,8 +195,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root) if root else scratch_folder(spark, "warehouse")
 
-    def table(self, name: str) -> Table:
-        return Table(self.root / name)
+    def table(self, name: str, rebalance: bool = True) -> Table:
+        return Table(self.root / name, rebalance)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.functions.text import normalize
-from leadloom.jobs.leads import DELETE
 from leadloom.plans.campaign import LEAD_STATUSES
+from leadloom.plans.cleaning import is_deletion
 from leadloom.sources.tables import read_table
 from leadloom.storage.keyed import KeyedTable
 from leadloom.storage.warehouse import Batch
@@ -33,7 +33,7 @@ def start_lead_status_counts(lead_changes: DataFrame, target: StreamTarget) -> S
         states.upsert(now, batch)
 
     status = normalize("lead_status")
-    counted_as = F.when(F.col("change_type") != DELETE, F.when(status.isin(*LEAD_STATUSES), status).otherwise(_OTHER))
+    counted_as = F.when(~is_deletion(), F.when(status.isin(*LEAD_STATUSES), status).otherwise(_OTHER))
     change = F.struct(
         "changed_at", "change_id", normalize("final_utm_campaign").alias("utm_key"), counted_as.alias("status")
     )

@@ -19,15 +19,13 @@ from leadloom.streaming.runner import StreamTarget, replay
 HEATMAP = "live_send_time_heatmap"
 DELIVERY_WINDOWS = "live_delivery_windows"
 CLICKS = "live_clicks"
-UNREAD_STREAKS, UNREAD_TAILS = "live_unread_streaks", "live_unread_tails"
+STREAKS, TAILS = "live_unread_streaks", "live_unread_tails"
 
 
 def start_send_time_heatmap(message_log: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep `live_send_time_heatmap` current. It has at most 169 rows and is replaced whole."""
-    once = clean_messages(message_log).select("message_id", "sent_at", "is_read").dropDuplicates(["message_id"])
-    rates = slot_read_rates(once).drop("hour_label", "time_order")
-    table = target.warehouse.table(HEATMAP)
-    return target.start(HEATMAP, rates, "complete", lambda rows, batch: table.replace(rows, batch=batch))
+    once = target.first_arrivals(clean_messages(message_log).select("message_id", "sent_at", "is_read"), ["message_id"])
+    return target.fill_table(HEATMAP, slot_read_rates(once).drop("hour_label", "time_order"), "complete")
 
 
 def start_delivery_windows(
@@ -36,9 +34,10 @@ def start_delivery_windows(
     """Keep `live_delivery_windows` current: rates per channel and sliding window, corrected as late rows come."""
     outcomes = {"delivered_count": "delivered_at", "read_count": "read_at", "failed_count": "error_code"}
     flags = (F.col(source).isNotNull().alias(name) for name, source in outcomes.items())
-    once = sent_messages(message_log).select("message_id", "sent_at", "channel", *flags).dropDuplicates(["message_id"])
+    messages = sent_messages(message_log).select("message_id", "sent_at", "channel", *flags)
     windows = (
-        once.groupBy(F.window("sent_at", length, slide), "channel")
+        target.first_arrivals(messages, ["message_id"])
+        .groupBy(F.window("sent_at", length, slide), "channel")
         .agg(F.count("*").alias("sent_count"), *(F.count_if(name).alias(name) for name in outcomes))
         .select(
             F.col("window.start").alias("window_start"),
@@ -75,8 +74,7 @@ def start_click_matching(
         .where(delay.between(0, within_hours * MICROS_PER_HOUR))
         .withColumn("seconds_to_click", F.floor(delay / MICROS_PER_SECOND))
     )
-    table = target.warehouse.table(CLICKS)
-    return target.start(CLICKS, matches, "append", lambda rows, batch: table.append(rows, batch=batch))
+    return target.fill_table(CLICKS, matches, "append")
 
 
 def start_unread_streaks(message_log: DataFrame, target: StreamTarget, min_streak: int = 5) -> StreamingQuery:
@@ -86,8 +84,8 @@ def start_unread_streaks(message_log: DataFrame, target: StreamTarget, min_strea
     be remembered. Tails have no size limit; they are therefore rows of the table `live_unread_tails` rather than
     one state value per phone.
     """
-    tails = KeyedTable(target.warehouse.table(UNREAD_TAILS), ["phone"])
-    streaks = KeyedTable(target.warehouse.table(UNREAD_STREAKS), ["phone"])
+    tails = KeyedTable(target.warehouse.table(TAILS), ["phone"])
+    streaks = KeyedTable(target.warehouse.table(STREAKS), ["phone"])
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         tails.merge(arrived, lambda stored, new: _tails(stored.unionByName(new)), batch)
@@ -96,7 +94,7 @@ def start_unread_streaks(message_log: DataFrame, target: StreamTarget, min_strea
 
     addressed = with_known_phone(clean_messages(sent_messages(message_log)))
     rows = addressed.select("message_id", phone_text("phone").alias("phone"), "sent_at", "is_read")
-    return target.start(UNREAD_STREAKS, rows, "append", write)
+    return target.start(STREAKS, rows, "append", write)
 
 
 def _tails(messages: DataFrame) -> DataFrame:
@@ -135,4 +133,4 @@ def run_stream_click_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_unread_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the message log through the live list of recipients who have stopped reading."""
-    return replay(start_unread_streaks, read_table(spark, data_dir, "message_log")).read(UNREAD_STREAKS)
+    return replay(start_unread_streaks, read_table(spark, data_dir, "message_log")).read(STREAKS)

@@ -1,7 +1,7 @@
 """Starting streams that write to the warehouse exactly once, and replaying stored tables through them.
 
-Sheets are appended to months late and exports overlap, so no stream here has a watermark: nothing is dropped for
-being late, and the state lives in RocksDB, where it can outgrow the executors' memory.
+Sheets are appended to months late and exports overlap, so no stream here drops a row for being late. State is
+therefore long-lived and kept in RocksDB, where it can outgrow the executors' memory.
 """
 
 from collections.abc import Callable
@@ -16,12 +16,12 @@ from pyspark.sql.types import StructType
 from leadloom.operators.sizing import estimated_bytes
 from leadloom.operators.staging import staged
 from leadloom.session import shuffle_partitions, side_by_side, temporary_settings
-from leadloom.storage.folders import scratch_folder
+from leadloom.storage.folders import temporary_folder
 from leadloom.storage.warehouse import Batch, Warehouse
 
 # The input that one micro-batch takes at most. It also bounds what a hot key can send to one task at a time.
 MICRO_BATCH_BYTES = 16 << 30
-_INPUT_BYTES_PER_STATE_PARTITION = 512 << 10
+_INPUT_BYTES_PER_STATE_PARTITION = 1 << 20
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,32 +30,62 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BatchWriter = Callable[[DataFrame, Batch], None]
+
 
 @dataclass(frozen=True)
 class StreamTarget:
     """Where and how a stream runs. Its checkpoint lies in the warehouse, next to the tables that it describes.
 
     Without an `interval` such as "1 minute", the stream works off what has arrived and stops. `state_partitions`
-    is fixed by the first start and defaults to the session's shuffle partitions.
+    is fixed by the first start and defaults to the session's shuffle partitions. If the log repeats a message only
+    within a known time, `copies_within` (such as "30 days") lets the message counters forget older ids.
     """
 
     warehouse: Warehouse
     interval: str | None = None
     state_partitions: int | None = None
+    copies_within: str | None = None
+
+    def first_arrivals(self, rows: DataFrame, key: list[str]) -> DataFrame:
+        """The first row of each key. Forgetting goes by time of arrival, so an old event is never taken for late."""
+        if not self.copies_within:
+            return rows.dropDuplicates(key)
+        stamped = rows.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", self.copies_within)
+        return stamped.dropDuplicatesWithinWatermark(key).drop("_arrived_at")
+
+    def fill_table(self, name: str, rows: DataFrame, mode: str) -> StreamingQuery:
+        """Start or resume a stream whose output is the table `name`: added in mode "append", whole in "complete"."""
+        table = self.warehouse.table(name)
+        store = {"append": table.append, "complete": table.replace}[mode]
+
+        def write(output: DataFrame, batch: Batch) -> None:
+            if table.has_applied(batch):
+                # The state of a retried batch is committed only by computing it.
+                output.write.format("noop").mode("append").save()
+            else:
+                store(output, batch=batch)
 
-    def start(self, name: str, rows: DataFrame, mode: str, write: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
-        """Start or resume the stream `name`. A micro-batch that is retried comes with the same `Batch`."""
+        return self._start(name, rows, mode, write)
 
-        def handle(output: DataFrame, batch_id: int) -> None:
-            # State is committed by computing the batch: once in full, however often `write` reads it.
+    def start(self, name: str, rows: DataFrame, mode: str, write: BatchWriter) -> StreamingQuery:
+        """Start or resume a stream with its own `write`, to which a retried micro-batch comes with the same `Batch`.
+
+        The micro-batch is computed once and in full, however often `write` reads it.
+        """
+
+        def write_staged(output: DataFrame, batch: Batch) -> None:
             with staged(output) as computed:
-                write(computed, Batch(name, batch_id))
+                write(computed, batch)
+
+        return self._start(name, rows, mode, write_staged)
 
+    def _start(self, name: str, rows: DataFrame, mode: str, write: BatchWriter) -> StreamingQuery:
         writer = (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", (self.warehouse.root / "_checkpoints" / name).path)
             .trigger(**({"processingTime": self.interval} if self.interval else {"availableNow": True}))
-            .foreachBatch(handle)
+            .foreachBatch(lambda output, number: write(output, Batch(name, number)))
         )
         partitions = self.state_partitions or shuffle_partitions(rows.sparkSession)
         with temporary_settings(rows.sparkSession, {**_STATE_STORE, "spark.sql.shuffle.partitions": str(partitions)}):
@@ -68,18 +98,20 @@ def read_landing_folder(spark: SparkSession, folder: str, schema: StructType) ->
 
 
 def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = 2) -> Warehouse:
-    """Feed whole tables to `start(*streams, target)` and return the scratch warehouse that it has filled.
+    """Feed whole Parquet tables to `start(*streams, target)` and return the scratch warehouse that it has filled.
 
-    Rows are dealt out in turn to several deliveries, so they come out of order and apart from their copies. The
-    stream stops after each delivery and is started again from its checkpoint for the next.
+    Every row goes to one of several deliveries by its place in its file, so rows come out of order and apart from
+    their copies. The stream stops after each delivery and is started again from its checkpoint for the next.
     """
     spark = tables[0].sparkSession
     wanted = 1 + sum(map(estimated_bytes, tables)) // _INPUT_BYTES_PER_STATE_PARTITION
     target = StreamTarget(Warehouse(spark), state_partitions=min(wanted, shuffle_partitions(spark)))
-    landings = [(table, scratch_folder(spark, "landing").path) for table in tables]
-    for delivery in range(deliveries):
-        is_due = F.col("_metadata.row_index") % deliveries == delivery
-        side_by_side(spark, [partial(table.where(is_due).write.parquet, path, "append") for table, path in landings])
-        streams = (read_landing_folder(spark, path, table.schema) for table, path in landings)
-        start(*streams, target).awaitTermination()
+    delivery = F.width_bucket(F.hash("_metadata.row_index"), F.lit(-(2.0**31)), F.lit(2.0**31), deliveries)
+    with temporary_folder(spark, "landing") as folder:
+        landings = [(table, (folder / f"input-{number}").path) for number, table in enumerate(tables)]
+        for due in range(1, deliveries + 1):
+            drops = [partial(table.where(delivery == due).write.parquet, path, "append") for table, path in landings]
+            side_by_side(spark, drops)
+            streams = (read_landing_folder(spark, path, table.schema) for table, path in landings)
+            start(*streams, target).awaitTermination()
     return target.warehouse

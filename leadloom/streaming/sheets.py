@@ -10,7 +10,7 @@ from leadloom.functions.buckets import MONTHLY_AGING
 from leadloom.functions.measures import bare_sale_key, or_zero, ratio
 from leadloom.operators.reshape import stack
 from leadloom.operators.tally import IDENTITY
-from leadloom.plans.activity import all_activity, dated_with_channel, invoice_activity, lead_activity
+from leadloom.plans.activity import all_activity, invoice_activity, lead_activity
 from leadloom.plans.campaign import RESULTS, campaigns
 from leadloom.plans.cleaning import CLEAN_INVOICE_COLUMNS, Dataset, clean_leads, typed_invoices
 from leadloom.plans.monthly import with_monthly_age
@@ -74,12 +74,10 @@ def _take_totals(stored: DataFrame, changed: DataFrame) -> DataFrame:
 def start_monthly_lead_aging(sends: DataFrame, leads_raw: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep `live_monthly_lead_aging` current. It has at most 24 rows per month and is replaced whole."""
     cell = ["month", "channel", "aging_order"]
-    aged = with_monthly_age(dated_with_channel(lead_activity(clean_leads(leads_raw))), sends)
+    aged = with_monthly_age(lead_activity(clean_leads(leads_raw)), sends)
     counts = aged.select(*cell, "lead_id").distinct().groupBy(*cell).agg(F.count("lead_id").alias("lead"))
     label = MONTHLY_AGING.label(F.col("aging_order")).alias("aging_bucket")
-    report = counts.select("month", "channel", label, "aging_order", "lead")
-    table = target.warehouse.table(LEAD_AGING)
-    return target.start(LEAD_AGING, report, "complete", lambda rows, batch: table.replace(rows, batch=batch))
+    return target.fill_table(LEAD_AGING, counts.select("month", "channel", label, "aging_order", "lead"), "complete")
 
 
 def run_stream_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

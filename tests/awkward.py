@@ -13,14 +13,17 @@ from random import Random
 from leadloom.sources.schemas import TABS
 from tests.support import at, write_tables
 
-SENT_KEYS = ["always_on", "Été_sale", "", "a", "ab", "spring_1", "spring_2", *(f"promo_{n:03d}" for n in range(0, 90, 7))]
-STRAY_KEYS = ["alwayson", "ete_sale", "b", "sprnig_1", "promo_001", "search", "https://shop.example/?utm_campaign=A&x=1"]
+SENT_KEYS = ["always_on", "Été_sale", "", "a", "ab", "spring_1", "spring_2"]
+SENT_KEYS += [f"promo_{n:03d}" for n in range(0, 90, 7)]
+STRAY_KEYS = ["alwayson", "ete_sale", "b", "sprnig_1", "promo_001", "search"]
+STRAY_KEYS += [f"https://shop.example/?utm_campaign={name}" for name in ("A&x=1", "%C3%A9t%C3%A9_sale+", "%zz", "")]
 SOURCES = ["gupshup", "WhatsApp", " whtsapp", "web-whatsapp", "Emailer\t", "rcs_promo", "web-push", "search", ""]
 MEDIUMS = ["crm", "whatsapp", "\xa0Newsletter", "RCS", "push", ""]
 SEND_CHANNELS = ["Gupshup", "WhatsApp Promo", "Email + WhatsApp", "Emailer", "E-mail", "rcs ", "Web Push", "SMS", ""]
-BRANDS = ["Aurum", " AURUM ", "o'NEIL 24H-pro", "élan/noir", "ÉLAN/Noir\u2003", "b.k.  tor", "", " ", "Zed", "Ivo", "Kite"]
+BRANDS = ["Aurum", " AURUM ", "o'NEIL 24H-pro", "élan/noir", "ÉLAN/Noir\u2003", "b.k.  tor", "", " ", *"XYZ"]
 STATUSES = ["Open", "open", "Qualified", "QUALIFIED", " Qualified", "Unqualified", "Duplicate", ""]
-AMOUNTS = ["100", "-100", "250.50", " 1.5E+3 ", ".25", "7.", "+40", "0", "9000", "1,200", "12d", "NaN", "1e999", "n/a", ""]
+AMOUNTS = ["100", "-100", "250.50", " 1.5E+3 ", ".25", "7.", "+40", "0", "9000"]
+AMOUNTS += ["1,200", "12d", "NaN", "1e999", "n/a", ""]
 PHONES = ["+9990000000001", "999 000-000-0001", "12345", "n/a", *(f"00999 70000000{n:02d}" for n in range(25))]
 UNREADABLE_DATES = ["04/03/2025", "04-03-2025 10:00", "31-02-2025", "2024-05", "2025-03-04 24:00:00", "45412", ""]
 DATE_FORMATS = [

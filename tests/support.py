@@ -3,10 +3,12 @@
 import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from operator import itemgetter
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from leadloom.catalog import expand_sql, named_queries
 from leadloom.sources.schemas import TABLES
+from leadloom.storage.folders import Folder
 
 
 def at(text: str) -> datetime:
@@ -94,6 +97,37 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Crash(Exception):
+    """Stands for the job being killed."""
+
+
+def _crash_at(table: str, published: bool) -> AbstractContextManager:
+    write_json = Folder.write_json
+
+    def write_or_crash(folder: Folder, name: str, value) -> None:
+        is_due = folder.path.endswith(f"/{table}/versions")
+        if published or not is_due:
+            write_json(folder, name, value)
+        if is_due:
+            raise Crash(table)
+
+    return patch.object(Folder, "write_json", write_or_crash)
+
+
+def crash_before_publishing(table: str) -> AbstractContextManager:
+    return _crash_at(table, published=False)
+
+
+def crash_after_publishing(table: str) -> AbstractContextManager:
+    return _crash_at(table, published=True)
+
+
 @contextmanager
 def results_in_advance(request: pytest.FixtureRequest) -> Iterator[Callable[[str, str], pa.Table]]:
     """Run the queries of a module's selected tests a few at a time, as each is too small to occupy the machine.

@@ -266,7 +266,8 @@ def test_forecast_ignores_the_leads_of_its_month(spark, tiny_dir):
 
 def test_lift_credits_a_real_effect_but_not_good_targeting(spark, tmp_path):
     # Made-up people. Half of the past buyers buy again whatever happens, and a tenth of the other enquirers.
-    groups = [("targeted", True, 100, 50), (None, True, 200, 100), ("persuasive", False, 100, 40), (None, False, 200, 20)]
+    groups = [("targeted", True, 100, 50), (None, True, 200, 100)]
+    groups += [("persuasive", False, 100, 40), (None, False, 200, 20)]
     tables = {"leads_raw": [], "invoice_raw": [], "message_log": []}
     for campaign, past_buyer, people, buyers in groups:
         for person in range(people):
@@ -274,7 +275,8 @@ def test_lift_credits_a_real_effect_but_not_good_targeting(spark, tmp_path):
             phone = f"+999{number:010d}"
             tables["leads_raw"].append({"lead_phone": phone, "lead_created_at": "2023-01-10"})
             for day in ["2023-02-01"] * past_buyer + ["2025-05-20"] * (person < buyers):
-                tables["invoice_raw"].append({"lead_phone": phone, "date_of_invoice": day, "invoice_billing_amount": "9"})
+                purchase = {"lead_phone": phone, "date_of_invoice": day, "invoice_billing_amount": "9"}
+                tables["invoice_raw"].append(purchase)
             if campaign:
                 sent = {"message_id": number, "utm_campaign_name": campaign, "sent_at": at("2025-05-06")}
                 tables["message_log"].append(sent | {"recipient_phone": phone})
