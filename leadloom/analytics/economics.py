@@ -80,7 +80,7 @@ def kpi_cube(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFra
     )
     activity = all_activity(leads, invoices)
     placed = lookup_join(pool(activity, ["utm_key"]), keys.drop("cost"), ["utm_key"], keys_like=activity)
-    additive = ("campaigns", "cost", "pooled_leads", "pooled_sales", "amount")
+    additive = ("campaigns", "cost", "pooled_lead", "pooled_sale", "amount")
     cells = (
         stack([placed, keys.withColumn("campaigns", F.lit(1))])
         .groupBy(*_CUBE, *IDENTITY)
@@ -90,8 +90,8 @@ def kpi_cube(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFra
         *((F.grouping(name) == 1).alias(flag) for name, flag in _CUBE.items()),
         F.sum("campaigns").alias("campaigns"),
         F.sum("cost").alias("cost"),
-        (F.count_distinct("lead_id") + or_zero(F.sum("pooled_leads"))).alias("lead"),
-        (F.count_distinct("sale_key") + or_zero(F.sum("pooled_sales"))).alias("sale"),
+        (F.count_distinct("lead_id") + or_zero(F.sum("pooled_lead"))).alias("lead"),
+        (F.count_distinct("sale_key") + or_zero(F.sum("pooled_sale"))).alias("sale"),
         or_zero(F.sum("amount")).alias("revenue"),
     )
     return cube.withColumn("roas", ratio("revenue", "cost"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.analytics.messaging import sent_messages
+from leadloom.analytics.messaging import message_counts, sent_messages
 from leadloom.functions.buckets import daypart_label, daypart_order
 from leadloom.functions.dates import MICROS_PER_SECOND, month_of, utc_date, utc_hour
 from leadloom.functions.measures import or_zero
@@ -44,14 +44,18 @@ def _merged_estimate(sketches: str) -> Column:
 
 
 def daily_reach_summaries(messages: DataFrame) -> DataFrame:
-    """Per day and channel: the exact number of messages, and sketches of the people reached and reading."""
-    day = utc_date("sent_at").alias("day")
-    once = each_message_once(with_known_phone(sent_messages(messages)), day, "channel", "phone", "is_read")
-    return once.groupBy("day", "channel").agg(
-        F.count("*").alias("sent_count"),
+    """Per day and channel: the exact number of messages, and sketches of the people reached and reading.
+
+    Copies don't change a sketch, so these are filled straight from the scan.
+    """
+    # In a struct, a null channel equals a null channel.
+    cell = F.struct(utc_date("sent_at").alias("day"), "channel").alias("cell")
+    addressed = with_known_phone(sent_messages(messages))
+    sketches = addressed.groupBy(cell).agg(
         F.hll_sketch_agg("phone", SKETCH_BITS).alias("reached"),
         F.hll_sketch_agg(F.when(F.col("is_read"), F.col("phone")), SKETCH_BITS).alias("readers"),
     )
+    return message_counts(addressed, cell).join(sketches, "cell").select("cell.*", "sent_count", "reached", "readers")
 
 
 def reach_rollup(summaries: DataFrame) -> DataFrame:

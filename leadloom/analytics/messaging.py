@@ -1,6 +1,6 @@
 """What the message log says about when to send, how often, and whether the send sheet is right."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.buckets import DAYPARTS, daypart_label, daypart_order
@@ -10,6 +10,7 @@ from leadloom.functions.text import phone_text
 from leadloom.operators.reshape import top_rows
 from leadloom.operators.skew import lookup_join
 from leadloom.operators.staging import with_computed
+from leadloom.operators.tally import count_ids
 from leadloom.operators.timeline import Timeline
 from leadloom.plans.cleaning import Dataset, each_message_once, with_known_phone
 from leadloom.plans.heatmap import SLOT, read_counts, send_slot
@@ -20,12 +21,15 @@ def sent_messages(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("sent_at").isNotNull())
 
 
+def message_counts(messages: DataFrame, *keys: Column | str) -> DataFrame:
+    """`sent_count` and `read_count` per group, with each message counted once however often it was logged."""
+    return count_ids(messages, keys, "message_id", sent_count=F.lit(True), read_count=F.col("is_read"))
+
+
 def best_send_slots(messages: DataFrame, count: int = 3) -> DataFrame:
     """Each channel's best weekdays and hours, ranked by the read rate that their evidence supports at least."""
     slots = (
-        each_message_once(sent_messages(messages), "channel", *send_slot(), "is_read")
-        .groupBy("channel", *SLOT)
-        .agg(*read_counts())
+        message_counts(sent_messages(messages), "channel", *send_slot())
         .where(F.col("read_count") > 0)
         .withColumn("read_rate", ratio("read_count", "sent_count"))
         .withColumn("score", wilson_lower_bound(F.col("read_rate"), F.col("sent_count")))
@@ -87,11 +91,7 @@ def send_log_reconciliation(sends: DataFrame, messages: DataFrame) -> DataFrame:
         .agg(or_zero(F.sum("sent")).alias("sheet_sent"), F.sum("open_count").alias("sheet_opened"))
     )
     keyed = with_computed(logged, utm_key=F.col("utm_key")).where(F.col("utm_key").isNotNull())
-    log = (
-        each_message_once(keyed, "utm_key", "is_read")
-        .groupBy("utm_key")
-        .agg(F.count("*").alias("log_sent"), F.count_if("is_read").alias("log_read"))
-    )
+    log = message_counts(keyed, "utm_key").toDF("utm_key", "log_sent", "log_read")
     status = (
         F.when(F.col("log_sent").isNull(), "sheet_only")
         .when(F.col("sheet_sent").isNull(), "log_only")

@@ -8,10 +8,11 @@ import math
 from datetime import date
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.analytics.customers import customer_purchases
+from leadloom.functions.measures import or_zero
 from leadloom.functions.text import display_name
 from leadloom.operators.reshape import stack, top_rows
 from leadloom.operators.skew import lookup_join
@@ -88,29 +89,33 @@ def brand_recommendations(invoices: DataFrame, before: date, count: int = 3) ->
         .agg(F.sort_array(F.collect_list(F.struct("first_day", "brand")))["brand"].alias("brands"))
         .withColumn("portfolio", F.md5(F.to_json(F.sort_array("brands"))))
     )
+    holdings, most_owned = histories.agg(*(or_zero(total(F.size("brands"))) for total in (F.sum, F.max))).first()
     catalogue = stage(_catalogue(histories))
     portfolios = histories.select("portfolio", F.sort_array("brands").alias("brands")).distinct()
     portfolios = portfolios.withColumn("owned", F.size("brands"))
     bought = portfolios.select("portfolio", "owned", F.explode("brands").alias("brand"))
     linked = lookup_join(bought, catalogue.select("brand", "links"), ["brand"])
     # Unlinked brands score by popularity alone, so only the most popular ones that remain can make the list.
-    places = portfolios.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
-    popular = lookup_join(places, catalogue.select("place", "brand"), ["place"]).select(*bought.columns)
+    standing = F.struct(-F.col("customers"), "brand")
+    favourites = catalogue.orderBy(standing).limit(most_owned + count).agg(F.sort_array(F.collect_list(standing)))
+    remaining = F.slice(F.array_except(favourites.scalar()["brand"], "brands"), 1, count)
+    popular = portfolios.withColumn("brand", remaining).select("portfolio", "owned", F.explode("brand").alias("brand"))
     candidates = (
         stack([bought.withColumn("has", F.lit(True)), linked.select("portfolio", "owned", F.inline("links")), popular])
         .groupBy(*bought.columns)
-        .agg(F.max("has").alias("has"), F.coalesce(F.sum("strength"), F.lit(0.0)).alias("strength"))
+        .agg(F.max("has").alias("has"), or_zero(F.sum("strength")).alias("strength"))
         .where(F.col("has").isNull())
     )
-    score = (F.col("strength") + _POPULARITY_WEIGHT * F.col("share")) / (F.col("owned") + _POPULARITY_WEIGHT)
-    scored = lookup_join(candidates, catalogue.select("brand", "share"), ["brand"], keys_like=bought)
+    share = F.col("customers") / holdings
+    score = (F.col("strength") + _POPULARITY_WEIGHT * share) / (F.col("owned") + _POPULARITY_WEIGHT)
+    scored = lookup_join(candidates, catalogue.select("brand", "customers"), ["brand"], keys_like=bought)
     best = top_rows(scored.withColumn("score", score), ["portfolio"], [F.desc("score"), "brand"], count, "brand_rank")
     customers = histories.select("customer", "portfolio")
     return lookup_join(customers, best, ["portfolio"]).select("customer", "brand_rank", "brand", "score")
 
 
 def _catalogue(histories: DataFrame) -> DataFrame:
-    """One row per brand: its `share` of all holdings, its `place` by that, and its `links` to other brands."""
+    """One row per brand: its number of `customers` and its `links` to other brands."""
     held = histories.select("brands", F.posexplode("brands").alias("position", "brand"))
     beside = F.array(*(F.get("brands", F.col("position") + step) for step in (-1, 1)))
     is_link = F.col("other").isNotNull()
@@ -128,8 +133,7 @@ def _catalogue(histories: DataFrame) -> DataFrame:
     evidence = F.col("all_links") + _LINK_SMOOTHING
     return brands.select(
         "brand",
-        (F.col("customers") / F.sum("customers").over(Window.partitionBy())).alias("share"),
-        F.row_number().over(Window.orderBy(F.desc("customers"), "brand")).alias("place"),
+        "customers",
         F.transform(
             "links", lambda link: F.struct(link["other"].alias("brand"), (link["count"] / evidence).alias("strength"))
         ).alias("links"),

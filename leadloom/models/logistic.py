@@ -1,7 +1,5 @@
 """Logistic regression on categories, shared by the lead and the message model."""
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -14,11 +12,11 @@ from leadloom.operators.staging import stage
 
 # How far, in log odds, a category is expected to lie from the average. Rare ones are pulled in accordingly.
 EFFECT_SPREAD = 0.5
-_FEATURE_SLOTS = 1 << 13
+_SLOTS = 1 << 13
 
 
-def fit_logistic(examples: DataFrame, categories: Sequence[str]) -> PipelineModel:
-    """Learn the 0/1 column `label` from text columns. Missing and unseen values have no effect.
+def fit_logistic(examples: DataFrame, categories: list[str]) -> PipelineModel:
+    """Learn the 0/1 column `label` from category columns. Missing and unseen values have no effect.
 
     Equal examples become one weighted row first, so the iterations run over combinations instead of examples.
     """
@@ -28,7 +26,7 @@ def fit_logistic(examples: DataFrame, categories: Sequence[str]) -> PipelineMode
     training = stage(stack([combinations, prior]))
     penalty = 1 / (EFFECT_SPREAD**2 * training.agg(F.sum("weight")).first()[0])
     steps = [
-        FeatureHasher(inputCols=list(categories), outputCol="features", numFeatures=_FEATURE_SLOTS),
+        FeatureHasher(inputCols=categories, categoricalCols=categories, outputCol="features", numFeatures=_SLOTS),
         LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4),
     ]
     return Pipeline(stages=steps).fit(training)

@@ -3,17 +3,17 @@
 from datetime import UTC, date, datetime, time
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.analytics.messaging import sent_messages
+from leadloom.analytics.messaging import message_counts, sent_messages
 from leadloom.functions.measures import or_zero
 from leadloom.models.logistic import EFFECT_SPREAD, fit_logistic, with_probability
 from leadloom.operators.gram import gram_matrix
 from leadloom.operators.skew import lookup_join
 from leadloom.operators.staging import stage
 from leadloom.plans.cleaning import Dataset, each_message_once
-from leadloom.plans.heatmap import SLOT, read_counts, send_slot
+from leadloom.plans.heatmap import SLOT, send_slot
 
 _HOURS = 24
 _SLOTS = 7 * _HOURS
@@ -27,15 +27,16 @@ def message_read_model(messages: DataFrame, score_from: date) -> DataFrame:
     that a large one can't pass its own appeal off as that of its slot. Each recipient then shifts the odds by how
     much more they read than expected: one Newton step towards their random effect, which is a plain aggregation.
     """
-    categories = ["channel", *SLOT, "campaign_group"]
-    setting = F.array("channel", *(part.cast("string") for part in (*send_slot(), _campaign_group())))
+    group = F.pmod(F.xxhash64("utm_key"), _CAMPAIGN_GROUPS).alias("campaign_group")
     label = F.col("is_read").cast("int").alias("label")
     is_new = (F.col("sent_at") >= datetime.combine(score_from, time(), UTC)).alias("is_new")
-    once = stage(each_message_once(sent_messages(messages), setting.alias("setting"), "phone", label, is_new))
-    named = [F.col("setting")[position].alias(name) for position, name in enumerate(categories)]
-    model = fit_logistic(once.where(~F.col("is_new")).select(*named, "label"), categories)
-    settings = with_probability(once.select("setting").distinct().select("setting", *named), model, "usual")
-    rated = lookup_join(once, stage(settings.select("setting", "usual")), ["setting"])
+    once = stage(each_message_once(sent_messages(messages), *send_slot(), group, "channel", "phone", label, is_new))
+    categories = [*SLOT, "campaign_group", "channel"]
+    model = fit_logistic(once.where(~F.col("is_new")), categories)
+    # The model is applied to each combination rather than each message. The hash is a key without nulls.
+    setting = F.xxhash64(*categories).alias("setting")
+    settings = with_probability(once.select(*categories).distinct(), model, "usual").select(setting, "usual")
+    rated = lookup_join(once.select("*", setting), stage(settings), ["setting"])
 
     usual = F.col("usual")
     shift = F.sum(F.col("label") - usual) / (F.sum(usual * (1 - usual)) + EFFECT_SPREAD**-2)
@@ -45,21 +46,14 @@ def message_read_model(messages: DataFrame, score_from: date) -> DataFrame:
     return scored.select("message_id", "label", (odds / (1 + odds)).alias("read_probability"))
 
 
-def _campaign_group() -> Column:
-    return F.pmod(F.xxhash64("utm_key"), _CAMPAIGN_GROUPS)
-
-
 def send_slot_adjusted_read_rate(messages: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Each slot's read rate had it carried average campaigns: ridge regression on slot and campaign effects.
 
     Given the slot effects, each campaign's effect has a closed form. Substituting it leaves one equation per slot
     (the Schur complement), so the exact minimum takes one pass however many campaigns there are.
     """
-    cells = stage(
-        each_message_once(sent_messages(messages), "utm_key", *send_slot(), "is_read")
-        .groupBy("utm_key", *SLOT)
-        .agg(*read_counts())
-    ).withColumn("slot", (F.col("day_number") - 1) * _HOURS + F.col("hour"))
+    slot = (F.col("day_number") - 1) * _HOURS + F.col("hour")
+    cells = stage(message_counts(sent_messages(messages), "utm_key", *send_slot())).withColumn("slot", slot)
     slots = cells.groupBy("slot", *SLOT).agg(F.sum("sent_count").alias("sent"), F.sum("read_count").alias("read"))
     sent, read = np.zeros((2, _SLOTS))
     for row in slots.collect():

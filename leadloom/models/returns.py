@@ -27,8 +27,10 @@ def roas_confidence_intervals(anchor: DataFrame, confidence: float = 0.95, resam
         random = np.random.default_rng(0)
         draws = (random.integers(len(cost), size=len(cost)) for _ in range(resamples))
         low, high = np.quantile([revenue[drawn].sum() / cost[drawn].sum() for drawn in draws], tails)
-        figures = {"campaigns": campaigns.sum(), "roas": revenue.sum() / cost.sum(), "roas_low": low, "roas_high": high}
-        return pa.table({"channel": ordered["channel"][:1], **{name: [value] for name, value in figures.items()}})
+        quotients = {"roas": revenue.sum() / cost.sum(), "roas_low": low, "roas_high": high}
+        # The last digits depend on the order in which Spark happened to add.
+        stable = {name: [float(f"{value:.12g}")] for name, value in quotients.items()}
+        return pa.table({"channel": ordered["channel"][:1], "campaigns": [campaigns.sum()], **stable})
 
     return (
         paid_campaigns(anchor)

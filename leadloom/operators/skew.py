@@ -15,7 +15,7 @@ from leadloom.session import shuffle_partitions
 
 _SAMPLE_BYTES = 1 << 20
 _MIN_SAMPLE_FRACTION = 0.001
-_SALT = "_salt"
+_SALT, _MATCHED = "_salt", "_matched"
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str], skip_nulls: bool = False) -> Column | None:
@@ -56,17 +56,29 @@ def lookup_join(
     """Join a large, uneven table to one with few rows per key. The result equals that of `facts.join`.
 
     A lookup that passes the size check is broadcast. Otherwise the facts of hot keys are salted and only those
-    keys' lookup rows are copied. If `facts` is costly to compute, `keys_like` names a cheaper table with about
-    the same mix of keys to measure instead.
+    keys' lookup rows are copied. If `facts` is costly to compute or a stream, `keys_like` names another table with
+    about the same mix of keys, or of some of their columns, to measure instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(key), how)
-    hot = hot_key_test(facts if keys_like is None else keys_like, key)
+    measured = facts if keys_like is None else keys_like
+    hot = hot_key_test(measured, [name for name in key if name in measured.columns])
+    return facts.join(lookup, list(key), how) if hot is None else _salted_join(facts, lookup, key, how, hot)
+
+
+def join_keeping_lookup(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The right outer join of `lookup_join`'s tables: a lookup row without facts appears once."""
+    hot = hot_key_test(facts, [key], skip_nulls=True)
     if hot is None:
-        hot = F.lit(False)
+        return facts.join(lookup, key, "right")
+    joined = _salted_join(facts.withColumn(_MATCHED, F.lit(True)), lookup, [key], "right", hot)
+    # A hot key was seen among the facts, so its copies that met none are surplus.
+    return joined.where(F.col(_MATCHED) | ~hot).drop(_MATCHED)
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, hot: Column) -> DataFrame:
     last_salt = F.when(hot, shuffle_partitions(facts.sparkSession) - 1).otherwise(0)
-    # Even without hot keys the salt gives both sides a shuffle of their own, which adaptive execution can split.
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return facts.withColumn(_SALT, salt(facts, hot)).join(copies, [*key, _SALT], how).drop(_SALT)

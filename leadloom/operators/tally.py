@@ -1,7 +1,7 @@
-"""Exact counts of distinct leads and sales, with revenue, for any grouping.
+"""Exact distinct counts for any grouping, balanced however large a group is.
 
-The input is activity: lead rows and invoice lines in one table, with the columns `lead_id`, `sale_key` (at most
-one of the two is set) and `amount`.
+Most functions take activity: lead rows with a `lead_id`, invoice lines with a `sale_key`, or both in one table, and
+an `amount`. They count whichever of the two columns the table has.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from leadloom.operators.skew import hot_key_test, salt
 
-IDENTITY = ("lead_id", "sale_key")
+# The columns that identify a lead and a sale, and the names of their counts.
+IDENTITY = {"lead_id": "lead", "sale_key": "sale"}
 
 # An aggregate that can be applied to its own results (sum, min, max), and the value to feed it.
 Rollup = tuple[Callable[[Column | str], Column], Column | str]
 
 
+def _identities(activity: DataFrame) -> dict[str, str]:
+    return {name: count for name, count in IDENTITY.items() if name in activity.columns}
+
+
 def tally(
     activity: DataFrame,
     keys: Sequence[str],
@@ -30,15 +35,14 @@ def tally(
     Rows are first reduced to one per group and lead or sale, which spreads a huge group over all tasks, and then
     counted. Several `count_distinct` in one aggregation would instead copy every row once per count.
     """
-    flags = dict(leads_where or {})
+    identities, flags = _identities(activity), dict(leads_where or {})
     rollups = {"revenue": (F.sum, "amount"), **(also or {})}
-    per_identity = activity.groupBy(*keys, *IDENTITY).agg(
+    per_identity = activity.groupBy(*keys, *identities).agg(
         *(combine(value).alias(name) for name, (combine, value) in rollups.items()),
         *(F.max(condition).alias(name) for name, condition in flags.items()),
     )
     return per_identity.groupBy(*keys).agg(
-        F.count("lead_id").alias("lead"),
-        F.count("sale_key").alias("sale"),
+        *(F.count(name).alias(count) for name, count in identities.items()),
         *(combine(name).alias(name) for name, (combine, _) in rollups.items()),
         *(F.count(F.when(F.col(name), F.col("lead_id"))).alias(name) for name in flags),
     )
@@ -48,15 +52,16 @@ def pool(activity: DataFrame, cell: Sequence[str], keys_like: DataFrame | None =
     """Shrink activity before a step that copies each cell into many groups, keeping distinct counts exact.
 
     A lead or sale that occurs in a single cell can't be counted twice by a group that takes each cell once, so
-    these, nearly all of them, become the plain numbers `pooled_leads` and `pooled_sales` on one row per cell.
+    these, nearly all of them, become the plain numbers `pooled_lead` and `pooled_sale` on one row per cell.
     Those that span cells, or are hot in `keys_like`, keep their own rows. A group's count is its distinct ids plus
     its pooled numbers.
     """
-    rows = activity.select(*cell, *IDENTITY, "amount")
-    scattered = F.col("lead_id").isNull() & F.col("sale_key").isNull()
-    if (hot := hot_key_test(rows if keys_like is None else keys_like, IDENTITY, skip_nulls=True)) is not None:
+    identities = _identities(activity)
+    rows = activity.select(*cell, *identities, "amount")
+    scattered = F.coalesce(*(F.when(F.isnotnull(name), False) for name in identities), F.lit(True))
+    if (hot := hot_key_test(rows if keys_like is None else keys_like, list(identities), skip_nulls=True)) is not None:
         scattered |= hot
-    owner = [*IDENTITY, "_salt"]
+    owner = [*identities, "_salt"]
     occurrences = (
         rows.withColumn("_salt", salt(rows, scattered))
         .repartition(*owner)
@@ -65,19 +70,29 @@ def pool(activity: DataFrame, cell: Sequence[str], keys_like: DataFrame | None =
         .withColumn("_spans_cells", scattered | (F.count("*").over(Window.partitionBy(*owner)) > 1))
     )
     spans_cells = F.col("_spans_cells")
-    return occurrences.groupBy(*cell, *(F.when(spans_cells, F.col(name)).alias(name) for name in IDENTITY)).agg(
-        F.count(F.when(~spans_cells, F.col("lead_id"))).alias("pooled_leads"),
-        F.count(F.when(~spans_cells, F.col("sale_key"))).alias("pooled_sales"),
+    return occurrences.groupBy(*cell, *(F.when(spans_cells, F.col(name)).alias(name) for name in identities)).agg(
+        *(F.count(F.when(~spans_cells, F.col(name))).alias(f"pooled_{count}") for name, count in identities.items()),
         F.sum("amount").alias("amount"),
     )
 
 
 def tally_pooled(pooled: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`tally` for the rows of `pool`. No group may hold the same cell twice."""
-    counted = tally(pooled, keys, also={name: (F.sum, name) for name in ("pooled_leads", "pooled_sales")})
-    return counted.select(
-        *keys,
-        (F.col("lead") + F.col("pooled_leads")).alias("lead"),
-        (F.col("sale") + F.col("pooled_sales")).alias("sale"),
-        "revenue",
+    numbers = {count: f"pooled_{count}" for count in _identities(pooled).values()}
+    counted = tally(pooled, keys, also={name: (F.sum, name) for name in numbers.values()})
+    totals = ((F.col(count) + F.col(name)).alias(count) for count, name in numbers.items())
+    return counted.select(*keys, *totals, "revenue")
+
+
+def count_ids(rows: DataFrame, keys: Sequence[Column | str], id_column: str, **conditions: Column) -> DataFrame:
+    """Per group, the distinct integer ids among the rows that meet each named condition.
+
+    Ids are packed 64 to a word before the shuffle. Where they are handed out in sequence that moves a fraction of
+    the rows that `distinct` would, and never more.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(id_column).bitwiseAND(63).cast("int"))
+    words = rows.groupBy(*keys, F.shiftright(id_column, 6)).agg(
+        *(F.bit_or(F.when(condition, bit).otherwise(0)).alias(name) for name, condition in conditions.items())
     )
+    counts = (F.sum(F.bit_count(name)).alias(name) for name in conditions)
+    return words.groupBy(*words.columns[: len(keys)]).agg(*counts)

@@ -29,11 +29,7 @@ def _shared_columns(is_lead: bool, day: str, brand: str) -> list[Column | str]:
 def lead_activity(leads: DataFrame) -> DataFrame:
     """A lead's amount is 0, not null: a group with leads has revenue 0 even if no invoice amount is readable."""
     return leads.select(
-        *_shared_columns(True, "lead_date", "lead_brand"),
-        "lead_id",
-        "lead_status",
-        F.lit(None).cast("string").alias("sale_key"),
-        F.lit(0.0).alias("amount"),
+        *_shared_columns(True, "lead_date", "lead_brand"), "lead_id", "lead_status", F.lit(0.0).alias("amount")
     )
 
 
@@ -41,7 +37,6 @@ def invoice_activity(invoices: DataFrame, sale: Column | None = None) -> DataFra
     """`sale` replaces the usual sale key."""
     return invoices.select(
         *_shared_columns(False, "invoice_date", "invoice_brand_name"),
-        F.lit(None).cast("bigint").alias("lead_id"),
         (sale_key() if sale is None else sale).alias("sale_key"),
         F.col("invoice_billing_amount").alias("amount"),
         F.col("conversion_type_new").alias("conversion_type"),

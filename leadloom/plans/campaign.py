@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.buckets import CAMPAIGN_AGING
 from leadloom.functions.measures import bare_sale_key, or_zero, ratio, sum_where
 from leadloom.operators.reshape import labelled_rows, stack
-from leadloom.operators.skew import lookup_join
+from leadloom.operators.skew import join_keeping_lookup, lookup_join
 from leadloom.operators.tally import tally
 from leadloom.plans.activity import all_activity, invoice_activity, lead_activity
 from leadloom.plans.cleaning import Dataset
@@ -72,8 +72,8 @@ def campaign_aging(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> D
     in another attribute; `report_reconciliation` measures by how much.
     """
     described = campaigns(sends)
-    lead_groups = _aging_groups(described, lead_activity(leads)).drop("sale", "revenue")
-    invoice_groups = _aging_groups(described, invoice_activity(invoices)).drop("lead")
+    lead_groups = _aging_groups(described, lead_activity(leads)).drop("revenue")
+    invoice_groups = _aging_groups(described, invoice_activity(invoices))
     paired_on = ["master_campaign_name", "sent_date", "bucket_order"]
     of_invoices = {name: f"invoice_{name}" for name in ATTRIBUTES if name not in paired_on}
     paired = (
@@ -92,10 +92,8 @@ def campaign_aging(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> D
 
 
 def _aging_groups(described: DataFrame, activity: DataFrame) -> DataFrame:
-    rows = activity.select("utm_key", "day", "lead_id", "sale_key", "amount")
     # A campaign without any row stays on the dashboard, as an empty entry of unknown age.
-    idle = described.join(rows.select("utm_key").distinct(), "utm_key", "left_anti")
-    aged = stack([lookup_join(rows, described, ["utm_key"]), idle])
+    aged = join_keeping_lookup(activity.drop("channel"), described, "utm_key")
     bucket = CAMPAIGN_AGING.order(F.datediff("day", "sent_date"))
     return tally(aged.withColumn("bucket_order", bucket), [*ATTRIBUTES, "bucket_order"])
 
@@ -134,9 +132,9 @@ def current_vs_rolling_metrics(anchor: DataFrame, invoices: DataFrame) -> DataFr
     """Ten metrics per master campaign, split into results up to the end of the launch month and later ones."""
     master = "master_campaign_name"
     launches = anchor.select("utm_key", master, "sent_date").dropna()
-    lines = invoice_activity(invoices).select("utm_key", "day", "lead_id", "sale_key", "amount")
+    lines = invoice_activity(invoices).select("utm_key", "day", "sale_key", "amount")
     placed = lookup_join(lines, launches, ["utm_key"]).withColumn("is_current", in_launch_month("day", "sent_date"))
-    periods = tally(placed, [master, "is_current"]).drop("lead")
+    periods = tally(placed, [master, "is_current"])
     sides = {"current": F.col("is_current"), "rolling": ~F.col("is_current")}
     figures = (
         stack([anchor.select(master, "lead", "cost"), periods])

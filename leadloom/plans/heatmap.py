@@ -40,8 +40,8 @@ def slot_read_rates(messages: DataFrame) -> DataFrame:
 
 
 def send_time_heatmap(messages: DataFrame) -> DataFrame:
-    """`slot_read_rates` in display order. There are at most 169 rows, so one task sorts them."""
-    return slot_read_rates(messages).coalesce(1).orderBy("day_number", "time_order", "hour")
+    """`slot_read_rates` in display order."""
+    return slot_read_rates(messages).orderBy("day_number", "time_order", "hour")
 
 
 def run_send_time_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,23 +105,23 @@ def daily_send_funnel(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -
     )
 
 
-def with_sends_of_month(activity: DataFrame, sends: DataFrame) -> DataFrame:
-    """The dated activity with a channel, with its key's `first_send` and `master` in the row's own month, if any."""
-    by_month = sends.groupBy("utm_key", month_of("sent_date").alias("month")).agg(
+def send_months(sends: DataFrame) -> DataFrame:
+    """Per key and month in which it sent anything, that month's `first_send` and `master`."""
+    return sends.groupBy("utm_key", month_of("sent_date").alias("month")).agg(
         F.min("sent_date").alias("first_send"), F.min("master_campaign_name").alias("master")
     )
-    return lookup_join(dated_with_channel(activity), by_month, ["utm_key", "month"], "left", keys_like=activity)
 
 
-def with_monthly_age(activity: DataFrame, sends: DataFrame) -> DataFrame:
-    """`with_sends_of_month` with `aging_order`, the bucket of days since that first send."""
-    age = MONTHLY_AGING.order(F.datediff("day", "first_send"))
-    return with_sends_of_month(activity, sends).withColumn("aging_order", age)
+def in_send_months(activity: DataFrame, months: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    """The dated activity with a channel next to its own row of `send_months`, if any, with its `aging_order`."""
+    measured = activity if keys_like is None else keys_like
+    placed = lookup_join(dated_with_channel(activity), months, ["utm_key", "month"], "left", measured)
+    return placed.withColumn("aging_order", MONTHLY_AGING.order(F.datediff("day", "first_send")))
 
 
 def monthly_aging(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """How soon after the month's first send results came. Whatever no send of that month precedes is Old Campaign."""
-    aged = with_monthly_age(all_activity(leads, invoices), sends)
+    aged = in_send_months(all_activity(leads, invoices), send_months(sends))
     return tally(aged, ["month", "channel", "aging_order"]).select(
         "month",
         month_label("month").alias("month_label"),
@@ -159,7 +159,7 @@ def _lead_quality(activity: DataFrame, keys: list[str]) -> DataFrame:
 def monthly_campaign_quality(sends: DataFrame, leads: DataFrame, invoices: DataFrame, as_of: date) -> DataFrame:
     """Recent lead quality per master campaign. A key without a master in that month is listed under its own name."""
     recent_sends = sends.where(F.col("sent_date") >= month_start(as_of, -HORIZON_MONTHS))
-    named = with_sends_of_month(_recent_activity(leads, invoices, as_of), recent_sends).withColumns(
+    named = in_send_months(_recent_activity(leads, invoices, as_of), send_months(recent_sends)).withColumns(
         {
             "master_campaign_name": F.coalesce("master", "utm_key"),
             "campaign_type": F.when(F.col("first_send").isNull(), OLD_CAMPAIGN).otherwise(CURRENT_CAMPAIGN),

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from leadloom.functions.buckets import MONTHLY_AGING
 from leadloom.functions.measures import bare_sale_key, or_zero, ratio
 from leadloom.operators.reshape import stack
+from leadloom.operators.staging import stage
 from leadloom.operators.tally import IDENTITY
 from leadloom.plans.activity import all_activity, invoice_activity, lead_activity
 from leadloom.plans.campaign import RESULTS, campaigns
 from leadloom.plans.cleaning import CLEAN_INVOICE_COLUMNS, Dataset, clean_leads, typed_invoices
-from leadloom.plans.monthly import with_monthly_age
+from leadloom.plans.monthly import in_send_months, send_months
 from leadloom.sources.sheets import LINE_KEY, accepted_rows, rejected_lines
 from leadloom.storage.keyed import KeyedTable
 from leadloom.storage.warehouse import Batch
@@ -71,10 +72,16 @@ def _take_totals(stored: DataFrame, changed: DataFrame) -> DataFrame:
     )
 
 
-def start_monthly_lead_aging(sends: DataFrame, leads_raw: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep `live_monthly_lead_aging` current. It has at most 24 rows per month and is replaced whole."""
+def start_monthly_lead_aging(
+    sends: DataFrame, leads_raw: DataFrame, target: StreamTarget, past_leads: DataFrame | None = None
+) -> StreamingQuery:
+    """Keep `live_monthly_lead_aging` current. It has at most 24 rows per month and is replaced whole.
+
+    The cleaned `past_leads` aren't counted; they only tell which campaigns are so large that they must be spread.
+    """
     cell = ["month", "channel", "aging_order"]
-    aged = with_monthly_age(lead_activity(clean_leads(leads_raw)), sends)
+    usual_keys = None if past_leads is None else past_leads.select("utm_key")
+    aged = in_send_months(lead_activity(clean_leads(leads_raw)), stage(send_months(sends)), usual_keys)
     counts = aged.select(*cell, "lead_id").distinct().groupBy(*cell).agg(F.count("lead_id").alias("lead"))
     label = MONTHLY_AGING.label(F.col("aging_order")).alias("aging_bucket")
     return target.fill_table(LEAD_AGING, counts.select("month", "channel", label, "aging_order", "lead"), "complete")
@@ -97,4 +104,5 @@ def run_stream_campaign_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_monthly_lead_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the leads through the live monthly aging report."""
     data = Dataset(spark, data_dir)
-    return replay(partial(start_monthly_lead_aging, data.sends), data.raw("leads_raw")).read(LEAD_AGING)
+    start = partial(start_monthly_lead_aging, data.sends, past_leads=data.leads)
+    return replay(start, data.raw("leads_raw")).read(LEAD_AGING)

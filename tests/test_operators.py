@@ -13,9 +13,9 @@ from leadloom.operators.asof import as_of_join
 from leadloom.operators.components import connected_components
 from leadloom.operators.fuzzy import near_matches
 from leadloom.operators.gram import gram_matrix
-from leadloom.operators.skew import hot_key_test, lookup_join
+from leadloom.operators.skew import hot_key_test, join_keeping_lookup, lookup_join
 from leadloom.operators.staging import stage
-from leadloom.operators.tally import pool, tally, tally_pooled
+from leadloom.operators.tally import count_ids, pool, tally, tally_pooled
 from leadloom.operators.timeline import Timeline
 from tests.support import as_if_large, assert_same_rows, plan_of
 
@@ -27,12 +27,21 @@ def facts(large_spark):
     return large_spark.range(0, 6000, 1, 16).withColumn("key", key)
 
 
+@pytest.fixture(scope="module")
+def lookup(large_spark):
+    return large_spark.range(600).select(F.nullif(F.col("id") % 400, F.lit(7)).alias("key"), F.col("id").alias("n"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_equals_a_plain_join(large_spark, facts, how):
-    lookup = large_spark.range(600).select(F.nullif(F.col("id") % 400, F.lit(7)).alias("key"), F.col("id").alias("n"))
+def test_lookup_join_equals_a_plain_join(facts, lookup, how):
     assert_same_rows(lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
+def test_keeping_the_lookup_equals_a_right_join_though_most_salts_stay_empty(facts, lookup):
+    first_task = facts.where("id < 300")
+    assert_same_rows(join_keeping_lookup(first_task, lookup, "key"), first_task.join(lookup, "key", "right"))
+
+
 def test_lookup_join_refuses_to_keep_unmatched_lookup_rows(facts):
     with pytest.raises(ValueError):
         lookup_join(facts, facts, ["key"], "full")
@@ -88,6 +97,13 @@ def test_pooled_counts_equal_distinct_counts(facts):
     assert_same_rows(tally_pooled(pool(activity, ["cell"]).withColumn("group", overlapping), ["group"]), expected)
 
 
+def test_packed_ids_are_counted_exactly(spark):
+    ids = [*range(-130, 130), 2**63 - 1, -(2**63), 2**40]
+    rows = spark.createDataFrame(product(["a", None], ids * 2), "group string, id bigint")
+    counts = count_ids(rows, ["group"], "id", every=F.lit(True), negative=F.col("id") < 0, none=F.lit(False))
+    assert set(counts.collect()) == {("a", 263, 131, 0), (None, 263, 131, 0)}
+
+
 def test_sliced_timeline_equals_one_window_per_key(facts):
     # Times bunch up at first, with many ties, and then thin out to gaps of several hours.
     time = F.timestamp_seconds(F.floor(F.pow(F.pmod(F.hash("id"), 3000) / 3000, 6) * 9_000_000))
