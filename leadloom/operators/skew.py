@@ -34,10 +34,9 @@ def hot_key_test(rows: DataFrame, key: Sequence[str], skip_nulls: bool = False)
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(1, estimated_bytes(rows))))
     key_hash = F.xxhash64(*key)
     sample = rows.sample(fraction, seed=1)
-    counts = (sample.dropna("all") if skip_nulls else sample).select(key_hash.alias("hash")).rollup("hash").count()
-    heaviest = dict(counts.orderBy(F.desc("count"), "hash").limit(shares + 1).collect())
-    sampled = heaviest.pop(None, 0)
-    hot = [value for value, count in heaviest.items() if count * shares > sampled]
+    counts = (sample.dropna("all") if skip_nulls else sample).groupBy(key_hash.alias("hash")).count()
+    sampled = counts.agg(F.sum("count")).scalar()
+    hot = [row.hash for row in counts.where(F.col("count") * shares > sampled).collect()]
     return key_hash.isin(hot) if hot else None
 
 

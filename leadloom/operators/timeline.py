@@ -2,54 +2,59 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.functions.dates import SECONDS_PER_HOUR
 from leadloom.functions.measures import or_zero
 from leadloom.operators.reshape import top_rows
 from leadloom.operators.skew import hot_key_test
+from leadloom.session import shuffle_partitions
 
 _SLICE, _CARRY = "_slice", "_carry"
+_CUTS_PER_TASK = 4
+_LOWEST = np.iinfo(np.int64).min
 
 
 class Timeline:
-    """The order of events by `time`, then `tiebreak`, within each `key`. None of the three may be null.
+    """The order of events by the timestamp `time`, then the integer `tiebreak`, within each `key`. None may be null.
 
-    An ordinary key is one window partition. A hot key, as measured on `keys_like`, is cut into hourly slices that
-    are scanned in parallel. Each slice is summed up in one row, a window over those rows tells it what it needs
-    to know of its neighbours, and the results equal those of a single window over the key.
+    An ordinary key is one window partition. A hot key, as measured on `keys_like`, is cut at sampled events into
+    slices that are scanned in parallel. Each slice is summed up in one row, a window over those rows tells it what
+    it needs to know of its neighbours, and the results equal those of a single window over the key.
     """
 
     def __init__(self, keys_like: DataFrame, key: str, time: str, tiebreak: str):
         self._key, self._time = key, time
         self._order = (time, tiebreak)
         self._hot = hot_key_test(keys_like, [key], skip_nulls=True)
+        self._slice = None if self._hot is None else _slice_number(keys_like, self._hot, time, tiebreak)
         self._partition = [key] if self._hot is None else [key, _SLICE]
         self._within_slice = Window.partitionBy(*self._partition).orderBy(*self._order)
+        self._across_slices = Window.partitionBy(key).orderBy(_SLICE)
 
     def with_previous(self, events: DataFrame, name: str, value: Column) -> DataFrame:
         """Add `value` as it was on the key's preceding event; null on its first."""
-        last = F.max_by(value, F.struct(*self._order))
         opens_slice = F.lag(self._time).over(self._within_slice).isNull()
         previous = F.when(opens_slice, F.col(_CARRY)).otherwise(F.lag(value).over(self._within_slice))
-        return self._scan(events, name, previous, lambda slices: F.lag(last).over(slices))
+        carry = F.lag(F.max_by(value, F.struct(*self._order))).over(self._across_slices)
+        return self._scan(events, name, previous, lambda hot: self._per_slice(hot, carry))
 
     def with_next(self, events: DataFrame, name: str, value: Column) -> DataFrame:
         """Add `value` as it will be on the key's following event; null on its last."""
-        first = F.min_by(value, F.struct(*self._order))
         closes_slice = F.lead(self._time).over(self._within_slice).isNull()
         following = F.when(closes_slice, F.col(_CARRY)).otherwise(F.lead(value).over(self._within_slice))
-        return self._scan(events, name, following, lambda slices: F.lead(first).over(slices))
+        carry = F.lead(F.min_by(value, F.struct(*self._order))).over(self._across_slices)
+        return self._scan(events, name, following, lambda hot: self._per_slice(hot, carry))
 
     def with_position(self, events: DataFrame, name: str) -> DataFrame:
         """Number the key's events from 1."""
         position = F.row_number().over(self._within_slice).cast("bigint") + or_zero(_CARRY)
-        return self._scan(events, name, position, lambda slices: F.sum(F.count("*")).over(slices) - F.count("*"))
+        carry = F.sum(F.count("*")).over(self._across_slices) - F.count("*")
+        return self._scan(events, name, position, lambda hot: self._per_slice(hot, carry))
 
     def with_recent_count(self, events: DataFrame, name: str, micros: int, up_to: int) -> DataFrame:
         """Count the key's events strictly before each one and at most `micros` earlier; `up_to` means or more."""
-        now = F.unix_micros(self._time)
         by_time = Window.partitionBy(*self._partition).orderBy("_now")
         # Two running counts take linear time, where a sliding frame would be counted afresh for every row.
         earlier = F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, -1))
@@ -58,32 +63,48 @@ class Timeline:
         if self._hot is not None:
             count += or_zero(F.array_size(F.filter(_CARRY, lambda then: then >= F.col("_now") - micros)))
 
-        def latest_times_before(slices: WindowSpec) -> Column:
-            times = F.flatten(F.collect_list(F.collect_list("_now")).over(slices.rowsBetween(-up_to, -1)))
-            return F.slice(F.sort_array(times, asc=False), 1, up_to)
+        def latest_times_before(hot: DataFrame) -> DataFrame:
+            ends = top_rows(hot, self._partition, [F.desc("_now")], up_to, "_recency")
+            before = F.collect_list(F.collect_list("_now")).over(self._across_slices.rowsBetween(-up_to, -1))
+            latest = F.slice(F.sort_array(F.flatten(before), asc=False), 1, up_to)
+            # Slices that share one instant don't count for each other, so all take what came before the first.
+            same_instant = Window.partitionBy(self._key, "_start").orderBy(_SLICE)
+            slices = self._per_slice(ends, latest, F.min("_now").alias("_start"))
+            return slices.withColumn(_CARRY, F.first(_CARRY).over(same_instant))
 
-        recent = F.least(count, F.lit(up_to)).cast("int")
-        return self._scan(events.withColumn("_now", now), name, recent, latest_times_before, up_to).drop("_now")
+        timed = events.withColumn("_now", F.unix_micros(self._time))
+        return self._scan(timed, name, F.least(count, F.lit(up_to)).cast("int"), latest_times_before).drop("_now")
+
+    def _per_slice(self, events: DataFrame, carry: Column, *others: Column) -> DataFrame:
+        return events.groupBy(*self._partition).agg(carry.alias(_CARRY), *others)
 
     def _scan(
-        self,
-        events: DataFrame,
-        name: str,
-        result: Column,
-        carry: Callable[[WindowSpec], Column],
-        last_events: int | None = None,
+        self, events: DataFrame, name: str, result: Column, carries: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Evaluate `result` with each slice's `carry`, an aggregate per slice under a window over the slices.
-
-        If the carry needs only the `last_events` of each slice, no others are aggregated.
-        """
+        """Evaluate `result` with the carry of each slice, which `carries` derives from the events of hot keys."""
         if self._hot is None:
             return events.withColumn(_CARRY, F.lit(None)).withColumn(name, result).drop(_CARRY)
-        hour = F.floor(F.unix_seconds(self._time) / SECONDS_PER_HOUR)
-        sliced = events.withColumn(_SLICE, F.when(self._hot, hour).otherwise(0))
-        of_hot_keys = sliced.where(self._hot)
-        if last_events:
-            of_hot_keys = top_rows(of_hot_keys, self._partition, [F.desc(self._time)], last_events, "_recency")
-        slices = Window.partitionBy(self._key).orderBy(_SLICE)
-        carries = of_hot_keys.groupBy(*self._partition).agg(carry(slices).alias(_CARRY))
-        return sliced.join(carries, self._partition, "left").withColumn(name, result).select(*events.columns, name)
+        sliced = events.withColumn(_SLICE, self._slice)
+        informed = sliced.join(carries(sliced.where(self._hot)), self._partition, "left")
+        return informed.withColumn(name, result).select(*events.columns, name)
+
+
+def _slice_number(events: DataFrame, hot: Column, time: str, tiebreak: str) -> Column:
+    """How many cuts a hot event has passed, by binary search; 0 for other events.
+
+    The sample has a few events per task. Each also gets cuts around its instant, so that a slice with part of an
+    instant holds nothing else.
+    """
+    now = F.unix_micros(time)
+    fraction = min(1.0, _CUTS_PER_TASK * shuffle_partitions(events.sparkSession) / events.count())
+    sampled = events.sample(fraction, seed=1).where(hot).select(now, tiebreak).dropna().collect()
+    cuts = {cut for micros, tie in sampled for cut in ((micros, _LOWEST), (micros, tie), (micros + 1, _LOWEST))}
+    times, ties = map(F.lit, np.array(sorted(cuts), np.int64).reshape(-1, 2).T)
+
+    def advance(passed: Column, step: Column) -> Column:
+        cut_time, cut_tie = F.try_element_at(times, passed + step), F.try_element_at(ties, passed + step)
+        is_past = (now > cut_time) | ((now == cut_time) & (F.col(tiebreak) >= cut_tie))
+        return F.when(is_past, passed + step).otherwise(passed)
+
+    steps = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
+    return F.when(hot, F.aggregate(steps, F.lit(0), advance)).otherwise(0)

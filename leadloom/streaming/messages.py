@@ -14,6 +14,7 @@ from leadloom.plans.heatmap import slot_read_rates
 from leadloom.sources.tables import read_table
 from leadloom.storage.keyed import KeyedTable
 from leadloom.storage.warehouse import Batch
+from leadloom.streaming.copies import first_arrivals
 from leadloom.streaming.runner import StreamTarget, replay
 
 HEATMAP = "live_send_time_heatmap"
@@ -24,7 +25,8 @@ STREAKS, TAILS = "live_unread_streaks", "live_unread_tails"
 
 def start_send_time_heatmap(message_log: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep `live_send_time_heatmap` current. It has at most 169 rows and is replaced whole."""
-    once = target.first_arrivals(clean_messages(message_log).select("message_id", "sent_at", "is_read"), ["message_id"])
+    messages = clean_messages(message_log).select("message_id", "sent_at", "is_read")
+    once = first_arrivals(messages, ["message_id"], target.copies_within)
     return target.fill_table(HEATMAP, slot_read_rates(once).drop("hour_label", "time_order"), "complete")
 
 
@@ -36,7 +38,7 @@ def start_delivery_windows(
     flags = (F.col(source).isNotNull().alias(name) for name, source in outcomes.items())
     messages = sent_messages(message_log).select("message_id", "sent_at", "channel", *flags)
     windows = (
-        target.first_arrivals(messages, ["message_id"])
+        first_arrivals(messages, ["message_id"], target.copies_within)
         .groupBy(F.window("sent_at", length, slide), "channel")
         .agg(F.count("*").alias("sent_count"), *(F.count_if(name).alias(name) for name in outcomes))
         .select(
@@ -57,20 +59,16 @@ def start_click_matching(
     message_log: DataFrame, message_receipts: DataFrame, target: StreamTarget, within_hours: int = 24
 ) -> StreamingQuery:
     """Append to `live_clicks` each distinct click that came in time for its message, whichever arrives first."""
-    messages = (
-        clean_messages(sent_messages(message_log))
-        .select("message_id", "utm_key", "channel", "sent_at")
-        .dropDuplicates(["message_id"])
-    )
+    messages = clean_messages(sent_messages(message_log)).select("message_id", "utm_key", "channel", "sent_at")
     clicks = (
         message_receipts.where(F.col("receipt_type") == "clicked")
         .select("message_id", F.col("event_at").alias("clicked_at"))
         .dropna()
-        .dropDuplicates()
     )
     delay = F.unix_micros("clicked_at") - F.unix_micros("sent_at")
     matches = (
-        clicks.join(messages, "message_id")
+        first_arrivals(clicks)
+        .join(first_arrivals(messages, ["message_id"]), "message_id")
         .where(delay.between(0, within_hours * MICROS_PER_HOUR))
         .withColumn("seconds_to_click", F.floor(delay / MICROS_PER_SECOND))
     )

@@ -47,13 +47,6 @@ class StreamTarget:
     state_partitions: int | None = None
     copies_within: str | None = None
 
-    def first_arrivals(self, rows: DataFrame, key: list[str]) -> DataFrame:
-        """The first row of each key. Forgetting goes by time of arrival, so an old event is never taken for late."""
-        if not self.copies_within:
-            return rows.dropDuplicates(key)
-        stamped = rows.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", self.copies_within)
-        return stamped.dropDuplicatesWithinWatermark(key).drop("_arrived_at")
-
     def fill_table(self, name: str, rows: DataFrame, mode: str) -> StreamingQuery:
         """Start or resume a stream whose output is the table `name`: added in mode "append", whole in "complete"."""
         table = self.warehouse.table(name)

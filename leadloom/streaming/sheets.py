@@ -18,6 +18,7 @@ from leadloom.plans.monthly import in_send_months, send_months
 from leadloom.sources.sheets import LINE_KEY, accepted_rows, rejected_lines
 from leadloom.storage.keyed import KeyedTable
 from leadloom.storage.warehouse import Batch
+from leadloom.streaming.copies import first_arrivals
 from leadloom.streaming.runner import StreamTarget, replay
 
 INVOICES, INVOICE_REJECTS = "live_invoices", "live_invoice_rejects"
@@ -50,9 +51,9 @@ def start_campaign_anchor(
         table.create(costed.withColumns(zeros).withColumn("roas", ratio("revenue", "cost")))
 
     invoices = typed_invoices(invoice_raw)
-    first_seen = all_activity(clean_leads(leads_raw), invoices, bare_sale_key()).select("utm_key", *IDENTITY).distinct()
+    identities = all_activity(clean_leads(leads_raw), invoices, bare_sale_key()).select("utm_key", *IDENTITY)
     totals = (
-        stack([first_seen, invoice_activity(invoices).select("utm_key", "amount")])
+        stack([first_arrivals(identities), invoice_activity(invoices).select("utm_key", "amount")])
         .groupBy("utm_key")
         .agg(
             F.count("lead_id").alias("new_lead"),
@@ -82,7 +83,7 @@ def start_monthly_lead_aging(
     cell = ["month", "channel", "aging_order"]
     usual_keys = None if past_leads is None else past_leads.select("utm_key")
     aged = in_send_months(lead_activity(clean_leads(leads_raw)), stage(send_months(sends)), usual_keys)
-    counts = aged.select(*cell, "lead_id").distinct().groupBy(*cell).agg(F.count("lead_id").alias("lead"))
+    counts = first_arrivals(aged.select(*cell, "lead_id")).groupBy(*cell).agg(F.count("lead_id").alias("lead"))
     label = MONTHLY_AGING.label(F.col("aging_order")).alias("aging_bucket")
     return target.fill_table(LEAD_AGING, counts.select("month", "channel", label, "aging_order", "lead"), "complete")
 

@@ -105,8 +105,9 @@ def test_packed_ids_are_counted_exactly(spark):
 
 
 def test_sliced_timeline_equals_one_window_per_key(facts):
-    # Times bunch up at first, with many ties, and then thin out to gaps of several hours.
-    time = F.timestamp_seconds(F.floor(F.pow(F.pmod(F.hash("id"), 3000) / 3000, 6) * 9_000_000))
+    # Times bunch up at first and then thin out to gaps of hours. Half of the events share one late instant.
+    spread_out = F.floor(F.pow(F.pmod(F.hash("id"), 3000) / 3000, 6) * 2_000_000)
+    time = F.timestamp_seconds(F.when(F.col("id") % 2 == 0, 1_000_000).otherwise(spread_out))
     events = facts.dropna().withColumn("time", time)
     timeline, span = Timeline(events, "key", "time", "id"), 3 * 3600 * 10**6
     actual = timeline.with_next(timeline.with_previous(events, "previous", F.col("id")), "next", F.col("id"))
