@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.analytics.attribution import purchases_by_phone
+from leadloom.functions.bits import bit_of, shift_left, shift_right
 from leadloom.functions.dates import utc_date
 from leadloom.functions.measures import Z_95, or_zero, ratio
 from leadloom.functions.text import phone_id
@@ -38,7 +39,7 @@ def campaign_incremental_lift(leads: DataFrame, invoices: DataFrame, messages: D
 
     def in_weeks(rows: DataFrame, phone: Column, day: Column | str) -> DataFrame:
         placed = with_computed(rows, phone=phone, week=F.floor(F.datediff(F.lit(as_of), day) / 7).cast("int"))
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.least("week", F.lit(_OLDEST_WEEK)))
+        bit = bit_of(F.least("week", F.lit(_OLDEST_WEEK)))
         return placed.where(F.col("phone").isNotNull() & (F.col("week") >= 0)).withColumn("bit", bit)
 
     first_studied_week = F.max(F.when(F.col("week") < STUDY_WEEKS, F.col("week")))
@@ -68,9 +69,9 @@ def campaign_incremental_lift(leads: DataFrame, invoices: DataFrame, messages: D
 def _as_seen_in_week(people: DataFrame) -> DataFrame:
     """Add, for the row's `week`: the person's `stratum`, whether they were `known`, and whether they go on to buy."""
     week, span = F.col("week"), (1 << EFFECT_WEEKS) - 1
-    messaged, enquired, bought = (F.call_function("shiftright", F.col(kind), week + 1) for kind in _HISTORY)
+    messaged, enquired, bought = (shift_right(F.col(kind), week + 1) for kind in _HISTORY)
     traits = (bought, enquired, enquired.bitwiseAND(span), messaged.bitwiseAND(span))
-    effect_weeks = F.shiftright(F.call_function("shiftleft", F.lit(span).cast("bigint"), week), EFFECT_WEEKS - 1)
+    effect_weeks = F.shiftright(shift_left(span, week), EFFECT_WEEKS - 1)
     return people.withColumns(
         {
             "stratum": sum(F.when(trait != 0, 1 << place).otherwise(0) for place, trait in enumerate(traits)),

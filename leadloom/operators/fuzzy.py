@@ -57,7 +57,7 @@ def _blocks(rows: DataFrame, name: str, alignments: list[tuple[int, int, int, in
     text = F.col(name)
     listed = ", ".join(f"struct{alignment}" for alignment in alignments)
     # Texts are few but fan out widely, so they are spread before Spark sees how small they are.
-    aligned = rows.repartition(shuffle_partitions(rows.sparkSession), name).select(
+    aligned = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(name)).select(
         name, F.inline(F.expr(f"array({listed})")).alias("first", "second", "first_gain", "second_gain")
     )
     first, second, first_gain = F.col("first"), F.col("second"), F.col("first_gain")

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadloom.functions.bits import bit_of, word_of
 from leadloom.operators.skew import hot_key_test, salt
 
 # The columns that identify a lead and a sale, and the names of their counts.
@@ -90,8 +91,8 @@ def count_ids(rows: DataFrame, keys: Sequence[Column | str], id_column: str, **c
     Ids are packed 64 to a word before the shuffle. Where they are handed out in sequence that moves a fraction of
     the rows that `distinct` would, and never more.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(id_column).bitwiseAND(63).cast("int"))
-    words = rows.groupBy(*keys, F.shiftright(id_column, 6)).agg(
+    bit = bit_of(F.col(id_column))
+    words = rows.groupBy(*keys, word_of(F.col(id_column))).agg(
         *(F.bit_or(F.when(condition, bit).otherwise(0)).alias(name) for name, condition in conditions.items())
     )
     counts = (F.sum(F.bit_count(name)).alias(name) for name in conditions)

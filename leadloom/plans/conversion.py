@@ -1,22 +1,23 @@
 """The conversion curve: a master campaign's sales by days from lead to invoice.
 
 By definition every lead of a key is paired with every invoice line of that key, which is quadratic in a large
-campaign. The pairs are never formed. Of the leads only the set of their dates matters, and sales of one key and
-day are interchangeable, so the work per key is bounded by the calendar rather than by its rows.
+campaign. The pairs are never formed. Of the leads only the set of their dates matters, which is a few words of
+bits per key, and shifting those by an invoice's date gives all its day counts at once.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadloom.functions.bits import WORD_SIZE, added_to_all, bit_of, word_of
 from leadloom.functions.measures import ratio
 from leadloom.operators.skew import lookup_join
-from leadloom.operators.tally import pool, tally_pooled
 from leadloom.plans.activity import dated_with_key, invoice_activity, lead_activity
 from leadloom.plans.campaign import campaigns
 from leadloom.plans.cleaning import Dataset
 from leadloom.storage.warehouse import Warehouse
 
 _MASTER = "master_campaign_name"
+_DAY_0, _DAY_1 = 0b01, 0b10
 
 
 def conversion_curve(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -26,26 +27,45 @@ def conversion_curve(sends: DataFrame, leads: DataFrame, invoices: DataFrame) ->
     can exceed 1. Keys without a master form one group, which has no share.
     """
     masters = campaigns(sends).select("utm_key", _MASTER).dropna()
-    dated_leads = dated_with_key(lead_activity(leads)).select("utm_key", "day", "lead_id")
-    lines = invoice_activity(invoices)
-
-    lead_days = dated_leads.select("utm_key", "day").distinct()
-    calendars = lead_days.groupBy("utm_key").agg(F.collect_list("day").alias("lead_days"))
-    sale_days = pool(dated_with_key(lines), ["utm_key", "day"], keys_like=lines)
-    sales = lookup_join(sale_days, calendars.join(masters, "utm_key", "left"), ["utm_key"], keys_like=lines)
-    gaps = F.transform("lead_days", lambda lead_day: F.greatest(F.datediff("day", lead_day), F.lit(1)))
-    by_gap = sales.withColumn("conversion_days", F.explode(F.array_distinct(gaps)))
-    daily = tally_pooled(by_gap, [_MASTER, "conversion_days"])
+    dated_leads = dated_with_key(lead_activity(leads))
+    negated_day = -F.unix_date("day")
+    lead_days = (
+        dated_leads.groupBy("utm_key", word_of(negated_day).alias("word"))
+        .agg(F.bit_or(bit_of(negated_day)).alias("bits"))
+        .join(masters, "utm_key", "left")
+    )
+    lines = lookup_join(dated_with_key(invoice_activity(invoices)), lead_days, ["utm_key"], keys_like=invoices)
+    gaps = lines.select(_MASTER, "sale_key", added_to_all(F.col("word"), F.col("bits"), F.unix_date("day")))
 
     mastered_leads = lookup_join(dated_leads, masters, ["utm_key"], keys_like=leads)
     lead_totals = mastered_leads.groupBy(_MASTER).agg(F.count_distinct("lead_id").alias("master_leads"))
-    so_far = F.sum("sale").over(Window.partitionBy(_MASTER).orderBy("conversion_days"))
-    return daily.join(lead_totals, _MASTER, "left").select(
-        _MASTER,
-        "conversion_days",
-        F.col("sale").alias("conversions"),
-        so_far.alias("cumulative_conversions"),
-        ratio(so_far, "master_leads").alias("cumulative_conversion_pct"),
+    so_far = F.sum("conversions").over(Window.partitionBy(_MASTER).orderBy("conversion_days"))
+    return (
+        _sales_per_gap(_at_least_one_day(gaps))
+        .join(lead_totals, _MASTER, "left")
+        .withColumns({"cumulative_conversions": so_far, "cumulative_conversion_pct": ratio(so_far, "master_leads")})
+        .drop("master_leads")
+    )
+
+
+def _at_least_one_day(gaps: DataFrame) -> DataFrame:
+    word, bits = F.col("word"), F.col("bits")
+    has_day_0 = (word == 0) & (bits.bitwiseAND(_DAY_0) != 0)
+    raised = F.when(word < 0, _DAY_1).when(has_day_0, bits.bitwiseXOR(_DAY_0).bitwiseOR(_DAY_1)).otherwise(bits)
+    return gaps.where(bits != 0).withColumns({"word": F.greatest(word, F.lit(0)), "bits": raised})
+
+
+def _sales_per_gap(gaps: DataFrame) -> DataFrame:
+    """Merge the gaps of each sale's lines, count the sales that have the same ones, and only then unpack them."""
+    return (
+        gaps.groupBy(_MASTER, "sale_key", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(_MASTER, "word", "bits")
+        .agg(F.count("sale_key").alias("sales"))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1))))
+        .where(F.getbit("bits", "position") == 1)
+        .groupBy(_MASTER, (F.col("word") * WORD_SIZE + F.col("position")).alias("conversion_days"))
+        .agg(F.sum("sales").alias("conversions"))
     )
 
 
