@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -37,6 +38,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     name, master, export, file_format, show = map(options.pop, ("query", "master", "export", "format", "show"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("leadloom").setLevel(logging.INFO)
     result = named_queries()[name](build_session(master), **options)
     if export:
         result.write.save(export, file_format, **(SPREADSHEET_CSV if file_format == "csv" else {}))

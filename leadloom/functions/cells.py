@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import utc_date
+from leadloom.functions.reuse import reusable
 from leadloom.functions.text import strip
 
 _PADDING = r"\p{IsWhite_Space}*+"
@@ -23,6 +24,7 @@ def _padded(pattern: str) -> Column:
     return F.lit(rf"\A{_PADDING}{pattern}{_PADDING}\z")
 
 
+@reusable
 def parse_date(cell: Column | str) -> Column:
     """The UTC date of "2025-03-04", "04-03-2025" (day first) or an ISO timestamp with or without an offset."""
     text = strip(cell)
@@ -34,6 +36,7 @@ def parse_date(cell: Column | str) -> Column:
     )
 
 
+@reusable
 def parse_number(cell: Column | str) -> Column:
     """A finite number such as "7", "-3.5" or "1E+3". Thousands separators and currency signs are unreadable."""
     value = strip(cell).try_cast("double")

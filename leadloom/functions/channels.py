@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadloom.functions.reuse import reusable
 from leadloom.functions.text import normalize
 
 WHATSAPP, EMAIL, RCS, PUSH = CHANNELS = ("WhatsApp", "Email", "RCS", "Push Notification")
@@ -15,6 +16,7 @@ EMAIL_TAGS = ("email", "emailer", "newsletter")
 SEND_CHANNEL_PATTERNS = {WHATSAPP: "gupshup|whatsapp", EMAIL: "email", RCS: "rcs", PUSH: "push"}
 
 
+@reusable
 def crm_channel(source: Column | str = "marketing_source", medium: Column | str = "marketing_medium") -> Column:
     """The channel that brought a lead, or null for traffic that no campaign channel explains.
 
@@ -30,6 +32,7 @@ def crm_channel(source: Column | str = "marketing_source", medium: Column | str
     )
 
 
+@reusable
 def send_channel(channel: Column | str = "channel") -> Column:
     """The report channel of a send, or null for others such as SMS."""
     text = F.lower(channel)

@@ -5,6 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadloom.functions.reuse import reusable
+
 # The characters with the Unicode White_Space property. Spark's plain trim removes only U+0020.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -28,6 +30,7 @@ def normalize(text: Column | str) -> Column:
     return F.lower(strip(text))
 
 
+@reusable
 def display_name(text: Column | str) -> Column:
     """One spelling for all case and padding variants: " o'NEIL 24H-pro" becomes "O'neil 24h-Pro"."""
     pieces = F.regexp_extract_all(normalize(text), F.lit(_WORD_AND_GAP), 0)
@@ -35,6 +38,7 @@ def display_name(text: Column | str) -> Column:
     return F.array_join(capitalized, "")
 
 
+@reusable
 def phone_id(phone: Column | str) -> Column:
     """The last ten digits of a phone as a number, which shuffles cheaply; null if it has fewer."""
     digits = F.regexp_replace(phone, "[^0-9]+", "")

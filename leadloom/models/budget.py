@@ -27,6 +27,8 @@ SATURATIONS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
 CARRY_OVER_WEEKS = 8
 # The current level of spend is the mean of this many weeks.
 RECENT_WEEKS = 13
+# Older weeks say little about today's response, and a mistyped year would add centuries of empty ones.
+HISTORY_WEEKS = 260
 
 
 def weekly_channel_results(sends: DataFrame, leads: DataFrame, invoices: DataFrame, as_of: date) -> DataFrame:
@@ -37,7 +39,7 @@ def weekly_channel_results(sends: DataFrame, leads: DataFrame, invoices: DataFra
 
     spent = sends.select(send_channel().alias("channel"), weeks_ago("sent_date"), F.col("cost").alias("spend"))
     every_week = (
-        spent.where(F.col("channel").isNotNull() & (F.col("weeks_ago") >= 0) & (F.col("spend") > 0))
+        spent.where(F.col("channel").isNotNull() & F.col("weeks_ago").between(0, HISTORY_WEEKS) & (F.col("spend") > 0))
         .groupBy("channel")
         .agg(F.explode(F.sequence(F.lit(0), F.max("weeks_ago"))).alias("weeks_ago"), F.lit(True).alias("live"))
     )

@@ -8,7 +8,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within spark.sql.autoBroadcastJoinThreshold, and so may be held by any one task."""
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether the rows are within a share of spark.sql.autoBroadcastJoinThreshold, which any one task may hold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= share * threshold

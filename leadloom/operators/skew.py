@@ -28,7 +28,7 @@ def hot_key_test(rows: DataFrame, key: Sequence[str], skip_nulls: bool = False)
     Spark evaluates a plain projection for the sampled rows only, but a filter for all, so pass unfiltered rows.
     """
     rows = rows.select(*key)
-    if rows.isStreaming or is_small(rows):
+    if rows.isStreaming or is_small(rows, share=0.1):
         return None
     shares = 2 * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(1, estimated_bytes(rows))))

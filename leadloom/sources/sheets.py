@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, TimestampType
 
 from leadloom.functions.cells import strict_date, strict_integer, strict_timestamp
+from leadloom.functions.reuse import reusable
 from leadloom.operators.staging import with_computed
 from leadloom.session import side_by_side
 from leadloom.sources.schemas import TABS
@@ -53,6 +54,7 @@ def _cell_value(position: int, column: StructField) -> Column:
     return read(_cell_text(position)) if read else _cell_text(position)
 
 
+@reusable
 def _rejection(tab: str) -> Column:
     """Why a line can't be loaded, or null."""
     reason = F.when(F.col("cells").isNull(), "unclosed or stray quote")

@@ -11,6 +11,7 @@ Nothing is ever deleted; `Table.superseded_folders` tells a retention policy wha
 at a time.
 """
 
+import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from leadloom.storage.folders import Folder, scratch_folder
 
+_log = logging.getLogger(__name__)
+
 _PARTITION = "part"
 _UNPARTITIONED = "all"
 
@@ -186,6 +189,7 @@ class Table:
         )
         self._versions.write_json(_version_file(version.number), asdict(version))
         self._seen = version
+        _log.info("Published version %d in %s", version.number, self._versions.path)
 
 
 class Warehouse:

@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from leadloom.functions.text import normalize
 from leadloom.plans.campaign import LEAD_STATUSES
 from leadloom.plans.cleaning import is_deletion
-from leadloom.sources.tables import read_table
 from leadloom.storage.keyed import KeyedTable
 from leadloom.storage.warehouse import Batch
-from leadloom.streaming.runner import StreamTarget, replay
+from leadloom.streaming.runner import StreamTarget, feed
 
 STATUS_COUNTS, LEAD_STATES = "live_lead_status_counts", "live_lead_states"
 _OTHER = "other"
@@ -58,6 +57,6 @@ def _apply_moves(stored: DataFrame, moves: DataFrame) -> DataFrame:
     return _add_up(stored.unionByName(moves)).where(F.col("total_lead") > 0)
 
 
-def run_stream_lead_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the change feed through the live counts of open, qualified and unqualified leads."""
-    return replay(start_lead_status_counts, read_table(spark, data_dir, "lead_changes")).read(STATUS_COUNTS)
+def run_stream_lead_status_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the change feed into live counts of open, qualified and unqualified leads."""
+    return feed(spark, data_dir, output_dir, start_lead_status_counts, "lead_changes").read(STATUS_COUNTS)

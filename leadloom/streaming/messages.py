@@ -11,11 +11,10 @@ from leadloom.functions.text import phone_text
 from leadloom.operators.skew import lookup_join
 from leadloom.plans.cleaning import clean_messages, each_message_once, with_known_phone
 from leadloom.plans.heatmap import slot_read_rates
-from leadloom.sources.tables import read_table
 from leadloom.storage.keyed import KeyedTable
 from leadloom.storage.warehouse import Batch
 from leadloom.streaming.copies import first_arrivals
-from leadloom.streaming.runner import StreamTarget, replay
+from leadloom.streaming.runner import StreamTarget, feed
 
 HEATMAP = "live_send_time_heatmap"
 DELIVERY_WINDOWS = "live_delivery_windows"
@@ -113,22 +112,21 @@ def _streaks(tails: DataFrame) -> DataFrame:
     )
 
 
-def run_stream_send_time_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the message log through the live send-time heatmap."""
-    return replay(start_send_time_heatmap, read_table(spark, data_dir, "message_log")).read(HEATMAP)
+def run_stream_send_time_heatmap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the message log into the live send-time heatmap."""
+    return feed(spark, data_dir, output_dir, start_send_time_heatmap, "message_log").read(HEATMAP)
 
 
-def run_stream_delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the message log through the delivery monitor's sliding one-hour windows."""
-    return replay(start_delivery_windows, read_table(spark, data_dir, "message_log")).read(DELIVERY_WINDOWS)
+def run_stream_delivery_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the message log into delivery and read rates over sliding one-hour windows."""
+    return feed(spark, data_dir, output_dir, start_delivery_windows, "message_log").read(DELIVERY_WINDOWS)
 
 
-def run_stream_click_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay messages and receipts through the click matcher."""
-    tables = (read_table(spark, data_dir, name) for name in ("message_log", "message_receipts"))
-    return replay(start_click_matching, *tables).read(CLICKS)
+def run_stream_click_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream messages and receipts, and store each click with its message."""
+    return feed(spark, data_dir, output_dir, start_click_matching, "message_log", "message_receipts").read(CLICKS)
 
 
-def run_stream_unread_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the message log through the live list of recipients who have stopped reading."""
-    return replay(start_unread_streaks, read_table(spark, data_dir, "message_log")).read(STREAKS)
+def run_stream_unread_streaks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the message log into the live list of recipients who have stopped reading."""
+    return feed(spark, data_dir, output_dir, start_unread_streaks, "message_log").read(STREAKS)

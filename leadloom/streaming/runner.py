@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from leadloom.operators.sizing import estimated_bytes
 from leadloom.operators.staging import staged
 from leadloom.session import shuffle_partitions, side_by_side, temporary_settings
+from leadloom.sources.schemas import TABLES
+from leadloom.sources.tables import read_table
 from leadloom.storage.folders import temporary_folder
 from leadloom.storage.warehouse import Batch, Warehouse
 
@@ -108,3 +110,20 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
             streams = (read_landing_folder(spark, path, table.schema) for table, path in landings)
             start(*streams, target).awaitTermination()
     return target.warehouse
+
+
+def feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None, start: Callable[..., StreamingQuery], *names: str
+) -> Warehouse:
+    """Run a stream over the named tables of a data folder until it has caught up, and return its warehouse.
+
+    With an `output_dir` it reads the tables in place, and each run takes only the files added since the last.
+    Without one there is nothing to resume, and the tables are replayed.
+    """
+    if output_dir is None:
+        return replay(start, *(read_table(spark, data_dir, name) for name in names))
+    target = StreamTarget(Warehouse(spark, output_dir))
+    # As a pattern, the path may name a single file as well as a folder.
+    streams = (read_landing_folder(spark, f"{data_dir}/{{{name}}}.parquet", TABLES[name]) for name in names)
+    start(*streams, target).awaitTermination()
+    return target.warehouse

@@ -19,7 +19,7 @@ from leadloom.sources.sheets import LINE_KEY, accepted_rows, rejected_lines
 from leadloom.storage.keyed import KeyedTable
 from leadloom.storage.warehouse import Batch
 from leadloom.streaming.copies import first_arrivals
-from leadloom.streaming.runner import StreamTarget, replay
+from leadloom.streaming.runner import StreamTarget, feed
 
 INVOICES, INVOICE_REJECTS = "live_invoices", "live_invoice_rejects"
 ANCHOR = "live_campaign_anchor"
@@ -88,22 +88,21 @@ def start_monthly_lead_aging(
     return target.fill_table(LEAD_AGING, counts.select("month", "channel", label, "aging_order", "lead"), "complete")
 
 
-def run_stream_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sheet exports through the invoice ingest stream."""
-    stored = replay(start_invoice_ingest, Dataset(spark, data_dir).raw("sheet_lines")).read(INVOICES)
-    invoice_columns = (f"invoice_{name}" for name in ("number", "model_number", "billing_amount", "date"))
+def run_stream_invoice_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the invoice exports into a stored table of cleaned lines."""
+    stored = feed(spark, data_dir, output_dir, start_invoice_ingest, "sheet_lines").read(INVOICES)
+    invoice_columns = ("invoice_number", "invoice_model_number", "invoice_billing_amount", "invoice_date")
     return stored.select(*LINE_KEY, *invoice_columns, "utm_key", "conversion_type_new")
 
 
-def run_stream_campaign_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the leads and invoice lines through the live campaign anchor."""
-    data = Dataset(spark, data_dir)
-    start = partial(start_campaign_anchor, data.sends)
-    return replay(start, data.raw("leads_raw"), data.raw("invoice_raw")).read(ANCHOR)
+def run_stream_campaign_anchor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream leads and invoice lines into each campaign's live results and return on spend."""
+    start = partial(start_campaign_anchor, Dataset(spark, data_dir).sends)
+    return feed(spark, data_dir, output_dir, start, "leads_raw", "invoice_raw").read(ANCHOR)
 
 
-def run_stream_monthly_lead_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the leads through the live monthly aging report."""
+def run_stream_monthly_lead_aging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the leads into live monthly counts by channel and campaign age."""
     data = Dataset(spark, data_dir)
     start = partial(start_monthly_lead_aging, data.sends, past_leads=data.leads)
-    return replay(start, data.raw("leads_raw")).read(LEAD_AGING)
+    return feed(spark, data_dir, output_dir, start, "leads_raw").read(LEAD_AGING)

@@ -1,6 +1,7 @@
 """Streams across crashes and late arrivals. Hand-written rows and phones are made up."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from leadloom.plans.cleaning import Dataset
 from leadloom.sources.schemas import TABLES
 from leadloom.streaming import leads, messages, sheets
 from leadloom.streaming.runner import StreamTarget, read_landing_folder, replay
-from tests.support import ask_duckdb, assert_same_rows, at, crash_after_publishing, input_rows
+from tests.support import ask_duckdb, assert_same_rows, at, crash_after_publishing, input_rows, write_tables
 
 
 @pytest.mark.parametrize(
@@ -79,3 +80,16 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, deliver):
     before = spark.conf.getAll
     deliver(messages.start_send_time_heatmap, message_log=[{"message_id": 1}])
     assert spark.conf.getAll == before
+
+
+def test_a_scheduled_run_takes_only_the_files_added_since_the_last(spark, tmp_path, warehouse):
+    lead = {"final_utm_campaign": "a", "lead_id": 1}
+    data_dir = write_tables(tmp_path / "crm", campaign_raw=[{"utm_campaign_name": "a"}], leads_raw=[lead])
+    invoices = Path(data_dir, "invoice_raw.parquet")
+    invoices.unlink()
+    sale = {"final_utm_campaign": "a", "invoice_number": "A", "invoice_model_number": "1"}
+    for amount, revenue in (("10", 10), ("5", 15)):
+        line = input_rows(spark, "invoice_raw", sale | {"invoice_billing_amount": amount})
+        line.write.parquet(str(invoices), "append")
+        anchor = sheets.run_stream_campaign_anchor(spark, data_dir, warehouse.root.path)
+        assert anchor.select("lead", "sale", "revenue").collect() == [(1, 1, revenue)]
