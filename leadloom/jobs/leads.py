@@ -35,7 +35,7 @@ class CurrentLeads:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._table = KeyedTable(warehouse.table("current_leads"), ["lead_id"])
+        self._table = KeyedTable(warehouse.table("current_leads"), _newest_per_lead)
 
     def start(self, leads: DataFrame) -> None:
         """Begin with the sheet. Its rows have no change id, so a change made at the same instant wins."""
@@ -50,16 +50,16 @@ class CurrentLeads:
             is_deletion().alias("deleted"),
             *_STATE,
         )
-        self._table.merge(edits, _newest_per_lead, batch)
+        self._table.merge(edits, batch)
 
     def read(self) -> DataFrame:
         origin = F.when(F.col("change_id").isNull(), "sheet").otherwise("feed").alias("origin")
         return self._table.read().where(~F.col("deleted")).select("lead_id", *_STATE, "lead_updated_at", origin)
 
 
-def _newest_per_lead(stored: DataFrame, edits: DataFrame) -> DataFrame:
+def _newest_per_lead(edits: DataFrame) -> DataFrame:
     newest = F.max(F.struct("lead_updated_at", "change_id", "deleted", *_STATE))
-    return stored.unionByName(edits).groupBy("lead_id").agg(newest.alias("edit")).select("lead_id", "edit.*")
+    return edits.groupBy("lead_id").agg(newest.alias("edit")).select("lead_id", "edit.*")
 
 
 def run_lead_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ class StoredSends:
     """The stored table `sends`. A restated row remembers its export line, so older or repeated exports do nothing."""
 
     def __init__(self, warehouse: Warehouse):
-        self._table = KeyedTable(warehouse.table("sends"), ["send_code"])
+        self._table = KeyedTable(warehouse.table("sends"), _restated)
 
     def start(self, raw_sends: DataFrame) -> None:
         self._table.create(raw_sends.withColumns({"origin": F.lit("kept"), "line": F.lit(None).cast(_LINE_TYPE)}))
@@ -30,27 +30,20 @@ class StoredSends:
         """Let the newest line of each send code replace all stored rows with that code, or add it."""
         exported = accepted_rows(lines, "sends", keep=_LINE).where(F.col("send_code").isNotNull())
         stamped = exported.select(*SENDS.fieldNames(), F.struct(*_LINE).alias("line"))
-        newest = top_rows(stamped, ["send_code"], [F.desc("line")], 1, "recency").drop("recency")
-        self._table.merge(stage(newest), _restate)
+        self._table.merge(stage(stamped.withColumn("origin", F.lit("inserted"))))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("line")
 
 
-def _restate(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    codes = stored.groupBy("send_code").agg(
-        F.max("line").alias("stored_line"), F.max(F.col("origin") != "inserted").alias("on_sheet")
-    )
-    winners = (
-        updates.join(codes, "send_code", "left")
-        .where(F.col("stored_line").isNull() | (F.col("line") > F.col("stored_line")))
-        .withColumn("origin", F.when(F.col("on_sheet"), "replaced").otherwise("inserted"))
-    )
-    offered = updates.select("send_code", F.col("line").alias("offered_line"))
-    kept = lookup_join(stored, offered, ["send_code"], "left").where(
-        F.col("offered_line").isNull() | (F.col("offered_line") <= F.col("line"))
-    )
-    return kept.select(*stored.columns).union(winners.select(*stored.columns))
+def _restated(rows: DataFrame) -> DataFrame:
+    from_export = F.col("line").isNotNull()
+    newest = top_rows(rows.where(from_export), ["send_code"], [F.desc("line")], 1, "recency")
+    sheet_codes = rows.where(F.col("origin") != "inserted").select("send_code", F.lit(True).alias("on_sheet"))
+    origin = F.when(F.col("on_sheet"), "replaced").otherwise("inserted")
+    winners = newest.join(sheet_codes.distinct(), "send_code", "left").withColumn("origin", origin)
+    kept = lookup_join(rows.where(~from_export), newest.select("send_code"), ["send_code"], "left_anti")
+    return kept.union(winners.select(*kept.columns))
 
 
 def run_send_restatement_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

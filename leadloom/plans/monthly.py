@@ -202,6 +202,7 @@ def monthly_financial_summary(sends: DataFrame, leads: DataFrame, invoices: Data
             for figure in ("sale", "revenue")
         ),
     )
+    # One row per calendar month.
     spend_per_month = sends.groupBy(month_of("sent_date").alias("month")).agg(F.sum("cost").alias("spend"))
     revenue_share = ratio("revenue", F.sum("revenue").over(Window.partitionBy("month")))
     costed = (

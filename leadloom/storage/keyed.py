@@ -1,82 +1,82 @@
-"""Stored tables that are changed by key."""
+"""Stored tables that are changed by key, at a cost that follows the changes rather than the table."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.sizing import estimated_bytes
+from leadloom.operators.reshape import top_rows
+from leadloom.operators.sizing import estimated_bytes, is_small
 from leadloom.operators.skew import lookup_join
 from leadloom.operators.staging import staged
-from leadloom.storage.warehouse import Batch, Table, no_rows, partitions_of
+from leadloom.storage.warehouse import PENDING, Batch, Table
 
-BUCKET_BYTES = 256 << 20
-MAX_BUCKETS = 4096
+# Changes are merged into a large table once they are this share of it.
+PENDING_SHARE = 0.1
+_PENDING_FOLDERS = 64
+_SEQUENCE = "batch_sequence"
 
 
 class KeyedTable:
-    """A table kept in hash buckets of its key, so that a change rewrites only the buckets that it touches.
+    """A table and the function `fold`, which reduces its rows together with changes to the rows they amount to.
 
-    The table is spread over more buckets whenever it has outgrown the ones it has by a factor of two. Until
-    something is stored it counts as empty, with the columns of whatever rows it is given.
+    Rewriting a large table for every small batch would soon be all that a job does. Small changes are therefore
+    kept pending beside it until enough have come. `read` always includes them; a plain read of the table doesn't.
     """
 
-    def __init__(self, table: Table, key: Sequence[str], bucket_bytes: int = BUCKET_BYTES):
+    def __init__(self, table: Table, fold: Callable[[DataFrame], DataFrame]):
         self.table = table
-        self._key = list(key)
-        self._bucket_bytes = bucket_bytes
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        self._fold = fold
 
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh with these rows."""
-        buckets = self._buckets_for(rows)
-        self.table.create(rows, self._bucket(buckets), {"buckets": buckets})
-
-    def rows_for(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the same key as one of these, read from their buckets only."""
-        bucket = self._bucket(self._buckets())
-        stored = self._read_or_empty(rows) if bucket is None else self.table.read(partitions_of(rows, bucket))
-        return self._match(stored, rows, "left_semi")
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
-    ) -> None:
-        """Replace the buckets that `changes` touch by `combine(their stored rows, changes)`."""
+        self.table.create(rows)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match a row of `keys`."""
+        partitions = self.table.version().folders
+        rows = self.table.read(partitions)
+        if keys is not None:
+            rows = lookup_join(rows, keys.distinct(), keys.columns, "left_semi")
+        return self._fold(rows) if PENDING in partitions else rows
+
+    def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Take in changes, which have the table's own columns."""
         if self.table.has_applied(batch):
             return
-        buckets, stored = self._buckets(), self._read_or_empty(changes)
-        needed = self._buckets_for(stored)
-        if buckets == 1 or needed >= 2 * buckets:
-            self.table.replace(combine(stored, changes), self._bucket(needed), batch, {"buckets": needed})
+        if not self.table.exists():
+            self.table.replace(self._fold(changes), batch=batch)
             return
-        with staged(changes) as changes:
-            touched = partitions_of(changes, self._bucket(buckets))
-            merged = combine(self.table.read(touched), changes)
-            self.table.replace_partitions(merged, self._bucket(buckets), touched, batch)
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None, keep: Column | None = None) -> None:
-        """Put `rows` in the place of all stored rows with their keys. A row that fails `keep` only deletes."""
+        merged, pending = self.table.read(), self.table.read([PENDING])
+        if is_small(merged):
+            self.table.replace(self._fold(merged.union(pending).unionByName(changes)), batch=batch)
+            return
+        with staged(changes.select(*merged.columns)) as measured:
+            pending = pending.union(measured)
+            if estimated_bytes(pending) >= PENDING_SHARE * estimated_bytes(merged):
+                self.table.replace(self._fold(merged.union(pending)), batch=batch)
+            elif len(self.table.version().folders.get(PENDING, [])) < _PENDING_FOLDERS:
+                self.table.append(measured, F.lit(PENDING), batch)
+            else:
+                self.table.replace_partitions(pending, F.lit(PENDING), [PENDING], batch)
 
-        def overwrite(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return self._match(stored, new, "left_anti").unionByName(new if keep is None else new.where(keep))
 
-        self.merge(rows, overwrite, batch)
+class LatestRows:
+    """A `KeyedTable` in which a stream's batch overwrites the rows with its keys. A row that fails `keep` deletes."""
 
-    def _match(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-        # Inside a struct, null is a key like any other.
-        key = F.struct(*self._key).alias("_key")
-        return lookup_join(stored.select("*", key), rows.select(key).distinct(), ["_key"], how).drop("_key")
+    def __init__(self, table: Table, key: Sequence[str], keep: Column | None = None):
+        def latest(rows: DataFrame) -> DataFrame:
+            newest = top_rows(rows, key, [F.desc(_SEQUENCE)], 1, "_recency").drop("_recency")
+            return newest if keep is None else newest.where(keep)
 
-    def _read_or_empty(self, like: DataFrame) -> DataFrame:
-        return self.table.read() if self.table.exists() else no_rows(self.table.spark, like.schema)
+        self.table = table
+        self._keyed = KeyedTable(table, latest)
 
-    def _bucket(self, buckets: int) -> Column | None:
-        return F.pmod(F.xxhash64(*self._key), buckets) if buckets > 1 else None
+    def create(self, rows: DataFrame) -> None:
+        self._keyed.create(rows.withColumn(_SEQUENCE, F.lit(-1).cast("bigint")))
 
-    def _buckets(self) -> int:
-        return self.table.version().properties.get("buckets", 1)
+    def upsert(self, rows: DataFrame, batch: Batch) -> None:
+        self._keyed.merge(rows.withColumn(_SEQUENCE, F.lit(batch.sequence).cast("bigint")), batch)
 
-    def _buckets_for(self, rows: DataFrame) -> int:
-        return min(MAX_BUCKETS, 1 + estimated_bytes(rows) // self._bucket_bytes)
+    def read(self) -> DataFrame:
+        return self._keyed.read().drop(_SEQUENCE)

@@ -25,6 +25,8 @@ from leadloom.storage.folders import Folder, scratch_folder
 
 _log = logging.getLogger(__name__)
 
+# The partition for changes that wait to be merged, which is read only when asked for.
+PENDING = "_pending"
 _PARTITION = "part"
 _UNPARTITIONED = "all"
 
@@ -45,15 +47,14 @@ class Version:
     schema: dict[str, Any] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
-    properties: dict[str, Any] = field(default_factory=dict)
 
 
 def partitions_of(rows: DataFrame, partition_by: Column) -> list[str]:
-    """The partitions that some rows fall into. Partitions are months or buckets, so the list is short."""
+    """The partitions that some rows fall into. Partitions are months, so the list is short."""
     return [row[0] for row in rows.select(_partition_name(partition_by)).distinct().collect()]
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
 
@@ -67,7 +68,7 @@ def _version_file(number: int) -> str:
 
 
 class Table:
-    """One stored table. `partition_by` is an integer or date expression; use the same one for every write.
+    """One stored table. `partition_by` is an expression such as a month; use the same one for every write.
 
     Partitioned writes `rebalance`, which gives a small partition one file and splits a large one over many tasks.
     Turn that shuffle off if every task has plenty of rows for each partition anyway.
@@ -98,23 +99,20 @@ class Table:
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"Nothing has been published in {self._versions.path}")
-        wanted = version.folders if partitions is None else partitions
+        wanted = sorted(version.folders.keys() - {PENDING}) if partitions is None else partitions
         folders = {name: version.folders.get(name, []) for name in wanted}
         return self._scan(StructType.fromJson(version.schema), folders)
 
-    def create(
-        self, rows: DataFrame, partition_by: Column | None = None, properties: Mapping[str, Any] | None = None
-    ) -> None:
+    def create(self, rows: DataFrame, partition_by: Column | None = None) -> None:
         """Start the table afresh with these rows, forgetting which batches it has seen."""
         written = self._write(rows, partition_by)
-        self._publish(Version(self.version().number), rows.schema, written, None, properties)
+        self._publish(Version(self.version().number), rows.schema, written, None)
 
     def replace(
         self,
         rows: DataFrame,
         partition_by: Column | None = None,
         batch: Batch | None = None,
-        properties: Mapping[str, Any] | None = None,
         audit: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Replace all rows and return them as stored.
@@ -127,7 +125,7 @@ class Table:
         stored = self._scan(rows.schema, written)
         if audit:
             audit(stored)
-        self._publish(self.version(), rows.schema, written, batch, properties)
+        self._publish(self.version(), rows.schema, written, batch)
         return stored
 
     def replace_partitions(
@@ -170,22 +168,16 @@ class Table:
 
     def _scan(self, schema: StructType, folders: Mapping[str, list[str]]) -> DataFrame:
         paths = [(self._data / folder).path for partition in folders.values() for folder in partition]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else _no_rows(self.spark, schema)
 
     def _publish(
-        self,
-        previous: Version,
-        schema: StructType,
-        folders: dict[str, list[str]],
-        batch: Batch | None,
-        properties: Mapping[str, Any] | None = None,
+        self, previous: Version, schema: StructType, folders: dict[str, list[str]], batch: Batch | None
     ) -> None:
         version = Version(
             number=previous.number + 1,
             schema=schema.jsonValue(),
             folders=folders,
             applied=previous.applied | ({batch.name: batch.sequence} if batch else {}),
-            properties=previous.properties | dict(properties or {}),
         )
         self._versions.write_json(_version_file(version.number), asdict(version))
         self._seen = version

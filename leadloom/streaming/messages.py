@@ -11,8 +11,8 @@ from leadloom.functions.text import phone_text
 from leadloom.operators.skew import lookup_join
 from leadloom.plans.cleaning import clean_messages, each_message_once, with_known_phone
 from leadloom.plans.heatmap import slot_read_rates
-from leadloom.storage.keyed import KeyedTable
-from leadloom.storage.warehouse import Batch
+from leadloom.storage.keyed import KeyedTable, LatestRows
+from leadloom.storage.warehouse import Batch, Warehouse
 from leadloom.streaming.copies import first_arrivals
 from leadloom.streaming.runner import StreamTarget, feed
 
@@ -29,10 +29,15 @@ def start_send_time_heatmap(message_log: DataFrame, target: StreamTarget) -> Str
     return target.fill_table(HEATMAP, slot_read_rates(once).drop("hour_label", "time_order"), "complete")
 
 
+def delivery_windows(warehouse: Warehouse) -> LatestRows:
+    """The stored rates per channel and sliding window."""
+    return LatestRows(warehouse.table(DELIVERY_WINDOWS), ["window_start", "channel"])
+
+
 def start_delivery_windows(
     message_log: DataFrame, target: StreamTarget, length: str = "1 hour", slide: str = "15 minutes"
 ) -> StreamingQuery:
-    """Keep `live_delivery_windows` current: rates per channel and sliding window, corrected as late rows come."""
+    """Keep `delivery_windows` current, correcting a window whenever a late row comes for it."""
     outcomes = {"delivered_count": "delivered_at", "read_count": "read_at", "failed_count": "error_code"}
     flags = (F.col(source).isNotNull().alias(name) for name, source in outcomes.items())
     messages = sent_messages(message_log).select("message_id", "sent_at", "channel", *flags)
@@ -50,8 +55,7 @@ def start_delivery_windows(
             ratio("read_count", "sent_count").alias("read_rate"),
         )
     )
-    table = KeyedTable(target.warehouse.table(DELIVERY_WINDOWS), ["window_start", "channel"])
-    return target.start(DELIVERY_WINDOWS, windows, "update", table.upsert)
+    return target.start(DELIVERY_WINDOWS, windows, "update", delivery_windows(target.warehouse).upsert)
 
 
 def start_click_matching(
@@ -74,20 +78,23 @@ def start_click_matching(
     return target.fill_table(CLICKS, matches, "append")
 
 
+def unread_streaks(warehouse: Warehouse) -> LatestRows:
+    """The stored suppression list. A row without a streak takes its phone off it."""
+    return LatestRows(warehouse.table(STREAKS), ["phone"], keep=F.col("streak_length").isNotNull())
+
+
 def start_unread_streaks(message_log: DataFrame, target: StreamTarget, min_streak: int = 5) -> StreamingQuery:
-    """Keep in `live_unread_streaks` the phones that left their last `min_streak` or more messages unread.
+    """Keep in `unread_streaks` the phones that left their last `min_streak` or more messages unread.
 
     A late read can cut a streak anywhere, so a phone's whole tail, its last read message and all after it, has to
     be remembered. Tails have no size limit; they are therefore rows of the table `live_unread_tails` rather than
     one state value per phone.
     """
-    tails = KeyedTable(target.warehouse.table(TAILS), ["phone"])
-    streaks = KeyedTable(target.warehouse.table(STREAKS), ["phone"])
+    tails, streaks = KeyedTable(target.warehouse.table(TAILS), _tails), unread_streaks(target.warehouse)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        tails.merge(arrived, lambda stored, new: _tails(stored.unionByName(new)), batch)
-        # Phones with a short streak go in too, to push out what was stored for them, and are then filtered away.
-        streaks.upsert(_streaks(tails.rows_for(arrived)), batch, keep=F.col("streak_length") >= min_streak)
+        tails.merge(arrived, batch)
+        streaks.upsert(_streaks(tails.read(arrived.select("phone")), min_streak), batch)
 
     addressed = with_known_phone(clean_messages(sent_messages(message_log)))
     rows = addressed.select("message_id", phone_text("phone").alias("phone"), "sent_at", "is_read")
@@ -102,10 +109,10 @@ def _tails(messages: DataFrame) -> DataFrame:
     return each_message_once(placed.where(in_tail), "phone", "sent_at", "is_read")
 
 
-def _streaks(tails: DataFrame) -> DataFrame:
+def _streaks(tails: DataFrame, min_streak: int) -> DataFrame:
     unread_at = F.when(~F.col("is_read"), F.col("sent_at"))
     return tails.groupBy("phone").agg(
-        F.count(unread_at).alias("streak_length"),
+        F.when(F.count(unread_at) >= min_streak, F.count(unread_at)).alias("streak_length"),
         F.min(unread_at).alias("streak_start"),
         F.max(unread_at).alias("last_sent_at"),
         F.max("is_read").alias("ever_read"),
@@ -119,7 +126,7 @@ def run_stream_send_time_heatmap(spark: SparkSession, data_dir: str, output_dir:
 
 def run_stream_delivery_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the message log into delivery and read rates over sliding one-hour windows."""
-    return feed(spark, data_dir, output_dir, start_delivery_windows, "message_log").read(DELIVERY_WINDOWS)
+    return delivery_windows(feed(spark, data_dir, output_dir, start_delivery_windows, "message_log")).read()
 
 
 def run_stream_click_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,4 +136,4 @@ def run_stream_click_matching(spark: SparkSession, data_dir: str, output_dir: st
 
 def run_stream_unread_streaks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the message log into the live list of recipients who have stopped reading."""
-    return feed(spark, data_dir, output_dir, start_unread_streaks, "message_log").read(STREAKS)
+    return unread_streaks(feed(spark, data_dir, output_dir, start_unread_streaks, "message_log")).read()

@@ -12,12 +12,12 @@ from leadloom.operators.reshape import stack
 from leadloom.operators.staging import stage
 from leadloom.operators.tally import IDENTITY
 from leadloom.plans.activity import all_activity, invoice_activity, lead_activity
-from leadloom.plans.campaign import RESULTS, campaigns
+from leadloom.plans.campaign import campaigns
 from leadloom.plans.cleaning import CLEAN_INVOICE_COLUMNS, Dataset, clean_leads, typed_invoices
 from leadloom.plans.monthly import in_send_months, send_months
 from leadloom.sources.sheets import LINE_KEY, accepted_rows, rejected_lines
-from leadloom.storage.keyed import KeyedTable
-from leadloom.storage.warehouse import Batch
+from leadloom.storage.keyed import LatestRows
+from leadloom.storage.warehouse import Batch, Warehouse
 from leadloom.streaming.copies import first_arrivals
 from leadloom.streaming.runner import StreamTarget, feed
 
@@ -37,6 +37,11 @@ def start_invoice_ingest(sheet_lines: DataFrame, target: StreamTarget) -> Stream
     return target.start(INVOICES, sheet_lines.where(F.col("tab_name") == "invoices"), "append", write)
 
 
+def live_campaign_anchor(warehouse: Warehouse) -> LatestRows:
+    """The stored results per campaign key."""
+    return LatestRows(warehouse.table(ANCHOR), ["utm_key"])
+
+
 def start_campaign_anchor(
     sends: DataFrame, leads_raw: DataFrame, invoice_raw: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
@@ -44,33 +49,24 @@ def start_campaign_anchor(
 
     The ids seen so far are state rows of their own, spread over all tasks; a campaign's state is three numbers.
     """
-    table = KeyedTable(target.warehouse.table(ANCHOR), ["utm_key"])
-    if not table.table.exists():
-        costed = campaigns(sends, F.sum("cost").alias("cost")).select("utm_key", "master_campaign_name", "cost")
+    costed = stage(campaigns(sends, F.sum("cost").alias("cost")).select("utm_key", "master_campaign_name", "cost"))
+    anchor, roas = live_campaign_anchor(target.warehouse), ratio("revenue", "cost")
+    if not anchor.table.exists():
         zeros = {"lead": F.lit(0).cast("bigint"), "sale": F.lit(0).cast("bigint"), "revenue": F.lit(0.0)}
-        table.create(costed.withColumns(zeros).withColumn("roas", ratio("revenue", "cost")))
+        anchor.create(costed.withColumns(zeros).withColumn("roas", roas))
+
+    def write(changed: DataFrame, batch: Batch) -> None:
+        anchor.upsert(costed.join(changed, "utm_key").withColumn("roas", roas), batch)
 
     invoices = typed_invoices(invoice_raw)
     identities = all_activity(clean_leads(leads_raw), invoices, bare_sale_key()).select("utm_key", *IDENTITY)
+    counts = (F.count(name).alias(count) for name, count in IDENTITY.items())
     totals = (
         stack([first_arrivals(identities), invoice_activity(invoices).select("utm_key", "amount")])
         .groupBy("utm_key")
-        .agg(
-            F.count("lead_id").alias("new_lead"),
-            F.count("sale_key").alias("new_sale"),
-            or_zero(F.sum("amount")).alias("new_revenue"),
-        )
-    )
-    return target.start(ANCHOR, totals, "update", lambda changed, batch: table.merge(changed, _take_totals, batch))
-
-
-def _take_totals(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    return (
-        stored.join(changed, "utm_key", "left")
-        .withColumns({name: F.coalesce(f"new_{name}", name) for name in RESULTS})
-        .withColumn("roas", ratio("revenue", "cost"))
-        .select(*stored.columns)
+        .agg(*counts, or_zero(F.sum("amount")).alias("revenue"))
     )
+    return target.start(ANCHOR, totals, "update", write)
 
 
 def start_monthly_lead_aging(
@@ -98,7 +94,7 @@ def run_stream_invoice_ingest(spark: SparkSession, data_dir: str, output_dir: st
 def run_stream_campaign_anchor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream leads and invoice lines into each campaign's live results and return on spend."""
     start = partial(start_campaign_anchor, Dataset(spark, data_dir).sends)
-    return feed(spark, data_dir, output_dir, start, "leads_raw", "invoice_raw").read(ANCHOR)
+    return live_campaign_anchor(feed(spark, data_dir, output_dir, start, "leads_raw", "invoice_raw")).read()
 
 
 def run_stream_monthly_lead_aging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from leadloom.catalog import sql_for
+from leadloom.catalog import named_queries, sql_for
 from leadloom.cli import main
 from leadloom.jobs.batches import in_batches
 from leadloom.jobs.full_refresh import RefreshStopped, full_refresh
@@ -17,6 +17,7 @@ from leadloom.jobs.sends import StoredSends
 from leadloom.jobs.snapshots import TABLE, replace_snapshot, run_campaign_roas_backfill
 from leadloom.periods import AS_OF
 from leadloom.plans.cleaning import Dataset, clean_invoices, clean_leads
+from leadloom.storage import keyed
 from leadloom.storage.warehouse import Batch, Warehouse
 from tests.support import Crash, ask_duckdb, assert_same_rows, at, crash_before_publishing, input_rows
 
@@ -65,6 +66,22 @@ def test_send_exports_can_come_backwards_and_twice(spark, awkward_dir, warehouse
     assert_same_rows(sends.read(), ask_duckdb(awkward_dir, sql_for("send_restatement_upsert")))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "lead_changes_merge",
+        "send_restatement_upsert",
+        "stream_campaign_anchor",
+        "stream_delivery_windows",
+        "stream_lead_status_counts",
+        "stream_unread_streaks",
+    ],
+)
+def test_results_are_the_same_while_changes_are_pending(large_spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(keyed, "PENDING_SHARE", 1000)
+    assert_same_rows(named_queries()[query](large_spark, awkward_dir), ask_duckdb(awkward_dir, sql_for(query)))
+
+
 def test_receipts_are_set_aside_once_though_the_merge_is_retried(spark, warehouse):
     sent_at, read_at = at("2025-03-04 10:00"), at("2025-03-04 11:00")
     messages = StoredMessages(warehouse)

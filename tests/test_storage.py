@@ -8,8 +8,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from leadloom.operators.staging import stage, staged
-from leadloom.storage.keyed import KeyedTable
-from leadloom.storage.warehouse import Batch
+from leadloom.storage import keyed
+from leadloom.storage.keyed import KeyedTable, LatestRows
+from leadloom.storage.warehouse import PENDING, Batch, Warehouse
 
 
 def ids(rows) -> list[int]:
@@ -52,24 +53,33 @@ def test_replacing_partitions_leaves_the_others_alone(spark, warehouse):
     assert ids(table.read()) == [0, 5, 11]
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_keys(large_spark, warehouse):
-    table = KeyedTable(warehouse.table("keyed"), ["id"], bucket_bytes=5000)
-    table.create(large_spark.range(5000).withColumn("value", F.lit(0)))
-    before = set(table.read().inputFiles())
-    for value in (1, 2):
-        changes = large_spark.createDataFrame([(7, value), (None, value), (8, -1)], "id bigint, value int")
-        table.upsert(changes, keep=F.col("value") >= 0)
-    assert len(before) > 3 >= len(before - set(table.read().inputFiles()))
-    assert set(table.rows_for(changes).collect()) == {(7, 2), (None, 2)}
-    assert table.read().count() == 5000
-
-
-def test_a_keyed_table_gets_more_buckets_as_it_grows(spark, warehouse):
-    table = KeyedTable(warehouse.table("keyed"), ["id"], bucket_bytes=5000)
-    for rows in (spark.range(5000), spark.range(4999, 5001), spark.range(5000, 5002)):
-        table.upsert(rows)
-    assert len(table.table.version().folders) > 2
-    assert ids(table.read()) == list(range(5002))
+def test_small_upserts_are_visible_at_once_but_merged_only_with_a_large_one(large_spark):
+    latest = LatestRows(Warehouse(large_spark).table("latest"), ["id"], keep=F.col("value") >= 0)
+    latest.create(large_spark.range(50_000).withColumn("value", F.lit(0)))
+    files = set(latest.table.read().inputFiles())
+    for sequence, changes in enumerate([[(7, 1), (8, 1), (None, 1)], [(7, 2), (8, -1), (None, 2)]]):
+        latest.upsert(large_spark.createDataFrame(changes, "id bigint, value int"), Batch("feed", sequence))
+
+    def changed_rows() -> set:
+        return set(latest.read().where("id in (7, 8) or id is null").collect())
+
+    assert set(latest.table.read().inputFiles()) == files
+    assert changed_rows() == {(7, 2), (None, 2)}
+    latest.upsert(large_spark.range(40_000, 60_000).withColumn("value", F.lit(3)), Batch("feed", 2))
+    assert PENDING not in latest.table.version().folders
+    assert changed_rows() == {(7, 2), (None, 2)}
+    assert latest.read().count() == 60_000
+
+
+def test_pending_changes_count_once_and_their_folders_are_kept_few(large_spark, monkeypatch):
+    monkeypatch.setattr(keyed, "_PENDING_FOLDERS", 2)
+    table = Warehouse(large_spark).table("sums")
+    sums = KeyedTable(table, lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
+    sums.merge(large_spark.range(50_000).withColumn("total", F.col("id")))
+    for sequence in (0, 1, 1, 2):
+        sums.merge(large_spark.range(7, 8).withColumn("total", F.lit(100).cast("bigint")), Batch("feed", sequence))
+    assert len(table.version().folders[PENDING]) == 1
+    assert set(sums.read(large_spark.range(7, 9)).collect()) == {(7, 307), (8, 8)}
 
 
 def test_staging_uses_the_shared_folder_and_removes_only_its_own_files(spark):

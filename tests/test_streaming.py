@@ -51,13 +51,13 @@ def test_a_late_read_takes_a_phone_off_the_list(deliver, warehouse):
     def message(day, **cells):
         return {"message_id": day, "recipient_phone": "+9990000000001", "sent_at": at(f"2025-03-0{day}"), **cells}
 
-    start = partial(messages.start_unread_streaks, min_streak=3)
+    start, streaks = partial(messages.start_unread_streaks, min_streak=3), messages.unread_streaks(warehouse)
     deliver(start, message_log=[message(day) for day in (1, 2, 4, 5, 5)])
-    assert warehouse.read(messages.STREAKS).select("streak_length", "ever_read").collect() == [(4, False)]
+    assert streaks.read().select("streak_length", "ever_read").collect() == [(4, False)]
     deliver(start, message_log=[message(3, read_at=at("2025-04-01"))])
-    assert warehouse.read(messages.STREAKS).isEmpty()
+    assert streaks.read().isEmpty()
     deliver(start, message_log=[message(1), message(4), message(6)])
-    assert warehouse.read(messages.STREAKS).select("streak_length", "ever_read").collect() == [(3, True)]
+    assert streaks.read().select("streak_length", "ever_read").collect() == [(3, True)]
 
 
 def test_a_click_waits_for_its_message(deliver, warehouse):
@@ -73,7 +73,7 @@ def test_limiting_the_memory_of_ids_drops_copies_but_not_old_messages(deliver, w
     recent, old = {"message_id": 1, "sent_at": at("2025-06-01")}, {"message_id": 2, "sent_at": at("2020-01-01")}
     for rows in ([recent], [recent, old]):
         deliver(messages.start_delivery_windows, copies_within="1 hour", message_log=rows)
-    assert [row.sent_count for row in warehouse.read(messages.DELIVERY_WINDOWS).collect()] == [1] * 8
+    assert [row.sent_count for row in messages.delivery_windows(warehouse).read().collect()] == [1] * 8
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, deliver):
