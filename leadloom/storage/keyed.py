@@ -78,5 +78,5 @@ class LatestRows:
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         self._keyed.merge(rows.withColumn(_SEQUENCE, F.lit(batch.sequence).cast("bigint")), batch)
 
-    def read(self) -> DataFrame:
-        return self._keyed.read().drop(_SEQUENCE)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        return self._keyed.read(keys).drop(_SEQUENCE)

@@ -1,79 +1,63 @@
 """Live counts of leads by status from the CRM's change feed."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from leadloom.functions.text import normalize
 from leadloom.plans.campaign import LEAD_STATUSES
 from leadloom.plans.cleaning import is_deletion
-from leadloom.storage.keyed import KeyedTable
-from leadloom.storage.warehouse import Warehouse
+from leadloom.storage.keyed import KeyedTable, LatestRows
+from leadloom.storage.warehouse import Batch, Warehouse
 from leadloom.streaming.runner import StreamTarget, feed
 
-STATUS_COUNTS = "live_lead_status_counts"
-_STATUSES = (*LEAD_STATUSES, "other")
-# 2^8 neighbouring lead ids share a state entry, which spreads the cost of a call into Python and bounds its size.
-_BLOCK_BITS = 8
+STATUS_COUNTS, LEAD_STATES = "live_lead_status_counts", "live_lead_states"
+_OTHER = "other"
+_COUNTS = tuple(f"{status}_lead" for status in ("total", *LEAD_STATUSES, _OTHER))
 
 
 def lead_status_counts(warehouse: Warehouse) -> KeyedTable:
-    """The stored counts per campaign key. A change to it is a row of numbers to add."""
+    """The stored counts per campaign key. A change to them is a row of numbers to add."""
     return KeyedTable(warehouse.table(STATUS_COUNTS), lambda rows: _added_up(rows).where(F.col("total_lead") > 0))
 
 
 def start_lead_status_counts(lead_changes: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep `lead_status_counts` current.
+    """Keep `lead_status_counts` current, and in `live_lead_states` where each lead is counted.
 
-    The stream's state is each lead's newest change. A lead that gets a newer one is taken out of the counts where
+    The stream's state is each lead's newest change. A lead that a batch touches is taken out of the counts where
     it stood and put in where it now stands, so the counts are never recomputed from all leads.
     """
+    counts = lead_status_counts(target.warehouse)
+    states = LatestRows(target.warehouse.table(LEAD_STATES), ["lead_id"])
+
+    def write(now: DataFrame, batch: Batch) -> None:
+        moves = _contributions(now, 1)
+        if states.table.exists():
+            moves = moves.union(_contributions(states.read(now.select("lead_id")), -1))
+        # The counts go first: if the job dies between the two writes, the retry skips them and stores the states.
+        counts.merge(_added_up(moves), batch)
+        states.upsert(now, batch)
+
     status = normalize("lead_status")
-    changes = lead_changes.select(
-        "lead_id",
-        F.unix_micros("changed_at").alias("changed_at"),
-        "change_id",
-        normalize("final_utm_campaign").alias("utm_key"),
-        F.when(~is_deletion(), F.when(status.isin(*LEAD_STATUSES), status).otherwise(_STATUSES[-1])).alias("status"),
+    counted_as = F.when(~is_deletion(), F.when(status.isin(*LEAD_STATUSES), status).otherwise(_OTHER))
+    change = F.struct(
+        "changed_at", "change_id", normalize("final_utm_campaign").alias("utm_key"), counted_as.alias("status")
     )
-    leads = F.col("leads")
-    by_status = (F.when(F.col("status") == name, leads).otherwise(0).alias(f"{name}_lead") for name in _STATUSES)
-    moves = _moves(changes).dropna(subset="status").select("utm_key", leads.alias("total_lead"), *by_status)
-    counts = lead_status_counts(target.warehouse)
-    return target.start(STATUS_COUNTS, moves, "append", lambda rows, batch: counts.merge(_added_up(rows), batch))
-
-
-def _moves(changes: DataFrame) -> DataFrame:
-    """The `utm_key` and `status` that a lead leaves, with `leads` -1, and those that it enters, with +1."""
-    columns = changes.columns
-
-    def newest(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values(["changed_at", "change_id"]).drop_duplicates("lead_id", keep="last")
-
-    def move(_block: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = [pd.DataFrame(dict(zip(columns, state.get))).assign(leads=-1)] if state.exists else []
-        current = known
-        for batch in batches:
-            current = [newest(pd.concat([*current, batch])).assign(leads=1)]
-        state.update(tuple(current[0][name].tolist() for name in columns))
-        moved = pd.concat([*known, *current]).drop_duplicates(["lead_id", "change_id"], keep=False)
-        yield moved[["utm_key", "status", "leads"]]
-
-    state_type = ", ".join(f"{name} array<{kind}>" for name, kind in changes.dtypes)
-    # Reducing before the shuffle keeps a much-edited lead from swamping its task.
-    thinned = changes.mapInPandas(lambda batches: map(newest, batches), changes.schema)
-    blocks = thinned.withColumn("block", F.shiftright("lead_id", _BLOCK_BITS)).groupBy("block")
-    return blocks.applyInPandasWithState(
-        move, "utm_key string, status string, leads bigint", state_type, "append", GroupStateTimeout.NoTimeout
+    newest = lead_changes.groupBy("lead_id").agg(F.max(change).alias("change"))
+    return target.start(STATUS_COUNTS, newest.select("lead_id", "change.utm_key", "change.status"), "update", write)
+
+
+def _contributions(states: DataFrame, sign: int) -> DataFrame:
+    """What each lead adds to its campaign's counts, or with sign -1 takes away. A deleted lead has no status."""
+    by_status = (
+        F.when(F.col("status") == status, sign).otherwise(0).alias(f"{status}_lead")
+        for status in (*LEAD_STATUSES, _OTHER)
     )
+    return states.where(F.col("status").isNotNull()).select("utm_key", F.lit(sign).alias("total_lead"), *by_status)
 
 
 def _added_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("utm_key").agg(*(F.sum(f"{name}_lead").alias(f"{name}_lead") for name in ("total", *_STATUSES)))
+    return rows.groupBy("utm_key").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
 def run_stream_lead_status_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
