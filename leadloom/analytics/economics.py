@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.channels import send_channel
 from leadloom.functions.dates import month_of
-from leadloom.functions.measures import or_zero, ratio
+from leadloom.functions.measures import or_zero, ratio, settled
 from leadloom.functions.text import display_name
 from leadloom.operators.reshape import stack, top_rows
 from leadloom.operators.skew import lookup_join
@@ -40,7 +40,7 @@ def campaign_payback(sends: DataFrame, invoices: DataFrame) -> DataFrame:
         .agg(F.sum("amount").alias("amount"))
         .withColumn("earned", F.sum("amount").over(Window.partitionBy(_MASTER).orderBy("invoice_date")))
     )
-    covered = (F.col("cost") > 0) & (F.col("earned") >= F.col("cost"))
+    covered = (F.col("cost") > 0) & (settled(F.col("earned") - F.col("cost")) >= 0)
     return (
         masters.join(master_days, _MASTER, "left")
         .groupBy(_MASTER, "sent_date", "cost")

@@ -1,47 +1,62 @@
-"""The command line: one subcommand per named query, with an option for each of its parameters."""
+"""The command line: one subcommand per job or query, with an argument for each of its parameters."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from leadloom.catalog import named_queries
+from leadloom.jobs.full_refresh import full_refresh
+from leadloom.jobs.refresh import attach_dashboards
 from leadloom.session import build_session
 from leadloom.sources.csv_folder import SPREADSHEET_CSV
+from leadloom.storage.warehouse import Warehouse
+
+_READERS = {str: str, str | None: str, date: date.fromisoformat, int: int}
+_HELP = {"data_dir": "the folder with the input tables", "output_dir": "the warehouse folder for stored tables"}
+
+
+def _sql(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
+    """Run Spark SQL over the cleaned tables and dashboards that a warehouse holds."""
+    attach_dashboards(Warehouse(spark, output_dir))
+    return spark.sql(statement)
+
 
-_OPTION_TYPES = {date: date.fromisoformat, int: int, float: float}
-_OPTION_HELP = {"output_dir": "the warehouse folder; without it, stored tables last only as long as the run"}
+def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    for name, parameter in inspect.signature(job).parameters.items():
+        if read := _READERS.get(parameter.annotation):
+            if parameter.default is parameter.empty:
+                command.add_argument(name, type=read, help=_HELP.get(name))
+            else:
+                about = _HELP.get(name, "default: %(default)s")
+                command.add_argument(f"--{name.replace('_', '-')}", type=read, default=parameter.default, help=about)
+    command.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    command.add_argument("--export", metavar="FOLDER", help="write the whole result to a new folder")
+    command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="the format of the export")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="the rows to print without --export")
+    command.set_defaults(job=job)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leadloom", description="Campaign attribution jobs and reports on Spark.")
-    commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in sorted(named_queries().items()):
-        purpose = inspect.getdoc(query)
-        command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
-        command.add_argument("data_dir", help="the folder with the input tables")
-        for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_OPTION_TYPES.get(parameter.annotation, str),
-                default=parameter.default,
-                help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
-            )
-        command.add_argument("--master", help="the Spark master; leave it out under spark-submit")
-        command.add_argument("--export", metavar="FOLDER", help="write the whole result to a new folder")
-        command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="the format of the export")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="the rows to print without --export")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, job in sorted({"full_refresh": full_refresh, "sql": _sql, **named_queries()}.items()):
+        purpose = inspect.getdoc(job)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        _add_arguments(commands.add_parser(name, help=summary, description=purpose), job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    name, master, export, file_format, show = map(options.pop, ("query", "master", "export", "format", "show"))
+    job, master, export, file_format, show = map(options.pop, ("job", "master", "export", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("leadloom").setLevel(logging.INFO)
-    result = named_queries()[name](build_session(master), **options)
+    result = job(build_session(master), **options)
     if export:
         result.write.save(export, file_format, **(SPREADSHEET_CSV if file_format == "csv" else {}))
     else:
-        result.show(show)
+        result.show(show, truncate=40)

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Z_95 = 1.96
+_NEGLIGIBLE_AMOUNT = 1e-7
 
 
 def sale_key(number: Column | str = "invoice_number", model: Column | str = "invoice_model_number") -> Column:
@@ -25,6 +26,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def settled(balance: Column) -> Column:
+    """A sum of money, exactly 0 where its parts cancel but for floating-point error, as after a full refund."""
+    return F.when(F.abs(balance) < _NEGLIGIBLE_AMOUNT, 0.0).otherwise(balance)
+
+
 def sum_where(condition: Column, value: str) -> Column:
     """The sum of a column over the rows that meet a condition; null if they have no value."""
     return F.sum(F.when(condition, F.col(value)))

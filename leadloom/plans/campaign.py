@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.buckets import CAMPAIGN_AGING
-from leadloom.functions.measures import bare_sale_key, or_zero, ratio, sum_where
+from leadloom.functions.measures import bare_sale_key, or_zero, ratio, settled, sum_where
 from leadloom.operators.reshape import labelled_rows, stack
 from leadloom.operators.skew import join_keeping_lookup, lookup_join
 from leadloom.operators.tally import tally
@@ -143,7 +143,7 @@ def current_vs_rolling_metrics(anchor: DataFrame, invoices: DataFrame) -> DataFr
             F.sum("lead").alias("lead"),
             F.sum("cost").alias("cost"),
             *(or_zero(sum_where(test, "sale")).alias(f"{side}_sale") for side, test in sides.items()),
-            *(or_zero(sum_where(test, "revenue")).alias(f"{side}_revenue") for side, test in sides.items()),
+            *(settled(or_zero(sum_where(test, "revenue"))).alias(f"{side}_revenue") for side, test in sides.items()),
         )
     )
     values = ["current_value", "rolling_value", "total_value"]

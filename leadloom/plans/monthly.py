@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.buckets import MONTHLY_AGING
 from leadloom.functions.channels import send_channel
 from leadloom.functions.dates import month_label, month_of, month_start
-from leadloom.functions.measures import or_zero, ratio, sum_where
+from leadloom.functions.measures import or_zero, ratio, settled, sum_where
 from leadloom.operators.reshape import labelled_rows, stack
 from leadloom.operators.skew import lookup_join
 from leadloom.operators.tally import pool, tally, tally_pooled
@@ -204,7 +204,7 @@ def monthly_financial_summary(sends: DataFrame, leads: DataFrame, invoices: Data
     )
     # One row per calendar month.
     spend_per_month = sends.groupBy(month_of("sent_date").alias("month")).agg(F.sum("cost").alias("spend"))
-    revenue_share = ratio("revenue", F.sum("revenue").over(Window.partitionBy("month")))
+    revenue_share = ratio("revenue", settled(F.sum("revenue").over(Window.partitionBy("month"))))
     costed = (
         cells.where(F.col("invoiced_kinds") > 0)
         .join(F.broadcast(spend_per_month), "month", "left")

@@ -120,10 +120,12 @@ def test_one_snapshot_can_be_added_without_touching_the_others(spark, tiny_dir,
     assert_same_rows(warehouse.read(TABLE), ask_duckdb(tiny_dir, sql_for("campaign_roas_backfill")))
 
 
-def test_the_command_line_passes_options_and_exports(spark, tiny_dir, warehouse, tmp_path):
+def test_the_command_line_runs_exports_and_queries(spark, tiny_dir, warehouse, tmp_path, capsys):
     export = str(tmp_path / "export")
     options = ["--as-of", "2025-09-01", "--output-dir", warehouse.root.path, "--export", export]
     main(["monthly_brand_contribution", tiny_dir, *options])
     stored = warehouse.read("monthly_brand_contribution")
     assert stored.select("month_label").distinct().collect() == [("Jun'25",)]
     assert_same_rows(spark.read.parquet(export), stored)
+    main(["sql", warehouse.root.path, "select max(month) from monthly_brand_contribution"])
+    assert "2025-06-01" in capsys.readouterr().out

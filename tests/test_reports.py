@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from leadloom.analytics.economics import campaign_payback
 from leadloom.plans import campaign, monthly
 from leadloom.plans.cleaning import clean_campaigns, clean_invoices, clean_leads
 from leadloom.plans.conversion import conversion_curve
@@ -94,6 +95,15 @@ def test_current_results_include_sales_before_the_send(sheets):
     assert values["CPS"] == [25, None, None, 25]
 
 
+def test_amounts_that_cancel_or_just_cover_the_cost_do_so_despite_floating_point(sheets):
+    refunded = [line("a", "B", amount, "2025-04-01") for amount in (0.1, 0.2, -0.3)]
+    paid = [send("a", spend="0.1"), send("a", spend="0.2")]
+    sends, leads, invoices = sheets(paid, [], [line("a", "A", 0.3), *refunded])
+    metrics = campaign.current_vs_rolling_metrics(campaign.campaign_anchor(sends, leads, invoices), invoices)
+    assert by_key(metrics, "metric")["Revenue"]["rolling_value"] is None
+    assert campaign_payback(sends, invoices).first().payback_date == MARCH_10
+
+
 def test_a_lead_counts_for_every_send_day_of_its_campaign(sheets):
     days = [date(2025, 2, 1), date(2025, 3, 20), date(2025, 4, 1)]
     sends = [*(send("a", day) for day in days), send("a", date(2025, 3, 1), sent=0)]
