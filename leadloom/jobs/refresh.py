@@ -50,10 +50,11 @@ MAPPING = Step("invoice_campaign_map", campaign.invoice_campaign_map, (_SENDS, _
 ANCHOR = Step("campaign_anchor", campaign.campaign_anchor, _SHEETS)
 CAMPAIGN_FUNNEL = Step("campaign_funnel_long", campaign.campaign_funnel_long, (ANCHOR.name,), "value", "view")
 MONTHLY_FUNNEL = Step("monthly_funnel_long", monthly.monthly_funnel_long, ("monthly_channel_kpi",), "value", "view")
+_ANCHORED = (ANCHOR.name, _LEADS, _INVOICES)
 CAMPAIGN_REPORTS = (
-    Step("campaign_aging", campaign.campaign_aging, _SHEETS),
-    Step("campaign_brand", campaign.campaign_brand, _SHEETS),
-    Step("conversion_curve", conversion.conversion_curve, _SHEETS, "conversions"),
+    Step("campaign_aging", campaign.campaign_aging, _ANCHORED),
+    Step("campaign_brand", campaign.campaign_brand, _ANCHORED),
+    Step("conversion_curve", conversion.conversion_curve, _ANCHORED, "conversions"),
     Step("current_vs_rolling_metrics", campaign.current_vs_rolling_metrics, (ANCHOR.name, _INVOICES), _REVENUE_LINES),
     CAMPAIGN_FUNNEL,
 )

@@ -1,4 +1,8 @@
-"""Reports by campaign: what each one cost and brought in, how soon, and for which brands."""
+"""Reports by campaign: what each one cost and brought in, how soon, and for which brands.
+
+Where a report takes `described`, that is one row per campaign key with its attributes: `campaigns(sends)`, or the
+stored anchor, which spares a refresh from reducing the sends again.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +24,18 @@ LEAD_STATUSES = ("open", "qualified", "unqualified")
 
 
 def campaigns(sends: DataFrame, *figures: Column) -> DataFrame:
-    """One row per campaign key with its attributes and any further aggregates of its sends.
+    """One row per campaign key with its attributes, its `brand_name` and any further aggregates of its sends.
 
     Sends of one key often disagree. Taking the smallest value gives every report and every run the same answer.
     """
-    return sends.groupBy("utm_key").agg(*(F.min(name).alias(name) for name in ATTRIBUTES), *figures)
+    return sends.groupBy("utm_key").agg(*(F.min(name).alias(name) for name in (*ATTRIBUTES, "brand_name")), *figures)
 
 
 def campaign_dimension(sends: DataFrame) -> DataFrame:
     """The attributes of each key, with `conflicting` set where its sends disagree on one of the texts."""
     disagreements = F.array(*(F.min(name) != F.max(name) for name in TEXT_ATTRIBUTES))
     conflicting = F.coalesce(F.array_max(disagreements), F.lit(False))
-    return campaigns(sends, F.count("*").alias("send_count"), conflicting.alias("conflicting"))
+    return campaigns(sends, F.count("*").alias("send_count"), conflicting.alias("conflicting")).drop("brand_name")
 
 
 def invoice_campaign_map(sends: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -50,13 +54,8 @@ def with_results(costed: DataFrame, results: DataFrame) -> DataFrame:
 
 def campaign_anchor(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """The headline figures of each key. Sales are counted by the bare key here; `sale_key_audit` shows the effect."""
-    described = campaigns(
-        sends,
-        F.min("brand_name").alias("brand_name"),
-        F.min("utm_campaign_name").alias("utm_campaign_name"),
-        *engagement_sums(),
-        F.sum("cost").alias("cost"),
-    )
+    name = F.min("utm_campaign_name").alias("utm_campaign_name")
+    described = campaigns(sends, name, *engagement_sums(), F.sum("cost").alias("cost"))
     return with_results(described, tally(all_activity(leads, invoices, bare_sale_key()), ["utm_key"]))
 
 
@@ -64,14 +63,13 @@ def campaign_funnel_long(anchor: DataFrame) -> DataFrame:
     return funnel_rows(anchor, ["utm_key", *ATTRIBUTES])
 
 
-def campaign_aging(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
+def campaign_aging(described: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """Leads, sales and revenue by days since the first send.
 
     Leads and invoice lines are grouped by all campaign attributes but paired on master, send date and bucket only,
     as the dashboard defines it. Figures therefore repeat where keys of one master start on the same day and differ
     in another attribute; `report_reconciliation` measures by how much.
     """
-    described = campaigns(sends)
     lead_groups = _aging_groups(described, lead_activity(leads)).drop("revenue")
     invoice_groups = _aging_groups(described, invoice_activity(invoices))
     paired_on = ["master_campaign_name", "sent_date", "bucket_order"]
@@ -93,7 +91,7 @@ def campaign_aging(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> D
 
 def _aging_groups(described: DataFrame, activity: DataFrame) -> DataFrame:
     # A campaign without any row stays on the dashboard, as an empty entry of unknown age.
-    aged = join_keeping_lookup(activity.drop("channel"), described, "utm_key")
+    aged = join_keeping_lookup(activity.drop("channel"), described.select("utm_key", *ATTRIBUTES), "utm_key")
     bucket = CAMPAIGN_AGING.order(F.datediff("day", "sent_date"))
     return tally(aged.withColumn("bucket_order", bucket), [*ATTRIBUTES, "bucket_order"])
 
@@ -102,7 +100,7 @@ def control_totals(aging: DataFrame) -> DataFrame:
     return aging.agg(*(F.sum(name).alias(f"total_{name}") for name in RESULTS))
 
 
-def campaign_brand(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
+def campaign_brand(described: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """Leads by the brand asked about next to sales by the brand bought.
 
     Leads and lines of unknown brand aren't known to be of the same brand, so they stay on separate rows. A campaign
@@ -111,9 +109,9 @@ def campaign_brand(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> D
     activity = all_activity(leads, invoices).withColumn("side", F.when(F.col("brand").isNull(), F.col("is_lead")))
     by_status = {f"{status}_lead": F.lower("lead_status") == status for status in LEAD_STATUSES}
     brands = tally(activity, ["utm_key", "brand", "side"], leads_where=by_status).fillna(0, "revenue")
-    described = campaigns(sends, F.min("brand_name").alias("primary_brand"))
-    return described.join(brands, "utm_key", "left").select(
-        *described.columns,
+    promoted = described.select("utm_key", *ATTRIBUTES, F.col("brand_name").alias("primary_brand"))
+    return promoted.join(brands, "utm_key", "left").select(
+        *promoted.columns,
         F.col("brand").alias("brand_name"),
         F.col("lead").alias("total_lead"),
         F.col("sale").alias("total_sale"),
@@ -201,7 +199,9 @@ def run_campaign_funnel_long(spark: SparkSession, data_dir: str, output_dir: str
 
 def run_campaign_aging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store leads, sales and revenue by days since a campaign's first send."""
-    return Warehouse(spark, output_dir).store("campaign_aging", campaign_aging(*Dataset(spark, data_dir).sheets))
+    data = Dataset(spark, data_dir)
+    report = campaign_aging(campaigns(data.sends), data.leads, data.invoices)
+    return Warehouse(spark, output_dir).store("campaign_aging", report)
 
 
 def run_control_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -211,7 +211,9 @@ def run_control_totals(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def run_campaign_brand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store lead quality, sales and revenue per campaign key and brand."""
-    return Warehouse(spark, output_dir).store("campaign_brand", campaign_brand(*Dataset(spark, data_dir).sheets))
+    data = Dataset(spark, data_dir)
+    report = campaign_brand(campaigns(data.sends), data.leads, data.invoices)
+    return Warehouse(spark, output_dir).store("campaign_brand", report)
 
 
 def run_current_vs_rolling_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

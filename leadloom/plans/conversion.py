@@ -20,13 +20,13 @@ _MASTER = "master_campaign_name"
 _DAY_0, _DAY_1 = 0b01, 0b10
 
 
-def conversion_curve(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
+def conversion_curve(described: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """Distinct sales per master and day count, with their running total as a share of the master's leads.
 
     Gaps below one day count as day 1. A sale counts on every day that some lead of its key gives it, so the share
-    can exceed 1. Keys without a master form one group, which has no share.
+    can exceed 1. Keys without a master form one group, which has no share. `described` has one row per key.
     """
-    masters = campaigns(sends).select("utm_key", _MASTER).dropna()
+    masters = described.select("utm_key", _MASTER).dropna()
     dated_leads = dated_with_key(lead_activity(leads))
     negated_day = -F.unix_date("day")
     lead_days = (
@@ -71,4 +71,6 @@ def _sales_per_gap(gaps: DataFrame) -> DataFrame:
 
 def run_conversion_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each master campaign's sales by days from lead to invoice."""
-    return Warehouse(spark, output_dir).store("conversion_curve", conversion_curve(*Dataset(spark, data_dir).sheets))
+    data = Dataset(spark, data_dir)
+    curve = conversion_curve(campaigns(data.sends), data.leads, data.invoices)
+    return Warehouse(spark, output_dir).store("conversion_curve", curve)

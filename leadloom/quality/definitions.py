@@ -67,11 +67,12 @@ def current_rolling_rule_comparison(sends: DataFrame, invoices: DataFrame) -> Da
 
 def report_reconciliation(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each report's totals over those of the sheets: below 1 it drops rows, above 1 it counts some twice."""
-    brands = campaign.campaign_brand(sends, leads, invoices)
+    anchor = stage(campaign.campaign_anchor(sends, leads, invoices))
+    brands = campaign.campaign_brand(anchor, leads, invoices)
     reports = {
         "source": tally(all_activity(leads, invoices), []),
-        "campaign_anchor": campaign.campaign_anchor(sends, leads, invoices),
-        "campaign_aging": campaign.campaign_aging(sends, leads, invoices),
+        "campaign_anchor": anchor,
+        "campaign_aging": campaign.campaign_aging(anchor, leads, invoices),
         "campaign_brand": brands.withColumnsRenamed({"total_lead": "lead", "total_sale": "sale"}),
         "monthly_channel_kpi": monthly.monthly_channel_kpi(sends, leads, invoices),
         "monthly_aging": monthly.monthly_aging(sends, leads, invoices),

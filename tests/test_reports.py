@@ -54,13 +54,12 @@ def test_anchor_runs_number_and_model_together_and_never_matches_the_null_key(sh
 
 
 def test_aging_repeats_figures_of_keys_that_start_together_and_keeps_idle_campaigns(sheets):
-    report = campaign.campaign_aging(
-        *sheets(
-            [send("a"), send("b", channel="RCS"), send("idle", master_campaign_name="Z")],
-            [lead("a", 1), lead("b", 2)],
-            [line("a", "A", 10), line("b", "B", 20)],
-        )
+    sends, leads, invoices = sheets(
+        [send("a"), send("b", channel="RCS"), send("idle", master_campaign_name="Z")],
+        [lead("a", 1), lead("b", 2)],
+        [line("a", "A", 10), line("b", "B", 20)],
     )
+    report = campaign.campaign_aging(campaign.campaigns(sends), leads, invoices)
     assert rows(report, "aging_bucket", "channel", "lead", "revenue") == [
         ("D0-D1", "Email", 1, 10),
         ("D0-D1", "Email", 1, 20),
@@ -72,13 +71,12 @@ def test_aging_repeats_figures_of_keys_that_start_together_and_keeps_idle_campai
 
 
 def test_curve_counts_a_sale_once_per_gap_even_if_it_spans_days_and_keys(sheets):
-    report = conversion_curve(
-        *sheets(
-            [send("a"), send("b")],
-            [lead("a", 1), lead("a", 2, "2025-03-11"), lead("a", 3, "2025-04-01"), lead("b", 4)],
-            [line("a", "A", 1, "2025-03-13"), line("a", "A", 1, "2025-03-14"), line("b", "A", 1, "2025-03-13")],
-        )
+    sends, leads, invoices = sheets(
+        [send("a"), send("b")],
+        [lead("a", 1), lead("a", 2, "2025-03-11"), lead("a", 3, "2025-04-01"), lead("b", 4)],
+        [line("a", "A", 1, "2025-03-13"), line("a", "A", 1, "2025-03-14"), line("b", "A", 1, "2025-03-13")],
     )
+    report = conversion_curve(campaign.campaigns(sends), leads, invoices)
     expected = [(1, 1, 0.25), (2, 1, 0.5), (3, 1, 0.75), (4, 1, 1.0)]
     assert rows(report, "conversion_days", "conversions", "cumulative_conversion_pct") == expected
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadloom.analytics.attribution import multi_touch_attribution
 from leadloom.jobs.refresh import ANCHOR, CLEANING, MAPPING, Refresh, dashboard_waves, monthly_reports
 from leadloom.periods import AS_OF
+from leadloom.plans.campaign import campaigns
 from leadloom.plans.cleaning import clean_campaigns, clean_invoices, clean_leads, clean_messages
 from leadloom.plans.conversion import conversion_curve
 from leadloom.plans.monthly import monthly_brand_contribution
@@ -51,7 +52,7 @@ def test_the_curve_of_a_campaign_with_forty_billion_pairs(large_spark):
     asked_on = F.date_sub(F.lit(bought_on), (number % 300 + 1).cast("int"))
     sale = {"invoice_number": number, "date_of_invoice": bought_on}
     curve = conversion_curve(
-        clean_campaigns(input_rows(large_spark, "campaign_raw")),
+        campaigns(clean_campaigns(input_rows(large_spark, "campaign_raw"))),
         clean_leads(many_rows(large_spark, "leads_raw", final_utm_campaign="hot", lead_created_at=asked_on)),
         clean_invoices(many_rows(large_spark, "invoice_raw", final_utm_campaign="hot", **sale)),
     )
