@@ -21,7 +21,7 @@ from leadloom.operators.staging import stage
 from leadloom.session import shuffle_partitions
 
 MAX_DISTANCE = 2
-CROWDED_BLOCK = 32
+CROWDED_BLOCK = 128
 _SEGMENTS = 8
 
 
