@@ -97,8 +97,9 @@ def brand_recommendations(invoices: DataFrame, before: date, count: int = 3) ->
     linked = lookup_join(bought, catalogue.select("brand", "links"), ["brand"])
     # Unlinked brands score by popularity alone, so only the most popular ones that remain can make the list.
     standing = F.struct(-F.col("customers"), "brand")
-    favourites = catalogue.orderBy(standing).limit(most_owned + count).agg(F.sort_array(F.collect_list(standing)))
-    remaining = F.slice(F.array_except(favourites.scalar()["brand"], "brands"), 1, count)
+    leading = catalogue.orderBy(standing).limit(most_owned + count)
+    favourites = leading.agg(F.sort_array(F.collect_list(standing))["brand"]).scalar()
+    remaining = F.slice(F.array_except(F.slice(favourites, 1, F.col("owned") + count), "brands"), 1, count)
     popular = portfolios.withColumn("brand", remaining).select("portfolio", "owned", F.explode("brand").alias("brand"))
     candidates = (
         stack([bought.withColumn("has", F.lit(True)), linked.select("portfolio", "owned", F.inline("links")), popular])

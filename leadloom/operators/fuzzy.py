@@ -1,14 +1,15 @@
 """An exact join on Levenshtein distance two or less that never compares every text with every other.
 
-Two filters find the pairs worth measuring, and neither can lose one:
+Three filters find the pairs worth measuring, and none can lose one:
 
 1. A known text is cut into eight segments. Two edits spoil at most two, so a near text repeats the other six,
    slightly shifted. Each way of leaving two segments out names a block, and near texts share a block.
-2. Names made from a template differ in just a few characters, so thousands can share a block. In such a crowded
-   block the left-out parts must also become equal when up to two characters are deleted from each.
+2. The left-out remainders must be near too. What a block's remainders share at either end is cut off first, which
+   never takes two texts further apart, so long names made from a template are compared by the part that varies.
+3. Thousands of such names can share a block. There the remainders must become equal when up to two characters are
+   deleted from each, which is a join key. It is used wherever it makes fewer rows than the block has texts.
 
-The first filter costs the same few rows for a text of any length. The second is used wherever it makes fewer rows
-than the block has texts, so a text's work depends on its length and its matches, not on how many texts there are.
+A text's work thus depends on its length and its matches, not on how many texts there are.
 """
 
 from itertools import combinations, product
@@ -17,27 +18,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.skew import lookup_join
-from leadloom.operators.staging import stage
+from leadloom.operators.staging import stage, with_computed
 from leadloom.session import shuffle_partitions
 
 MAX_DISTANCE = 2
-CROWDED_BLOCK = 128
+# A block is left as it is if measuring a text against all its remainders compares no more characters than this.
+CHEAP_BLOCK = 5000
 _SEGMENTS = 8
 
 
-def near_matches(texts: DataFrame, known: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
+def near_matches(texts: DataFrame, known: DataFrame, cheap_block: int = CHEAP_BLOCK) -> DataFrame:
     """All pairs within distance two, as `text`, `known` and `distance`. Both inputs are one column of distinct texts.
 
     The inputs are read more than once, so stage them if they are costly.
     """
-    known_blocks = _blocks(known.toDF("known"), "known", [(*pair, 0, 0) for pair in combinations(range(_SEGMENTS), 2)])
-    text_blocks = _blocks(texts.toDF("text"), "text", _alignments())
-    deletions = F.max(F.length("remainder")) ** 2 / 2
-    is_crowded = F.count("*") > F.greatest(deletions, F.lit(crowded_block))
-    crowded = stage(known_blocks.groupBy("block").agg(is_crowded.alias("crowded")).where("crowded"))
-    pairs = _signatures(text_blocks, "text", crowded).join(_signatures(known_blocks, "known", crowded), "signature")
-    measured = pairs.select("text", "known", F.levenshtein("text", "known", MAX_DISTANCE).alias("distance"))
-    return measured.where(F.col("distance") >= 0).distinct()
+    texts = texts.toDF("text").withColumn("text_id", F.xxhash64("text"))
+    known = known.toDF("known").withColumn("known_id", F.xxhash64("known"))
+    known_blocks = _blocks(known, [(*pair, 0, 0) for pair in combinations(range(_SEGMENTS), 2)])
+    costly = stage(_costly_blocks(known_blocks, cheap_block))
+    candidates = (
+        _signatures(_blocks(texts, _alignments()), costly)
+        .toDF("text_id", "text_part", "signature")
+        .join(_signatures(known_blocks, costly).toDF("known_id", "known_part", "signature"), "signature")
+        .where(F.levenshtein("text_part", "known_part", MAX_DISTANCE) >= 0)
+        .select("text_id", "known_id")
+        .distinct()
+    )
+    pairs = candidates.join(texts, "text_id").join(known, "known_id").select("text", "known")
+    return with_computed(pairs, distance=F.levenshtein("text", "known", MAX_DISTANCE)).where(F.col("distance") >= 0)
 
 
 def _alignments() -> list[tuple[int, int, int, int]]:
@@ -52,14 +60,13 @@ def _alignments() -> list[tuple[int, int, int, int]]:
     return found
 
 
-def _blocks(rows: DataFrame, name: str, alignments: list[tuple[int, int, int, int]]) -> DataFrame:
-    """Per text and alignment: the hash of the kept segments as `block`, and the left-out ones as `remainder`."""
-    text = F.col(name)
-    listed = ", ".join(f"struct{alignment}" for alignment in alignments)
+def _blocks(texts_with_ids: DataFrame, alignments: list[tuple[int, int, int, int]]) -> DataFrame:
+    """Per text `id` and alignment: the hash of the kept segments as `block`, and the left-out ones as `remainder`."""
+    text = F.col("text")
+    each_alignment = F.expr("inline(array({}))".format(", ".join(f"struct{alignment}" for alignment in alignments)))
     # Texts are few but fan out widely, so they are spread before Spark sees how small they are.
-    aligned = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(name)).select(
-        name, F.inline(F.expr(f"array({listed})")).alias("first", "second", "first_gain", "second_gain")
-    )
+    spread = texts_with_ids.toDF("text", "id").repartition(shuffle_partitions(texts_with_ids.sparkSession), "id")
+    aligned = spread.select("*", each_alignment.alias("first", "second", "first_gain", "second_gain"))
     first, second, first_gain = F.col("first"), F.col("second"), F.col("first_gain")
     gain = first_gain + F.col("second_gain")
     sized = aligned.withColumn("known_length", F.length(text) - gain)
@@ -80,22 +87,44 @@ def _blocks(rows: DataFrame, name: str, alignments: list[tuple[int, int, int, in
     )
     joined_gap = text.substr(cuts[1] + 1, cuts[4] - cuts[1])
     return sized.where(F.col("known_length") >= 0).select(
-        name,
+        "id",
         F.xxhash64("known_length", first, second, head, middle, tail).alias("block"),
         F.when(second == first + 1, joined_gap).otherwise(F.concat(first_gap, second_gap)).alias("remainder"),
     )
 
 
-def _signatures(blocks: DataFrame, name: str, crowded: DataFrame) -> DataFrame:
-    """An ordinary block's own name, or in a crowded one a hash per way of deleting up to two characters."""
+def _costly_blocks(known_blocks: DataFrame, cheap_block: int) -> DataFrame:
+    """The blocks that aren't cheap: how long a `head` and `tail` their remainders share, and if they are `crowded`."""
+    remainder = F.col("remainder")
+    sizes = known_blocks.groupBy("block").agg(F.count("*").alias("texts"), F.max(F.length(remainder)).alias("length"))
+    costly = stage(sizes.where(F.col("texts") * F.col("length") ** 2 > cheap_block))
+    varying = F.greatest(F.col("length") - F.col("head") - F.col("tail"), F.lit(0))
+    return (
+        lookup_join(known_blocks, costly, ["block"])
+        .groupBy(*costly.columns)
+        .agg(_shared_start(remainder).alias("head"), _shared_start(F.reverse(remainder)).alias("tail"))
+        .select("block", "head", "tail", (F.col("texts") > varying**2 / 2).alias("crowded"))
+    )
+
+
+def _shared_start(text: Column) -> Column:
+    """Aggregate: the number of leading characters in which texts of one length agree, as their extremes do."""
+    agrees = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda low, high: low == high)
+    return (F.array_position(F.array_append(agrees, False), False) - 1).cast("int")
+
+
+def _signatures(blocks: DataFrame, costly: DataFrame) -> DataFrame:
+    """A text's id, the varying part of its remainder, and a join key: one, or in a crowded block one per deletion."""
     remainder = F.col("remainder")
-    marked = lookup_join(blocks, crowded, ["block"], "left")
-    rows = marked.withColumn("remainder", F.when(F.col("crowded"), remainder).otherwise(""))
+    trimmed = remainder.substr(F.col("head") + 1, F.length(remainder) - F.col("head") - F.col("tail"))
+    rows = lookup_join(blocks, costly, ["block"], "left").withColumn("part", F.coalesce(trimmed, remainder))
+    deletable = F.when(F.col("crowded"), F.col("part")).otherwise("")
     # Position 0 deletes nothing. The later position goes first, so that the earlier one still holds.
-    rows = rows.withColumn("later", F.explode(F.sequence(F.lit(0), F.length(remainder))))
+    rows = rows.withColumn("later", F.explode(F.sequence(F.lit(0), F.length(deletable))))
     rows = rows.withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(F.col("later") - 1, F.lit(0)))))
-    shortened = _delete(_delete(remainder, F.col("later")), F.col("earlier"))
-    return rows.select(name, F.xxhash64("block", shortened).alias("signature"))
+    shortened = _delete(_delete(deletable, F.col("later")), F.col("earlier"))
+    # Spark's size estimate knows nothing of the fan-out, and must not lead it to broadcast these rows.
+    return rows.select("id", "part", F.xxhash64("block", shortened)).hint("merge")
 
 
 def _delete(text: Column, position: Column) -> Column:

@@ -5,11 +5,13 @@ an `amount`. They count whichever of the two columns the table has.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.functions.bits import bit_of, word_of
+from leadloom.functions.bits import WORD_SIZE, bit_of, word_of
 from leadloom.operators.skew import hot_key_test, salt
 
 # The columns that identify a lead and a sale, and the names of their counts.
@@ -23,6 +25,10 @@ def _identities(activity: DataFrame) -> dict[str, str]:
     return {name: count for name, count in IDENTITY.items() if name in activity.columns}
 
 
+def _lacks_id(activity: DataFrame) -> Column:
+    return reduce(and_, map(F.isnull, _identities(activity)))
+
+
 def tally(
     activity: DataFrame,
     keys: Sequence[str],
@@ -59,7 +65,7 @@ def pool(activity: DataFrame, cell: Sequence[str], keys_like: DataFrame | None =
     """
     identities = _identities(activity)
     rows = activity.select(*cell, *identities, "amount")
-    scattered = F.coalesce(*(F.when(F.isnotnull(name), False) for name in identities), F.lit(True))
+    scattered = _lacks_id(rows)
     if (hot := hot_key_test(rows if keys_like is None else keys_like, list(identities), skip_nulls=True)) is not None:
         scattered |= hot
     owner = [*identities, "_salt"]
@@ -77,12 +83,27 @@ def pool(activity: DataFrame, cell: Sequence[str], keys_like: DataFrame | None =
     )
 
 
-def tally_pooled(pooled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`tally` for the rows of `pool`. No group may hold the same cell twice."""
-    numbers = {count: f"pooled_{count}" for count in _identities(pooled).values()}
-    counted = tally(pooled, keys, also={name: (F.sum, name) for name in numbers.values()})
-    totals = ((F.col(count) + F.col(name)).alias(count) for count, name in numbers.items())
-    return counted.select(*keys, *totals, "revenue")
+def tally_per_bit(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`lead` and `sale` per group and `position`, where a row counts at each position that is set in its `bits`.
+
+    The rows of a lead or sale are merged, those with the same bits are counted together, and only then are the
+    bits unpacked. The rows may come from `pool`, provided that no group holds the same cell twice.
+    """
+    identities = _identities(activity)
+    numbers = {name: f"pooled_{count}" for name, count in identities.items() if f"pooled_{count}" in activity.columns}
+    counts = (
+        (F.count(name) + (F.sum(numbers[name]) if numbers else 0)).alias(count) for name, count in identities.items()
+    )
+    return (
+        activity.groupBy(*keys, *identities, F.when(_lacks_id(activity), F.col("bits")))
+        .agg(F.bit_or("bits").alias("bits"), *(F.sum(name).alias(name) for name in numbers.values()))
+        .groupBy(*keys, "bits")
+        .agg(*counts)
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1))))
+        .where(F.getbit("bits", "position") == 1)
+        .groupBy(*keys, "position")
+        .agg(*(F.sum(count).alias(count) for count in identities.values()))
+    )
 
 
 def count_ids(rows: DataFrame, keys: Sequence[Column | str], id_column: str, **conditions: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.bits import WORD_SIZE, added_to_all, bit_of, word_of
 from leadloom.functions.measures import ratio
 from leadloom.operators.skew import lookup_join
+from leadloom.operators.tally import tally_per_bit
 from leadloom.plans.activity import dated_with_key, invoice_activity, lead_activity
 from leadloom.plans.campaign import campaigns
 from leadloom.plans.cleaning import Dataset
@@ -39,9 +40,11 @@ def conversion_curve(described: DataFrame, leads: DataFrame, invoices: DataFrame
 
     mastered_leads = lookup_join(dated_leads, masters, ["utm_key"], keys_like=leads)
     lead_totals = mastered_leads.groupBy(_MASTER).agg(F.count_distinct("lead_id").alias("master_leads"))
+    gap = F.col("word") * WORD_SIZE + F.col("position")
     so_far = F.sum("conversions").over(Window.partitionBy(_MASTER).orderBy("conversion_days"))
     return (
-        _sales_per_gap(_at_least_one_day(gaps))
+        tally_per_bit(_at_least_one_day(gaps), [_MASTER, "word"])
+        .select(_MASTER, gap.alias("conversion_days"), F.col("sale").alias("conversions"))
         .join(lead_totals, _MASTER, "left")
         .withColumns({"cumulative_conversions": so_far, "cumulative_conversion_pct": ratio(so_far, "master_leads")})
         .drop("master_leads")
@@ -55,20 +58,6 @@ def _at_least_one_day(gaps: DataFrame) -> DataFrame:
     return gaps.where(bits != 0).withColumns({"word": F.greatest(word, F.lit(0)), "bits": raised})
 
 
-def _sales_per_gap(gaps: DataFrame) -> DataFrame:
-    """Merge the gaps of each sale's lines, count the sales that have the same ones, and only then unpack them."""
-    return (
-        gaps.groupBy(_MASTER, "sale_key", "word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .groupBy(_MASTER, "word", "bits")
-        .agg(F.count("sale_key").alias("sales"))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1))))
-        .where(F.getbit("bits", "position") == 1)
-        .groupBy(_MASTER, (F.col("word") * WORD_SIZE + F.col("position")).alias("conversion_days"))
-        .agg(F.sum("sales").alias("conversions"))
-    )
-
-
 def run_conversion_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each master campaign's sales by days from lead to invoice."""
     data = Dataset(spark, data_dir)

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadloom.functions.bits import bit_of
 from leadloom.functions.buckets import MONTHLY_AGING
 from leadloom.functions.channels import send_channel
 from leadloom.functions.dates import month_label, month_of, month_start
 from leadloom.functions.measures import or_zero, ratio, settled, sum_where
 from leadloom.operators.reshape import labelled_rows, stack
 from leadloom.operators.skew import lookup_join
-from leadloom.operators.tally import pool, tally, tally_pooled
+from leadloom.operators.tally import pool, tally, tally_per_bit
 from leadloom.periods import AS_OF
 from leadloom.plans.activity import all_activity, dated_with_channel, dated_with_key, with_channel
 from leadloom.plans.cleaning import CURRENT, ROLLING, Dataset
@@ -79,18 +80,23 @@ def monthly_funnel_long(kpis: DataFrame) -> DataFrame:
 def daily_send_funnel(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """Engagement per send day and channel as typed, with what its campaigns brought in that month and later.
 
-    A lead counts for every send day of its campaign, so activity is pooled by key and month before it fans out.
+    A lead counts for every send day of its campaign. So that it isn't copied for each, activity is pooled by key
+    and month, and a month's send days travel as the bits of one number.
     """
-    slot = ["sent_date", "channel"]
     real_sends = sends.where((F.col("sent") > 0) & F.col("sent_date").isNotNull())
-    slots_of_keys = real_sends.select("utm_key", *slot).dropna().distinct()
+    send_days = (
+        real_sends.where(F.col("channel").isNotNull())
+        .groupBy("utm_key", "channel", month_of("sent_date").alias("send_month"))
+        .agg(F.bit_or(bit_of(F.day("sent_date") - 1)).alias("bits"))
+    )
     activity = all_activity(leads, invoices)
     pooled = pool(dated_with_key(activity), ["utm_key", "month"], keys_like=activity)
     reached = (
-        lookup_join(pooled, slots_of_keys, ["utm_key"], keys_like=activity)
-        .where(F.col("month") >= month_of("sent_date"))
-        .withColumn("is_current", F.col("month") == month_of("sent_date"))
+        lookup_join(pooled, send_days, ["utm_key"], keys_like=activity)
+        .where(F.col("month") >= F.col("send_month"))
+        .withColumn("is_current", F.col("month") == F.col("send_month"))
     )
+    results = tally_per_bit(reached, ["send_month", "channel", "is_current"])
     periods = {"current": F.col("is_current"), "rolling": ~F.col("is_current"), "total": F.lit(True)}
     counts = [
         or_zero(sum_where(test, figure)).alias(f"{period}_{figure}s")
@@ -98,7 +104,7 @@ def daily_send_funnel(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -
         for period, test in periods.items()
     ]
     return (
-        stack([real_sends.select(*slot, *ENGAGEMENT.values()), tally_pooled(reached, [*slot, "is_current"])])
+        stack([real_sends, results.withColumn("sent_date", F.date_add("send_month", "position"))])
         .groupBy("sent_date", month_label("sent_date").alias("month_label"), "channel")
         .agg(*engagement_sums(), *counts)
         .withColumnRenamed("clicked", "clicks")

@@ -30,7 +30,7 @@ def _named_keys(rows: DataFrame) -> DataFrame:
 def typo_matches(strays: DataFrame, sends: DataFrame) -> DataFrame:
     """For each stray key within two edits of a real one: the nearest, and how many are equally near."""
     by_distance = (
-        near_matches(_named_keys(strays), _named_keys(sends))
+        near_matches(strays.select("utm_key").where(F.col("utm_key") != ""), stage(_named_keys(sends)))
         .groupBy(F.col("text").alias("utm_key"), "distance")
         .agg(F.min("known").alias("suggested_key"), F.count("*").alias("candidates"))
     )

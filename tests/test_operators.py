@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from leadloom.functions.bits import shift_left
 from leadloom.operators.asof import as_of_join
 from leadloom.operators.components import connected_components
 from leadloom.operators.fuzzy import near_matches
 from leadloom.operators.gram import gram_matrix
 from leadloom.operators.skew import hot_key_test, join_keeping_lookup, lookup_join
 from leadloom.operators.staging import stage
-from leadloom.operators.tally import count_ids, pool, tally, tally_pooled
+from leadloom.operators.tally import count_ids, pool, tally, tally_per_bit
 from leadloom.operators.timeline import Timeline
 from tests.support import as_if_large, assert_same_rows, plan_of
 
@@ -84,17 +85,19 @@ def test_pooled_counts_equal_distinct_counts(facts):
     is_lead = F.col("id") % 2 == 0
     identity = F.when(F.col("id") < 3000, F.col("key")).otherwise(F.col("id"))
     activity = facts.select(
-        (F.col("id") % 7).alias("cell"),
+        (F.col("id") % 7).cast("int").alias("cell"),
         F.when(is_lead, identity).alias("lead_id"),
         F.when(~is_lead, identity.cast("string")).alias("sale_key"),
         F.lit(0.5).alias("amount"),
     )
-    overlapping = F.explode(F.sequence(F.lit(0), "cell"))
-    copied = activity.withColumn("group", overlapping)
-    expected = copied.groupBy("group").agg(F.count_distinct("lead_id"), F.count_distinct("sale_key"), F.sum("amount"))
-    expected = expected.toDF("group", "lead", "sale", "revenue")
-    assert_same_rows(tally(copied, ["group"]), expected)
-    assert_same_rows(tally_pooled(pool(activity, ["cell"]).withColumn("group", overlapping), ["group"]), expected)
+    # Every cell counts in three groups, which overlap with those of its neighbours.
+    copied = activity.withColumn("position", F.explode(F.sequence("cell", F.col("cell") + 2)))
+    figures = (F.count_distinct("lead_id"), F.count_distinct("sale_key"), F.sum("amount"))
+    expected = copied.groupBy("position").agg(*figures).toDF("position", "lead", "sale", "revenue")
+    assert_same_rows(tally(copied, ["position"]), expected)
+    for rows in (activity, pool(activity, ["cell"])):
+        counted = tally_per_bit(rows.withColumn("bits", shift_left(0b111, F.col("cell"))), [])
+        assert_same_rows(counted, expected.drop("revenue"))
 
 
 def test_packed_ids_are_counted_exactly(spark):
@@ -134,9 +137,9 @@ def test_components_of_a_chain_a_star_and_pairs_spread_over_tasks(spark):
     assert sorted(labels.groupby("component").node.apply(sorted)) == [sorted(chain), list(star), [2000, 2001]]
 
 
-@pytest.mark.parametrize("crowded_block", [0, 3, 1000])
-def test_near_matches_misses_no_pair(large_spark, crowded_block):
-    random, letters = Random(crowded_block), "abé😀"
+@pytest.mark.parametrize("cheap_block", [0, 200, 10**9])
+def test_near_matches_misses_no_pair(large_spark, cheap_block):
+    random, letters = Random(cheap_block), "abé😀"
 
     def edited(text: str) -> str:
         for _ in range(random.randint(0, 3)):
@@ -145,12 +148,13 @@ def test_near_matches_misses_no_pair(large_spark, crowded_block):
         return text
 
     known = {"".join(random.choices(letters, k=length)) for length in [*range(30), 300] for _ in range(3)}
-    known |= {f"em_aurum_launch_{''.join(random.choices(letters, k=4))}" for _ in range(60)}
+    templates = ("em_aurum_launch_{}", "ab" * 100 + "{}" + "é" * 50)
+    known |= {template.format("".join(random.choices(letters, k=4))) for template in templates for _ in range(60)}
     texts = {edited(text) for text in sorted(known) for _ in range(3)}
     left = stage(large_spark.createDataFrame([(text,) for text in texts], "text string"))
     right = stage(large_spark.createDataFrame([(text,) for text in known], "known string"))
     every_pair = left.crossJoin(right).withColumn("distance", F.levenshtein("text", "known"))
-    assert_same_rows(near_matches(left, right, crowded_block), every_pair.where("distance <= 2"))
+    assert_same_rows(near_matches(left, right, cheap_block), every_pair.where("distance <= 2"))
 
 
 def test_gram_matrix_of_sparse_rows(spark):
