@@ -1,6 +1,6 @@
 """Ways of crediting results that count each lead, sale or amount once."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import utc_date
@@ -83,10 +83,19 @@ def _touches(messages: DataFrame, purchase_days: DataFrame, lookback_days: int)
 
 def _credit_days(purchase_days: DataFrame, touch_days: DataFrame, lookback_days: int, half_life: float) -> DataFrame:
     """Per person and message day: the credit for its first message, its last, and for each of its messages."""
-    looking_back = purchase_days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(lookback_days))))
-    linked = looking_back.withColumn("day", F.date_sub("invoice_date", "age")).join(touch_days, ["phone", "day"])
+
+    def period(day: str) -> Column:
+        return F.floor(F.unix_date(day) / (lookback_days + 1))
+
+    # With periods as long as the look-back, a purchase's touches lie in its own period or the one before.
+    own = period("invoice_date")
+    age, amount = F.datediff("invoice_date", "day"), F.col("amount")
+    linked = (
+        purchase_days.withColumn("period", F.explode(F.array(own - 1, own)))
+        .join(touch_days.withColumn("period", period("day")), ["phone", "period"])
+        .where(age.between(0, lookback_days))
+    )
     purchase = Window.partitionBy("phone", "invoice_date")
-    age, amount = F.col("age"), F.col("amount")
     weight = F.pow(0.5, age / half_life)
     credits = {
         "first_credit": F.when(age == F.max(age).over(purchase), amount),
