@@ -18,10 +18,12 @@ def shift_right(bits: Column, by: Column) -> Column:
 
 
 def word_of(number: Column) -> Column:
+    """The number of the word that holds an integer, rounding down for negative ones too."""
     return F.shiftright(number, WORD_SIZE.bit_length() - 1)
 
 
 def bit_of(number: Column) -> Column:
+    """A word with only the bit of that integer set."""
     return shift_left(1, F.pmod(number, WORD_SIZE))
 
 

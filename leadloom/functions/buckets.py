@@ -26,6 +26,7 @@ class AgingScale:
 
     @property
     def labels(self) -> list[str]:
+        """The names in order, such as "Pre-Campaign", "D0-D1", "D2-D7", ... "D90+"."""
         first_days = (0, *(day + 1 for day in self.last_days))
         ranges = [f"D{first}-D{last}" for first, last in zip(first_days, self.last_days)]
         return [self.before_label, *ranges, f"D{self.last_days[-1]}+"]

@@ -43,6 +43,7 @@ class CurrentLeads:
         self._table.create(lead_latest_state(leads).select("lead_id", "lead_updated_at", *from_sheet, *_STATE))
 
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Take in rows of the change feed. One that is older than what is stored has no effect."""
         edits = changes.withColumn("utm_key", normalize("final_utm_campaign")).select(
             "lead_id",
             F.col("changed_at").alias("lead_updated_at"),
@@ -53,6 +54,7 @@ class CurrentLeads:
         self._table.merge(edits, batch)
 
     def read(self) -> DataFrame:
+        """The leads that aren't deleted, with the `origin` of each row: "sheet" or "feed"."""
         origin = F.when(F.col("change_id").isNull(), "sheet").otherwise("feed").alias("origin")
         return self._table.read().where(~F.col("deleted")).select("lead_id", *_STATE, "lead_updated_at", origin)
 

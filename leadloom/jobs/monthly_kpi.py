@@ -26,6 +26,7 @@ class IncrementalMonthlyKpi:
         self._sends = warehouse.table("monthly_kpi_sends")
 
     def start(self, sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> None:
+        """Build the report in full from the cleaned sheets. The sends stay fixed from then on."""
         self._sends.create(monthly_sends(sends))
         self._activity.create(_counted(leads, invoices), F.col("month"))
         self._report.create(self._kpis(self._activity.read()), F.col("crm_month"))

@@ -32,24 +32,35 @@ class StoredMessages:
         self._rejects = warehouse.table("receipt_rejects")
 
     def start(self, log: DataFrame) -> None:
-        unreported = {name: F.lit(None).cast("timestamp") for name in RECEIPT_COLUMNS.values() if name not in _LOGGED}
-        once = each_message_once(log, "channel", "sent_at", *_LOGGED)
-        self._messages.create(once.withColumns({**unreported, "changed": F.lit(False)}), _send_month())
+        """Begin with each message of the log once."""
+        self._messages.create(_as_logged(log), _send_month())
+
+    def add(self, log: DataFrame, batch: Batch) -> None:
+        """Append the messages of a later export that aren't stored yet. Only their own months are searched."""
+        stored = self._messages.read(partitions_of(log, _send_month()))
+        self._messages.append(_as_logged(log).join(stored, "message_id", "left_anti"), _send_month(), batch)
 
     def merge(self, receipts: DataFrame, batch: Batch) -> None:
+        """Apply a batch of receipts. Those for no known message, without a time, or before the send are set aside."""
         if self._messages.has_applied(batch):
             return
-        judged = stage(_judge(receipts, self._messages.read()))
-        self._rejects.append(judged.where(F.col("reason").isNotNull()).drop("sent_at"), batch=batch)
-        usable = judged.where(F.col("reason").isNull() & F.col("receipt_type").isin(*RECEIPT_COLUMNS))
+        checked = stage(_check(receipts, self._messages.read()))
+        self._rejects.append(checked.where(F.col("reason").isNotNull()).drop("sent_at"), batch=batch)
+        usable = checked.where(F.col("reason").isNull() & F.col("receipt_type").isin(*RECEIPT_COLUMNS))
         months = partitions_of(usable, _send_month())
         self._messages.replace_partitions(_apply(self._messages.read(months), usable), _send_month(), months, batch)
 
     def read(self) -> DataFrame:
+        """One row per message; `changed` marks those whose delivery or read time is no longer the logged one."""
         return self._messages.read()
 
 
-def _judge(receipts: DataFrame, messages: DataFrame) -> DataFrame:
+def _as_logged(log: DataFrame) -> DataFrame:
+    unreported = {name: F.lit(None).cast("timestamp") for name in RECEIPT_COLUMNS.values() if name not in _LOGGED}
+    return each_message_once(log, "channel", "sent_at", *_LOGGED).withColumns({**unreported, "changed": F.lit(False)})
+
+
+def _check(receipts: DataFrame, messages: DataFrame) -> DataFrame:
     """The receipts with their message's `sent_at` and the `reason`, if any, why they can't be used."""
     send_times = messages.select("message_id", "sent_at", F.lit(True).alias("known"))
     reason = (

@@ -61,6 +61,7 @@ CAMPAIGN_REPORTS = (
 
 
 def monthly_reports(as_of: date) -> tuple[Step, ...]:
+    """The six reports by month, two of which cover only the months shortly before `as_of` and later."""
     brands = partial(monthly.monthly_brand_contribution, as_of=as_of)
     return (
         Step("monthly_channel_kpi", monthly.monthly_channel_kpi, _SHEETS),
@@ -89,10 +90,12 @@ class Refresh:
     def of_folder(
         cls, spark: SparkSession, data_dir: str, output_dir: str | None, audit: Audit | None = None
     ) -> "Refresh":
+        """A refresh that starts from the three raw tables of a data folder."""
         raw = {name: read_table(spark, data_dir, name) for name in RAW_TABLES.values()}
         return cls(Warehouse(spark, output_dir), raw, audit)
 
     def build(self, step: Step) -> None:
+        """Replace one table or view. Its inputs must have been given or built."""
         rows = step.plan(*(self.stored[name] for name in step.inputs))
         if step.kind == "view":
             self.stored[step.name] = self.warehouse.publish_view(step.name, rows)
@@ -110,6 +113,7 @@ class Refresh:
         return self.stored[step.name].select(name, F.count("*").alias("row_count"), *figures)
 
     def control_sums(self, *waves: Sequence[Step]) -> DataFrame:
+        """The row count and control sum of each object as stored."""
         return stack(self.describe(step, step.control_sum().alias("control_sum")) for step in chain(*waves))
 
 

@@ -24,6 +24,7 @@ class StoredSends:
         self._table = KeyedTable(warehouse.table("sends"), _restated)
 
     def start(self, raw_sends: DataFrame) -> None:
+        """Begin with all rows of the send sheet, repeats included."""
         self._table.create(raw_sends.withColumns({"origin": F.lit("kept"), "line": F.lit(None).cast(_LINE_TYPE)}))
 
     def upsert(self, lines: DataFrame) -> None:
@@ -33,6 +34,7 @@ class StoredSends:
         self._table.merge(stage(stamped.withColumn("origin", F.lit("inserted"))))
 
     def read(self) -> DataFrame:
+        """The sends with the `origin` of each row: "kept", "replaced" or "inserted"."""
         return self._table.read().drop("line")
 
 

@@ -77,6 +77,15 @@ def join_keeping_lookup(facts: DataFrame, lookup: DataFrame, key: str) -> DataFr
     return joined.where(F.col(_MATCHED) | ~hot).drop(_MATCHED)
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left outer join in which either side may have hot keys. Each such key is spread on the side where it is hot."""
+    hot_on_right = None if is_small(right) else hot_key_test(right, [key], skip_nulls=True)
+    if hot_on_right is None:
+        return lookup_join(left, right, [key], "left")
+    usual = lookup_join(left.where(~hot_on_right), right.where(~hot_on_right), [key], "left", keys_like=left)
+    return usual.unionByName(lookup_join(right.where(hot_on_right), left.where(hot_on_right), [key], keys_like=right))
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, hot: Column) -> DataFrame:
     last_salt = F.when(hot, shuffle_partitions(facts.sparkSession) - 1).otherwise(0)
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))

@@ -44,6 +44,7 @@ def invoice_activity(invoices: DataFrame, sale: Column | None = None) -> DataFra
 
 
 def all_activity(leads: DataFrame, invoices: DataFrame, sale: Column | None = None) -> DataFrame:
+    """Lead rows and invoice lines together. A row has a `lead_id` or a `sale_key`, never both."""
     return stack([lead_activity(leads), invoice_activity(invoices, sale)])
 
 

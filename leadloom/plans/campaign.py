@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.buckets import CAMPAIGN_AGING
 from leadloom.functions.measures import bare_sale_key, or_zero, ratio, settled, sum_where
 from leadloom.operators.reshape import labelled_rows, stack
-from leadloom.operators.skew import join_keeping_lookup, lookup_join
+from leadloom.operators.skew import join_keeping_lookup, lookup_join, many_to_many_join
 from leadloom.operators.tally import tally
 from leadloom.plans.activity import all_activity, invoice_activity, lead_activity
 from leadloom.plans.cleaning import Dataset
@@ -42,24 +42,20 @@ def invoice_campaign_map(sends: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each invoice line once per send of its key, or once with null campaign columns if there is none."""
     line_columns = ("invoice_number", "invoice_billing_amount", "invoice_date")
     named = sends.select("utm_key", "master_campaign_name", "utm_campaign_name", F.col("utm_key").alias("sent_key"))
-    mapped = lookup_join(invoices.select("utm_key", *line_columns), named, ["utm_key"], "left")
+    mapped = many_to_many_join(invoices.select("utm_key", *line_columns), named, "utm_key")
     return mapped.select("master_campaign_name", "utm_campaign_name", F.col("sent_key").alias("utm_key"), *line_columns)
 
 
-def with_results(costed: DataFrame, results: DataFrame) -> DataFrame:
-    """Give campaigns with a `cost` their leads, sales and revenue, 0 where there are none, and their `roas`."""
-    joined = costed.join(results, "utm_key", "left").fillna(0, RESULTS)
-    return joined.withColumn("roas", ratio("revenue", "cost"))
-
-
 def campaign_anchor(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """The headline figures of each key. Sales are counted by the bare key here; `sale_key_audit` shows the effect."""
     name = F.min("utm_campaign_name").alias("utm_campaign_name")
     described = campaigns(sends, name, *engagement_sums(), F.sum("cost").alias("cost"))
-    return with_results(described, tally(all_activity(leads, invoices, bare_sale_key()), ["utm_key"]))
+    results = tally(all_activity(leads, invoices, bare_sale_key()), ["utm_key"])
+    return described.join(results, "utm_key", "left").fillna(0, RESULTS).withColumn("roas", ratio("revenue", "cost"))
 
 
 def campaign_funnel_long(anchor: DataFrame) -> DataFrame:
+    """Six rows per campaign, from Sent to Sale. Figures are as reported and need not fall from stage to stage."""
     return funnel_rows(anchor, ["utm_key", *ATTRIBUTES])
 
 
@@ -97,6 +93,7 @@ def _aging_groups(described: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def control_totals(aging: DataFrame) -> DataFrame:
+    """The sums of the aging report as it stands, with the figures that it repeats."""
     return aging.agg(*(F.sum(name).alias(f"total_{name}") for name in RESULTS))
 
 

@@ -150,9 +150,9 @@ def _recent_activity(leads: DataFrame, invoices: DataFrame, as_of: date) -> Data
 
 def _lead_quality(activity: DataFrame, keys: list[str]) -> DataFrame:
     """Counts by exact status. Open is the remainder, so it is negative where many leads have both other statuses."""
-    judged = {f"{status.lower()}_lead": F.col("lead_status") == status for status in ("Qualified", "Unqualified")}
+    decided = {f"{status.lower()}_lead": F.col("lead_status") == status for status in ("Qualified", "Unqualified")}
     sides = {"any_lead": (F.max, "is_lead"), "only_leads": (F.min, "is_lead")}
-    return tally(activity, keys, leads_where=judged, also=sides).withColumns(
+    return tally(activity, keys, leads_where=decided, also=sides).withColumns(
         {
             "month_label": month_label("month"),
             "total_lead": F.col("lead"),

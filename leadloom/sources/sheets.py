@@ -73,8 +73,8 @@ def accepted_rows(lines: DataFrame, tab: str, keep: tuple[str, ...] = LINE_KEY)
 
 def rejected_lines(lines: DataFrame, tab: str) -> DataFrame:
     """A tab's unreadable lines as they came, with a `reason`. Works on streams."""
-    judged = _data_lines(lines, tab).select(*lines.columns, _rejection(tab).alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    checked = _data_lines(lines, tab).select(*lines.columns, _rejection(tab).alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def ingest_tab(lines: DataFrame, tab: str, warehouse: Warehouse) -> DataFrame:
@@ -91,20 +91,20 @@ def ingest_tab(lines: DataFrame, tab: str, warehouse: Warehouse) -> DataFrame:
 
 def validate_exports(lines: DataFrame) -> DataFrame:
     """Per export: whether the header names the expected columns in order, and counts of troubled lines."""
-    verdict = F.coalesce(*(F.when(F.col("tab_name") == tab, _line_verdict(tab)) for tab in TABS))
-    judged = with_computed(_with_cells(lines.where(F.col("tab_name").isin(*TABS))), verdict=verdict)
+    finding = F.coalesce(*(F.when(F.col("tab_name") == tab, _line_finding(tab)) for tab in TABS))
+    checked = with_computed(_with_cells(lines.where(F.col("tab_name").isin(*TABS))), finding=finding)
     is_data = F.col("line_no") > 1
-    accepted = is_data & ~F.col("verdict.rejected")
-    return judged.groupBy("export_id", "tab_name").agg(
-        (F.count_if("verdict.good_header") > 0).alias("header_ok"),
+    accepted = is_data & ~F.col("finding.rejected")
+    return checked.groupBy("export_id", "tab_name").agg(
+        (F.count_if("finding.good_header") > 0).alias("header_ok"),
         F.count_if(is_data).alias("data_lines"),
-        F.count_if(is_data & F.col("verdict.rejected")).alias("rejected_lines"),
-        F.count_if(accepted & F.col("verdict.blank")).alias("blank_lines"),
-        F.count_if(accepted & F.col("verdict.wide")).alias("wide_lines"),
+        F.count_if(is_data & F.col("finding.rejected")).alias("rejected_lines"),
+        F.count_if(accepted & F.col("finding.blank")).alias("blank_lines"),
+        F.count_if(accepted & F.col("finding.wide")).alias("wide_lines"),
     )
 
 
-def _line_verdict(tab: str) -> Column:
+def _line_finding(tab: str) -> Column:
     names = TABS[tab].fieldNames()
     in_range = F.slice("cells", 1, len(names))
     beyond = F.slice("cells", len(names) + 1, F.array_size("cells"))

@@ -8,7 +8,7 @@ tabs(tab_name, titles) as (
     union all select 'sends', list(replace(column_name, '_', '')) from (describe campaign_raw)
     union all select 'invoices', list(replace(column_name, '_', '')) from (describe invoice_raw)
 ),
-judged as (
+checked as (
     select l.export_id, l.line_no, tab_name, titles, a.line_no is not null as is_accepted,
         cells[:len(titles)] as in_range, cells[len(titles) + 1:] as beyond
     from $sheet_cells l
@@ -22,5 +22,5 @@ select export_id, tab_name,
     count(*) filter (line_no > 1 and not is_accepted) as rejected_lines,
     count(*) filter (is_accepted and list_count(in_range) = 0) as blank_lines,
     count(*) filter (is_accepted and list_count(beyond) > 0) as wide_lines
-from judged
+from checked
 group by all

@@ -76,6 +76,7 @@ class LatestRows:
         self._keyed.create(rows.withColumn(_SEQUENCE, F.lit(-1).cast("bigint")))
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
+        """Store rows with distinct keys. Of two batches, the one with the higher sequence wins."""
         self._keyed.merge(rows.withColumn(_SEQUENCE, F.lit(batch.sequence).cast("bigint")), batch)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:

@@ -92,6 +92,7 @@ class Table:
         return self.version().number > 0
 
     def has_applied(self, batch: Batch | None) -> bool:
+        """Whether the table already holds this batch, or a later one of the same feed."""
         return batch is not None and self.version().applied.get(batch.name, -1) >= batch.sequence
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def ample_dir():
-    """Enough rows to judge a model by."""
+    """Enough rows to measure a model's accuracy on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

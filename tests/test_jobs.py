@@ -98,6 +98,15 @@ def test_receipts_are_set_aside_once_though_the_merge_is_retried(spark, warehous
     assert reasons == ["before the send", "no event time", "unknown message"]
 
 
+def test_an_overlapping_log_export_adds_only_its_new_messages(spark, warehouse):
+    known = [{"message_id": 1, "sent_at": at("2025-03-04")}, {"message_id": 2}]
+    new = [{"message_id": 3, "sent_at": at("2025-04-01")}] * 2
+    messages = StoredMessages(warehouse)
+    messages.start(input_rows(spark, "message_log", *known))
+    messages.add(input_rows(spark, "message_log", *known, *new), Batch("export"))
+    assert sorted(row.message_id for row in messages.read().collect()) == [1, 2, 3]
+
+
 def test_a_late_row_rewrites_its_month_alone_and_only_once(spark, tiny_dir, warehouse):
     data, report = Dataset(spark, tiny_dir), IncrementalMonthlyKpi(warehouse)
     report.start(*data.sheets)

@@ -62,10 +62,10 @@ def test_lead_scores_beat_the_rate_of_the_form(result, ask, data):
     if data in REALISTIC:
         sources = "select lead_number, min(lead_source) as form from leads_raw group by all"
         leads = ask(f"from ({labelled}) join ({sources}) using (lead_number)").to_pandas()
-        judged = leads[leads.lead_date < JUNE].merge(scores[["lead_number", "score"]])
-        baseline = rates_by("form", leads[leads.lead_date < date(2024, 12, 1)], judged)
-        assert area_under_roc(judged.label, judged.score) > area_under_roc(judged.label, baseline) + 0.02
-        assert judged.score.mean() == pytest.approx(judged.label.mean(), abs=0.05)
+        mature = leads[leads.lead_date < JUNE].merge(scores[["lead_number", "score"]])
+        baseline = rates_by("form", leads[leads.lead_date < date(2024, 12, 1)], mature)
+        assert area_under_roc(mature.label, mature.score) > area_under_roc(mature.label, baseline) + 0.02
+        assert mature.score.mean() == pytest.approx(mature.label.mean(), abs=0.05)
 
 
 def test_another_session_scores_with_the_stored_model(spark, tiny_dir, warehouse):
