@@ -1,5 +1,6 @@
 """Connected components by repeated contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +12,7 @@ from leadloom.operators.skew import lookup_join
 from leadloom.operators.staging import stage
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1 << 20) -> DataFrame:
     """Label every node that has an edge to another with one node of its component.
 
     `edges` has the bigint columns `a` and `b`; the result has `node` and `component`.
@@ -19,13 +20,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every task merges the nodes that its own edges connect. A node seen by several tasks follows the
     leader with the lowest hash, and the edges are redrawn between leaders. A fresh hash per pass removes a steady
     share of the nodes whatever the graph's shape, so even a long chain takes only a logarithmic number of ever
-    smaller passes, and no task needs a whole component.
+    smaller passes. A task holds about `edges_per_task` edges at most, and never needs a whole component.
     """
     passes: list[DataFrame] = []
     edges = stage(_simplified(edges))
-    while not edges.isEmpty():
-        leaders = stage(_leaders(edges, seed=len(passes)))
+    while tasks := math.ceil(edges.count() / edges_per_task):
+        leaders = stage(_leaders(edges.repartition(tasks), seed=len(passes)))
         passes.append(leaders)
+        if tasks == 1:
+            break
         edges = stage(_simplified(_follow(_follow(edges, "a", leaders), "b", leaders, keys_like=edges)))
     if not passes:
         return edges.toDF("node", "component")

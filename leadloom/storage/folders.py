@@ -25,6 +25,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same folder on every machine and to libraries other than Hadoop."""
+        return self._file_system.makeQualified(self._location()).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The entries in name order, without hidden files and Spark's own markers."""
         if not self._file_system.exists(self._location()):

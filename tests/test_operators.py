@@ -132,13 +132,14 @@ def test_sliced_timeline_equals_one_window_per_key(facts):
     assert_same_rows(actual, events.withColumns(expected))
 
 
-def test_components_of_a_chain_a_star_and_pairs_spread_over_tasks(spark):
+@pytest.mark.parametrize("edges_per_task", [100, 1000])
+def test_components_of_a_chain_a_star_and_pairs_spread_over_tasks(spark, edges_per_task):
     session = as_if_large(spark)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.files.minPartitionNum", "8")
     chain, star = Random(5).sample(range(-300, 300), 600), range(1000, 1200)
     edges = [*pairwise(chain), *((leaf, star[-1]) for leaf in star), (2000, 2001), (2001, 2000), (3000, 3000)]
-    labels = connected_components(session.createDataFrame(edges, "a bigint, b bigint")).toPandas()
+    labels = connected_components(session.createDataFrame(edges, "a bigint, b bigint"), edges_per_task).toPandas()
     assert sorted(labels.groupby("component").node.apply(sorted)) == [sorted(chain), list(star), [2000, 2001]]
 
 
