@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import utc_date
-from leadloom.functions.measures import or_zero, sum_where
+from leadloom.functions.measures import money_sum, or_zero, sum_where
 from leadloom.functions.text import phone_id
 from leadloom.operators.asof import as_of_join
 from leadloom.operators.reshape import stack
@@ -27,7 +27,7 @@ def latest_send_attribution(sends: DataFrame, leads: DataFrame, invoices: DataFr
     credited = as_of_join(dated_with_key(activity), real_sends, ["utm_key"], "day", "sent_date", keys_like=activity)
     next_day = F.lead("sent_date").over(Window.partitionBy("utm_key").orderBy("sent_date"))
     send_days = real_sends.groupBy(*send_day).agg(
-        next_day.alias("next_sent_date"), F.sum("sent").alias("sent"), F.sum("cost").alias("cost")
+        next_day.alias("next_sent_date"), F.sum("sent").alias("sent"), money_sum("cost").alias("cost")
     )
     return send_days.join(tally(credited, send_day), send_day, "left").fillna(0, RESULTS)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.channels import send_channel
 from leadloom.functions.dates import month_of
-from leadloom.functions.measures import or_zero, ratio, settled
+from leadloom.functions.measures import money_sum, or_zero, ratio, settled
 from leadloom.functions.text import display_name
 from leadloom.operators.reshape import stack, top_rows
 from leadloom.operators.skew import lookup_join
@@ -20,7 +20,7 @@ _CUBE = {"month": "all_months", "business": "all_businesses", "channel": "all_ch
 
 
 def _costed_campaigns(sends: DataFrame) -> DataFrame:
-    return campaigns(sends, F.sum("cost").alias("cost"))
+    return campaigns(sends, money_sum("cost").alias("cost"))
 
 
 def paid_campaigns(anchor: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def paid_campaigns(anchor: DataFrame) -> DataFrame:
 def campaign_payback(sends: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per master campaign, the first day at whose end its revenue covered its cost. Later returns don't undo it."""
     keys = _costed_campaigns(sends).dropna(subset=["utm_key", _MASTER])
-    masters = keys.groupBy(_MASTER).agg(F.min("sent_date").alias("sent_date"), F.sum("cost").alias("cost"))
+    masters = keys.groupBy(_MASTER).agg(F.min("sent_date").alias("sent_date"), money_sum("cost").alias("cost"))
     key_days = invoices.groupBy("utm_key", "invoice_date").agg(F.sum("invoice_billing_amount").alias("amount"))
     master_days = (
         key_days.join(keys.select("utm_key", _MASTER), "utm_key")
@@ -40,12 +40,12 @@ def campaign_payback(sends: DataFrame, invoices: DataFrame) -> DataFrame:
         .agg(F.sum("amount").alias("amount"))
         .withColumn("earned", F.sum("amount").over(Window.partitionBy(_MASTER).orderBy("invoice_date")))
     )
-    covered = (F.col("cost") > 0) & (settled(F.col("earned") - F.col("cost")) >= 0)
+    covered = (F.col("cost") > 0) & (settled(F.col("earned") - F.col("cost"), 2 * F.col("cost")) >= 0)
     return (
         masters.join(master_days, _MASTER, "left")
         .groupBy(_MASTER, "sent_date", "cost")
         .agg(
-            or_zero(F.sum("amount")).alias("revenue"),
+            or_zero(money_sum("amount")).alias("revenue"),
             F.min(F.when(covered, F.col("invoice_date"))).alias("payback_date"),
         )
         .withColumn("days_to_payback", F.datediff("payback_date", "sent_date"))
@@ -65,7 +65,7 @@ def brand_cost_allocation(sends: DataFrame, invoices: DataFrame) -> DataFrame:
         _costed_campaigns(sends)
         .join(sold, "utm_key", "left")
         .groupBy("business", "brand", F.col("share").isNotNull().alias("allocated"))
-        .agg(F.sum(carried).alias("cost"), or_zero(F.sum("revenue")).alias("revenue"))
+        .agg(money_sum(carried).alias("cost"), or_zero(F.sum("revenue")).alias("revenue"))
         .withColumn("roas", ratio("revenue", "cost"))
     )
 
@@ -89,10 +89,10 @@ def kpi_cube(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFra
     cube = cells.cube(*_CUBE).agg(
         *((F.grouping(name) == 1).alias(flag) for name, flag in _CUBE.items()),
         F.sum("campaigns").alias("campaigns"),
-        F.sum("cost").alias("cost"),
+        money_sum("cost").alias("cost"),
         (F.count_distinct("lead_id") + or_zero(F.sum("pooled_lead"))).alias("lead"),
         (F.count_distinct("sale_key") + or_zero(F.sum("pooled_sale"))).alias("sale"),
-        or_zero(F.sum("amount")).alias("revenue"),
+        or_zero(money_sum("amount")).alias("revenue"),
     )
     return cube.withColumn("roas", ratio("revenue", "cost"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadloom.analytics.messaging import message_counts, sent_messages
 from leadloom.functions.buckets import daypart_label, daypart_order
 from leadloom.functions.dates import MICROS_PER_SECOND, month_of, utc_date, utc_hour
-from leadloom.functions.measures import or_zero
+from leadloom.functions.measures import money_sum, or_zero
 from leadloom.functions.text import display_name
 from leadloom.operators.staging import with_computed
 from leadloom.plans.activity import all_activity, dated_with_channel, purchases
@@ -35,7 +35,7 @@ def approx_monthly_leads_and_sales(leads: DataFrame, invoices: DataFrame) -> Dat
     return cells.cube("month", "channel").agg(
         _merged_estimate("leads").alias("lead_estimate"),
         _merged_estimate("sales").alias("sale_estimate"),
-        or_zero(F.sum("amount")).alias("revenue"),
+        or_zero(money_sum("amount")).alias("revenue"),
     )
 
 

@@ -15,6 +15,10 @@ from leadloom.operators.timeline import Timeline
 from leadloom.plans.cleaning import Dataset, each_message_once, with_known_phone
 from leadloom.plans.heatmap import SLOT, read_counts, send_slot
 
+# Someone who leaves this many messages in a row unread has stopped reading.
+MIN_STREAK = 5
+OPTED_OUT = "opted_out"
+
 
 def sent_messages(messages: DataFrame) -> DataFrame:
     """The log rows that have a send time."""
@@ -38,31 +42,32 @@ def best_send_slots(messages: DataFrame, count: int = 3) -> DataFrame:
     return best.select("channel", "slot_rank", *SLOT, "sent_count", "read_count", "read_rate", "score")
 
 
-def recipient_best_daypart(messages: DataFrame) -> DataFrame:
-    """Per recipient who has read anything, the part of the day with most of their reads; the earliest on ties."""
+def reading_habits(messages: DataFrame, *figures: Column) -> DataFrame:
+    """Per phone, from messages without copies: the part of the day with most of its reads, and further aggregates.
+
+    Ties go to the earliest part. `time_bucket` and `time_order` are null for a phone that has read nothing.
+    """
     daypart = F.when(F.col("read_at").isNotNull(), daypart_order(utc_hour("read_at")))
     reads_by_daypart = F.array(*(F.count_if(F.col("daypart") == order) for order in range(1, len(DAYPARTS) + 1)))
-    readers = (
-        each_message_once(with_known_phone(messages), "phone", "read_at")
-        .withColumn("daypart", daypart)
+    has_read = F.col("bucket_reads") > 0
+    return (
+        messages.withColumn("daypart", daypart)
         .groupBy("phone")
-        .agg(
-            reads_by_daypart.alias("reads"),
-            F.count("read_at").alias("read_count"),
-            F.count("*").alias("sent_count"),
-            F.max("read_at").alias("last_read_at"),
-        )
-        .where(F.col("read_count") > 0)
+        .agg(reads_by_daypart.alias("reads"), *figures)
+        .withColumn("bucket_reads", F.array_max("reads"))
+        .withColumn("time_order", F.when(has_read, F.array_position("reads", F.col("bucket_reads")).cast("int")))
+        .withColumn("time_bucket", F.when(has_read, daypart_label(F.col("time_order"))))
+        .drop("reads")
     )
-    best = F.array_position("reads", F.array_max("reads")).cast("int")
-    return readers.select(
-        phone_text("phone").alias("phone"),
-        daypart_label(best).alias("time_bucket"),
-        best.alias("time_order"),
-        F.array_max("reads").alias("bucket_reads"),
-        "read_count",
-        "sent_count",
-        "last_read_at",
+
+
+def recipient_best_daypart(messages: DataFrame) -> DataFrame:
+    """Per recipient who has read anything, the part of the day with most of their reads; the earliest on ties."""
+    figures = {"read_count": F.count("read_at"), "sent_count": F.count("*"), "last_read_at": F.max("read_at")}
+    once = each_message_once(with_known_phone(messages), "phone", "read_at")
+    habits = reading_habits(once, *(figure.alias(name) for name, figure in figures.items()))
+    return habits.where(F.col("read_count") > 0).select(
+        phone_text("phone").alias("phone"), "time_bucket", "time_order", "bucket_reads", *figures
     )
 
 
@@ -106,7 +111,7 @@ def send_log_reconciliation(sends: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def messages_after_opt_out(messages: DataFrame, error_code: str = "opted_out") -> DataFrame:
+def messages_after_opt_out(messages: DataFrame, error_code: str = OPTED_OUT) -> DataFrame:
     """Per campaign and channel, the messages sent to people after a delivery on that channel reported an opt-out."""
     person = ["phone", "channel"]
     addressed = with_known_phone(sent_messages(messages))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.channels import OTHER_CHANNEL, crm_channel
 from leadloom.functions.dates import month_number, month_of
-from leadloom.functions.measures import or_zero
+from leadloom.functions.measures import money_sum, or_zero
 from leadloom.operators.staging import with_computed
 from leadloom.periods import AS_OF
 from leadloom.plans.activity import purchases
@@ -62,7 +62,7 @@ def _purchase_days(invoices: DataFrame) -> DataFrame:
     )
     days = sale_days.groupBy("lead_number", "invoice_date").agg(
         F.count(F.when(F.col("invoice_date") == F.col("last_day"), F.col("sale_key"))).alias("sale"),
-        F.sum("amount").alias("revenue"),
+        money_sum("amount").alias("revenue"),
     )
     entry = F.struct("invoice_date", "sale", "revenue")
     return days.groupBy("lead_number").agg(F.collect_list(entry).alias("purchase_days"))

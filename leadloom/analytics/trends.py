@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import month_number
-from leadloom.functions.measures import or_zero, ratio, sum_where
+from leadloom.functions.measures import money_sum, or_zero, ratio, sum_where
 from leadloom.operators.tally import IDENTITY
 from leadloom.periods import AS_OF
 from leadloom.plans.activity import all_activity, dated_with_channel
@@ -31,8 +31,8 @@ def monthly_kpi_trend(results: DataFrame) -> DataFrame:
         ratio("lead", _months_earlier("lead", 1)).alias("lead_vs_last_month"),
         ratio("revenue", _months_earlier("revenue", 1)).alias("revenue_vs_last_month"),
         ratio("revenue", _months_earlier("revenue", 12)).alias("revenue_vs_last_year"),
-        F.sum("revenue").over(year_so_far).alias("ytd_revenue"),
-        ratio("revenue", F.sum("revenue").over(Window.partitionBy("crm_month"))).alias("revenue_share"),
+        money_sum("revenue", year_so_far).alias("ytd_revenue"),
+        ratio("revenue", money_sum("revenue", Window.partitionBy("crm_month"))).alias("revenue_share"),
     )
 
 
@@ -80,7 +80,7 @@ def trailing_kpi(leads: DataFrame, invoices: DataFrame, as_of: date, days: int =
         .groupBy(F.date_add("day", "offset").alias("window_end"), "channel")
         .agg(
             *(or_zero(sum_where(answers, figure)).alias(figure) for figure in ("lead", "sale")),
-            or_zero(F.sum("amount")).alias("revenue"),
+            or_zero(money_sum("amount")).alias("revenue"),
         )
         .where(F.col("window_end") <= as_of)
         .withColumn("lead_to_sale", ratio("sale", "lead"))

@@ -1,10 +1,11 @@
 """What counts as one sale, and the arithmetic of report figures."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 Z_95 = 1.96
-_NEGLIGIBLE_AMOUNT = 1e-7
+# What adding doubles can leave over, as a share of the sizes of all that was added.
+_ROUNDING_ERROR = 1e-13
 
 
 def sale_key(number: Column | str = "invoice_number", model: Column | str = "invoice_model_number") -> Column:
@@ -26,9 +27,15 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def settled(balance: Column) -> Column:
-    """A sum of money, exactly 0 where its parts cancel but for floating-point error, as after a full refund."""
-    return F.when(F.abs(balance) < _NEGLIGIBLE_AMOUNT, 0.0).otherwise(balance)
+def settled(balance: Column, turnover: Column) -> Column:
+    """A balance, or exactly 0 if it is only the rounding error of adding amounts whose sizes come to `turnover`."""
+    return F.when(F.abs(balance) < _ROUNDING_ERROR * turnover, 0.0).otherwise(balance)
+
+
+def money_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum of costs or revenues. Where they cancel, as after a full refund, it is 0 and so divides nothing."""
+    sums = (F.sum(amount), F.sum(F.abs(amount)))
+    return settled(*(sums if over is None else (total.over(over) for total in sums)))
 
 
 def sum_where(condition: Column, value: str) -> Column:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import month_number, month_of, month_start
-from leadloom.functions.measures import or_zero, ratio
+from leadloom.functions.measures import money_sum, or_zero, ratio
 from leadloom.operators.reshape import stack
 from leadloom.operators.tally import IDENTITY
 from leadloom.periods import AS_OF
 from leadloom.plans.activity import all_activity, dated_with_key, invoice_activity
-from leadloom.plans.campaign import RESULTS
 from leadloom.plans.cleaning import Dataset
 from leadloom.storage.warehouse import Warehouse
 
@@ -43,10 +42,10 @@ def campaign_snapshots(sends: DataFrame, leads: DataFrame, invoices: DataFrame,
         .groupBy("utm_key", "month")
         .agg(
             F.max("months_live").alias("months_live"),
-            F.sum("cost").alias("cost"),
+            money_sum("cost").alias("cost"),
             F.count("lead_id").alias("lead"),
             F.count("sale_key").alias("sale"),
-            F.sum("amount").alias("revenue"),
+            money_sum("amount").alias("revenue"),
         )
     )
     to_date = Window.partitionBy("utm_key").orderBy("month")
@@ -54,8 +53,9 @@ def campaign_snapshots(sends: DataFrame, leads: DataFrame, invoices: DataFrame,
         "utm_key",
         F.last_day("month").alias("snapshot_date"),
         "months_live",
-        F.sum("cost").over(to_date).alias("cost"),
-        *(or_zero(F.sum(figure).over(to_date)).alias(figure) for figure in RESULTS),
+        money_sum("cost", to_date).alias("cost"),
+        *(F.sum(count).over(to_date).alias(count) for count in IDENTITY.values()),
+        or_zero(money_sum("revenue", to_date)).alias("revenue"),
     )
     return snapshots.where(F.col("months_live").isNotNull()).withColumn("roas", ratio("revenue", "cost"))
 

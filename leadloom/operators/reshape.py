@@ -34,3 +34,12 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
+
+
+def every_day_until(days: DataFrame, series: Sequence[str], last_day: Column, zeroed: Sequence[str]) -> DataFrame:
+    """Fill the gaps in series with a row per `day`. An added day repeats the row before it, with `zeroed` set to 0."""
+    day_before_next = F.date_sub(F.lead("day").over(Window.partitionBy(*series).orderBy("day")), 1)
+    spans = days.withColumn("_gap", F.datediff(F.coalesce(day_before_next, last_day), "day"))
+    repeated = spans.withColumn("_later", F.explode(F.sequence(F.lit(0), "_gap")))
+    zeros = {name: F.when(F.col("_later") == 0, F.col(name)).otherwise(0) for name in zeroed}
+    return repeated.withColumns({"day": F.date_add("day", "_later"), **zeros}).select(*days.columns)

@@ -6,6 +6,10 @@ doesn't, so the joins here spread hot keys themselves.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +19,9 @@ from leadloom.session import shuffle_partitions
 
 _SAMPLE_BYTES = 1 << 20
 _MIN_SAMPLE_FRACTION = 0.001
-_SALT, _MATCHED = "_salt", "_matched"
+_SALT = "_salt"
+# What has been measured on each DataFrame that is still in use, and a lock for reports that ask at the same time.
+_measured: WeakKeyDictionary[DataFrame, tuple[dict, Lock]] = WeakKeyDictionary()
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str], skip_nulls: bool = False) -> Column | None:
@@ -26,13 +32,21 @@ def hot_key_test(rows: DataFrame, key: Sequence[str], skip_nulls: bool = False)
     collected. Small tables and streams, whose micro-batches are of limited size, aren't examined.
 
     Spark evaluates a plain projection for the sampled rows only, but a filter for all, so pass unfiltered rows.
+    A DataFrame is measured once per key, so all reports of a refresh share what is known of its cleaned tables.
     """
-    rows = rows.select(*key)
+    known, lock = _measured.setdefault(rows, ({}, Lock()))
+    with lock:
+        if (question := (*key, skip_nulls)) not in known:
+            known[question] = _sampled_test(rows.select(*key), skip_nulls)
+        return known[question]
+
+
+def _sampled_test(rows: DataFrame, skip_nulls: bool) -> Column | None:
     if rows.isStreaming or is_small(rows, share=0.1):
         return None
     shares = 2 * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(1, estimated_bytes(rows))))
-    key_hash = F.xxhash64(*key)
+    key_hash = F.xxhash64(*rows.columns)
     sample = rows.sample(fraction, seed=1)
     counts = (sample.dropna("all") if skip_nulls else sample).groupBy(key_hash.alias("hash")).count()
     sampled = counts.agg(F.sum("count")).scalar()
@@ -50,31 +64,35 @@ def salt(rows: DataFrame, spread: Column) -> Column:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | Sequence[DataFrame] | None = None,
 ) -> DataFrame:
     """Join a large, uneven table to one with few rows per key. The result equals that of `facts.join`.
 
     A lookup that passes the size check is broadcast. Otherwise the facts of hot keys are salted and only those
-    keys' lookup rows are copied. If `facts` is costly to compute or a stream, `keys_like` names another table with
+    keys' lookup rows are copied. If `facts` is costly to compute or a stream, `keys_like` names one or more tables with
     about the same mix of keys, or of some of their columns, to measure instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(key), how)
-    measured = facts if keys_like is None else keys_like
-    hot = hot_key_test(measured, [name for name in key if name in measured.columns])
-    return facts.join(lookup, list(key), how) if hot is None else _salted_join(facts, lookup, key, how, hot)
-
-
-def join_keeping_lookup(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """The right outer join of `lookup_join`'s tables: a lookup row without facts appears once."""
-    hot = hot_key_test(facts, [key], skip_nulls=True)
-    if hot is None:
-        return facts.join(lookup, key, "right")
-    joined = _salted_join(facts.withColumn(_MATCHED, F.lit(True)), lookup, [key], "right", hot)
-    # A hot key was seen among the facts, so its copies that met none are surplus.
-    return joined.where(F.col(_MATCHED) | ~hot).drop(_MATCHED)
+    measured = [keys_like] if isinstance(keys_like, DataFrame) else keys_like or [facts]
+    tests = (hot_key_test(rows, [name for name in key if name in rows.columns]) for rows in measured)
+    hot = [test for test in tests if test is not None]
+    return _salted_join(facts, lookup, key, how, reduce(or_, hot)) if hot else facts.join(lookup, list(key), how)
+
+
+def join_keeping_lookup(facts: DataFrame, lookup: DataFrame, key: str, keys_like: DataFrame | None = None) -> DataFrame:
+    """The right outer join of `lookup_join`'s tables: a lookup row without facts appears once.
+
+    Spark can't broadcast the side that an outer join keeps, so the unmatched rows are added apart.
+    """
+    unmatched = lookup.join(facts.select(key).distinct(), key, "left_anti")
+    return lookup_join(facts, lookup, [key], keys_like=keys_like).unionByName(unmatched, allowMissingColumns=True)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

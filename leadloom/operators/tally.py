@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.bits import WORD_SIZE, bit_of, word_of
+from leadloom.functions.measures import settled
 from leadloom.operators.skew import hot_key_test, salt
 
 # The columns that identify a lead and a sale, and the names of their counts.
@@ -43,16 +44,17 @@ def tally(
     counted. Several `count_distinct` in one aggregation would instead copy every row once per count.
     """
     identities, flags = _identities(activity), dict(leads_where or {})
-    rollups = {"revenue": (F.sum, "amount"), **(also or {})}
+    rollups = {"revenue": (F.sum, "amount"), "_turnover": (F.sum, F.abs("amount")), **(also or {})}
     per_identity = activity.groupBy(*keys, *identities).agg(
         *(combine(value).alias(name) for name, (combine, value) in rollups.items()),
         *(F.max(condition).alias(name) for name, condition in flags.items()),
     )
-    return per_identity.groupBy(*keys).agg(
+    counted = per_identity.groupBy(*keys).agg(
         *(F.count(name).alias(count) for name, count in identities.items()),
         *(combine(name).alias(name) for name, (combine, _) in rollups.items()),
         *(F.count(F.when(F.col(name), F.col("lead_id"))).alias(name) for name in flags),
     )
+    return counted.withColumn("revenue", settled(F.col("revenue"), F.col("_turnover"))).drop("_turnover")
 
 
 def pool(activity: DataFrame, cell: Sequence[str], keys_like: DataFrame | None = None) -> DataFrame:

@@ -8,19 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.buckets import CAMPAIGN_AGING
-from leadloom.functions.measures import bare_sale_key, or_zero, ratio, settled, sum_where
+from leadloom.functions.measures import bare_sale_key, money_sum, or_zero, ratio, settled, sum_where
 from leadloom.operators.reshape import labelled_rows, stack
 from leadloom.operators.skew import join_keeping_lookup, lookup_join, many_to_many_join
 from leadloom.operators.tally import tally
 from leadloom.plans.activity import all_activity, invoice_activity, lead_activity
 from leadloom.plans.cleaning import Dataset
-from leadloom.plans.funnel import engagement_sums, funnel_rows
+from leadloom.plans.funnel import engagement_sums, funnel_sql
 from leadloom.storage.warehouse import Warehouse
 
 TEXT_ATTRIBUTES = ("send_month", "business", "channel", "master_campaign_name")
 ATTRIBUTES = (*TEXT_ATTRIBUTES, "sent_date")
 RESULTS = ("lead", "sale", "revenue")
 LEAD_STATUSES = ("open", "qualified", "unqualified")
+FUNNEL_SQL = funnel_sql(["utm_key", *ATTRIBUTES])
 
 
 def campaigns(sends: DataFrame, *figures: Column) -> DataFrame:
@@ -49,14 +50,14 @@ def invoice_campaign_map(sends: DataFrame, invoices: DataFrame) -> DataFrame:
 def campaign_anchor(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """The headline figures of each key. Sales are counted by the bare key here; `sale_key_audit` shows the effect."""
     name = F.min("utm_campaign_name").alias("utm_campaign_name")
-    described = campaigns(sends, name, *engagement_sums(), F.sum("cost").alias("cost"))
+    described = campaigns(sends, name, *engagement_sums(), money_sum("cost").alias("cost"))
     results = tally(all_activity(leads, invoices, bare_sale_key()), ["utm_key"])
     return described.join(results, "utm_key", "left").fillna(0, RESULTS).withColumn("roas", ratio("revenue", "cost"))
 
 
 def campaign_funnel_long(anchor: DataFrame) -> DataFrame:
     """Six rows per campaign, from Sent to Sale. Figures are as reported and need not fall from stage to stage."""
-    return funnel_rows(anchor, ["utm_key", *ATTRIBUTES])
+    return anchor.sparkSession.sql(FUNNEL_SQL, report=anchor)
 
 
 def campaign_aging(described: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -66,8 +67,8 @@ def campaign_aging(described: DataFrame, leads: DataFrame, invoices: DataFrame)
     as the dashboard defines it. Figures therefore repeat where keys of one master start on the same day and differ
     in another attribute; `report_reconciliation` measures by how much.
     """
-    lead_groups = _aging_groups(described, lead_activity(leads)).drop("revenue")
-    invoice_groups = _aging_groups(described, invoice_activity(invoices))
+    lead_groups = _aging_groups(described, lead_activity(leads), leads).drop("revenue")
+    invoice_groups = _aging_groups(described, invoice_activity(invoices), invoices)
     paired_on = ["master_campaign_name", "sent_date", "bucket_order"]
     of_invoices = {name: f"invoice_{name}" for name in ATTRIBUTES if name not in paired_on}
     paired = (
@@ -85,9 +86,9 @@ def campaign_aging(described: DataFrame, leads: DataFrame, invoices: DataFrame)
     )
 
 
-def _aging_groups(described: DataFrame, activity: DataFrame) -> DataFrame:
+def _aging_groups(described: DataFrame, activity: DataFrame, sheet: DataFrame) -> DataFrame:
     # A campaign without any row stays on the dashboard, as an empty entry of unknown age.
-    aged = join_keeping_lookup(activity.drop("channel"), described.select("utm_key", *ATTRIBUTES), "utm_key")
+    aged = join_keeping_lookup(activity.drop("channel"), described.select("utm_key", *ATTRIBUTES), "utm_key", sheet)
     bucket = CAMPAIGN_AGING.order(F.datediff("day", "sent_date"))
     return tally(aged.withColumn("bucket_order", bucket), [*ATTRIBUTES, "bucket_order"])
 
@@ -128,17 +129,18 @@ def current_vs_rolling_metrics(anchor: DataFrame, invoices: DataFrame) -> DataFr
     master = "master_campaign_name"
     launches = anchor.select("utm_key", master, "sent_date").dropna()
     lines = invoice_activity(invoices).select("utm_key", "day", "sale_key", "amount")
-    placed = lookup_join(lines, launches, ["utm_key"]).withColumn("is_current", in_launch_month("day", "sent_date"))
-    periods = tally(placed, [master, "is_current"])
+    placed = lookup_join(lines, launches, ["utm_key"], keys_like=invoices)
+    periods = tally(placed.withColumn("is_current", in_launch_month("day", "sent_date")), [master, "is_current"])
     sides = {"current": F.col("is_current"), "rolling": ~F.col("is_current")}
+    revenues = {side: F.when(test, F.col("revenue")) for side, test in sides.items()}
     figures = (
         stack([anchor.select(master, "lead", "cost"), periods])
         .groupBy(master)
         .agg(
             F.sum("lead").alias("lead"),
-            F.sum("cost").alias("cost"),
+            money_sum("cost").alias("cost"),
             *(or_zero(sum_where(test, "sale")).alias(f"{side}_sale") for side, test in sides.items()),
-            *(settled(or_zero(sum_where(test, "revenue"))).alias(f"{side}_revenue") for side, test in sides.items()),
+            *(or_zero(money_sum(amount)).alias(f"{side}_revenue") for side, amount in revenues.items()),
         )
     )
     values = ["current_value", "rolling_value", "total_value"]
@@ -153,7 +155,8 @@ def _launch_metrics() -> dict[str, tuple[Column | None, Column | None, Column]]:
     lead, cost = F.col("lead"), F.col("cost")
     early_sales, late_sales = F.col("current_sale"), F.col("rolling_sale")
     early_revenue, late_revenue = F.col("current_revenue"), F.col("rolling_revenue")
-    sales, revenue = early_sales + late_sales, early_revenue + late_revenue
+    sales = early_sales + late_sales
+    revenue = settled(early_revenue + late_revenue, F.abs(early_revenue) + F.abs(late_revenue))
 
     def unsplit(value: Column) -> tuple[Column, None, Column]:
         return value, None, value
@@ -215,6 +218,6 @@ def run_campaign_brand(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def run_current_vs_rolling_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store ten metrics per master campaign, split into the launch month and later."""
-    anchor = run_campaign_anchor(spark, data_dir, output_dir)
-    metrics = current_vs_rolling_metrics(anchor, Dataset(spark, data_dir).invoices)
-    return Warehouse(spark, output_dir).store("current_vs_rolling_metrics", metrics)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    anchor = warehouse.store("campaign_anchor", campaign_anchor(*data.sheets))
+    return warehouse.store("current_vs_rolling_metrics", current_vs_rolling_metrics(anchor, data.invoices))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.bits import WORD_SIZE, added_to_all, bit_of, word_of
 from leadloom.functions.measures import ratio
 from leadloom.operators.skew import lookup_join
+from leadloom.operators.staging import stage
 from leadloom.operators.tally import tally_per_bit
 from leadloom.plans.activity import dated_with_key, invoice_activity, lead_activity
 from leadloom.plans.campaign import campaigns
@@ -28,7 +29,7 @@ def conversion_curve(described: DataFrame, leads: DataFrame, invoices: DataFrame
     can exceed 1. Keys without a master form one group, which has no share. `described` has one row per key.
     """
     masters = described.select("utm_key", _MASTER).dropna()
-    dated_leads = dated_with_key(lead_activity(leads))
+    dated_leads = stage(dated_with_key(lead_activity(leads)).select("utm_key", "day", "lead_id"))
     negated_day = -F.unix_date("day")
     lead_days = (
         dated_leads.groupBy("utm_key", word_of(negated_day).alias("word"))

@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadloom.operators.reshape import labelled_rows
-
 # The first four stages, and the send sheet column that each is summed from.
 ENGAGEMENT = {"sent": "sent", "delivered": "delivered", "opened": "open_count", "clicked": "click_count"}
 STAGES = (*ENGAGEMENT, "lead", "sale")
@@ -16,8 +14,13 @@ def engagement_sums() -> list[Column]:
     return [F.sum(source).alias(stage) for stage, source in ENGAGEMENT.items()]
 
 
-def funnel_rows(report: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per report row and stage, also where the figure is null."""
-    lines = {stage.capitalize(): [F.col(stage)] for stage in STAGES}
-    stages = labelled_rows(lines, "stage_order", "stage", ["value"], "bigint")
-    return report.select(*keys, stages).select(*keys, "stage", "value", "stage_order")
+def funnel_sql(keys: Sequence[str], summed: bool = False) -> str:
+    """One row per stage and row of `{report}`, also where the figure is null; if `summed`, per stage and key.
+
+    It is SQL so that the same definition can be kept as a view in a catalog.
+    """
+    named = ", ".join(keys)
+    sums = ", ".join(f"sum({stage}) as {stage}" for stage in STAGES)
+    source = f"(select {named}, {sums} from {{report}} group by {named})" if summed else "{report}"
+    stages = ", ".join(f"'{stage.capitalize()}', {stage}, {order}" for order, stage in enumerate(STAGES, start=1))
+    return f"select {named}, stack({len(STAGES)}, {stages}) as (stage, value, stage_order) from {source}"

@@ -9,18 +9,19 @@ from leadloom.functions.bits import bit_of
 from leadloom.functions.buckets import MONTHLY_AGING
 from leadloom.functions.channels import send_channel
 from leadloom.functions.dates import month_label, month_of, month_start
-from leadloom.functions.measures import or_zero, ratio, settled, sum_where
+from leadloom.functions.measures import money_sum, or_zero, ratio, sum_where
 from leadloom.operators.reshape import labelled_rows, stack
 from leadloom.operators.skew import lookup_join
 from leadloom.operators.tally import pool, tally, tally_per_bit
 from leadloom.periods import AS_OF
 from leadloom.plans.activity import all_activity, dated_with_channel, dated_with_key, with_channel
 from leadloom.plans.cleaning import CURRENT, ROLLING, Dataset
-from leadloom.plans.funnel import ENGAGEMENT, STAGES, engagement_sums, funnel_rows
+from leadloom.plans.funnel import ENGAGEMENT, engagement_sums, funnel_sql
 from leadloom.storage.warehouse import Warehouse
 
 CURRENT_CAMPAIGN, OLD_CAMPAIGN = "Current Campaign", "Old Campaign"
 HORIZON_MONTHS = 3
+FUNNEL_SQL = funnel_sql(["month", "month_label", "channel"], summed=True)
 
 # The ratios of the channel report, as (numerator, denominator).
 CHANNEL_RATIOS = {
@@ -38,7 +39,7 @@ _QUALITY_FIGURES = ("total_lead", "total_sale", "revenue", "open_lead", "qualifi
 def monthly_sends(sends: DataFrame) -> DataFrame:
     """Engagement and cost per `month` and report `channel`."""
     placed = sends.withColumns({"month": month_of("sent_date"), "channel": send_channel()})
-    return placed.groupBy("month", "channel").agg(*engagement_sums(), F.sum("cost").alias("cost"))
+    return placed.groupBy("month", "channel").agg(*engagement_sums(), money_sum("cost").alias("cost"))
 
 
 def monthly_results(counted: DataFrame) -> DataFrame:
@@ -73,8 +74,7 @@ def monthly_channel_kpi(sends: DataFrame, leads: DataFrame, invoices: DataFrame)
 
 def monthly_funnel_long(kpis: DataFrame) -> DataFrame:
     """Rows without sends have no month or channel of their own here, and are shown together as one funnel."""
-    keys = ["month", "month_label", "channel"]
-    return funnel_rows(kpis.groupBy(*keys).agg(*(F.sum(stage).alias(stage) for stage in STAGES)), keys)
+    return kpis.sparkSession.sql(FUNNEL_SQL, report=kpis)
 
 
 def daily_send_funnel(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def daily_send_funnel(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -
     activity = all_activity(leads, invoices)
     pooled = pool(dated_with_key(activity), ["utm_key", "month"], keys_like=activity)
     reached = (
-        lookup_join(pooled, send_days, ["utm_key"], keys_like=activity)
+        lookup_join(pooled, send_days, ["utm_key"], keys_like=[leads, invoices])
         .where(F.col("month") >= F.col("send_month"))
         .withColumn("is_current", F.col("month") == F.col("send_month"))
     )
@@ -118,16 +118,18 @@ def send_months(sends: DataFrame) -> DataFrame:
     )
 
 
-def in_send_months(activity: DataFrame, months: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
-    """The dated activity with a channel next to its own row of `send_months`, if any, with its `aging_order`."""
-    measured = activity if keys_like is None else keys_like
-    placed = lookup_join(dated_with_channel(activity), months, ["utm_key", "month"], "left", measured)
+def in_send_months(activity: DataFrame, months: DataFrame, *sheets: DataFrame) -> DataFrame:
+    """The dated activity with a channel next to its own row of `send_months`, if any, with its `aging_order`.
+
+    The cleaned `sheets` tell which campaigns are so large that they must be spread.
+    """
+    placed = lookup_join(dated_with_channel(activity), months, ["utm_key", "month"], "left", sheets)
     return placed.withColumn("aging_order", MONTHLY_AGING.order(F.datediff("day", "first_send")))
 
 
 def monthly_aging(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """How soon after the month's first send results came. Whatever no send of that month precedes is Old Campaign."""
-    aged = in_send_months(all_activity(leads, invoices), send_months(sends))
+    aged = in_send_months(all_activity(leads, invoices), send_months(sends), leads, invoices)
     return tally(aged, ["month", "channel", "aging_order"]).select(
         "month",
         month_label("month").alias("month_label"),
@@ -165,7 +167,8 @@ def _lead_quality(activity: DataFrame, keys: list[str]) -> DataFrame:
 def monthly_campaign_quality(sends: DataFrame, leads: DataFrame, invoices: DataFrame, as_of: date) -> DataFrame:
     """Recent lead quality per master campaign. A key without a master in that month is listed under its own name."""
     recent_sends = sends.where(F.col("sent_date") >= month_start(as_of, -HORIZON_MONTHS))
-    named = in_send_months(_recent_activity(leads, invoices, as_of), send_months(recent_sends)).withColumns(
+    placed = in_send_months(_recent_activity(leads, invoices, as_of), send_months(recent_sends), leads, invoices)
+    named = placed.withColumns(
         {
             "master_campaign_name": F.coalesce("master", "utm_key"),
             "campaign_type": F.when(F.col("first_send").isNull(), OLD_CAMPAIGN).otherwise(CURRENT_CAMPAIGN),
@@ -201,7 +204,7 @@ def monthly_financial_summary(sends: DataFrame, leads: DataFrame, invoices: Data
     cells = by_kind.groupBy("month", "channel").agg(
         F.count(kind).alias("invoiced_kinds"),
         or_zero(sum_where(F.col("month").isNotNull(), "lead")).alias("lead"),
-        sum_where(kind.isNotNull(), "revenue").alias("revenue"),
+        money_sum(F.when(kind.isNotNull(), F.col("revenue"))).alias("revenue"),
         *(
             of_kind(wanted, figure).alias(f"{wanted.lower()}_{figure}")
             for wanted in (CURRENT, ROLLING)
@@ -209,8 +212,8 @@ def monthly_financial_summary(sends: DataFrame, leads: DataFrame, invoices: Data
         ),
     )
     # One row per calendar month.
-    spend_per_month = sends.groupBy(month_of("sent_date").alias("month")).agg(F.sum("cost").alias("spend"))
-    revenue_share = ratio("revenue", settled(F.sum("revenue").over(Window.partitionBy("month"))))
+    spend_per_month = sends.groupBy(month_of("sent_date").alias("month")).agg(money_sum("cost").alias("spend"))
+    revenue_share = ratio("revenue", money_sum("revenue", Window.partitionBy("month")))
     costed = (
         cells.where(F.col("invoiced_kinds") > 0)
         .join(F.broadcast(spend_per_month), "month", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.channels import crm_channel
 from leadloom.functions.dates import month_of
-from leadloom.functions.measures import or_zero, ratio
+from leadloom.functions.measures import money_sum, or_zero, ratio
 from leadloom.operators.reshape import stack
 from leadloom.operators.staging import with_computed
 from leadloom.plans.cleaning import clean_campaigns, clean_leads, typed_invoices
@@ -96,8 +96,8 @@ def repeated_line_revenue(invoice_raw: DataFrame) -> DataFrame:
         .agg(
             F.sum(copies).alias("line_count"),
             F.sum(copies - 1).alias("repeated_lines"),
-            or_zero(F.sum(copies * amount)).alias("revenue"),
-            or_zero(F.sum((copies - 1) * amount)).alias("repeated_revenue"),
+            or_zero(money_sum(copies * amount)).alias("revenue"),
+            or_zero(money_sum((copies - 1) * amount)).alias("repeated_revenue"),
         )
         .withColumn("repeated_share", ratio("repeated_revenue", "revenue"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.channels import crm_channel, send_channel
+from leadloom.functions.measures import money_sum
 from leadloom.functions.text import display_name, normalize
 from leadloom.operators.reshape import stack
 from leadloom.plans.cleaning import Dataset
@@ -28,7 +29,7 @@ def send_channel_mapping(sends: DataFrame) -> DataFrame:
         send_channel("raw_channel").alias("channel"),
         F.count("*").alias("send_count"),
         F.sum("sent").alias("sent"),
-        F.sum("cost").alias("cost"),
+        money_sum("cost").alias("cost"),
     )
 
 

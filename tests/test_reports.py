@@ -9,23 +9,7 @@ from leadloom.plans import campaign, monthly
 from leadloom.plans.cleaning import clean_campaigns, clean_invoices, clean_leads
 from leadloom.plans.conversion import conversion_curve
 from leadloom.plans.heatmap import run_send_time_heatmap
-from tests.support import by_key, input_rows
-
-MARCH_10 = date(2025, 3, 10)
-
-
-def send(key, day=MARCH_10, **cells):
-    usual = {"master_campaign_name": "M", "channel": "Email", "sent": 1}
-    return {"utm_campaign_name": key, "sent_date": day} | usual | cells
-
-
-def lead(key, lead_id, day="2025-03-10", **cells):
-    return {"final_utm_campaign": key, "lead_id": lead_id, "lead_created_at": day, "marketing_source": "email"} | cells
-
-
-def line(key, number, amount, day="2025-03-10", model="X", **cells):
-    sale = {"invoice_number": number, "invoice_model_number": model, "invoice_billing_amount": str(amount)}
-    return {"final_utm_campaign": key, "date_of_invoice": day, "marketing_source": "email"} | sale | cells
+from tests.support import MARCH_10, by_key, input_rows, lead, line, rows, send
 
 
 @pytest.fixture
@@ -37,10 +21,6 @@ def sheets(spark):
     )
 
 
-def rows(report, *columns) -> list[tuple]:
-    return [tuple(row) for row in report.select(*columns).orderBy(*columns).collect()]
-
-
 def test_anchor_runs_number_and_model_together_and_never_matches_the_null_key(sheets):
     lines = [line("a", "A1", 10, model="2"), line("a", "A", 20, model="12"), line("a", "B", 30, model=None)]
     report = campaign.campaign_anchor(
@@ -102,6 +82,17 @@ def test_amounts_that_cancel_or_just_cover_the_cost_do_so_despite_floating_point
     assert campaign_payback(sends, invoices).first().payback_date == MARCH_10
 
 
+@pytest.mark.parametrize("amounts", [(100.10, 200.20, -300.30), (1234567890.10, 2765432110.20, -4000000000.30)])
+def test_costs_that_cancel_give_no_return_on_spend_at_any_size(sheets, amounts):
+    refunded = [line("a", f"B{amount}", amount, "2025-04-01") for amount in amounts]
+    spent = [send("a", spend=str(amount)) for amount in amounts]
+    sends, leads, invoices = sheets(spent, [], [line("a", "A", 0.01), *refunded])
+    anchor = campaign.campaign_anchor(sends, leads, invoices)
+    assert rows(anchor, "cost", "roas", "revenue") == [(0, None, pytest.approx(0.01, abs=1e-5))]
+    assert rows(monthly.monthly_channel_kpi(sends, leads, invoices), "revenue", "roas") == [(0, None), (0.01, None)]
+    assert by_key(campaign.current_vs_rolling_metrics(anchor, invoices), "metric")["Revenue"]["rolling_value"] is None
+
+
 def test_a_lead_counts_for_every_send_day_of_its_campaign(sheets):
     days = [date(2025, 2, 1), date(2025, 3, 20), date(2025, 4, 1)]
     sends = [*(send("a", day) for day in days), send("a", date(2025, 3, 1), sent=0)]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from leadloom.analytics.attribution import multi_touch_attribution
 from leadloom.jobs.refresh import ANCHOR, CLEANING, MAPPING, Refresh, dashboard_waves, monthly_reports
 from leadloom.periods import AS_OF
-from leadloom.plans.campaign import campaigns
-from leadloom.plans.cleaning import clean_campaigns, clean_invoices, clean_leads, clean_messages
+from leadloom.plans.campaign import campaign_aging, campaigns
+from leadloom.plans.cleaning import Dataset, clean_campaigns, clean_invoices, clean_leads, clean_messages
 from leadloom.plans.conversion import conversion_curve
 from leadloom.plans.monthly import monthly_brand_contribution
 from leadloom.sources.schemas import TABLES
@@ -42,6 +42,13 @@ def test_the_horizon_reaches_the_scans(stored):
     assert "GreaterThanOrEqual(invoice_date,2025-03-01)" in plan
 
 
+def test_aging_broadcasts_its_campaigns_and_the_curve_parses_leads_once(spark, tiny_dir):
+    data = Dataset(spark, tiny_dir)
+    sheets = campaigns(data.sends), data.leads, data.invoices
+    assert plan_of(campaign_aging(*sheets)).count("BroadcastHashJoin Inner BuildRight") == 2
+    assert "leads_raw" not in plan_of(conversion_curve(*sheets))
+
+
 def many_rows(spark, table: str, **cells):
     columns = (F.lit(cells.get(column.name)).cast(column.dataType).alias(column.name) for column in TABLES[table])
     return spark.range(ROWS).select(*columns)
