@@ -1,6 +1,7 @@
 """Cutting a backlog into the batches in which it would have arrived."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +9,16 @@ from pyspark.sql import functions as F
 from leadloom.storage.warehouse import Batch
 
 
-def in_batches(rows: DataFrame, arrived_at: str, count: int = 2) -> Iterator[tuple[Batch, DataFrame]]:
+def in_batches(rows: DataFrame, arrived_at: str, delivery: str, count: int = 2) -> Iterator[tuple[Batch, DataFrame]]:
     """Split rows into `count` equal spans of a timestamp that is never null, oldest first.
 
+    `delivery` names these very rows, such as by their export: a table takes each batch of a delivery only once.
     The spans become filters on the scan, so files that are in arrival order are read about once in all.
     """
     micros = F.unix_micros(arrived_at)
     first, last = rows.agg(F.coalesce(F.min(micros), F.lit(0)), F.coalesce(F.max(micros), F.lit(0))).first()
     bounds = [first + (last + 1 - first) * position // count for position in range(count + 1)]
-    for start, end in zip(bounds, bounds[1:]):
+    for number, (start, end) in enumerate(pairwise(bounds)):
         since, until = (F.timestamp_micros(F.lit(bound)) for bound in (start, end))
         in_span = (F.col(arrived_at) >= since) & (F.col(arrived_at) < until)
-        yield Batch(f"{arrived_at} {start}..{end}"), rows.where(in_span)
+        yield Batch(f"{delivery} in {count}", number), rows.where(in_span)

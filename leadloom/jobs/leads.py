@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.text import normalize
 from leadloom.jobs.batches import in_batches
 from leadloom.plans.cleaning import Dataset, is_deletion
-from leadloom.storage.keyed import KeyedTable
+from leadloom.storage.keyed import KeyedTable, by_range
 from leadloom.storage.warehouse import Batch, Warehouse
 
 _STATE = ("lead_status", "lead_sub_status", "lead_brand", "utm_key")
@@ -35,12 +35,12 @@ class CurrentLeads:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._table = KeyedTable(warehouse.table("current_leads"), _newest_per_lead)
+        self._leads = KeyedTable(warehouse.table("current_leads"), by_range("lead_id"))
 
     def start(self, leads: DataFrame) -> None:
         """Begin with the sheet. Its rows have no change id, so a change made at the same instant wins."""
         from_sheet = [F.lit(None).cast("bigint").alias("change_id"), F.lit(False).alias("deleted")]
-        self._table.create(lead_latest_state(leads).select("lead_id", "lead_updated_at", *from_sheet, *_STATE))
+        self._leads.create(lead_latest_state(leads).select("lead_id", "lead_updated_at", *from_sheet, *_STATE))
 
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Take in rows of the change feed. One that is older than what is stored has no effect."""
@@ -51,12 +51,12 @@ class CurrentLeads:
             is_deletion().alias("deleted"),
             *_STATE,
         )
-        self._table.merge(edits, batch)
+        self._leads.merge(edits, _newest_per_lead, batch)
 
     def read(self) -> DataFrame:
         """The leads that aren't deleted, with the `origin` of each row: "sheet" or "feed"."""
         origin = F.when(F.col("change_id").isNull(), "sheet").otherwise("feed").alias("origin")
-        return self._table.read().where(~F.col("deleted")).select("lead_id", *_STATE, "lead_updated_at", origin)
+        return self._leads.table.read().where(~F.col("deleted")).select("lead_id", *_STATE, "lead_updated_at", origin)
 
 
 def _newest_per_lead(edits: DataFrame) -> DataFrame:
@@ -73,6 +73,6 @@ def run_lead_changes_merge(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the sheet's current leads and bring them up to date from the change feed, batch by batch."""
     data, current = Dataset(spark, data_dir), CurrentLeads(Warehouse(spark, output_dir))
     current.start(data.leads)
-    for batch, changes in in_batches(data.raw("lead_changes"), "changed_at"):
+    for batch, changes in in_batches(data.raw("lead_changes"), "changed_at", "backlog"):
         current.merge(changes, batch)
     return current.read()

@@ -55,6 +55,6 @@ def run_monthly_kpi_incremental_refresh(spark: SparkSession, data_dir: str, outp
     """Store the monthly channel report and add the leads and invoices of later exports, batch by batch."""
     data, report = Dataset(spark, data_dir), IncrementalMonthlyKpi(Warehouse(spark, output_dir))
     report.start(*data.sheets)
-    for batch, lines in in_batches(data.raw("sheet_lines"), "exported_at"):
+    for batch, lines in in_batches(data.raw("sheet_lines"), "exported_at", "backlog"):
         report.add(clean_leads(accepted_rows(lines, "leads")), typed_invoices(accepted_rows(lines, "invoices")), batch)
     return report.read().select("crm_month", "crm_channel", "lead", "sale", "revenue", "cost", "roas")

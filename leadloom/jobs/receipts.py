@@ -1,58 +1,68 @@
 """Folding the provider's late delivery, read, click and failure receipts into the stored message log."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from leadloom.functions.dates import month_of, utc_date
 from leadloom.jobs.batches import in_batches
 from leadloom.operators.skew import lookup_join
-from leadloom.operators.staging import stage
+from leadloom.operators.staging import staged
 from leadloom.plans.cleaning import each_message_once
+from leadloom.sources.schemas import RECEIPTS
 from leadloom.sources.tables import read_table
-from leadloom.storage.warehouse import Batch, Warehouse, partitions_of
+from leadloom.storage.keyed import IDS_PER_PARTITION, KeyedTable, by_range
+from leadloom.storage.warehouse import Batch, Warehouse, no_rows
 
 # The column that each type of receipt fills. The log itself knows only the first two.
 RECEIPT_COLUMNS = {"delivered": "delivered_at", "read": "read_at", "clicked": "clicked_at", "failed": "failed_at"}
 _LOGGED = ("delivered_at", "read_at")
-
-
-def _send_month() -> Column:
-    return month_of(utc_date("sent_at"))
+_REJECTS = StructType([*RECEIPTS, StructField("reason", StringType())])
 
 
 class StoredMessages:
     """The stored table `messages`, with unusable receipts in `receipt_rejects`.
 
-    It is partitioned by month of sending. Receipts are mostly about recent messages, so a batch leaves most months
-    alone. Every time is the earliest reported, which makes order and redelivery irrelevant.
+    It is partitioned by ranges of message ids. Receipts are mostly about recent messages, so a batch neither reads
+    nor rewrites most of it. Every time is the earliest reported, which makes order and redelivery irrelevant.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self._messages = warehouse.table("messages", rebalance=False)
-        self._rejects = warehouse.table("receipt_rejects")
+    def __init__(self, warehouse: Warehouse, ids_per_partition: int = IDS_PER_PARTITION):
+        self._messages = KeyedTable(warehouse.table("messages"), by_range("message_id", ids_per_partition))
+        self._rejects = KeyedTable(warehouse.table("receipt_rejects"), by_range("receipt_id", ids_per_partition))
 
     def start(self, log: DataFrame) -> None:
-        """Begin with each message of the log once."""
-        self._messages.create(_as_logged(log), _send_month())
+        """Begin with each message of the log once, and no rejects."""
+        self._rejects.create(no_rows(log.sparkSession, _REJECTS))
+        self._messages.create(_as_logged(log))
 
     def add(self, log: DataFrame, batch: Batch) -> None:
-        """Append the messages of a later export that aren't stored yet. Only their own months are searched."""
-        stored = self._messages.read(partitions_of(log, _send_month()))
-        self._messages.append(_as_logged(log).join(stored, "message_id", "left_anti"), _send_month(), batch)
+        """Append the messages of a later export that aren't stored yet."""
+        self._messages.append(_as_logged(log).join(self._messages.near(log), "message_id", "left_anti"), batch)
+
+    def check(self, receipts: DataFrame) -> DataFrame:
+        """The receipts with the `reason`, if any, why they can't be used."""
+        stored = self._messages.matching(receipts.select("message_id"))
+        send_times = stored.select("message_id", "sent_at", F.lit(True).alias("known"))
+        reason = (
+            F.when(F.col("known").isNull(), "unknown message")
+            .when(F.col("event_at").isNull(), "no event time")
+            .when(F.col("event_at") < F.col("sent_at"), "before the send")
+        )
+        matched = lookup_join(receipts, send_times, ["message_id"], "left")
+        return matched.select(*RECEIPTS.fieldNames(), reason.alias("reason"))
 
     def merge(self, receipts: DataFrame, batch: Batch) -> None:
-        """Apply a batch of receipts. Those for no known message, without a time, or before the send are set aside."""
-        if self._messages.has_applied(batch):
+        """Apply a batch of receipts. An unusable one is set aside once, until it comes again and can be used."""
+        if self._messages.table.has_applied(batch):
             return
-        checked = stage(_check(receipts, self._messages.read()))
-        self._rejects.append(checked.where(F.col("reason").isNotNull()).drop("sent_at"), batch=batch)
-        usable = checked.where(F.col("reason").isNull() & F.col("receipt_type").isin(*RECEIPT_COLUMNS))
-        months = partitions_of(usable, _send_month())
-        self._messages.replace_partitions(_apply(self._messages.read(months), usable), _send_month(), months, batch)
+        with staged(self.check(receipts)) as checked:
+            self._rejects.upsert(checked, ["receipt_id"], batch, keep="reason is not null")
+            usable = checked.where(F.col("reason").isNull() & F.col("receipt_type").isin(*RECEIPT_COLUMNS))
+            self._messages.rewrite(usable, lambda stored: _apply(stored, usable), batch)
 
     def read(self) -> DataFrame:
         """One row per message; `changed` marks those whose delivery or read time is no longer the logged one."""
-        return self._messages.read()
+        return self._messages.table.read()
 
 
 def _as_logged(log: DataFrame) -> DataFrame:
@@ -60,18 +70,6 @@ def _as_logged(log: DataFrame) -> DataFrame:
     return each_message_once(log, "channel", "sent_at", *_LOGGED).withColumns({**unreported, "changed": F.lit(False)})
 
 
-def _check(receipts: DataFrame, messages: DataFrame) -> DataFrame:
-    """The receipts with their message's `sent_at` and the `reason`, if any, why they can't be used."""
-    send_times = messages.select("message_id", "sent_at", F.lit(True).alias("known"))
-    reason = (
-        F.when(F.col("known").isNull(), "unknown message")
-        .when(F.col("event_at").isNull(), "no event time")
-        .when(F.col("event_at") < F.col("sent_at"), "before the send")
-    )
-    matched = lookup_join(receipts, send_times, ["message_id"], "left")
-    return matched.select(*receipts.columns, "sent_at", reason.alias("reason"))
-
-
 def _apply(messages: DataFrame, receipts: DataFrame) -> DataFrame:
     earliest = (F.min(F.when(F.col("receipt_type") == kind, F.col("event_at"))).alias(kind) for kind in RECEIPT_COLUMNS)
     times = {name: F.least(name, kind) for kind, name in RECEIPT_COLUMNS.items()}
@@ -86,6 +84,6 @@ def run_message_receipt_merge(spark: SparkSession, data_dir: str, output_dir: st
     """Store the message log and complete it from the receipts, batch by batch."""
     messages = StoredMessages(Warehouse(spark, output_dir))
     messages.start(read_table(spark, data_dir, "message_log"))
-    for batch, receipts in in_batches(read_table(spark, data_dir, "message_receipts"), "received_at"):
+    for batch, receipts in in_batches(read_table(spark, data_dir, "message_receipts"), "received_at", "backlog"):
         messages.merge(receipts, batch)
     return messages.read()

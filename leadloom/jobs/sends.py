@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from leadloom.operators.reshape import top_rows
 from leadloom.operators.skew import lookup_join
-from leadloom.operators.staging import stage
+from leadloom.operators.staging import staged
+from leadloom.session import shuffle_partitions
 from leadloom.sources.schemas import SENDS
 from leadloom.sources.sheets import LINE_KEY, accepted_rows
 from leadloom.sources.tables import read_table
-from leadloom.storage.keyed import KeyedTable
+from leadloom.storage.keyed import KeyedTable, by_hash
 from leadloom.storage.warehouse import Warehouse
 
 # What orders the lines of all exports from oldest to newest.
@@ -21,21 +22,22 @@ class StoredSends:
     """The stored table `sends`. A restated row remembers its export line, so older or repeated exports do nothing."""
 
     def __init__(self, warehouse: Warehouse):
-        self._table = KeyedTable(warehouse.table("sends"), _restated)
+        self._sends = KeyedTable(warehouse.table("sends"), by_hash("send_code", shuffle_partitions(warehouse.spark)))
 
     def start(self, raw_sends: DataFrame) -> None:
         """Begin with all rows of the send sheet, repeats included."""
-        self._table.create(raw_sends.withColumns({"origin": F.lit("kept"), "line": F.lit(None).cast(_LINE_TYPE)}))
+        self._sends.create(raw_sends.withColumns({"origin": F.lit("kept"), "line": F.lit(None).cast(_LINE_TYPE)}))
 
     def upsert(self, lines: DataFrame) -> None:
         """Let the newest line of each send code replace all stored rows with that code, or add it."""
         exported = accepted_rows(lines, "sends", keep=_LINE).where(F.col("send_code").isNotNull())
         stamped = exported.select(*SENDS.fieldNames(), F.struct(*_LINE).alias("line"))
-        self._table.merge(stage(stamped.withColumn("origin", F.lit("inserted"))))
+        with staged(stamped.withColumn("origin", F.lit("inserted"))) as updates:
+            self._sends.merge(updates, _restated)
 
     def read(self) -> DataFrame:
         """The sends with the `origin` of each row: "kept", "replaced" or "inserted"."""
-        return self._table.read().drop("line")
+        return self._sends.table.read().drop("line")
 
 
 def _restated(rows: DataFrame) -> DataFrame:

@@ -25,9 +25,14 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its file system, which means the same folder in any session and on any machine."""
+        return self._file_system.makeQualified(self._location()).toString()
+
     @property
     def uri(self) -> str:
-        """The full address, which means the same folder on every machine and to libraries other than Hadoop."""
+        """`qualified_path` with its special characters escaped, for libraries other than Hadoop."""
         return self._file_system.makeQualified(self._location()).toUri().toASCIIString()
 
     def names(self) -> list[str]:

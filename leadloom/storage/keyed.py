@@ -1,83 +1,87 @@
-"""Stored tables that are changed by key, at a cost that follows the changes rather than the table."""
+"""Stored tables that are changed by key. A batch reads and rewrites only the partitions that its keys fall into.
+
+Once a merge returns, any reader of the table sees its result. Changes are read twice, so stage costly ones first.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.reshape import top_rows
-from leadloom.operators.sizing import estimated_bytes, is_small
 from leadloom.operators.skew import lookup_join
-from leadloom.operators.staging import staged
-from leadloom.storage.warehouse import PENDING, Batch, Table
+from leadloom.storage.warehouse import Batch, Table, partitions_of
 
-# Changes are merged into a large table once they are this share of it.
-PENDING_SHARE = 0.1
-_PENDING_FOLDERS = 64
-_SEQUENCE = "batch_sequence"
+IDS_PER_PARTITION = 1 << 22
+# Ranges beyond this many share partitions with earlier ones, so that scattered ids can't make a folder each.
+_RANGES = 4096
 
 
-class KeyedTable:
-    """A table and the function `fold`, which reduces its rows together with changes to the rows they amount to.
+@dataclass(frozen=True)
+class Layout:
+    """How keys map to partitions. `size` is for a new table; a stored one keeps the size that it was begun with."""
 
-    Rewriting a large table for every small batch would soon be all that a job does. Small changes are therefore
-    kept pending beside it until enough have come. `read` always includes them; a plain read of the table doesn't.
-    """
+    partition_number: Callable[[int], Column]
+    size: int
 
-    def __init__(self, table: Table, fold: Callable[[DataFrame], DataFrame]):
-        self.table = table
-        self._fold = fold
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table afresh with these rows."""
-        self.table.create(rows)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of `keys`."""
-        partitions = self.table.version().folders
-        rows = self.table.read(partitions)
-        if keys is not None:
-            rows = lookup_join(rows, keys.distinct(), keys.columns, "left_semi")
-        return self._fold(rows) if PENDING in partitions else rows
-
-    def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
-        """Take in changes, which have the table's own columns."""
-        if self.table.has_applied(batch):
-            return
-        if not self.table.exists():
-            self.table.replace(self._fold(changes), batch=batch)
-            return
-        merged, pending = self.table.read(), self.table.read([PENDING])
-        if is_small(merged):
-            self.table.replace(self._fold(merged.union(pending).unionByName(changes)), batch=batch)
-            return
-        with staged(changes.select(*merged.columns)) as measured:
-            pending = pending.union(measured)
-            if estimated_bytes(pending) >= PENDING_SHARE * estimated_bytes(merged):
-                self.table.replace(self._fold(merged.union(pending)), batch=batch)
-            elif len(self.table.version().folders.get(PENDING, [])) < _PENDING_FOLDERS:
-                self.table.append(measured, F.lit(PENDING), batch)
-            else:
-                self.table.replace_partitions(pending, F.lit(PENDING), [PENDING], batch)
-
-
-class LatestRows:
-    """A `KeyedTable` in which a stream's batch overwrites the rows with its keys. A row that fails `keep` deletes."""
-
-    def __init__(self, table: Table, key: Sequence[str], keep: Column | None = None):
-        def latest(rows: DataFrame) -> DataFrame:
-            newest = top_rows(rows, key, [F.desc(_SEQUENCE)], 1, "_recency").drop("_recency")
-            return newest if keep is None else newest.where(keep)
+def by_range(key: Column | str, width: int = IDS_PER_PARTITION) -> Layout:
+    """For ids handed out in sequence, and for times: recent keys, which change most, lie in the same few partitions."""
+    return Layout(lambda size: F.pmod(F.call_function("div", key, F.lit(size)), _RANGES), width)
 
-        self.table = table
-        self._keyed = KeyedTable(table, latest)
 
-    def create(self, rows: DataFrame) -> None:
-        self._keyed.create(rows.withColumn(_SEQUENCE, F.lit(-1).cast("bigint")))
+def by_hash(key: Column | str, buckets: int) -> Layout:
+    """For keys without a useful order."""
+    return Layout(lambda size: F.pmod(F.xxhash64(key), size), buckets)
+
 
-    def upsert(self, rows: DataFrame, batch: Batch) -> None:
-        """Store rows with distinct keys. Of two batches, the one with the higher sequence wins."""
-        self._keyed.merge(rows.withColumn(_SEQUENCE, F.lit(batch.sequence).cast("bigint")), batch)
+class KeyedTable:
+    def __init__(self, table: Table, layout: Layout):
+        self.table = table
+        self._layout = layout
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        return self._keyed.read(keys).drop(_SEQUENCE)
+    def create(self, rows: DataFrame) -> None:
+        """Start the table afresh with these rows."""
+        self.table.create(rows, self._partition(self._layout.size))
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """All rows of the partitions that some keys fall into."""
+        return self.table.read(partitions_of(keys, self._partition()))
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows with one of the keys in a table of one column. Their range is pushed into the scan."""
+        (key,) = keys.columns
+        lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+        in_range = self.near(keys).where(F.col(key).between(lowest, highest))
+        return lookup_join(in_range, keys.distinct(), [key], "left_semi")
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows without rewriting any."""
+        self.table.append(rows, self._partition(), batch)
+
+    def rewrite(self, changes: DataFrame, revise: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
+        """Replace the partitions that the changes fall into by what `revise` makes of their rows."""
+        if not self.table.has_applied(batch):
+            touched = partitions_of(changes, self._partition())
+            stored = self.table.read(touched) if self.table.exists() else changes.limit(0)
+            self.table.replace_partitions(revise(stored), self._partition(), touched, batch)
+
+    def merge(self, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
+        """Take in changes with the table's own columns. `fold` reduces rows and changes to what they amount to."""
+        self.rewrite(changes, lambda stored: fold(stored.unionByName(changes)), batch)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None, keep: str = "true") -> None:
+        """Let rows replace the stored ones with their key, null included. A row that fails `keep` only deletes."""
+
+        def revise(stored: DataFrame) -> DataFrame:
+            replaced = rows.select(F.struct(*key).alias("_replaced"))
+            others = stored.join(replaced, F.struct(*key) == F.col("_replaced"), "left_anti")
+            return others.unionByName(rows.where(keep))
+
+        self.rewrite(rows, revise, batch)
+
+    def _partition(self, size: int | None = None) -> Column:
+        """Partitions are named `<number>_<size>`, which tells later jobs the size."""
+        stored_sizes = (int(name.rpartition("_")[2]) for name in self.table.version().folders)
+        size = size or next(stored_sizes, self._layout.size)
+        return F.concat(self._layout.partition_number(size).cast("string"), F.lit(f"_{size}"))

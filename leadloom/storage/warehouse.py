@@ -25,8 +25,6 @@ from leadloom.storage.folders import Folder, scratch_folder
 
 _log = logging.getLogger(__name__)
 
-# The partition for changes that wait to be merged, which is read only when asked for.
-PENDING = "_pending"
 _PARTITION = "part"
 _UNPARTITIONED = "all"
 
@@ -50,11 +48,11 @@ class Version:
 
 
 def partitions_of(rows: DataFrame, partition_by: Column) -> list[str]:
-    """The partitions that some rows fall into. Partitions are months, so the list is short."""
+    """The partitions that some rows fall into. A table has a few thousand at most, so the list is short."""
     return [row[0] for row in rows.select(_partition_name(partition_by)).distinct().collect()]
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
 
@@ -70,15 +68,13 @@ def _version_file(number: int) -> str:
 class Table:
     """One stored table. `partition_by` is an expression such as a month; use the same one for every write.
 
-    Partitioned writes `rebalance`, which gives a small partition one file and splits a large one over many tasks.
-    Turn that shuffle off if every task has plenty of rows for each partition anyway.
+    Partitioned writes are rebalanced, which gives a small partition one file and splits a large one over many tasks.
     """
 
-    def __init__(self, folder: Folder, rebalance: bool = True):
+    def __init__(self, folder: Folder):
         self.spark = folder.spark
         self._data = folder / "data"
         self._versions = folder / "versions"
-        self._rebalance = rebalance
         self._seen = Version()
 
     def version(self) -> Version:
@@ -100,7 +96,7 @@ class Table:
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"Nothing has been published in {self._versions.path}")
-        wanted = sorted(version.folders.keys() - {PENDING}) if partitions is None else partitions
+        wanted = sorted(version.folders) if partitions is None else partitions
         folders = {name: version.folders.get(name, []) for name in wanted}
         return self._scan(StructType.fromJson(version.schema), folders)
 
@@ -151,6 +147,11 @@ class Table:
         grown = {name: current.folders.get(name, []) + folders for name, folders in written.items()}
         self._publish(current, rows.schema, current.folders | grown, batch)
 
+    def location(self) -> str:
+        """The plain Parquet folder of a table that was last replaced whole and has no partitions."""
+        (folder,) = self.version().folders[_UNPARTITIONED]
+        return (self._data / folder).qualified_path
+
     def superseded_folders(self) -> list[str]:
         """Data folders of older versions and unfinished writes, which the published version doesn't use."""
         in_use = {folder.split("/")[0] for folders in self.version().folders.values() for folder in folders}
@@ -163,13 +164,12 @@ class Table:
             rows.write.parquet(target.path)
             return {_UNPARTITIONED: [write]}
         named = rows.withColumn(_PARTITION, _partition_name(partition_by))
-        spread = named.hint("rebalance", _PARTITION) if self._rebalance else named
-        spread.write.partitionBy(_PARTITION).parquet(target.path)
+        named.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target.path)
         return {name.removeprefix(f"{_PARTITION}="): [f"{write}/{name}"] for name in target.names()}
 
     def _scan(self, schema: StructType, folders: Mapping[str, list[str]]) -> DataFrame:
         paths = [(self._data / folder).path for partition in folders.values() for folder in partition]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else _no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _publish(
         self, previous: Version, schema: StructType, folders: dict[str, list[str]], batch: Batch | None
@@ -192,8 +192,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root) if root else scratch_folder(spark, "warehouse")
 
-    def table(self, name: str, rebalance: bool = True) -> Table:
-        return Table(self.root / name, rebalance)
+    def table(self, name: str) -> Table:
+        return Table(self.root / name)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

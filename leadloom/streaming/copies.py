@@ -1,8 +1,5 @@
-"""Dropping the copies of a row from a stream, also when one row makes up much of it."""
+"""Dropping the copies of a row from a stream."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +10,7 @@ def first_arrivals(rows: DataFrame, key: list[str] | None = None, copies_within:
     With `copies_within` a row is forgotten that long after it arrived. That goes by the clock and not by the
     row's own times, so an old event is never taken for late.
     """
-
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    # A stream's dropDuplicates has no map-side step, and would send all copies of a row to one task.
-    thinned = rows.mapInArrow(distinct_per_batch, rows.schema)
     if not copies_within:
-        return thinned.dropDuplicates(key)
-    stamped = thinned.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", copies_within)
+        return rows.dropDuplicates(key)
+    stamped = rows.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", copies_within)
     return stamped.dropDuplicatesWithinWatermark(key or rows.columns).drop("_arrived_at")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.functions.text import normalize
+from leadloom.operators.staging import staged
 from leadloom.plans.campaign import LEAD_STATUSES
 from leadloom.plans.cleaning import is_deletion
-from leadloom.storage.keyed import KeyedTable, LatestRows
-from leadloom.storage.warehouse import Batch, Warehouse
+from leadloom.storage.keyed import KeyedTable, by_hash, by_range
+from leadloom.storage.warehouse import Batch
 from leadloom.streaming.runner import StreamTarget, feed
 
 STATUS_COUNTS, LEAD_STATES = "live_lead_status_counts", "live_lead_states"
@@ -16,35 +17,32 @@ _OTHER = "other"
 _COUNTS = tuple(f"{status}_lead" for status in ("total", *LEAD_STATUSES, _OTHER))
 
 
-def lead_status_counts(warehouse: Warehouse) -> KeyedTable:
-    """The stored counts per campaign key. A change to them is a row of numbers to add."""
-    return KeyedTable(warehouse.table(STATUS_COUNTS), lambda rows: _added_up(rows).where(F.col("total_lead") > 0))
-
-
 def start_lead_status_counts(lead_changes: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep `lead_status_counts` current, and in `live_lead_states` where each lead is counted.
+    """Keep `live_lead_status_counts` current, and in `live_lead_states` each lead's newest change.
 
-    The stream's state is each lead's newest change. A lead that a batch touches is taken out of the counts where
-    it stood and put in where it now stands, so the counts are never recomputed from all leads.
+    A lead that a batch touches is taken out of the counts where it stood and put in where it now stands, so the
+    counts are never recomputed from all leads. The stored tables are the stream's only state.
     """
-    counts = lead_status_counts(target.warehouse)
-    states = LatestRows(target.warehouse.table(LEAD_STATES), ["lead_id"])
+    counts = KeyedTable(target.warehouse.table(STATUS_COUNTS), by_hash("utm_key", target.partitions))
+    states = KeyedTable(target.warehouse.table(LEAD_STATES), by_range("lead_id"))
 
-    def write(now: DataFrame, batch: Batch) -> None:
-        moves = _contributions(now, 1)
-        if states.table.exists():
-            moves = moves.union(_contributions(states.read(now.select("lead_id")), -1))
+    def write(arrived: DataFrame, batch: Batch) -> None:
+        before = states.matching(arrived.select("lead_id")) if states.table.exists() else arrived.limit(0)
+        now = _newest(arrived.unionByName(before))
         # The counts go first: if the job dies between the two writes, the retry skips them and stores the states.
-        counts.merge(_added_up(moves), batch)
-        states.upsert(now, batch)
+        with staged(_added_up(_contributions(now, 1).union(_contributions(before, -1)))) as moves:
+            counts.merge(moves, lambda rows: _added_up(rows).where(F.col("total_lead") > 0), batch)
+        states.merge(arrived, _newest, batch)
 
-    status = normalize("lead_status")
+    status, key = normalize("lead_status"), normalize("final_utm_campaign").alias("utm_key")
     counted_as = F.when(~is_deletion(), F.when(status.isin(*LEAD_STATUSES), status).otherwise(_OTHER))
-    change = F.struct(
-        "changed_at", "change_id", normalize("final_utm_campaign").alias("utm_key"), counted_as.alias("status")
-    )
-    newest = lead_changes.groupBy("lead_id").agg(F.max(change).alias("change"))
-    return target.start(STATUS_COUNTS, newest.select("lead_id", "change.utm_key", "change.status"), "update", write)
+    changes = lead_changes.select("lead_id", "changed_at", "change_id", key, counted_as.alias("status"))
+    return target.start(STATUS_COUNTS, changes, "append", write)
+
+
+def _newest(changes: DataFrame) -> DataFrame:
+    change = F.max(F.struct("changed_at", "change_id", "utm_key", "status"))
+    return changes.groupBy("lead_id").agg(change.alias("change")).select("lead_id", "change.*")
 
 
 def _contributions(states: DataFrame, sign: int) -> DataFrame:
@@ -62,4 +60,4 @@ def _added_up(rows: DataFrame) -> DataFrame:
 
 def run_stream_lead_status_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the change feed into live counts of open, qualified and unqualified leads."""
-    return lead_status_counts(feed(spark, data_dir, output_dir, start_lead_status_counts, "lead_changes")).read()
+    return feed(spark, data_dir, output_dir, start_lead_status_counts, "lead_changes").read(STATUS_COUNTS)

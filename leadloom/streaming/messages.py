@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadloom.analytics.messaging import sent_messages
-from leadloom.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND
+from leadloom.analytics.messaging import MIN_STREAK, sent_messages
+from leadloom.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, SECONDS_PER_DAY
 from leadloom.functions.measures import ratio
 from leadloom.functions.text import phone_text
+from leadloom.operators.reshape import stack
 from leadloom.operators.skew import lookup_join
+from leadloom.operators.staging import staged
 from leadloom.plans.cleaning import clean_messages, each_message_once, with_known_phone
 from leadloom.plans.heatmap import slot_read_rates
-from leadloom.storage.keyed import KeyedTable, LatestRows
-from leadloom.storage.warehouse import Batch, Warehouse
+from leadloom.storage.keyed import KeyedTable, by_hash, by_range
+from leadloom.storage.warehouse import Batch
 from leadloom.streaming.copies import first_arrivals
 from leadloom.streaming.runner import StreamTarget, feed
 
 HEATMAP = "live_send_time_heatmap"
 DELIVERY_WINDOWS = "live_delivery_windows"
-CLICKS = "live_clicks"
+CLICKS, CLICK_MESSAGES, WAITING_CLICKS = "live_clicks", "live_click_messages", "live_waiting_clicks"
 STREAKS, TAILS = "live_unread_streaks", "live_unread_tails"
 
 
@@ -29,15 +31,10 @@ def start_send_time_heatmap(message_log: DataFrame, target: StreamTarget) -> Str
     return target.fill_table(HEATMAP, slot_read_rates(once).drop("hour_label", "time_order"), "complete")
 
 
-def delivery_windows(warehouse: Warehouse) -> LatestRows:
-    """The stored rates per channel and sliding window."""
-    return LatestRows(warehouse.table(DELIVERY_WINDOWS), ["window_start", "channel"])
-
-
 def start_delivery_windows(
     message_log: DataFrame, target: StreamTarget, length: str = "1 hour", slide: str = "15 minutes"
 ) -> StreamingQuery:
-    """Keep `delivery_windows` current, correcting a window whenever a late row comes for it."""
+    """Keep `live_delivery_windows` current, correcting a window whenever a late row comes for it."""
     outcomes = {"delivered_count": "delivered_at", "read_count": "read_at", "failed_count": "error_code"}
     flags = (F.col(source).isNotNull().alias(name) for name, source in outcomes.items())
     messages = sent_messages(message_log).select("message_id", "sent_at", "channel", *flags)
@@ -55,46 +52,62 @@ def start_delivery_windows(
             ratio("read_count", "sent_count").alias("read_rate"),
         )
     )
-    return target.start(DELIVERY_WINDOWS, windows, "update", delivery_windows(target.warehouse).upsert)
+    by_week = by_range(F.unix_seconds("window_start"), 7 * SECONDS_PER_DAY)
+    stored = KeyedTable(target.warehouse.table(DELIVERY_WINDOWS), by_week)
+
+    def write(changed: DataFrame, batch: Batch) -> None:
+        stored.upsert(changed, ["window_start", "channel"], batch)
+
+    return target.start(DELIVERY_WINDOWS, windows, "update", write)
 
 
 def start_click_matching(
     message_log: DataFrame, message_receipts: DataFrame, target: StreamTarget, within_hours: int = 24
 ) -> StreamingQuery:
-    """Append to `live_clicks` each distinct click that came in time for its message, whichever arrives first."""
-    messages = clean_messages(sent_messages(message_log)).select("message_id", "utm_key", "channel", "sent_at")
-    clicks = (
-        message_receipts.where(F.col("receipt_type") == "clicked")
-        .select("message_id", F.col("event_at").alias("clicked_at"))
-        .dropna()
-    )
-    delay = F.unix_micros("clicked_at") - F.unix_micros("sent_at")
-    matches = (
-        first_arrivals(clicks)
-        .join(first_arrivals(messages, ["message_id"]), "message_id")
-        .where(delay.between(0, within_hours * MICROS_PER_HOUR))
-        .withColumn("seconds_to_click", F.floor(delay / MICROS_PER_SECOND))
-    )
-    return target.fill_table(CLICKS, matches, "append")
+    """Append to `live_clicks` each distinct click that came in time for its message, whichever arrives first.
+
+    No row may be dropped as late, so a join of the two streams would keep both in its state for ever. Instead, each
+    message is stored once in `live_click_messages`, a click lies in `live_waiting_clicks` only until its message has
+    come, and a batch reads just the ranges of message ids that it mentions.
+    """
+    names = (CLICK_MESSAGES, WAITING_CLICKS, CLICKS)
+    known, waiting, matched = (KeyedTable(target.warehouse.table(name), by_range("message_id")) for name in names)
+    messages = clean_messages(message_log).select("message_id", "utm_key", "channel", "sent_at")
+    clicked = message_receipts.where(F.col("receipt_type") == "clicked")
+    clicks = clicked.select("message_id", F.col("event_at").alias("clicked_at")).dropna()
+    is_click, delay = F.col("clicked_at").isNotNull(), F.unix_micros("clicked_at") - F.unix_micros("sent_at")
+
+    def write(arrived: DataFrame, batch: Batch) -> None:
+        def stored(table: KeyedTable) -> DataFrame:
+            return table.near(arrived) if table.table.exists() else arrived.limit(0)
 
+        logged = arrived.where(~is_click).select(*messages.columns).distinct()
+        known.append(logged.join(stored(known), "message_id", "left_anti"), batch)
+        open_clicks = stack([arrived.where(is_click), stored(waiting)]).select(*clicks.columns).distinct()
+        found = stored(known).withColumn("found", F.lit(True))
+        with staged(lookup_join(open_clicks, found, ["message_id"], "left", keys_like=arrived)) as paired:
+            in_time = paired.where(delay.between(0, within_hours * MICROS_PER_HOUR)).drop("found")
+            new = in_time.join(stored(matched), clicks.columns, "left_anti")
+            matched.append(new.withColumn("seconds_to_click", F.floor(delay / MICROS_PER_SECOND)), batch)
+            waiting.rewrite(arrived, lambda _: paired.where(F.col("found").isNull()).select(*clicks.columns), batch)
 
-def unread_streaks(warehouse: Warehouse) -> LatestRows:
-    """The stored suppression list. A row without a streak takes its phone off it."""
-    return LatestRows(warehouse.table(STREAKS), ["phone"], keep=F.col("streak_length").isNotNull())
+    return target.start(CLICKS, stack([messages, clicks]), "append", write)
 
 
-def start_unread_streaks(message_log: DataFrame, target: StreamTarget, min_streak: int = 5) -> StreamingQuery:
-    """Keep in `unread_streaks` the phones that left their last `min_streak` or more messages unread.
+def start_unread_streaks(message_log: DataFrame, target: StreamTarget, min_streak: int = MIN_STREAK) -> StreamingQuery:
+    """Keep in `live_unread_streaks` the phones that left their last `min_streak` or more messages unread.
 
     A late read can cut a streak anywhere, so a phone's whole tail, its last read message and all after it, has to
     be remembered. Tails have no size limit; they are therefore rows of the table `live_unread_tails` rather than
     one state value per phone.
     """
-    tails, streaks = KeyedTable(target.warehouse.table(TAILS), _tails), unread_streaks(target.warehouse)
+    by_phone = by_hash("phone", target.partitions)
+    tails, streaks = (KeyedTable(target.warehouse.table(name), by_phone) for name in (TAILS, STREAKS))
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        tails.merge(arrived, batch)
-        streaks.upsert(_streaks(tails.read(arrived.select("phone")), min_streak), batch)
+        tails.merge(arrived, _tails, batch)
+        with staged(_streaks(tails.matching(arrived.select("phone")))) as changed:
+            streaks.upsert(changed, ["phone"], batch, keep=f"streak_length >= {min_streak:d}")
 
     addressed = with_known_phone(clean_messages(sent_messages(message_log)))
     rows = addressed.select("message_id", phone_text("phone").alias("phone"), "sent_at", "is_read")
@@ -109,10 +122,10 @@ def _tails(messages: DataFrame) -> DataFrame:
     return each_message_once(placed.where(in_tail), "phone", "sent_at", "is_read")
 
 
-def _streaks(tails: DataFrame, min_streak: int) -> DataFrame:
+def _streaks(tails: DataFrame) -> DataFrame:
     unread_at = F.when(~F.col("is_read"), F.col("sent_at"))
     return tails.groupBy("phone").agg(
-        F.when(F.count(unread_at) >= min_streak, F.count(unread_at)).alias("streak_length"),
+        F.count(unread_at).alias("streak_length"),
         F.min(unread_at).alias("streak_start"),
         F.max(unread_at).alias("last_sent_at"),
         F.max("is_read").alias("ever_read"),
@@ -126,7 +139,7 @@ def run_stream_send_time_heatmap(spark: SparkSession, data_dir: str, output_dir:
 
 def run_stream_delivery_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the message log into delivery and read rates over sliding one-hour windows."""
-    return delivery_windows(feed(spark, data_dir, output_dir, start_delivery_windows, "message_log")).read()
+    return feed(spark, data_dir, output_dir, start_delivery_windows, "message_log").read(DELIVERY_WINDOWS)
 
 
 def run_stream_click_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -136,4 +149,4 @@ def run_stream_click_matching(spark: SparkSession, data_dir: str, output_dir: st
 
 def run_stream_unread_streaks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the message log into the live list of recipients who have stopped reading."""
-    return unread_streaks(feed(spark, data_dir, output_dir, start_unread_streaks, "message_log")).read()
+    return feed(spark, data_dir, output_dir, start_unread_streaks, "message_log").read(STREAKS)

@@ -1,29 +1,23 @@
-"""Starting streams that write to the warehouse exactly once, and replaying stored tables through them.
+"""Starting streams that write to the warehouse exactly once.
 
 Sheets are appended to months late and exports overlap, so no stream here drops a row for being late. State is
-therefore long-lived and kept in RocksDB, where it can outgrow the executors' memory.
+therefore long-lived and kept in RocksDB or in stored tables, where it can outgrow the executors' memory.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from leadloom.operators.sizing import estimated_bytes
 from leadloom.operators.staging import staged
-from leadloom.session import shuffle_partitions, side_by_side, temporary_settings
+from leadloom.session import shuffle_partitions, temporary_settings
 from leadloom.sources.schemas import TABLES
-from leadloom.sources.tables import read_table
-from leadloom.storage.folders import temporary_folder
 from leadloom.storage.warehouse import Batch, Warehouse
 
 # The input that one micro-batch takes at most. It also bounds what a hot key can send to one task at a time.
 MICRO_BATCH_BYTES = 16 << 30
-_INPUT_BYTES_PER_STATE_PARTITION = 1 << 20
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,6 +43,10 @@ class StreamTarget:
     state_partitions: int | None = None
     copies_within: str | None = None
 
+    @property
+    def partitions(self) -> int:
+        return self.state_partitions or shuffle_partitions(self.warehouse.spark)
+
     def fill_table(self, name: str, rows: DataFrame, mode: str) -> StreamingQuery:
         """Start or resume a stream whose output is the table `name`: added in mode "append", whole in "complete"."""
         table = self.warehouse.table(name)
@@ -82,8 +80,8 @@ class StreamTarget:
             .trigger(**({"processingTime": self.interval} if self.interval else {"availableNow": True}))
             .foreachBatch(lambda output, number: write(output, Batch(name, number)))
         )
-        partitions = self.state_partitions or shuffle_partitions(rows.sparkSession)
-        with temporary_settings(rows.sparkSession, {**_STATE_STORE, "spark.sql.shuffle.partitions": str(partitions)}):
+        settings = {**_STATE_STORE, "spark.sql.shuffle.partitions": str(self.partitions)}
+        with temporary_settings(rows.sparkSession, settings):
             return writer.start()
 
 
@@ -92,36 +90,13 @@ def read_landing_folder(spark: SparkSession, folder: str, schema: StructType) ->
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(folder)
 
 
-def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = 2) -> Warehouse:
-    """Feed whole Parquet tables to `start(*streams, target)` and return the scratch warehouse that it has filled.
-
-    Every row goes to one of several deliveries by its place in its file, so rows come out of order and apart from
-    their copies. The stream stops after each delivery and is started again from its checkpoint for the next.
-    """
-    spark = tables[0].sparkSession
-    wanted = 1 + sum(map(estimated_bytes, tables)) // _INPUT_BYTES_PER_STATE_PARTITION
-    target = StreamTarget(Warehouse(spark), state_partitions=min(wanted, shuffle_partitions(spark)))
-    delivery = F.width_bucket(F.hash("_metadata.row_index"), F.lit(-(2.0**31)), F.lit(2.0**31), deliveries)
-    with temporary_folder(spark, "landing") as folder:
-        landings = [(table, (folder / f"input-{number}").path) for number, table in enumerate(tables)]
-        for due in range(1, deliveries + 1):
-            drops = [partial(table.where(delivery == due).write.parquet, path, "append") for table, path in landings]
-            side_by_side(spark, drops)
-            streams = (read_landing_folder(spark, path, table.schema) for table, path in landings)
-            start(*streams, target).awaitTermination()
-    return target.warehouse
-
-
 def feed(
     spark: SparkSession, data_dir: str, output_dir: str | None, start: Callable[..., StreamingQuery], *names: str
 ) -> Warehouse:
     """Run a stream over the named tables of a data folder until it has caught up, and return its warehouse.
 
-    With an `output_dir` it reads the tables in place, and each run takes only the files added since the last.
-    Without one there is nothing to resume, and the tables are replayed.
+    Each further run with the same `output_dir` takes only the files added since the last.
     """
-    if output_dir is None:
-        return replay(start, *(read_table(spark, data_dir, name) for name in names))
     target = StreamTarget(Warehouse(spark, output_dir))
     # As a pattern, the path may name a single file as well as a folder.
     streams = (read_landing_folder(spark, f"{data_dir}/{{{name}}}.parquet", TABLES[name]) for name in names)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.functions.buckets import MONTHLY_AGING
-from leadloom.functions.measures import bare_sale_key, or_zero, ratio
+from leadloom.functions.measures import bare_sale_key, money_sum, or_zero, ratio
 from leadloom.operators.reshape import stack
 from leadloom.operators.staging import stage
 from leadloom.operators.tally import IDENTITY
@@ -16,8 +16,8 @@ from leadloom.plans.campaign import campaigns
 from leadloom.plans.cleaning import CLEAN_INVOICE_COLUMNS, Dataset, clean_leads, typed_invoices
 from leadloom.plans.monthly import in_send_months, send_months
 from leadloom.sources.sheets import LINE_KEY, accepted_rows, rejected_lines
-from leadloom.storage.keyed import LatestRows
-from leadloom.storage.warehouse import Batch, Warehouse
+from leadloom.storage.keyed import KeyedTable, by_hash
+from leadloom.storage.warehouse import Batch
 from leadloom.streaming.copies import first_arrivals
 from leadloom.streaming.runner import StreamTarget, feed
 
@@ -37,11 +37,6 @@ def start_invoice_ingest(sheet_lines: DataFrame, target: StreamTarget) -> Stream
     return target.start(INVOICES, sheet_lines.where(F.col("tab_name") == "invoices"), "append", write)
 
 
-def live_campaign_anchor(warehouse: Warehouse) -> LatestRows:
-    """The stored results per campaign key."""
-    return LatestRows(warehouse.table(ANCHOR), ["utm_key"])
-
-
 def start_campaign_anchor(
     sends: DataFrame, leads_raw: DataFrame, invoice_raw: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
@@ -49,14 +44,15 @@ def start_campaign_anchor(
 
     The ids seen so far are state rows of their own, spread over all tasks; a campaign's state is three numbers.
     """
-    costed = stage(campaigns(sends, F.sum("cost").alias("cost")).select("utm_key", "master_campaign_name", "cost"))
-    anchor, roas = live_campaign_anchor(target.warehouse), ratio("revenue", "cost")
+    costed = stage(campaigns(sends, money_sum("cost").alias("cost")).select("utm_key", "master_campaign_name", "cost"))
+    anchor = KeyedTable(target.warehouse.table(ANCHOR), by_hash("utm_key", target.partitions))
+    roas = ratio("revenue", "cost")
     if not anchor.table.exists():
         zeros = {"lead": F.lit(0).cast("bigint"), "sale": F.lit(0).cast("bigint"), "revenue": F.lit(0.0)}
         anchor.create(costed.withColumns(zeros).withColumn("roas", roas))
 
     def write(changed: DataFrame, batch: Batch) -> None:
-        anchor.upsert(costed.join(changed, "utm_key").withColumn("roas", roas), batch)
+        anchor.upsert(costed.join(changed, "utm_key").withColumn("roas", roas), ["utm_key"], batch)
 
     invoices = typed_invoices(invoice_raw)
     identities = all_activity(clean_leads(leads_raw), invoices, bare_sale_key()).select("utm_key", *IDENTITY)
@@ -64,7 +60,7 @@ def start_campaign_anchor(
     totals = (
         stack([first_arrivals(identities), invoice_activity(invoices).select("utm_key", "amount")])
         .groupBy("utm_key")
-        .agg(*counts, or_zero(F.sum("amount")).alias("revenue"))
+        .agg(*counts, or_zero(money_sum("amount")).alias("revenue"))
     )
     return target.start(ANCHOR, totals, "update", write)
 
@@ -77,8 +73,8 @@ def start_monthly_lead_aging(
     The cleaned `past_leads` aren't counted; they only tell which campaigns are so large that they must be spread.
     """
     cell = ["month", "channel", "aging_order"]
-    usual_keys = None if past_leads is None else past_leads.select("utm_key")
-    aged = in_send_months(lead_activity(clean_leads(leads_raw)), stage(send_months(sends)), usual_keys)
+    measured = [] if past_leads is None else [past_leads]
+    aged = in_send_months(lead_activity(clean_leads(leads_raw)), stage(send_months(sends)), *measured)
     counts = first_arrivals(aged.select(*cell, "lead_id")).groupBy(*cell).agg(F.count("lead_id").alias("lead"))
     label = MONTHLY_AGING.label(F.col("aging_order")).alias("aging_bucket")
     return target.fill_table(LEAD_AGING, counts.select("month", "channel", label, "aging_order", "lead"), "complete")
@@ -94,7 +90,7 @@ def run_stream_invoice_ingest(spark: SparkSession, data_dir: str, output_dir: st
 def run_stream_campaign_anchor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream leads and invoice lines into each campaign's live results and return on spend."""
     start = partial(start_campaign_anchor, Dataset(spark, data_dir).sends)
-    return live_campaign_anchor(feed(spark, data_dir, output_dir, start, "leads_raw", "invoice_raw")).read()
+    return feed(spark, data_dir, output_dir, start, "leads_raw", "invoice_raw").read(ANCHOR)
 
 
 def run_stream_monthly_lead_aging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from leadloom.operators.staging import stage, staged
-from leadloom.storage import keyed
-from leadloom.storage.keyed import KeyedTable, LatestRows
-from leadloom.storage.warehouse import PENDING, Batch, Warehouse
+from leadloom.storage.keyed import KeyedTable, by_hash, by_range
+from leadloom.storage.warehouse import Batch, Warehouse
 
 
 def ids(rows) -> list[int]:
@@ -53,33 +52,32 @@ def test_replacing_partitions_leaves_the_others_alone(spark, warehouse):
     assert ids(table.read()) == [0, 5, 11]
 
 
-def test_small_upserts_are_visible_at_once_but_merged_only_with_a_large_one(large_spark):
-    latest = LatestRows(Warehouse(large_spark).table("latest"), ["id"], keep=F.col("value") >= 0)
-    latest.create(large_spark.range(50_000).withColumn("value", F.lit(0)))
-    files = set(latest.table.read().inputFiles())
-    for sequence, changes in enumerate([[(7, 1), (8, 1), (None, 1)], [(7, 2), (8, -1), (None, 2)]]):
-        latest.upsert(large_spark.createDataFrame(changes, "id bigint, value int"), Batch("feed", sequence))
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_every_upsert_is_published_at_once_and_rewrites_only_its_partitions(request, session):
+    warehouse = Warehouse(request.getfixturevalue(session))
+    latest = KeyedTable(warehouse.table("latest"), by_range("id", 10_000))
+    latest.create(warehouse.spark.range(50_000).withColumn("value", F.lit(0)))
+    untouched = {file for file in warehouse.read("latest").inputFiles() if "part=0_" not in file}
+    batches = {((7, 1), (8, 1), (None, 1)): {(7, 1), (8, 1), (None, 1)}, ((8, -1), (None, 2)): {(7, 1), (None, 2)}}
+    for sequence, (changes, expected) in enumerate(batches.items()):
+        rows = warehouse.spark.createDataFrame(changes, "id bigint, value int")
+        latest.upsert(rows, ["id"], Batch("feed", sequence), keep="value >= 0")
+        assert set(warehouse.read("latest").where("id in (7, 8) or id is null").collect()) == expected
+        assert len(untouched) == 4 and untouched < set(warehouse.read("latest").inputFiles())
+    assert warehouse.read("latest").count() == 50_000
 
-    def changed_rows() -> set:
-        return set(latest.read().where("id in (7, 8) or id is null").collect())
 
-    assert set(latest.table.read().inputFiles()) == files
-    assert changed_rows() == {(7, 2), (None, 2)}
-    latest.upsert(large_spark.range(40_000, 60_000).withColumn("value", F.lit(3)), Batch("feed", 2))
-    assert PENDING not in latest.table.version().folders
-    assert changed_rows() == {(7, 2), (None, 2)}
-    assert latest.read().count() == 60_000
+def test_merged_changes_count_once_and_a_table_keeps_its_first_layout(spark, warehouse):
+    def added_up(rows):
+        return rows.groupBy("id").agg(F.sum("total").alias("total"))
 
-
-def test_pending_changes_count_once_and_their_folders_are_kept_few(large_spark, monkeypatch):
-    monkeypatch.setattr(keyed, "_PENDING_FOLDERS", 2)
-    table = Warehouse(large_spark).table("sums")
-    sums = KeyedTable(table, lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
-    sums.merge(large_spark.range(50_000).withColumn("total", F.col("id")))
+    first, later = (KeyedTable(warehouse.table("sums"), by_hash("id", buckets)) for buckets in (8, 3))
+    first.merge(spark.range(1000).withColumn("total", F.col("id")), added_up)
     for sequence in (0, 1, 1, 2):
-        sums.merge(large_spark.range(7, 8).withColumn("total", F.lit(100).cast("bigint")), Batch("feed", sequence))
-    assert len(table.version().folders[PENDING]) == 1
-    assert set(sums.read(large_spark.range(7, 9)).collect()) == {(7, 307), (8, 8)}
+        later.merge(spark.range(7, 8).withColumn("total", F.lit(100)), added_up, Batch("feed", sequence))
+    found = later.matching(spark.range(7, 8))
+    assert found.collect() == [(7, 307)] and len(found.inputFiles()) == 1
+    assert len(warehouse.read("sums").inputFiles()) == 8
 
 
 def test_staging_uses_the_shared_folder_and_removes_only_its_own_files(spark):

@@ -3,35 +3,52 @@
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from leadloom.catalog import sql_for
-from leadloom.plans.cleaning import Dataset
+from leadloom.catalog import named_queries, sql_for
 from leadloom.sources.schemas import TABLES
 from leadloom.streaming import leads, messages, sheets
-from leadloom.streaming.runner import StreamTarget, read_landing_folder, replay
-from tests.support import ask_duckdb, assert_same_rows, at, crash_after_publishing, input_rows, write_tables
+from leadloom.streaming.runner import StreamTarget, read_landing_folder
+from tests.support import Crash, ask_duckdb, assert_same_rows, at, crash_after_publishing, input_rows, write_tables
+
+
+def land_every_other_row(data_dir: str, landing: Path, first: int) -> None:
+    """Add half of each table to a data folder as one more file. The sends are fixed, so they come whole."""
+    for name in TABLES:
+        rows, folder = pq.read_table(f"{data_dir}/{name}.parquet"), landing / f"{name}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        if name != "campaign_raw":
+            pq.write_table(rows[first::2], folder / f"{first}.parquet")
+        elif first == 0:
+            pq.write_table(rows, folder / "all.parquet")
 
 
 @pytest.mark.parametrize(
-    ("query", "start", "source", "table", "dies_after"),
+    ("query", "table", "dies_after"),
     [
-        ("stream_invoice_ingest", sheets.start_invoice_ingest, "sheet_lines", sheets.INVOICES, None),
-        ("stream_lead_status_counts", leads.start_lead_status_counts, "lead_changes", leads.STATUS_COUNTS, None),
-        ("stream_send_time_heatmap", messages.start_send_time_heatmap, "message_log", messages.HEATMAP, None),
-        ("stream_unread_streaks", messages.start_unread_streaks, "message_log", messages.STREAKS, messages.TAILS),
+        ("stream_invoice_ingest", sheets.INVOICES, [sheets.INVOICES] * 2),
+        ("stream_campaign_anchor", sheets.ANCHOR, [sheets.ANCHOR] * 2),
+        ("stream_lead_status_counts", leads.STATUS_COUNTS, [leads.STATUS_COUNTS] * 2),
+        ("stream_send_time_heatmap", messages.HEATMAP, [messages.HEATMAP] * 2),
+        ("stream_delivery_windows", messages.DELIVERY_WINDOWS, [messages.DELIVERY_WINDOWS] * 2),
+        ("stream_click_matching", messages.CLICKS, [messages.CLICK_MESSAGES, messages.CLICKS]),
+        ("stream_unread_streaks", messages.STREAKS, [messages.TAILS] * 2),
     ],
 )
-def test_a_crash_in_every_batch_loses_and_repeats_nothing(spark, awkward_dir, query, start, source, table, dies_after):
-    def crash_then_resume(*arguments):
-        with crash_after_publishing(dies_after or table), pytest.raises(StreamingQueryException, match="Crash"):
-            start(*arguments).awaitTermination()
-        return start(*arguments)
-
-    stored = replay(crash_then_resume, Dataset(spark, awkward_dir).raw(source)).read(table)
-    expected = ask_duckdb(awkward_dir, sql_for(query))
-    assert_same_rows(stored.select(*expected.column_names), expected)
+def test_a_crash_in_every_batch_loses_and_repeats_nothing(
+    large_spark, awkward_dir, tmp_path, warehouse, query, table, dies_after
+):
+    landing = tmp_path / "landing"
+    run = partial(named_queries()[query], large_spark, str(landing), warehouse.root.path)
+    for delivery, last_written in enumerate(dies_after):
+        land_every_other_row(awkward_dir, landing, delivery)
+        with crash_after_publishing(last_written), pytest.raises((Crash, StreamingQueryException), match=last_written):
+            run()
+        run()
+        expected = ask_duckdb(str(landing), sql_for(query))
+        assert_same_rows(warehouse.read(table).select(*expected.column_names), expected)
 
 
 @pytest.fixture
@@ -51,7 +68,7 @@ def test_a_late_read_takes_a_phone_off_the_list(deliver, warehouse):
     def message(day, **cells):
         return {"message_id": day, "recipient_phone": "+9990000000001", "sent_at": at(f"2025-03-0{day}"), **cells}
 
-    start, streaks = partial(messages.start_unread_streaks, min_streak=3), messages.unread_streaks(warehouse)
+    start, streaks = partial(messages.start_unread_streaks, min_streak=3), warehouse.table(messages.STREAKS)
     deliver(start, message_log=[message(day) for day in (1, 2, 4, 5, 5)])
     assert streaks.read().select("streak_length", "ever_read").collect() == [(4, False)]
     deliver(start, message_log=[message(3, read_at=at("2025-04-01"))])
@@ -65,15 +82,17 @@ def test_a_click_waits_for_its_message(deliver, warehouse):
     message = {"message_id": 1, "sent_at": at("2025-03-01")}
     deliver(messages.start_click_matching, message_log=[], message_receipts=[click])
     assert warehouse.read(messages.CLICKS).isEmpty()
-    deliver(messages.start_click_matching, message_log=[message, message], message_receipts=[click])
-    assert warehouse.read(messages.CLICKS).select("seconds_to_click").collect() == [(86400,)]
+    for clicks in ([], [click]):
+        deliver(messages.start_click_matching, message_log=[message, message], message_receipts=clicks)
+        assert warehouse.read(messages.CLICKS).select("seconds_to_click").collect() == [(86400,)]
+    assert [warehouse.read(name).count() for name in (messages.CLICK_MESSAGES, messages.WAITING_CLICKS)] == [1, 0]
 
 
 def test_limiting_the_memory_of_ids_drops_copies_but_not_old_messages(deliver, warehouse):
     recent, old = {"message_id": 1, "sent_at": at("2025-06-01")}, {"message_id": 2, "sent_at": at("2020-01-01")}
     for rows in ([recent], [recent, old]):
         deliver(messages.start_delivery_windows, copies_within="1 hour", message_log=rows)
-    assert [row.sent_count for row in messages.delivery_windows(warehouse).read().collect()] == [1] * 8
+    assert [row.sent_count for row in warehouse.read(messages.DELIVERY_WINDOWS).collect()] == [1] * 8
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, deliver):
