@@ -1,14 +1,10 @@
-"""Which brands go together: on one invoice, for bundles, and in one customer's history, for cross-selling.
-
-Baskets and histories are sets of brands, so the catalogue bounds them however many lines an invoice or a shared
-walk-in account has.
-"""
+"""Which brands go together: on one invoice, for bundles, and in one customer's history, for cross-selling."""
 
 import math
 from datetime import date
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.analytics.customers import customer_purchases
@@ -19,6 +15,7 @@ from leadloom.operators.skew import lookup_join
 from leadloom.operators.staging import stage, with_computed
 from leadloom.plans.activity import purchases
 from leadloom.plans.cleaning import Dataset
+from leadloom.session import shuffle_partitions
 
 # A brand's links count in full only once it has many more than this number of them.
 _LINK_SMOOTHING = 10
@@ -81,64 +78,45 @@ def brand_recommendations(invoices: DataFrame, before: date, count: int = 3) ->
     Only neighbours in a history are linked, so links grow with the purchases and not with their square. Customers
     with the same brands share a `portfolio`, which is ranked once.
     """
-    histories = stage(
-        _branded(customer_purchases(invoices).where(F.col("invoice_date") < before))
-        .groupBy("customer", "brand")
-        .agg(F.min("invoice_date").alias("first_day"))
-        .groupBy("customer")
-        .agg(F.sort_array(F.collect_list(F.struct("first_day", "brand")))["brand"].alias("brands"))
-        .withColumn("portfolio", F.md5(F.to_json(F.sort_array("brands"))))
-    )
-    holdings, most_owned = histories.agg(*(or_zero(total(F.size("brands"))) for total in (F.sum, F.max))).first()
-    catalogue = stage(_catalogue(histories))
-    portfolios = histories.select("portfolio", F.sort_array("brands").alias("brands")).distinct()
-    portfolios = portfolios.withColumn("owned", F.size("brands"))
-    bought = portfolios.select("portfolio", "owned", F.explode("brands").alias("brand"))
-    linked = lookup_join(bought, catalogue.select("brand", "links"), ["brand"])
-    # Unlinked brands score by popularity alone, so only the most popular ones that remain can make the list.
-    standing = F.struct(-F.col("customers"), "brand")
-    leading = catalogue.orderBy(standing).limit(most_owned + count)
-    favourites = leading.agg(F.sort_array(F.collect_list(standing))["brand"]).scalar()
-    remaining = F.slice(F.array_except(F.slice(favourites, 1, F.col("owned") + count), "brands"), 1, count)
-    popular = portfolios.withColumn("brand", remaining).select("portfolio", "owned", F.explode("brand").alias("brand"))
+    trained_on = _branded(customer_purchases(invoices).where(F.col("invoice_date") < before))
+    held = stage(trained_on.groupBy("customer", "brand").agg(F.min("invoice_date").alias("first_day")))
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "brand")) for seed in (1, 2))
+    portfolio = F.concat_ws(" ", *halves).alias("portfolio")
+    customers = stage(held.groupBy("customer").agg(portfolio, F.count("*").alias("owned")))
+    holdings, most_owned = customers.agg(*(or_zero(total("owned")) for total in (F.sum, F.max))).first()
+    popularity = stage(held.groupBy("brand").agg(F.count("*").alias("customers")))
+    portfolios = stage(customers.groupBy("portfolio", "owned").agg(F.min("customer").alias("customer")))
+    bought = stage(held.join(portfolios, "customer").select("portfolio", "owned", "brand"))
+
+    # A shared account can own every brand, so its rows are dealt over all tasks before they meet their links.
+    spread = bought.repartition(shuffle_partitions(invoices.sparkSession), "portfolio", "brand")
+    linked = lookup_join(spread, stage(_links(held)), ["brand"], keys_like=bought)
+    # Unlinked brands score by popularity alone, so only the most popular ones that may remain can make the list.
+    leading = top_rows(popularity, [], [F.desc("customers"), "brand"], most_owned + count, "place")
+    places = portfolios.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
+    popular = lookup_join(places, stage(leading.select(F.col("place").cast("bigint"), "brand")), ["place"])
     candidates = (
-        stack([bought.withColumn("has", F.lit(True)), linked.select("portfolio", "owned", F.inline("links")), popular])
+        stack([bought.withColumn("has", F.lit(True)), linked.withColumn("brand", F.col("other")), popular])
         .groupBy(*bought.columns)
         .agg(F.max("has").alias("has"), or_zero(F.sum("strength")).alias("strength"))
         .where(F.col("has").isNull())
     )
     share = F.col("customers") / holdings
     score = (F.col("strength") + _POPULARITY_WEIGHT * share) / (F.col("owned") + _POPULARITY_WEIGHT)
-    scored = lookup_join(candidates, catalogue.select("brand", "customers"), ["brand"], keys_like=bought)
+    scored = lookup_join(candidates, popularity, ["brand"], keys_like=bought)
     best = top_rows(scored.withColumn("score", score), ["portfolio"], [F.desc("score"), "brand"], count, "brand_rank")
-    customers = histories.select("customer", "portfolio")
     return lookup_join(customers, best, ["portfolio"]).select("customer", "brand_rank", "brand", "score")
 
 
-def _catalogue(histories: DataFrame) -> DataFrame:
-    """One row per brand: its number of `customers` and its `links` to other brands."""
-    held = histories.select("brands", F.posexplode("brands").alias("position", "brand"))
-    beside = F.array(*(F.get("brands", F.col("position") + step) for step in (-1, 1)))
-    is_link = F.col("other").isNotNull()
-    brands = (
-        held.select("brand", F.explode(beside).alias("other"))
-        .groupBy("brand", "other")
-        .count()
-        .groupBy("brand")
-        .agg(
-            (F.sum("count") / 2).alias("customers"),
-            F.sum(F.when(is_link, F.col("count"))).alias("all_links"),
-            F.collect_list(F.when(is_link, F.struct("other", "count"))).alias("links"),
-        )
-    )
-    evidence = F.col("all_links") + _LINK_SMOOTHING
-    return brands.select(
-        "brand",
-        "customers",
-        F.transform(
-            "links", lambda link: F.struct(link["other"].alias("brand"), (link["count"] / evidence).alias("strength"))
-        ).alias("links"),
-    )
+def _links(held: DataFrame) -> DataFrame:
+    """The `strength` with which each `brand` points to an `other` that customers took up next to it."""
+    in_turn = Window.partitionBy("customer").orderBy("first_day", "brand")
+    successive = held.select("brand", F.lag("brand").over(in_turn).alias("other")).dropna()
+    directed = successive.groupBy("brand", "other").count()
+    both_ways = directed.union(directed.select("other", "brand", "count"))
+    links = both_ways.groupBy("brand", "other").agg(F.sum("count").alias("count"))
+    evidence = F.sum("count").over(Window.partitionBy("brand")) + _LINK_SMOOTHING
+    return links.select("brand", "other", (F.col("count") / evidence).alias("strength"))
 
 
 def run_brand_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:

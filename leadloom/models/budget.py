@@ -24,11 +24,10 @@ from leadloom.plans.cleaning import Dataset
 # The shapes that are tried: the share of an effect left a week later, and half saturation in mean weekly spends.
 CARRY_OVERS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
 SATURATIONS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
-CARRY_OVER_WEEKS = 8
 # The current level of spend is the mean of this many weeks.
 RECENT_WEEKS = 13
-# Older weeks say little about today's response, and a mistyped year would add centuries of empty ones.
-HISTORY_WEEKS = 260
+# A week this long ago counts half as much in the fit as the latest.
+HALF_LIFE_WEEKS = 52
 
 
 def weekly_channel_results(sends: DataFrame, leads: DataFrame, invoices: DataFrame, as_of: date) -> DataFrame:
@@ -39,7 +38,7 @@ def weekly_channel_results(sends: DataFrame, leads: DataFrame, invoices: DataFra
 
     spent = sends.select(send_channel().alias("channel"), weeks_ago("sent_date"), F.col("cost").alias("spend"))
     every_week = (
-        spent.where(F.col("channel").isNotNull() & F.col("weeks_ago").between(0, HISTORY_WEEKS) & (F.col("spend") > 0))
+        spent.where(F.col("channel").isNotNull() & (F.col("weeks_ago") >= 0) & (F.col("spend") > 0))
         .groupBy("channel")
         .agg(F.explode(F.sequence(F.lit(0), F.max("weeks_ago"))).alias("weeks_ago"), F.lit(True).alias("live"))
     )
@@ -50,26 +49,30 @@ def weekly_channel_results(sends: DataFrame, leads: DataFrame, invoices: DataFra
 
 
 def response_curves(weeks: DataFrame) -> DataFrame:
-    """Each channel's best fitting shape. Given a shape the model is a straight line, which is one aggregation."""
-    by_week = Window.partitionBy("channel").orderBy(F.desc("weeks_ago"))
-    lags = range(CARRY_OVER_WEEKS)
+    """Each channel's best fitting shape over all its weeks. Given a shape the model is a weighted straight line."""
     shaped = (
-        weeks.withColumn("recent", F.array(*(F.lag("spend", lag, 0.0).over(by_week) for lag in lags)))
-        .withColumn("mean_spend", F.avg("spend").over(Window.partitionBy("channel")))
-        .where(F.col("mean_spend") > 0)
-        .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
+        _with_carried_spend(weeks.withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS)))))
+        .withColumn("usual_spend", F.avg(F.nullifzero("spend")).over(Window.partitionBy("channel")))
+        .where(F.col("usual_spend") > 0)
         .withColumn("saturation", F.explode(F.lit(list(SATURATIONS))))
-        .withColumn("half_saturation", F.col("saturation") * F.col("mean_spend"))
+        .withColumn("half_saturation", F.col("saturation") * F.col("usual_spend"))
     )
-    left = [F.pow("carry_over", lag) for lag in lags]
-    response = _saturated(sum(F.col("recent")[lag] * left[lag] for lag in lags) / sum(left))
-    fits = shaped.groupBy("channel", "carry_over", "half_saturation").agg(
-        F.regr_slope("lead", response).alias("ceiling"),
-        F.regr_intercept("lead", response).alias("base"),
-        F.regr_r2("lead", response).alias("r_squared"),
-        F.avg("lead").alias("mean_leads"),
-        or_zero(ratio(F.sum("revenue"), F.sum("lead"))).alias("revenue_per_lead"),
-        F.avg(F.when(F.col("weeks_ago") < RECENT_WEEKS, F.col("spend"))).alias("weekly_spend"),
+    shape, weight = ["channel", "carry_over", "half_saturation"], F.pow(0.5, F.col("weeks_ago") / HALF_LIFE_WEEKS)
+    values, fit = {"response": _saturated(F.col("carried")), "leads": F.col("lead")}, Window.partitionBy(*shape)
+    means = {f"mean_{name}": F.sum(weight * of).over(fit) / F.sum(weight).over(fit) for name, of in values.items()}
+    x, y = (value - F.col(f"mean_{name}") for name, value in values.items())
+    xx, xy, yy = (F.sum(weight * a * b) for a, b in ((x, x), (x, y), (y, y)))
+    both_vary = (F.min("lead") < F.max("lead")) & (F.min("carried") < F.max("carried"))
+    fits = (
+        shaped.withColumns(means)
+        .groupBy(*shape, *means)
+        .agg(
+            F.when(both_vary, ratio(xy, xx)).alias("ceiling"),
+            F.when(both_vary, ratio(xy * xy, xx * yy)).alias("r_squared"),
+            or_zero(ratio(F.sum(weight * F.col("revenue")), F.sum(weight * F.col("lead")))).alias("revenue_per_lead"),
+            F.avg(F.when(F.col("weeks_ago") < RECENT_WEEKS, F.col("spend"))).alias("weekly_spend"),
+        )
+        .withColumn("base", F.col("mean_leads") - F.col("ceiling") * F.col("mean_response"))
     )
     responds = F.coalesce(F.col("ceiling") > 0, F.lit(False))
     preference = [~responds, F.col("base") < 0, F.desc("r_squared"), "carry_over", "half_saturation"]
@@ -81,6 +84,28 @@ def response_curves(weeks: DataFrame) -> DataFrame:
     )
 
 
+def held_out_errors(weeks: DataFrame, held_out_weeks: int = RECENT_WEEKS) -> DataFrame:
+    """Fit without the latest weeks, and give per channel the mean error on them of the model and of the plain mean."""
+    is_held_out = F.col("weeks_ago") < held_out_weeks
+    tested = _with_carried_spend(weeks.join(stage(response_curves(weeks.where(~is_held_out))), "channel"))
+    guesses = {"model": F.col("base") + F.col("ceiling") * _saturated(F.col("carried")), "mean": F.col("mean_leads")}
+    errors = (F.avg(F.abs(guess - F.col("lead"))).alias(f"error_of_{name}") for name, guess in guesses.items())
+    return tested.where(is_held_out).groupBy("channel").agg(*errors)
+
+
+def _with_carried_spend(weeks: DataFrame) -> DataFrame:
+    """Add as `carried` what is left in each week of all spend so far, under the row's `carry_over`.
+
+    Each step doubles the weeks that the sum reaches back, until any further ones would vanish in rounding.
+    """
+    by_week = Window.partitionBy("channel", "carry_over").orderBy(F.desc("weeks_ago"))
+    weeks, reach = weeks.withColumn("carried", (1 - F.col("carry_over")) * F.col("spend")), 1
+    while max(CARRY_OVERS) ** reach > np.finfo(float).eps:
+        earlier = F.pow("carry_over", reach) * F.lag("carried", reach, 0.0).over(by_week)
+        weeks, reach = weeks.withColumn("carried", F.col("carried") + earlier), 2 * reach
+    return weeks
+
+
 def _saturated(spend: Column) -> Column:
     return spend / (spend + F.col("half_saturation"))
 

@@ -63,12 +63,10 @@ def _calendar(sends: DataFrame, leads: DataFrame, first_day: date, last_day: dat
             ]
         )
     )
-    # Days before this weigh less than a thousandth, and a mistyped year would otherwise add centuries of them.
-    oldest = F.lit(first_day - timedelta(days=10 * HALF_LIFE_DAYS))
     every_day = (
         known.where(F.col("actual").isNotNull() & (F.col("day") < first_day))
         .groupBy("channel")
-        .agg(F.explode(F.sequence(F.greatest(F.min("day"), oldest), F.lit(last_day))).alias("day"))
+        .agg(F.explode(F.sequence(F.min("day"), F.lit(last_day))).alias("day"))
     )
     sums = (or_zero(F.sum(name)).alias(name) for name in ("actual", *_VOLUMES))
     return every_day.join(known, ["channel", "day"], "left").groupBy("channel", "day").agg(*sums)

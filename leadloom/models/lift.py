@@ -22,13 +22,13 @@ from leadloom.operators.staging import stage, with_computed
 from leadloom.periods import AS_OF
 from leadloom.plans.cleaning import Dataset
 
-# A person's history is three 64-bit words, in which bit n stands for the week that ended n weeks before `as_of`.
-# The last bit stands for everything older, which leaves room to study the campaigns of one year.
-STUDY_WEEKS = 52
-_OLDEST_WEEK = 62
-_HISTORY = ("messaged", "enquired", "bought")
 # A purchase counts in the week of the message and the following ones; as many weeks before it count as recent.
 EFFECT_WEEKS = 4
+# Weeks are counted back from `as_of`, and studied a year at a time. For each year with a campaign, a person's history
+# is three 64-bit words: a bit per week, from the effect weeks after the year to the recent weeks before it, and a last
+# bit for everything older.
+_WEEKS_PER_YEAR, _WEEKS_AFTER, _ALL_OLDER = 52, EFFECT_WEEKS - 1, 62
+_HISTORY = ("messaged", "enquired", "bought")
 
 
 def campaign_incremental_lift(leads: DataFrame, invoices: DataFrame, messages: DataFrame, as_of: date) -> DataFrame:
@@ -39,52 +39,63 @@ def campaign_incremental_lift(leads: DataFrame, invoices: DataFrame, messages: D
 
     def in_weeks(rows: DataFrame, phone: Column, day: Column | str) -> DataFrame:
         placed = with_computed(rows, phone=phone, week=F.floor(F.datediff(F.lit(as_of), day) / 7).cast("int"))
-        bit = bit_of(F.least("week", F.lit(_OLDEST_WEEK)))
-        return placed.where(F.col("phone").isNotNull() & (F.col("week") >= 0)).withColumn("bit", bit)
+        return placed.where(F.col("phone").isNotNull() & (F.col("week") >= 0))
 
-    first_studied_week = F.max(F.when(F.col("week") < STUDY_WEEKS, F.col("week")))
     exposures = stage(
         in_weeks(messages, F.col("phone"), utc_date("sent_at"))
         .groupBy("phone", "utm_key")
-        .agg(F.bit_or("bit").alias("bit"), first_studied_week.alias("week"))
+        .agg(F.collect_set("week").alias("weeks"), F.max("week").alias("week"))
+        .withColumn("year", F.floor(F.col("week") / _WEEKS_PER_YEAR))
     )
+    studied = exposures.where(F.col("utm_key").isNotNull())
+    years = F.lit([row.year for row in studied.select("year").distinct().collect()]).cast("array<bigint>")
     events = (
-        exposures,
+        exposures.withColumn("week", F.explode("weeks")),
         in_weeks(leads, phone_id("lead_phone"), "lead_date"),
         in_weeks(purchases_by_phone(invoices), F.col("phone"), "invoice_date"),
     )
+    bits = (F.when(_place(kind) >= 0, bit_of(F.least(_place(kind), F.lit(_ALL_OLDER)))) for kind in _HISTORY)
     people = stage(
-        stack(rows.select("phone", F.col("bit").alias(kind)) for kind, rows in zip(_HISTORY, events))
-        .groupBy("phone")
-        .agg(*(or_zero(F.bit_or(kind)).alias(kind) for kind in _HISTORY))
+        stack(rows.select("phone", F.col("week").alias(kind)) for kind, rows in zip(_HISTORY, events))
+        .withColumn("year", F.explode(years))
+        .groupBy("phone", "year")
+        .agg(
+            (F.count("messaged") > 0).alias("ever_messaged"),
+            *(or_zero(F.bit_or(bit)).alias(kind) for kind, bit in zip(_HISTORY, bits)),
+        )
     )
-    recipients = _as_seen_in_week(lookup_join(exposures.dropna(subset=["utm_key", "week"]), people, ["phone"]))
+    recipients = _as_seen_in_week(lookup_join(studied, people, ["phone", "year"]))
     cells = recipients.groupBy("utm_key", "week", "stratum").agg(
         F.count("*").alias("people"), F.count_if("buys").alias("buyers")
     )
-    # There is at most one rate for each studied week and each of the twelve strata.
-    return _lift(cells.join(F.broadcast(_control_rates(people)), ["week", "stratum"], "left"))
+    return _lift(lookup_join(cells, stage(_control_rates(people)), ["week", "stratum"], "left", keys_like=studied))
+
+
+def _place(week: str) -> Column:
+    """The bit that stands for a week in the history of the row's `year`."""
+    return F.col(week) - _WEEKS_PER_YEAR * F.col("year") + _WEEKS_AFTER
 
 
 def _as_seen_in_week(people: DataFrame) -> DataFrame:
     """Add, for the row's `week`: the person's `stratum`, whether they were `known`, and whether they go on to buy."""
-    week, span = F.col("week"), (1 << EFFECT_WEEKS) - 1
-    messaged, enquired, bought = (shift_right(F.col(kind), week + 1) for kind in _HISTORY)
+    place, span = _place("week"), (1 << EFFECT_WEEKS) - 1
+    messaged, enquired, bought = (shift_right(F.col(kind), place + 1) for kind in _HISTORY)
     traits = (bought, enquired, enquired.bitwiseAND(span), messaged.bitwiseAND(span))
-    effect_weeks = F.shiftright(shift_left(span, week), EFFECT_WEEKS - 1)
     return people.withColumns(
         {
-            "stratum": sum(F.when(trait != 0, 1 << place).otherwise(0) for place, trait in enumerate(traits)),
+            "stratum": sum(F.when(trait != 0, 1 << power).otherwise(0) for power, trait in enumerate(traits)),
             # Someone who is never messaged and appears only by a later purchase would be chosen by the outcome.
-            "known": (F.col("messaged") != 0) | (enquired != 0) | (bought != 0),
-            "buys": F.col("bought").bitwiseAND(effect_weeks) != 0,
+            "known": F.col("ever_messaged") | (enquired != 0) | (bought != 0),
+            "buys": F.col("bought").bitwiseAND(shift_left(span, place - _WEEKS_AFTER)) != 0,
         }
     )
 
 
 def _control_rates(people: DataFrame) -> DataFrame:
-    weekly = people.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(STUDY_WEEKS - 1))))
-    controls = _as_seen_in_week(weekly).where(F.col("known") & (F.getbit("messaged", "week") == 0))
+    latest_week = _WEEKS_PER_YEAR * F.col("year")
+    weekly = people.withColumn("week", F.explode(F.sequence(latest_week, latest_week + _WEEKS_PER_YEAR - 1)))
+    unmessaged = F.col("messaged").bitwiseAND(bit_of(_place("week"))) == 0
+    controls = _as_seen_in_week(weekly).where(F.col("known") & unmessaged)
     return controls.groupBy("week", "stratum").agg(
         F.count("*").alias("controls"), F.avg(F.col("buys").cast("int")).alias("rate")
     )

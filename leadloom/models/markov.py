@@ -2,22 +2,21 @@
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.analytics.attribution import purchases_by_phone
 from leadloom.functions.dates import utc_date
-from leadloom.functions.measures import ratio
+from leadloom.functions.measures import or_zero, ratio, sum_where
+from leadloom.operators.chains import expected_visits
+from leadloom.operators.reshape import stack
 from leadloom.operators.skew import lookup_join
 from leadloom.operators.staging import stage
 from leadloom.operators.timeline import Timeline
 from leadloom.periods import MESSAGE_LOG_START
 from leadloom.plans.cleaning import Dataset, each_message_once, with_known_phone
 
-# The chain has one state per channel and is solved in memory. More than this means a broken channel column.
-MAX_CHANNELS = 1000
+_BOUGHT = "bought"
 
 
 def journey_steps(invoices: DataFrame, messages: DataFrame, since: date) -> DataFrame:
@@ -51,41 +50,38 @@ def journey_steps(invoices: DataFrame, messages: DataFrame, since: date) -> Data
 def markov_channel_attribution(invoices: DataFrame, messages: DataFrame, since: date) -> DataFrame:
     """Per channel, the share of conversion that would be lost without it, and its part of all conversions."""
     counts = stage(journey_steps(invoices, messages, since))
-    if (found := counts.select("channel").distinct().count()) > MAX_CHANNELS:
-        raise ValueError(f"The log names {found} channels; map them to at most {MAX_CHANNELS} first")
-    rows = counts.collect()
-    channels = sorted({row.channel for row in rows})
-    state = {name: position for position, name in enumerate([None, *channels])}
-    moves = np.zeros((len(state), len(state)))
-    paths, conversions = np.zeros((2, len(state)), np.int64)
-    for row in rows:
-        if row.any_previous:
-            paths[state[row.channel]] += row.paths
-            continue
-        moves[state[row.previous], state[row.channel]] += row.steps
-        if row.converted:
-            # Converting journeys that enter a channel more often than they move on from it end there.
-            conversions[state[row.channel]] += row.steps
-            conversions[state[row.previous]] -= row.steps if row.previous is not None else 0
-    lost = _conversion_through(moves, conversions)
-    solved = {"channel": pa.array(channels, pa.string()), "paths": paths[1:], "lost": lost[1:]}
-    return messages.sparkSession.createDataFrame(pa.table(solved)).select(
+    steps, converted = counts.where(~F.col("any_previous")), F.when(F.col("converted"), F.col("steps")).otherwise(0)
+    onward = steps.where(F.col("previous").isNotNull())
+    # Converting journeys that enter a channel more often than they move on from it end there.
+    figures = [
+        counts.where("any_previous").select("channel", "paths", "steps", converted.alias("conversions")),
+        onward.select(F.col("previous").alias("channel"), (-converted).alias("conversions")),
+    ]
+    sums = {"paths": "paths", "steps": "visits", "conversions": "conversions"}
+    channels = stack(figures).groupBy("channel").agg(*(F.sum(name).alias(total) for name, total in sums.items()))
+    channels = stage(channels.withColumn("source", _state("channel")))
+    between = onward.select(_state("previous").alias("source"), _state("channel").alias("target"), "steps")
+    ending = channels.select("source", F.lit(_BOUGHT).alias("target"), F.col("conversions").alias("steps"))
+    moves = between.union(ending).join(channels, "source").withColumn("value", F.col("steps") / F.col("visits"))
+
+    # Of a channel's visits, one in every `returns` is a journey's first, and from there it converts with `chance`.
+    from_each = expected_visits(moves).groupBy("source").agg(
+        sum_where(F.col("target") == F.col("source"), "value").alias("returns"),
+        sum_where(F.col("target") == _BOUGHT, "value").alias("chance"),
+    )
+    lost = F.col("visits") / F.col("returns") * F.col("chance")
+    solved = stage(channels.join(from_each, "source").withColumn("lost", lost))
+    conversions, all_lost = solved.agg(or_zero(F.sum("conversions")), or_zero(F.sum("lost"))).first()
+    return solved.select(
         "channel",
         "paths",
-        ratio("lost", F.lit(lost[0])).alias("removal_effect"),
-        (ratio("lost", F.lit(lost[1:].sum())) * int(conversions.sum())).alias("attributed_conversions"),
+        ratio("lost", F.lit(conversions)).alias("removal_effect"),
+        (ratio("lost", F.lit(all_lost)) * F.nullifzero(F.lit(conversions))).alias("attributed_conversions"),
     )
 
 
-def _conversion_through(moves: np.ndarray, conversions: np.ndarray) -> np.ndarray:
-    """Per state, the probability that a journey from state 0 passes it and converts.
-
-    That is the chance of ever reaching the state times the chance of converting from there, and one inverse, the
-    expected visits between all states, gives both for every state at once.
-    """
-    visits = np.maximum.reduce([moves.sum(axis=0), moves.sum(axis=1), np.ones(len(moves))])
-    expected_visits = np.linalg.inv(np.eye(len(moves)) - moves / visits[:, None])
-    return expected_visits[0] / expected_visits.diagonal() * (expected_visits @ (conversions / visits))
+def _state(channel: str) -> Column:
+    return F.concat(F.lit("read on "), channel)
 
 
 def run_markov_channel_attribution(spark: SparkSession, data_dir: str, since: date = MESSAGE_LOG_START) -> DataFrame:

@@ -1,43 +1,52 @@
 """How sure each channel's return on spend is, and how it changes with a campaign's size."""
 
-import numpy as np
-import pyarrow as pa
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.analytics.economics import paid_campaigns
+from leadloom.functions.measures import money_sum, ratio, sum_where
 from leadloom.plans.campaign import campaign_anchor
 from leadloom.plans.cleaning import Dataset
+from leadloom.session import shuffle_partitions
 
-BOOTSTRAP_BUCKETS = 8192
+# The chances that a Poisson variable with mean 1 is at most 0, 1, 2, ... The rest is below a double's precision.
+_POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(18)))
 
 
 def roas_confidence_intervals(anchor: DataFrame, confidence: float = 0.95, resamples: int = 4000) -> DataFrame:
     """Bootstrap percentile intervals around each channel's revenue over cost.
 
-    Campaigns are summed into buckets by the hash of their key, and buckets are resampled (Chamandy et al.,
-    "Estimating uncertainty for massive data streams", 2012). With few campaigns a bucket is one campaign; with
-    many, the resampled sums vary just as much, while a task still holds no more than `BOOTSTRAP_BUCKETS` rows.
+    Each resample takes every campaign a Poisson number of times (Chamandy et al., "Estimating uncertainty for massive
+    data streams", 2012). That number comes from a hash of the key and the resample, so campaigns are drawn
+    independently wherever they lie, reruns agree, and only sums per channel and resample are shuffled.
     """
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-
-    def interval(buckets: pa.Table) -> pa.Table:
-        ordered = buckets.sort_by("bucket")
-        campaigns, cost, revenue = (ordered[name].to_numpy() for name in ("campaigns", "cost", "revenue"))
-        random = np.random.default_rng(0)
-        draws = (random.integers(len(cost), size=len(cost)) for _ in range(resamples))
-        low, high = np.quantile([revenue[drawn].sum() / cost[drawn].sum() for drawn in draws], tails)
-        quotients = {"roas": revenue.sum() / cost.sum(), "roas_low": low, "roas_high": high}
-        # The last digits depend on the order in which Spark happened to add.
-        stable = {name: [float(f"{value:.12g}")] for name, value in quotients.items()}
-        return pa.table({"channel": ordered["channel"][:1], "campaigns": [campaigns.sum()], **stable})
-
+    is_observed, roas = F.col("resample") == 0, F.col("roas")
+    times = F.when(is_observed, 1)
+    for count, step in enumerate(_POISSON_STEPS):
+        times = times.when(F.col("uniform") <= step, count)
+    quotients = {
+        "roas": sum_where(is_observed, "roas"),
+        "roas_low": F.percentile(F.when(~is_observed, roas), (1 - confidence) / 2),
+        "roas_high": F.percentile(F.when(~is_observed, roas), (1 + confidence) / 2),
+    }
+    # The last digits depend on the order in which Spark happened to add.
+    stable = (F.format_string("%.11e", value).cast("double").alias(name) for name, value in quotients.items())
+    drawn_revenue, drawn_cost = (F.col("times") * F.col(name) for name in ("revenue", "cost"))
     return (
         paid_campaigns(anchor)
-        .groupBy("channel", F.pmod(F.xxhash64("utm_key"), BOOTSTRAP_BUCKETS).alias("bucket"))
-        .agg(F.count("*").alias("campaigns"), F.sum("cost").alias("cost"), F.sum("revenue").alias("revenue"))
+        .select("channel", F.xxhash64("utm_key").alias("seed"), "cost", "revenue")
+        .repartition(shuffle_partitions(anchor.sparkSession), "seed")
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("uniform", F.shiftrightunsigned(F.xxhash64("seed", "resample"), 11) / 2.0**53)
+        .withColumn("times", times)
+        .groupBy("channel", "resample")
+        # A resample that drew no campaign has no quotient, and the percentiles skip it.
+        .agg(F.count("*").alias("campaigns"), ratio(money_sum(drawn_revenue), F.sum(drawn_cost)).alias("roas"))
         .groupBy("channel")
-        .applyInArrow(interval, "channel string, campaigns bigint, roas double, roas_low double, roas_high double")
+        .agg(F.max("campaigns").alias("campaigns"), *stable)
     )
 
 

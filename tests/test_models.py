@@ -9,12 +9,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from leadloom.models.budget import channel_budget_plan, response_curves
+from leadloom.models.brands import brand_recommendations
+from leadloom.models.budget import channel_budget_plan, held_out_errors, response_curves, weekly_channel_results
 from leadloom.models.forecast import daily_lead_forecast
 from leadloom.models.lead_scoring import labelled_leads, score_leads, train_lead_model
 from leadloom.models.lift import run_campaign_incremental_lift
+from leadloom.models.markov import run_markov_channel_attribution
 from leadloom.models.reading import message_read_model
+from leadloom.models.returns import roas_confidence_intervals
 from leadloom.models.segments import TRAITS, customer_segments
+from leadloom.operators.staging import stage
 from leadloom.periods import AS_OF
 from leadloom.plans.cleaning import Dataset, clean_messages
 from leadloom.storage.warehouse import Warehouse
@@ -157,6 +161,30 @@ def test_removal_effects_equal_those_of_the_iterated_chain(result, ask):
         assert row["attributed_conversions"] == pytest.approx(conversions * effect / sum(effects.values()))
 
 
+def test_any_number_of_channels_is_attributed(spark, tmp_path):
+    # Made-up people. Each reads one message on a channel of their own, and every second one then buys.
+    phones, read_at = [f"+999{number:010d}" for number in range(2000)], at("2025-02-01")
+    read = {"sent_at": read_at, "read_at": read_at}
+    log = [read | {"message_id": int(phone), "recipient_phone": phone, "channel": phone} for phone in phones]
+    bought = {"date_of_invoice": "2025-03-01", "invoice_billing_amount": "5"}
+    data_dir = write_tables(tmp_path, message_log=log, invoice_raw=[bought | {"lead_phone": p} for p in phones[::2]])
+    rows = by_key(run_markov_channel_attribution(spark, data_dir), "channel")
+    assert [rows[phone]["removal_effect"] for phone in phones] == pytest.approx([0.001, 0] * 1000)
+    assert [rows[phone]["attributed_conversions"] for phone in phones] == pytest.approx([1, 0] * 1000)
+
+
+def test_every_campaign_is_resampled_by_itself(spark):
+    few = [("k84", 100.0, 20000.0), ("k538", 10000.0, 200.0), *((f"c{n}", 100.0, 180.0 + n) for n in range(38))]
+    many = [(f"m{number}", 1.0, 2.0 * (number % 2)) for number in range(10_000)]
+    rows = [(channel, *campaign) for channel, campaigns in (("email", few), ("rcs", many)) for campaign in campaigns]
+    anchor = spark.createDataFrame(rows, "channel string, utm_key string, cost double, revenue double")
+    intervals = by_key(roas_confidence_intervals(anchor), "channel")
+    assert 0.18 <= intervals["Email"]["roas_low"] <= 0.33 and 11.9 <= intervals["Email"]["roas_high"] <= 21.8
+    # The mean of 10,000 values with a standard deviation of 1 has a standard error of 0.01.
+    assert (intervals["RCS"]["roas_low"], intervals["RCS"]["roas_high"]) == pytest.approx((0.9804, 1.0196), abs=0.0015)
+    assert by_key(roas_confidence_intervals(anchor.repartition(3)), "channel") == intervals
+
+
 @WITH_AMPLE_DATA
 @pytest.mark.parametrize("query", ["roas_confidence_intervals"])
 def test_intervals_agree_with_resampling_single_campaigns(result, ask):
@@ -238,6 +266,29 @@ def test_recommendations_beat_the_most_popular_brands(result, ask, data):
         assert hits > 1.5 * baseline_hits
 
 
+def test_an_account_with_thousands_of_brands_keeps_its_links_and_its_offer(spark, tmp_path):
+    owners = {"WALK-IN": [f"B{number:04d}" for number in range(2000)], "C1": ["B0100"], "C2": ["B1999", "Rare"]}
+    bought = {"date_of_invoice": "2025-01-01", "invoice_billing_amount": "5"}
+    lines = [
+        bought | {"invoice_costomer_number": owner, "invoice_brand_name": brand}
+        for owner, brands in owners.items()
+        for brand in brands
+    ]
+    offers = brand_recommendations(Dataset(spark, write_tables(tmp_path, invoice_raw=lines)).invoices, JUNE)
+    ranked = offers.toPandas().sort_values("brand_rank").groupby("customer").brand.apply(list).to_dict()
+    assert ranked == {"WALK-IN": ["Rare"], "C1": ["B0099", "B0101", "B1999"], "C2": ["B1998", "B0100", "B0000"]}
+
+
+def test_six_year_old_rows_enter_the_forecast_and_the_mix_model(spark, tmp_path):
+    lead = {"lead_id": 1, "lead_created_at": "2019-06-03", "marketing_source": "email"}
+    send = {"channel": "email", "sent_date": date(2019, 6, 3), "spend": "70"}
+    data = Dataset(spark, write_tables(tmp_path, leads_raw=[lead], campaign_raw=[send]))
+    expecting = daily_lead_forecast(data.sends, data.leads, JUNE).where("forecast > 0").collect()
+    assert sorted(row.forecast_date.day for row in expecting) == [2, 9, 16, 23, 30]
+    weeks = by_key(weekly_channel_results(*data.sheets, AS_OF), "weeks_ago")
+    assert len(weeks) == 318 and (weeks[317]["spend"], weeks[317]["lead"]) == (70, 1)
+
+
 @pytest.mark.parametrize("data", ["ample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", ["daily_lead_forecast"])
 def test_forecast_beats_the_weekday_average(result, ask, data):
@@ -264,7 +315,9 @@ def test_forecast_ignores_the_leads_of_its_month(spark, tiny_dir):
     assert_same_rows(with_june, without)
 
 
-def test_lift_credits_a_real_effect_but_not_good_targeting(spark, tmp_path):
+# The campaigns lie 7 weeks back. Later they are the last, the first and a middle week of a year, up to three years ago.
+@pytest.mark.parametrize("weeks_later", [0, 44, 45, 160])
+def test_lift_credits_a_real_effect_but_not_good_targeting(spark, tmp_path, weeks_later):
     # Made-up people. Half of the past buyers buy again whatever happens, and a tenth of the other enquirers.
     groups = [("targeted", True, 100, 50), (None, True, 200, 100)]
     groups += [("persuasive", False, 100, 40), (None, False, 200, 20)]
@@ -280,7 +333,8 @@ def test_lift_credits_a_real_effect_but_not_good_targeting(spark, tmp_path):
             if campaign:
                 sent = {"message_id": number, "utm_campaign_name": campaign, "sent_at": at("2025-05-06")}
                 tables["message_log"].append(sent | {"recipient_phone": phone})
-    lift = by_key(run_campaign_incremental_lift(spark, write_tables(tmp_path, **tables)), "utm_key")
+    as_of = AS_OF + timedelta(weeks=weeks_later)
+    lift = by_key(run_campaign_incremental_lift(spark, write_tables(tmp_path, **tables), as_of), "utm_key")
     targeted, persuasive = lift["targeted"], lift["persuasive"]
     assert (targeted["buyers"], targeted["incremental_buyers"]) == (50, pytest.approx(0))
     assert (persuasive["incremental_buyers"], persuasive["lift"]) == pytest.approx((30, 3))
@@ -289,10 +343,10 @@ def test_lift_credits_a_real_effect_but_not_good_targeting(spark, tmp_path):
 
 @ANY_DATA
 @pytest.mark.parametrize("query", ["campaign_incremental_lift"])
-def test_lift_covers_every_recipient_of_the_last_year(result, ask):
+def test_lift_covers_every_recipient(result, ask):
     recipients = f"""
         select utm_key, count(distinct phone) as recipients from $distinct_messages
-        where utm_key is not null and phone is not null and date '{AS_OF}' - sent_at::date between 0 and 363
+        where utm_key is not null and phone is not null and sent_at::date <= '{AS_OF}'
         group by utm_key
     """
     assert_same_rows(result.select(["utm_key", "recipients"]), ask(recipients))
@@ -301,19 +355,24 @@ def test_lift_covers_every_recipient_of_the_last_year(result, ask):
 
 def test_mix_model_recovers_known_curves_and_funds_the_better_channel(spark):
     weeks, spend = [], np.random.default_rng(3).uniform(200, 1800, 70)
-    for channel, carry_over, ceiling in (("Email", 0.5, 900), ("RCS", 0.1, 200), ("WhatsApp", 0.0, 0)):
-        left = carry_over ** np.arange(8)
-        carried = np.convolve(spend, left / left.sum())[: len(spend)]
+    for channel, carry_over, ceiling in (("Email", 0.8, 900), ("RCS", 0.1, 200), ("WhatsApp", 0.0, 0)):
+        carried = np.convolve(spend, (1 - carry_over) * carry_over ** np.arange(len(spend)))[: len(spend)]
         leads = 20 + ceiling * carried / (carried + 2 * spend.mean())
         figures = {"spend": spend, "lead": leads, "revenue": 10 * leads}
         weeks.append(pd.DataFrame({"channel": channel, "weeks_ago": np.arange(len(spend))[::-1], **figures}))
     plan = by_key(channel_budget_plan(response_curves(spark.createDataFrame(pd.concat(weeks))), AS_OF), "channel")
-    assert (plan["Email"]["carry_over"], plan["RCS"]["carry_over"]) == (0.5, 0.1)
+    assert (plan["Email"]["carry_over"], plan["RCS"]["carry_over"]) == (0.8, 0.1)
+    assert plan["Email"]["r_squared"] == pytest.approx(1)
     assert plan["Email"]["half_saturation_weekly_spend"] == pytest.approx(2 * spend.mean())
     shifts = {channel: row["planned_spend"] / row["current_spend"] for channel, row in plan.items()}
     assert shifts == pytest.approx({"Email": 1.3, "RCS": 1.0, "WhatsApp": 0.7})
 
 
+def test_mix_model_beats_the_mean_on_held_out_weeks(spark, ample_dir):
+    errors = held_out_errors(stage(weekly_channel_results(*Dataset(spark, ample_dir).sheets, AS_OF))).toPandas()
+    assert len(errors) == 4 and errors.error_of_model.sum() < errors.error_of_mean.sum()
+
+
 @ANY_DATA
 @pytest.mark.parametrize("query", ["channel_budget_plan"])
 def test_budget_plan_keeps_the_total_and_loses_no_revenue(result, ask):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.bits import shift_left
 from leadloom.operators.asof import as_of_join
+from leadloom.operators.chains import expected_visits
 from leadloom.operators.components import connected_components
 from leadloom.operators.fuzzy import near_matches
 from leadloom.operators.gram import gram_matrix
@@ -59,6 +60,7 @@ def test_hot_keys_are_found(facts):
 
     assert (hot(), hot(skip_nulls=True)) == ({0, None}, {0})
     assert hot_key_test(facts, ["id"]) is None
+    assert hot_key_test(facts, ["key"]) is hot_key_test(facts, ["key"])
 
 
 def test_lookup_join_spreads_a_hot_key_over_tasks(spark):
@@ -168,3 +170,16 @@ def test_gram_matrix_of_sparse_rows(spark):
     sparse = [(np.flatnonzero(row).tolist(), row[row != 0].tolist()) for row in dense]
     rows = spark.createDataFrame([*sparse, ([], [])], "at array<int>, entries array<double>")
     assert gram_matrix(rows, F.col("at"), F.col("entries"), 6) == pytest.approx(dense.T @ dense)
+
+
+def test_visits_from_eliminating_states_equal_the_inverse(spark):
+    random, states = np.random.default_rng(2), 14
+    moves = random.random((states, states)) * (random.random((states, states)) < 0.12)
+    moves[:, 0] += 0.1
+    moves /= 1.2 * moves.sum(axis=1, keepdims=True)
+    cells = [(str(source), str(target), float(moves[source, target])) for source, target in zip(*moves.nonzero())]
+    visits = expected_visits(spark.createDataFrame(cells, "source string, target string, value double"), core_states=7)
+    found = {(int(source), int(target)): value for source, target, value in visits.collect()}
+    inverse = np.linalg.inv(np.eye(states) - moves)
+    assert found.keys() >= {(state, other) for state in range(states) for other in (0, state)}
+    assert found == pytest.approx({cell: inverse[cell] for cell in found})
