@@ -1,23 +1,25 @@
 """Who the people behind leads and invoices are, and how they buy."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.channels import OTHER_CHANNEL, crm_channel
 from leadloom.functions.dates import month_number, month_of
-from leadloom.functions.measures import or_zero, ratio, sale_key
+from leadloom.functions.measures import money_sum, or_zero, ratio, sale_key
 from leadloom.functions.text import display_name, email_id, phone_id
 from leadloom.operators.asof import as_of_join
 from leadloom.operators.components import connected_components
 from leadloom.operators.reshape import stack
 from leadloom.operators.skew import lookup_join
-from leadloom.operators.staging import with_computed
+from leadloom.operators.staging import stage, with_computed
 from leadloom.plans.activity import purchases
 from leadloom.plans.cleaning import Dataset
 from leadloom.plans.monthly import monthly_sends
 
 # A contact on more leads than this belongs to a front desk or is a placeholder, and says nothing about a person.
 SHARED_CONTACT_LEADS = 100
+# The customer number under which shops invoice anyone without an account.
+WALK_IN = "WALK-IN"
 
 
 def customer_purchases(invoices: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def brand_switch_matrix(invoices: DataFrame) -> DataFrame:
         with_computed(invoices, **pair)
         .where((F.col("asked_brand") != "") & (F.col("bought_brand") != ""))
         .groupBy(*pair)
-        .agg(F.count_distinct(sale_key()).alias("sale"), or_zero(F.sum("invoice_billing_amount")).alias("revenue"))
+        .agg(F.count_distinct(sale_key()).alias("sale"), or_zero(money_sum("invoice_billing_amount")).alias("revenue"))
         .withColumn("sale_share", ratio("sale", F.sum("sale").over(Window.partitionBy("asked_brand"))))
     )
 
@@ -58,31 +60,50 @@ def new_vs_repeat_revenue(invoices: DataFrame) -> DataFrame:
     )
 
 
+def _own_account() -> Column:
+    return F.nullif("invoice_costomer_number", F.lit(WALK_IN))
+
+
+def _purchases_by_person(invoices: DataFrame) -> DataFrame:
+    """Dated purchases with a `customer`: an account of their own, or else a phone of their own, or else null."""
+    lines = with_computed(invoices, phone=phone_id("lead_phone"), invoice_date=F.col("invoice_date"))
+    holders = lines.groupBy("phone").agg(F.count_distinct("lead_number").alias("holders"))
+    shared = stage(holders.where(F.col("holders") > SHARED_CONTACT_LEADS))
+    own_phone = F.when(F.col("holders").isNull(), F.col("phone").cast("string"))
+    bought = lookup_join(purchases(lines).dropna(subset="invoice_date"), shared, ["phone"], "left", keys_like=lines)
+    return bought.withColumn("customer", F.coalesce(F.concat(F.lit("account "), _own_account()), own_phone))
+
+
 def customer_lifetime_value(sends: DataFrame, invoices: DataFrame) -> DataFrame:
     """What the customers won in one month through one channel have spent per head so far, and what each cost.
 
     There is a row for every month in which any of them bought. The cost is the channel's spend in the first month.
+    Buyers on the walk-in account are told apart by their phones. Purchases that name nobody can't be followed, so they
+    get one row per month and channel that isn't `identified` and has only revenue.
     """
-    cohort = ["cohort_month", "channel"]
-    purchase = F.struct("invoice_date", F.coalesce(crm_channel(), F.lit(OTHER_CHANNEL)).alias("channel"))
+    cohort, identified = ["cohort_month", "channel", "identified"], F.col("identified")
+    channel = F.coalesce(crm_channel(), F.lit(OTHER_CHANNEL))
+    anonymous = F.when(F.col("customer").isNull(), F.struct(month_of("invoice_date"), channel)).alias("anonymous")
+    purchase = F.struct("invoice_date", channel.alias("channel"))
     months = (
-        customer_purchases(invoices)
-        .groupBy("customer", month_number("invoice_date").alias("month"))
+        _purchases_by_person(invoices)
+        .groupBy("customer", anonymous, month_number("invoice_date").alias("month"))
         .agg(F.sum("amount").alias("amount"), F.min(purchase).alias("first_of_month"))
-        .withColumn("first", F.min("first_of_month").over(Window.partitionBy("customer")))
+        .withColumn("first", F.min("first_of_month").over(Window.partitionBy("customer", "anonymous")))
         .groupBy(
             month_of("first.invoice_date").alias("cohort_month"),
             "first.channel",
+            F.col("customer").isNotNull().alias("identified"),
             (F.col("month") - month_number("first.invoice_date")).alias("months_since"),
         )
-        .agg(F.count("*").alias("active_customers"), F.sum("amount").alias("revenue"))
+        .agg(F.nullifzero(F.count("customer")).alias("active_customers"), F.sum("amount").alias("revenue"))
     )
     so_far = Window.partitionBy(*cohort).orderBy("months_since")
     customers = F.first("active_customers").over(so_far)
     spend = monthly_sends(sends).withColumnRenamed("month", "cohort_month")
-    return months.join(spend, cohort, "left").select(
+    return months.join(spend, ["cohort_month", "channel"], "left").select(
         *cohort,
-        "months_since",
+        F.when(identified, F.col("months_since")).alias("months_since"),
         customers.alias("customers"),
         "active_customers",
         "revenue",
@@ -92,23 +113,29 @@ def customer_lifetime_value(sends: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def returns_by_sale_month(invoices: DataFrame) -> DataFrame:
-    """Refunds set against the month of the sale that they undo: the customer's latest earlier one of that model.
+    """Refunds set against the month of the sale that they undo, where the dashboards book them when they are paid.
 
-    The dashboards book a refund when it is paid. Refunds for which no sale is found have a null `sale_month`.
+    That is the sale whose invoice number and model the refund quotes. Failing that, it is the customer's latest
+    earlier one of that model, unless the account is the shared one. Refunds for which no sale is found, and undated
+    sales, have a null `sale_month`.
     """
-    item = ["invoice_costomer_number", "invoice_model_number"]
-    lines = with_computed(invoices, day=F.col("invoice_date"), amount=F.col("invoice_billing_amount"))
-    dated = lines.select(*item, "day", "amount", "invoice_brand_name").where(F.col("day").isNotNull())
-    amount = F.col("amount")
-    sold = dated.where(amount > 0).withColumnRenamed("day", "sold_on")
-    returned = as_of_join(dated.where(amount < 0), sold, item, "day", "sold_on", "left")
+    amount, model = F.col("amount"), F.coalesce("invoice_model_number", F.lit("NA")).alias("model")
+    lines = with_computed(invoices, day=F.col("invoice_date"), amount=F.col("invoice_billing_amount")).select(
+        sale_key().alias("sale_key"), _own_account().alias("account"), model, "day", amount, "invoice_brand_name"
+    )
+    sold, refunds = lines.where(amount > 0).withColumnRenamed("day", "sold_on"), stage(lines.where(amount < 0))
+    quoted = lookup_join(sold, refunds.select("sale_key").distinct(), ["sale_key"], "left_semi", keys_like=lines)
+    quoted = quoted.groupBy("sale_key").agg(F.struct(F.min("sold_on").alias("sold_on")).alias("quoted"))
+    latest = as_of_join(refunds, sold, ["account", "model"], "day", "sold_on", "left")
+    undone = F.when(F.col("quoted").isNotNull(), F.col("quoted.sold_on")).otherwise(F.col("sold_on"))
+    returned = lookup_join(latest, quoted, ["sale_key"], "left", keys_like=refunds).withColumn("sold_on", undone)
     return (
-        stack([sold, returned])
+        stack([sold, returned.drop("quoted")])
         .groupBy(month_of("sold_on").alias("sale_month"), display_name("invoice_brand_name").alias("brand"))
         .agg(
             F.sum(F.greatest(amount, F.lit(0))).alias("gross_revenue"),
             F.sum(F.greatest(-amount, F.lit(0))).alias("refunded"),
-            F.sum(amount).alias("net_revenue"),
+            money_sum(amount).alias("net_revenue"),
             F.count_if(amount < 0).alias("return_lines"),
             F.avg(F.datediff("day", "sold_on")).alias("mean_days_to_return"),
         )

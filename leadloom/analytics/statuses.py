@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadloom.functions.dates import MICROS_PER_HOUR, utc_date
+from leadloom.functions.dates import MICROS_PER_HOUR, SECONDS_PER_DAY, utc_date
+from leadloom.functions.measures import or_zero, sum_where
 from leadloom.functions.text import normalize
+from leadloom.operators.reshape import every_day_until, stack
+from leadloom.operators.staging import stage
 from leadloom.operators.timeline import Timeline
-from leadloom.plans.cleaning import is_deletion
+from leadloom.plans.cleaning import Dataset, is_deletion
 from leadloom.sources.tables import read_table
 from leadloom.storage.warehouse import Warehouse
 
 DELETED = "(deleted)"
+_FIRST_ID = -(2**63)
+_FLOWS = ("entered", "exited")
 
 
 def _timeline(changes: DataFrame) -> Timeline:
@@ -57,21 +62,52 @@ def lead_status_transitions(changes: DataFrame) -> DataFrame:
     )
 
 
-def daily_lead_backlog(changes: DataFrame) -> DataFrame:
-    """The leads in each status at the end of every UTC day on which any entered or left it.
+def _edits_with_sheet(leads: DataFrame, changes: DataFrame) -> DataFrame:
+    """The change feed, with the lead sheet as further edits that go before the feed's own at the same instant.
 
-    Periods aren't laid out day by day: the stock is the running sum of arrivals less departures.
+    A lead on the sheet starts on the day it was made, or with its first record if that is earlier. It starts as open,
+    unless a row without an edit time gives its status. One with no date at all has a single edit, without a time.
     """
+    feed = changes.select("lead_id", "changed_at", "change_id", "change_type", "lead_status")
+    created_at = F.timestamp_seconds(F.unix_date(F.min("lead_date")).cast("bigint") * SECONDS_PER_DAY)
+    rows = leads.where(F.col("lead_id").isNotNull()).groupBy("lead_id", F.col("lead_updated_at").alias("changed_at"))
+    sheet = rows.agg(F.max("lead_status").alias("lead_status"), created_at.alias("created_at"))
+    sheet = stage(sheet.withColumns({"change_id": F.lit(_FIRST_ID + 1), "on_sheet": F.lit(True)}))
+    is_untimed = F.col("changed_at").isNull()
+    first_status = F.when(F.max(is_untimed), F.max(F.when(is_untimed, F.col("lead_status")))).otherwise("open")
+    openings = (
+        stack([sheet, feed])
+        .groupBy("lead_id")
+        .agg(
+            F.min(F.least("created_at", "changed_at")).alias("changed_at"),
+            F.lit(_FIRST_ID).alias("change_id"),
+            first_status.alias("lead_status"),
+            F.max("on_sheet").alias("on_sheet"),
+        )
+        .where("on_sheet")
+    )
+    return stack([feed, openings, sheet.where(~is_untimed)]).select(*feed.columns).fillna("update", "change_type")
+
+
+def daily_lead_backlog(leads: DataFrame, changes: DataFrame) -> DataFrame:
+    """The leads in each status at the end of every UTC day, from the status's first day to the last move of any lead.
+
+    The last day equals the current leads that the sheet and the feed merge to. Leads without any date count from the
+    very first day. Periods aren't laid out day by day: the stock is the running sum of arrivals less departures.
+    """
+    edits = stage(_edits_with_sheet(leads, changes))
     sides = F.posexplode(F.array("state", "state_before")).alias("side", "of")
+    moves = _turns(edits, _timeline(edits)).select(utc_date("changed_at").alias("day"), sides)
+    moves = stage(moves.groupBy("day", "side", "of.deleted", "of.status").count())
+    first_day, last_day = (moves.agg(bound("day")).scalar() for bound in (F.min, F.max))
     stock = F.sum(F.col("entered") - F.col("exited")).over(Window.partitionBy("status").orderBy("day"))
-    return (
-        _turns(changes, _timeline(changes))
-        .select(utc_date("changed_at").alias("day"), sides)
-        .where(~F.col("of.deleted"))
-        .groupBy("day", "of.status")
-        .agg(F.count_if(F.col("side") == 0).alias("entered"), F.count_if(F.col("side") == 1).alias("exited"))
-        .withColumn("leads", stock)
+    days = (
+        moves.withColumn("day", F.coalesce("day", first_day))
+        .where(~F.col("deleted"))
+        .groupBy("day", "status")
+        .agg(*(or_zero(sum_where(F.col("side") == side, "count")).alias(name) for side, name in enumerate(_FLOWS)))
     )
+    return every_day_until(days.withColumn("leads", stock), ["status"], last_day, zeroed=_FLOWS)
 
 
 def run_lead_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,4 +123,5 @@ def run_lead_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_daily_lead_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how many leads wait in each status, day by day."""
-    return daily_lead_backlog(read_table(spark, data_dir, "lead_changes"))
+    data = Dataset(spark, data_dir)
+    return daily_lead_backlog(data.leads, data.raw("lead_changes"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.functions.measures import or_zero, ratio
+from leadloom.functions.measures import money_sum, or_zero, ratio
 from leadloom.functions.text import normalize
 from leadloom.operators.fuzzy import near_matches
 from leadloom.operators.reshape import stack, top_rows
@@ -14,6 +14,7 @@ from leadloom.plans.activity import all_activity
 from leadloom.plans.cleaning import Dataset
 
 _CAMPAIGN_IN_LINK = "[?&]utm_campaign=([^&#]*)"
+_CHARACTERS_PER_SLIP = 6
 
 
 def unattributed_keys(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -46,8 +47,14 @@ def link_matches(strays: DataFrame, sends: DataFrame) -> DataFrame:
 
 
 def key_repairs(strays: DataFrame, sends: DataFrame) -> DataFrame:
-    """The `suggested_key` of each stray key that leaves no doubt: a link, or a slip with one nearest campaign."""
-    slips = typo_matches(strays.where(~F.col("utm_key").rlike(_CAMPAIGN_IN_LINK)), sends).where("candidates = 1")
+    """The `suggested_key` of each stray key that leaves no doubt: a link, or a slip with one nearest campaign.
+
+    Two edits turn one short word into another, so a slip may have only one edit per `_CHARACTERS_PER_SLIP`. A key with
+    other numbers, such as another year, names another campaign however close it is.
+    """
+    nearest = typo_matches(strays.where(~F.col("utm_key").rlike(_CAMPAIGN_IN_LINK)), sends).where("candidates = 1")
+    typed, meant = (F.regexp_extract_all(key, F.lit("[0-9]+"), 0) for key in ("utm_key", "suggested_key"))
+    slips = nearest.where((F.col("distance") * _CHARACTERS_PER_SLIP <= F.length("suggested_key")) & (typed == meant))
     return stack([link_matches(strays, sends), slips]).select("utm_key", "suggested_key")
 
 
@@ -63,7 +70,7 @@ def repaired_campaign_results(sends: DataFrame, leads: DataFrame, invoices: Data
         leads_where={"own_leads": ~moved},
         also={"gains": (F.max, moved), "moved_revenue": (F.sum, F.when(moved, F.col("amount")))},
     )
-    costs = sends.groupBy("utm_key").agg(F.sum("cost").alias("cost"))
+    costs = sends.groupBy("utm_key").agg(money_sum("cost").alias("cost"))
     revenue, recovered = or_zero("revenue"), or_zero("moved_revenue")
     return costs.join(results.where("gains"), "utm_key").select(
         "utm_key",

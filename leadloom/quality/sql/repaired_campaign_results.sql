@@ -2,7 +2,8 @@ with repairs as (
     select utm_key, suggested_key from $pasted_link_matches
     union all
     select utm_key, suggested_key from $utm_typo_matches
-    where candidates = 1 and not regexp_matches(utm_key, '[?&]utm_campaign=')
+    where candidates = 1 and not regexp_matches(utm_key, '[?&]utm_campaign=') and distance * 6 <= length(suggested_key)
+        and regexp_extract_all(utm_key, '[0-9]+') = regexp_extract_all(suggested_key, '[0-9]+')
 ),
 repaired as (
     select coalesce(suggested_key, utm_key) as utm_key, count(distinct lead_id) as lead,
