@@ -3,19 +3,22 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.catalog import named_queries
 from leadloom.jobs.full_refresh import full_refresh
+from leadloom.jobs.publishing import in_display_order, publish_dashboards, show_dashboard
 from leadloom.jobs.refresh import attach_dashboards
+from leadloom.periods import today
 from leadloom.session import build_session
 from leadloom.sources.csv_folder import SPREADSHEET_CSV
 from leadloom.storage.warehouse import Warehouse
 
-_READERS = {str: str, str | None: str, date: date.fromisoformat, int: int}
+_READERS = {str: str, date: date.fromisoformat, int: int, float: float}
+_READERS |= {kind | None: read for kind, read in _READERS.items()}
 _HELP = {"data_dir": "the folder with the input tables", "output_dir": "the warehouse folder for stored tables"}
 
 
@@ -25,6 +28,12 @@ def _sql(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def _superseded_folders(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """List the folders that a stored table no longer uses, for your retention policy to remove."""
+    folders = Warehouse(spark, output_dir).table(table).superseded_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if read := _READERS.get(parameter.annotation):
@@ -32,31 +41,36 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
                 command.add_argument(name, type=read, help=_HELP.get(name))
             else:
                 about = _HELP.get(name, "default: %(default)s")
-                command.add_argument(f"--{name.replace('_', '-')}", type=read, default=parameter.default, help=about)
+                # A scheduled run should move with the calendar; from Python, the default date is fixed.
+                default = today() if name == "as_of" else parameter.default
+                command.add_argument(f"--{name.replace('_', '-')}", type=read, default=default, help=about)
     command.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     command.add_argument("--export", metavar="FOLDER", help="write the whole result to a new folder")
     command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="the format of the export")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="the rows to print without --export")
-    command.set_defaults(job=job)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="leadloom", description="Campaign attribution jobs and reports on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in sorted({"full_refresh": full_refresh, "sql": _sql, **named_queries()}.items()):
+def run_command(
+    parser: argparse.ArgumentParser, jobs: Mapping[str, Callable[..., DataFrame]], arguments: Sequence[str] | None
+) -> None:
+    """Offer each job as a subcommand, run the one that the arguments name, and show or export its result."""
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, job in sorted(jobs.items()):
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=purpose), job)
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, master, export, file_format, show = map(options.pop, ("job", "master", "export", "format", "show"))
+    options = vars(parser.parse_args(arguments))
+    name, master, export, file_format, show = map(options.pop, ("command", "master", "export", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("leadloom").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
+    result = jobs[name](build_session(master), **options)
     if export:
         result.write.save(export, file_format, **(SPREADSHEET_CSV if file_format == "csv" else {}))
     else:
-        result.show(show, truncate=40)
+        in_display_order(name, result).show(show, truncate=40 if len(result.columns) > 1 else False)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="leadloom", description="Campaign attribution jobs and reports on Spark.")
+    upkeep = (full_refresh, publish_dashboards, show_dashboard, _sql, _superseded_folders)
+    run_command(parser, {job.__name__.lstrip("_"): job for job in upkeep} | named_queries(), arguments)

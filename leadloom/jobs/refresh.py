@@ -17,8 +17,9 @@ from leadloom.operators.reshape import stack
 from leadloom.periods import AS_OF
 from leadloom.plans import campaign, cleaning, conversion, monthly
 from leadloom.session import side_by_side
+from leadloom.sources.csv_folder import rejected_csv_rows
 from leadloom.sources.sheets import accepted_rows, rejected_lines
-from leadloom.sources.tables import RAW_TABLES, read_table
+from leadloom.sources.tables import RAW_TABLES, csv_folder_of, read_table
 from leadloom.storage.warehouse import Warehouse
 
 _SHEETS = _SENDS, _LEADS, _INVOICES = ("clean_campaigns", "clean_leads", "clean_invoices")
@@ -50,6 +51,11 @@ MAPPING = Step("invoice_campaign_map", campaign.invoice_campaign_map, (_SENDS, _
 ANCHOR = Step("campaign_anchor", campaign.campaign_anchor, _SHEETS)
 CAMPAIGN_FUNNEL = Step("campaign_funnel_long", campaign.campaign_funnel_long, (ANCHOR.name,), "value", "view")
 MONTHLY_FUNNEL = Step("monthly_funnel_long", monthly.monthly_funnel_long, ("monthly_channel_kpi",), "value", "view")
+# Each view's SQL, after the table that it reads.
+FUNNEL_VIEWS = {
+    CAMPAIGN_FUNNEL.name: (*CAMPAIGN_FUNNEL.inputs, campaign.FUNNEL_SQL),
+    MONTHLY_FUNNEL.name: (*MONTHLY_FUNNEL.inputs, monthly.FUNNEL_SQL),
+}
 _ANCHORED = (ANCHOR.name, _LEADS, _INVOICES)
 CAMPAIGN_REPORTS = (
     Step("campaign_aging", campaign.campaign_aging, _ANCHORED),
@@ -90,9 +96,12 @@ class Refresh:
     def of_folder(
         cls, spark: SparkSession, data_dir: str, output_dir: str | None, audit: Audit | None = None
     ) -> "Refresh":
-        """A refresh that starts from the three raw tables of a data folder."""
-        raw = {name: read_table(spark, data_dir, name) for name in RAW_TABLES.values()}
-        return cls(Warehouse(spark, output_dir), raw, audit)
+        """A refresh that starts from the three raw tables of a data folder. Unreadable CSV rows are set aside."""
+        warehouse = Warehouse(spark, output_dir)
+        for tab, name in RAW_TABLES.items():
+            if folder := csv_folder_of(spark, data_dir, name):
+                warehouse.store(f"{tab}_csv_rejects", rejected_csv_rows(spark, folder, tab))
+        return cls(warehouse, {name: read_table(spark, data_dir, name) for name in RAW_TABLES.values()}, audit)
 
     def build(self, step: Step) -> None:
         """Replace one table or view. Its inputs must have been given or built."""

@@ -1,8 +1,10 @@
 """Folders of CSV files saved from a spreadsheet tab."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadloom.sources.schemas import TABS
+from leadloom.sources.tab_cells import readable_rows, unreadable_rows
 
 # The dialect that spreadsheets write: quotes are doubled, and backslashes and padding are ordinary text.
 SPREADSHEET_CSV = {
@@ -22,7 +24,19 @@ def read_csv_folder(spark: SparkSession, folder: str, tab: str) -> DataFrame:
     """Read every file in a folder as the tab "leads", "sends" or "invoices".
 
     Each file's header is skipped whatever it says, cells are taken by position, and those beyond the tab's last
-    column are ignored. Empty cells, and typed cells that can't be read, are null. Cells may span lines, so a file
-    is read by one task and the parallelism comes from the number of files.
+    column are ignored. Empty cells are null. A row with an unreadable id, count or date is left to
+    `rejected_csv_rows`. Cells may span lines, so each file is read by one task.
     """
-    return spark.read.schema(TABS[tab]).options(**SPREADSHEET_CSV, multiLine=True, mode="PERMISSIVE").csv(folder)
+    return readable_rows(_as_text(spark, folder, tab), tab)
+
+
+def rejected_csv_rows(spark: SparkSession, folder: str, tab: str) -> DataFrame:
+    """The rows that `read_csv_folder` leaves out, as text, with their `file` and a `reason`."""
+    return unreadable_rows(_as_text(spark, folder, tab), tab)
+
+
+def _as_text(spark: SparkSession, folder: str, tab: str) -> DataFrame:
+    names = TABS[tab].fieldNames()
+    reader = spark.read.schema(", ".join(f"{name} string" for name in names))
+    texts = reader.options(**SPREADSHEET_CSV, multiLine=True, mode="PERMISSIVE").csv(folder)
+    return texts.select("*", F.col("_metadata.file_name").alias("file"), F.array(*names).alias("cells"))

@@ -8,13 +8,11 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, TimestampType
 
-from leadloom.functions.cells import strict_date, strict_integer, strict_timestamp
-from leadloom.functions.reuse import reusable
 from leadloom.operators.staging import with_computed
 from leadloom.session import side_by_side
 from leadloom.sources.schemas import TABS
+from leadloom.sources.tab_cells import readable_rows, rejection, unreadable_rows
 from leadloom.sources.tables import read_table
 from leadloom.storage.warehouse import Warehouse
 
@@ -23,7 +21,6 @@ LINE_KEY = ("export_id", "line_no")
 # Possessive quantifiers never backtrack, so a line of any length takes linear time and no stack.
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
-_READERS = {LongType(): strict_integer, DateType(): strict_date, TimestampType(): strict_timestamp}
 
 
 def split_record(line: Column) -> Column:
@@ -45,36 +42,14 @@ def _data_lines(lines: DataFrame, tab: str) -> DataFrame:
     return _with_cells(lines.where((F.col("tab_name") == tab) & (F.col("line_no") > 1)))
 
 
-def _cell_text(position: int) -> Column:
-    return F.get("cells", position)
-
-
-def _cell_value(position: int, column: StructField) -> Column:
-    read = _READERS.get(column.dataType)
-    return read(_cell_text(position)) if read else _cell_text(position)
-
-
-@reusable
-def _rejection(tab: str) -> Column:
-    """Why a line can't be loaded, or null."""
-    reason = F.when(F.col("cells").isNull(), "unclosed or stray quote")
-    for position, column in enumerate(TABS[tab]):
-        if column.dataType in _READERS:
-            unreadable = _cell_text(position).isNotNull() & _cell_value(position, column).isNull()
-            reason = reason.when(unreadable, f"unreadable {column.name}")
-    return reason
-
-
 def accepted_rows(lines: DataFrame, tab: str, keep: tuple[str, ...] = LINE_KEY) -> DataFrame:
     """A tab's readable lines in its declared columns, after the line columns named in `keep`. Works on streams."""
-    values = (_cell_value(position, column).alias(column.name) for position, column in enumerate(TABS[tab]))
-    return _data_lines(lines, tab).where(_rejection(tab).isNull()).select(*keep, *values)
+    return readable_rows(_data_lines(lines, tab), tab, *keep)
 
 
 def rejected_lines(lines: DataFrame, tab: str) -> DataFrame:
     """A tab's unreadable lines as they came, with a `reason`. Works on streams."""
-    checked = _data_lines(lines, tab).select(*lines.columns, _rejection(tab).alias("reason"))
-    return checked.where(F.col("reason").isNotNull())
+    return unreadable_rows(_data_lines(lines, tab), tab)
 
 
 def ingest_tab(lines: DataFrame, tab: str, warehouse: Warehouse) -> DataFrame:
@@ -112,7 +87,7 @@ def _line_finding(tab: str) -> Column:
     expected = F.split(F.lit(re.sub("[^a-z ]", "", " ".join(names))), " ")
     return F.struct(
         ((F.col("line_no") == 1) & (titles == expected)).alias("good_header"),
-        _rejection(tab).isNotNull().alias("rejected"),
+        rejection(tab).isNotNull().alias("rejected"),
         (F.array_join(in_range, "") == "").alias("blank"),
         (F.array_join(beyond, "") != "").alias("wide"),
     )

@@ -1,22 +1,34 @@
 """The input tables of a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.sources.csv_folder import read_csv_folder
+from leadloom.sources.csv_folder import read_csv_folder, rejected_csv_rows
 from leadloom.sources.schemas import TABLES
 from leadloom.storage.folders import Folder
 
+_log = logging.getLogger(__name__)
+
 # The raw table that each spreadsheet tab stands for.
 RAW_TABLES = {"leads": "leads_raw", "sends": "campaign_raw", "invoices": "invoice_raw"}
 _TABS = {name: tab for tab, name in RAW_TABLES.items()}
 
 
+def csv_folder_of(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where a spreadsheet tab lies as it was exported, if the data folder has it as `<name>.csv` only."""
+    folder = Folder(spark, str(data_dir))
+    is_csv = name in _TABS and not folder.holds(f"{name}.parquet") and folder.holds(f"{name}.csv")
+    return (folder / f"{name}.csv").path if is_csv else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder of files, with its declared schema.
 
-    A spreadsheet tab may instead lie there as it was exported, in `<name>.csv`.
+    A spreadsheet tab may instead lie there in `<name>.csv`. Its unreadable rows are left out with a warning.
     """
-    folder = Folder(spark, str(data_dir))
-    if name in _TABS and not folder.holds(f"{name}.parquet") and folder.holds(f"{name}.csv"):
-        return read_csv_folder(spark, (folder / f"{name}.csv").path, _TABS[name])
-    return spark.read.schema(TABLES[name]).parquet((folder / f"{name}.parquet").path)
+    if folder := csv_folder_of(spark, data_dir, name):
+        if reject := rejected_csv_rows(spark, folder, _TABS[name]).first():
+            _log.warning("Leaving out rows of %s (%s in %s); a refresh stores them", name, reject.reason, reject.file)
+        return read_csv_folder(spark, folder, _TABS[name])
+    return spark.read.schema(TABLES[name]).parquet((Folder(spark, str(data_dir)) / f"{name}.parquet").path)

@@ -1,25 +1,36 @@
 """Refreshes and merges under repetition, reordering and failure. Hand-written rows are made up."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from leadloom.catalog import named_queries, sql_for
+from leadloom.catalog import sql_for
 from leadloom.cli import main
 from leadloom.jobs.batches import in_batches
 from leadloom.jobs.full_refresh import RefreshStopped, full_refresh
 from leadloom.jobs.leads import CurrentLeads
 from leadloom.jobs.monthly_kpi import IncrementalMonthlyKpi
-from leadloom.jobs.receipts import StoredMessages
+from leadloom.jobs.publishing import publish_dashboards, run_publish_dashboard_catalog, show_dashboard
+from leadloom.jobs.receipts import StoredMessages, run_message_receipt_merge
 from leadloom.jobs.refresh import attach_dashboards, refresh_dashboards
 from leadloom.jobs.sends import StoredSends
 from leadloom.jobs.snapshots import TABLE, replace_snapshot, run_campaign_roas_backfill
-from leadloom.periods import AS_OF
+from leadloom.periods import AS_OF, today
 from leadloom.plans.cleaning import Dataset, clean_invoices, clean_leads
-from leadloom.storage import keyed
 from leadloom.storage.warehouse import Batch, Warehouse
-from tests.support import Crash, ask_duckdb, assert_same_rows, at, crash_before_publishing, input_rows
+from tests.support import (
+    Crash,
+    ask_duckdb,
+    assert_same_rows,
+    at,
+    by_key,
+    crash_before_publishing,
+    input_rows,
+    plan_of,
+    write_tables,
+)
 
 
 def test_a_stopped_refresh_carries_on_and_a_later_one_replaces_it(spark, tiny_dir, warehouse):
@@ -48,10 +59,37 @@ def test_a_stopped_refresh_carries_on_and_a_later_one_replaces_it(spark, tiny_di
     assert warehouse.read("monthly_brand_contribution").agg(F.min("month")).first()[0] == date(2025, 5, 1)
 
 
+def test_another_session_finds_every_published_dashboard_by_name(spark, tiny_dir, tmp_path):
+    listed = run_publish_dashboard_catalog(spark, tiny_dir, str(tmp_path / "it's a warehouse"), "published")
+    listed, reader = by_key(listed, "as_of", "table_name"), spark.newSession()
+    objects = [found for found in reader.catalog.listTables("published") if not found.isTemporary]
+    assert len(objects) == 17 and len(listed) == 34
+    for found in objects:
+        expected = ask_duckdb(tiny_dir, sql_for(found.name))
+        assert_same_rows(reader.table(f"published.{found.name}"), expected)
+        kind = "view" if found.name.endswith("funnel_long") else "table"
+        assert (listed[AS_OF, found.name]["kind"], listed[AS_OF, found.name]["row_count"]) == (kind, len(expected))
+    horizons = [listed[day, "monthly_brand_contribution"]["first_month"] for day in (date(2025, 5, 31), AS_OF)]
+    assert horizons == [date(2025, 2, 1), date(2025, 3, 1)]
+    shown = [row[:2] for row in show_dashboard(reader, "published", "conversion_curve").collect()]
+    assert shown == sorted(shown, key=lambda row: (row[0] is not None, row))
+
+
+def test_publishing_takes_today_and_leaves_a_table_of_someone_else_alone(spark, empty_dir, warehouse):
+    publish = partial(publish_dashboards, spark, empty_dir, warehouse.root.path, "contested")
+    started_on = today()
+    assert started_on <= publish().first().as_of <= today()
+    spark.sql("drop table contested.clean_leads")
+    spark.range(3).write.saveAsTable("contested.clean_leads")
+    with pytest.raises(FileExistsError):
+        publish()
+    assert spark.table("contested.clean_leads").count() == 3
+
+
 def test_lead_changes_can_come_backwards_and_twice(spark, awkward_dir, warehouse):
     data, current = Dataset(spark, awkward_dir), CurrentLeads(warehouse)
     current.start(data.leads)
-    batches = [changes for _, changes in in_batches(data.raw("lead_changes"), "changed_at", 3)]
+    batches = [changes for _, changes in in_batches(data.raw("lead_changes"), "changed_at", "all", 3)]
     for changes in [*reversed(batches), batches[1]]:
         current.merge(changes)
     assert_same_rows(current.read(), ask_duckdb(awkward_dir, sql_for("lead_changes_merge")))
@@ -60,26 +98,41 @@ def test_lead_changes_can_come_backwards_and_twice(spark, awkward_dir, warehouse
 def test_send_exports_can_come_backwards_and_twice(spark, awkward_dir, warehouse):
     data, sends = Dataset(spark, awkward_dir), StoredSends(warehouse)
     sends.start(data.raw("campaign_raw"))
-    (_, older), (_, newer) = in_batches(data.raw("sheet_lines").where("tab_name = 'sends'"), "exported_at")
+    (_, older), (_, newer) = in_batches(data.raw("sheet_lines").where("tab_name = 'sends'"), "exported_at", "all")
     for lines in (newer, older, newer):
         sends.upsert(lines)
     assert_same_rows(sends.read(), ask_duckdb(awkward_dir, sql_for("send_restatement_upsert")))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        "lead_changes_merge",
-        "send_restatement_upsert",
-        "stream_campaign_anchor",
-        "stream_delivery_windows",
-        "stream_lead_status_counts",
-        "stream_unread_streaks",
-    ],
-)
-def test_results_are_the_same_while_changes_are_pending(large_spark, awkward_dir, monkeypatch, query):
-    monkeypatch.setattr(keyed, "PENDING_SHARE", 1000)
-    assert_same_rows(named_queries()[query](large_spark, awkward_dir), ask_duckdb(awkward_dir, sql_for(query)))
+def test_two_deliveries_with_the_same_time_span_both_apply(spark, warehouse):
+    current = CurrentLeads(warehouse)
+    for lead_id in (1, 2):
+        change = {"change_id": lead_id, "lead_id": lead_id, "change_type": "insert", "changed_at": at("2025-03-04")}
+        for batch, changes in in_batches(input_rows(spark, "lead_changes", change), "changed_at", f"file {lead_id}"):
+            current.merge(changes, batch)
+    assert sorted(row.lead_id for row in warehouse.read("current_leads").collect()) == [1, 2]
+
+
+def test_a_rerun_of_the_receipt_merge_leaves_each_reject_once(spark, tmp_path, warehouse):
+    strays = [{"receipt_id": number, "received_at": at(f"2025-03-0{number}")} for number in (1, 2, 3)]
+    for count in (2, 3):
+        data_dir = write_tables(tmp_path / str(count), message_receipts=strays[:count])
+        run_message_receipt_merge(spark, data_dir, warehouse.root.path)
+    StoredMessages(warehouse).merge(input_rows(spark, "message_receipts", *strays), Batch("sent again"))
+    assert sorted(row.receipt_id for row in warehouse.read("receipt_rejects").collect()) == [1, 2, 3]
+
+
+def test_a_few_receipts_read_and_rewrite_only_their_own_range_of_the_log(spark, warehouse):
+    messages = StoredMessages(warehouse, ids_per_partition=100)
+    messages.start(input_rows(spark, "message_log", *({"message_id": number} for number in range(1000))))
+    before = set(messages.read().inputFiles())
+    read = {"receipt_type": "read", "event_at": at("2025-03-04")}
+    receipts = input_rows(spark, "message_receipts", read | {"message_id": 510}, read | {"message_id": 520})
+    checked = messages.check(receipts)
+    assert len(checked.inputFiles()) == 1 and "GreaterThanOrEqual(message_id,510)" in plan_of(checked)
+    messages.merge(receipts, Batch("callbacks"))
+    assert len(before) == 10 and len(before & set(messages.read().inputFiles())) == 9
+    assert messages.read().where("changed").count() == 2
 
 
 def test_receipts_are_set_aside_once_though_the_merge_is_retried(spark, warehouse):

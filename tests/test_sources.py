@@ -6,10 +6,11 @@ from datetime import date
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from leadloom.jobs.refresh import Refresh
 from leadloom.sources.csv_folder import read_csv_folder
 from leadloom.sources.sheets import ingest_tab, split_record
 from leadloom.sources.tables import read_table
-from tests.support import ask_duckdb, assert_same_rows, input_rows
+from tests.support import ask_duckdb, assert_same_rows, input_rows, write_tables
 
 
 def test_records_are_split_by_the_csv_grammar(spark):
@@ -49,7 +50,12 @@ def test_csv_files_come_back_cell_for_cell(spark, awkward_dir, tmp_path):
     assert_same_rows(read_csv_folder(spark, str(tmp_path), "invoices"), expected)
 
 
-def test_a_tab_can_lie_in_the_data_folder_as_csv(spark, tmp_path):
-    (tmp_path / "campaign_raw.csv").write_bytes(b'Send Code\r\nS1,,,,,,,2025-03-04,12\r\nS2,,,,,,,soon,"1,200"\r\n')
+def test_a_tab_can_lie_in_the_data_folder_as_csv_and_its_bad_rows_are_set_aside(spark, tmp_path, warehouse, caplog):
+    write_tables(tmp_path)
+    (tmp_path / "campaign_raw.parquet").unlink()
+    (tmp_path / "campaign_raw.csv").write_bytes(b'Send Code\r\nS1,,,,,,,2025-03-04,12\r\nS2,,,,,,,,"1,200"\r\n')
     sends = read_table(spark, str(tmp_path), "campaign_raw").select("send_code", "sent_date", "sent")
-    assert sends.collect() == [("S1", date(2025, 3, 4), 12), ("S2", None, None)]
+    assert sends.collect() == [("S1", date(2025, 3, 4), 12)] and "unreadable sent" in caplog.text
+    Refresh.of_folder(spark, str(tmp_path), warehouse.root.path)
+    rejects = warehouse.read("sends_csv_rejects").select("send_code", "sent", "file", "reason")
+    assert rejects.collect() == [("S2", "1,200", "campaign_raw.csv", "unreadable sent")]
