@@ -1,12 +1,17 @@
 """Ways to keep Spark from computing the same thing twice."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.storage.folders import scratch_folder, temporary_folder
+from leadloom.storage.folders import Folder, scratch_folder, temporary_folder
+
+# Where `stage` writes while `stage_result` is computing.
+_workspace: ContextVar[Folder | None] = ContextVar("workspace", default=None)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -14,7 +19,20 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and gives later joins a measured size.
     """
-    return _through_files(rows, scratch_folder(rows.sparkSession, "stage").path)
+    workspace = _workspace.get()
+    folder = workspace / uuid4().hex if workspace else scratch_folder(rows.sparkSession, "stage")
+    return _through_files(rows, folder.path)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and remove whatever it staged on the way there."""
+    with temporary_folder(spark, "workspace") as workspace:
+        outer = _workspace.set(workspace)
+        try:
+            rows = compute()
+        finally:
+            _workspace.reset(outer)
+        return stage(rows)
 
 
 @contextmanager

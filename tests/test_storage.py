@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from leadloom.operators.staging import stage, staged
+from leadloom.operators.staging import stage, stage_result, staged
 from leadloom.storage.keyed import KeyedTable, by_hash, by_range
 from leadloom.storage.warehouse import Batch, Warehouse
 
@@ -87,3 +87,14 @@ def test_staging_uses_the_shared_folder_and_removes_only_its_own_files(spark):
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
     assert ids(kept) == [0, 1, 2]
+
+
+def test_a_staged_result_outlasts_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def compute():
+        steps.append(stage_result(spark, lambda: stage(spark.range(3))))
+        return steps[0].where("id > 0")
+
+    assert ids(stage_result(spark, compute)) == [1, 2]
+    assert not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
