@@ -13,6 +13,7 @@ Every step is stored in the shared folder. Joins read stored tables, so adaptive
 """
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from leadloom.llm.minhash import Similarity, shingle_documents, sketch_documents
 from leadloom.llm.tables import read_corpus_table
 from leadloom.operators.components import connected_components
 from leadloom.operators.skew import lookup_join
-from leadloom.operators.staging import stage
+from leadloom.operators.staging import stage, stage_result
 
 # The bitmap of wanted ids has at most this many 64-bit words, which bounds its broadcast at 16 MB of data.
 _BITMAP_WORDS = 1 << 20
@@ -37,6 +38,10 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     component. Other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    return stage_result(documents.sparkSession, partial(_groups, texts, similarity))
+
+
+def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = stage(sketch_documents(texts, similarity))
     can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     by_set = sketches.where(can_link).groupBy("fingerprint")
@@ -146,18 +151,26 @@ def _possible_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs (`a`, `b`) from different components that the prefix and position filters of PPJoin can't rule out.
 
     The component that has most of a shingle's sets is only ever probed, so its nodes are never paired with each other.
+    The filters look at nothing but a set's `size` and `rarer`, so they are applied to those two numbers, once for all
+    sets that share them. The work therefore follows the pairs that pass, not the square of a crowded shingle's sets.
     """
     entries = _rarest_shingles(sets, similarity)
     shares = entries.groupBy("shingle", "component").count().groupBy("shingle")
     main = F.max_by("component", F.struct("count", "component")).alias("main")
     contested = stage(shares.agg(main, F.count("*").alias("components")).where(F.col("components") > 1))
-    entries = stage(entries.join(contested.drop("components"), "shingle"))
-    in_main, probe = F.col("component") == F.col("main"), F.col("probe")
-    probes = entries.where(~in_main).select("shingle", F.struct("node", "component", "size", "rarer").alias("probe"))
-    at_most = F.least(F.col("size") - F.col("rarer"), probe["size"] - probe["rarer"])
-    may_link = _reaches(similarity, at_most, F.col("size") + probe["size"] - at_most)
-    pairs = lookup_join(entries, probes, ["shingle"]).where(in_main | (F.col("component") > probe["component"]))
-    return pairs.where(may_link).select(F.col("node").alias("a"), probe["node"].alias("b"))
+    entries = stage(entries.join(contested, "shingle").withColumn("probes", F.col("component") != F.col("main")))
+
+    profile, probe_profile = ["shingle", "size", "rarer"], ["shingle", "probe_size", "probe_rarer"]
+    profiles = entries.groupBy(*profile).agg(F.max("probes").alias("probes"))
+    at_most = F.least(F.col("size") - F.col("rarer"), F.col("probe_size") - F.col("probe_rarer"))
+    may_link = _reaches(similarity, at_most, F.col("size") + F.col("probe_size") - at_most)
+    probing = profiles.where("probes").select(*profile).toDF(*probe_profile)
+    passing = profiles.select(*profile).join(probing, "shingle").where(may_link)
+
+    probes = entries.where("probes").select(*profile, "node", "component").toDF(*probe_profile, "b", "own_component")
+    pairs = lookup_join(entries, stage(probes.join(passing, probe_profile)), profile)
+    once_each = ~F.col("probes") | (F.col("component") > F.col("own_component"))
+    return pairs.where(once_each).select(F.col("node").alias("a"), "b")
 
 
 def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from leadloom.llm import near_duplicates
 from leadloom.llm.minhash import CirculantMinHash, Similarity
@@ -87,6 +88,18 @@ def test_crowded_buckets_lose_no_link_and_are_not_paired_up(large_spark, monkeyp
     assert sum(compared) < 5 * len(texts)
 
 
+def test_twenty_thousand_near_copies_and_as_many_near_misses_take_linear_time(spark):
+    def filled_in(first_id: int, template: str, own_words: int):
+        own = (F.format_string(f"%d-{place}", "id") for place in range(own_words))
+        text = F.concat_ws(" ", F.lit(template), *own)
+        return spark.range(first_id, first_id + 20_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+
+    # Any two texts share 40 shingles, out of 46 in the first group and out of 48 in the second.
+    documents = filled_in(0, prose(1, 42), 3).union(filled_in(20_000, prose(2, 42), 4))
+    groups = near_duplicate_groups(documents, THREE_WORDS)
+    assert groups.where("component_id = if(doc_id < 20000, 0, doc_id)").count() == 40_000
+
+
 def test_one_document_of_each_group_stays_with_its_columns(large_spark):
     text, other = prose(1, 200), prose(2, 200)
     staying = [(1, text), (5, other), (5, prose(3, 200)), (6, None), (7, None), (8, ""), (None, text)]
