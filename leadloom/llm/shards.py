@@ -24,19 +24,23 @@ from leadloom.storage.folders import Folder
 
 COMMIT = "commit.json"
 FILE_COLUMNS = "file string, range int, part int, file_bytes bigint, sha256 string"
-_SAMPLED_KEYS_PER_RANGE = 64
+_RANGE_MEBIBYTES, _MOST_RANGES = 256, 1 << 16
+# Only sampled keys are collected: about this many per range, and about this many in all at most.
+_KEYS_PER_RANGE, _MOST_KEYS = 64, 1 << 20
 
 
 def range_cuts(sizes: DataFrame, ranges: int | None = None) -> list:
     """The keys at which to cut rows of (`key`, `bytes`) into ranges of about equal size.
 
     Keys are sampled by their hash in proportion to their bytes. Unlike `repartitionByRange`, that gives the same cuts
-    however the input is partitioned. By default, N MiB make √N ranges: 32 for 1 GiB, about 10,000 for 100 TiB.
+    however the input is partitioned. By default a range has 256 MiB, but N MiB make at least √N ranges, so that small
+    inputs are written in parallel too, and beyond 16 TiB the ranges grow rather than their number.
     """
     weight = F.coalesce("bytes", F.lit(0)).cast("bigint") + 1
     total = sizes.agg(F.sum(weight)).first()[0] or 1
-    ranges = ranges or math.ceil(math.sqrt(total / (1 << 20)))
-    step = math.ceil(total / (ranges * _SAMPLED_KEYS_PER_RANGE))
+    mebibytes = total / (1 << 20)
+    ranges = ranges or min(_MOST_RANGES, math.ceil(max(math.sqrt(mebibytes), mebibytes / _RANGE_MEBIBYTES)))
+    step = math.ceil(total / min(_MOST_KEYS, ranges * _KEYS_PER_RANGE))
     sampled = sizes.where(F.col("key").isNotNull() & (F.pmod(F.xxhash64("key"), F.lit(step)) < weight))
     sample = sorted(sampled.groupBy("key").agg(F.sum(F.greatest(weight, F.lit(step)))).collect())
     if not sample:
