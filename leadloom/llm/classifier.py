@@ -6,7 +6,7 @@ shards, each shard is learned in a task of its own, and their weights are averag
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,6 +23,11 @@ from leadloom.operators.staging import staged
 
 KEEP_FROM = 0.3
 FOLDS = 5
+# A learner holds examples with this many features in memory, which is 64 MB.
+_FEATURES_AT_ONCE = 1 << 23
+
+# The buckets and values of a text's features, and its label.
+Example = tuple[np.ndarray, np.ndarray, float]
 
 
 @dataclass(frozen=True)
@@ -87,23 +92,33 @@ class Training:
     max_examples: int = 50_000
     examples_per_shard: int = 4096
 
-    def learn(self, examples: list[tuple[np.ndarray, np.ndarray, float]], buckets: int) -> np.ndarray:
-        """The weights after FTRL updates on (buckets, values, label) in turn."""
+    def learn(self, examples: Iterable[Example], buckets: int) -> np.ndarray:
+        """The weights after an FTRL update for each example and epoch."""
         pull, squares = np.zeros(buckets), np.zeros(buckets)
 
         def leader(z: np.ndarray, n: np.ndarray) -> np.ndarray:
             """The weights that minimise the linearised losses so far plus the penalties. Most are exactly zero."""
             return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-        for _ in range(self.epochs):
-            for active, values, label in examples:
-                z, n = pull[active], squares[active]
-                weights = leader(z, n)
-                gradient = (_probability(weights @ values) - label) * values
-                squares[active] = grown = n + gradient**2
-                pull[active] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
+        for active, values, label in self._in_epochs(examples):
+            z, n = pull[active], squares[active]
+            weights = leader(z, n)
+            gradient = (_probability(weights @ values) - label) * values
+            squares[active] = grown = n + gradient**2
+            pull[active] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
         return leader(pull, squares)
 
+    def _in_epochs(self, examples: Iterable[Example]) -> Iterator[Example]:
+        """Go `epochs` times through as many examples as fit in memory, and then through the next ones."""
+        held, features = [], 0
+        for example in examples:
+            held.append(example)
+            features += len(example[0])
+            if features >= _FEATURES_AT_ONCE:
+                yield from held * self.epochs
+                held, features = [], 0
+        yield from held * self.epochs
+
 
 @dataclass(frozen=True, eq=False)
 class QualityClassifier:
@@ -136,16 +151,17 @@ def train_classifier(
     documents are each an example. With nothing to learn from, every score is 0.5. Other columns are ignored.
     """
 
-    def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = []
+    def examples_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Example]:
         for batch in text_slices(batches):
             buckets, values, offsets = features.of(batch["text"])
             for (first, end), label in zip(pairwise(offsets), batch["label"].to_pylist()):
-                examples.append((buckets[first:end], values[first:end], label))
-        if examples:
-            # The last place holds the number of examples, by which the sum over all shards is divided.
-            weighted = len(examples) * np.append(training.learn(examples, features.buckets), 1)
-            yield pa.record_batch({"bucket": np.flatnonzero(weighted), "weighted": weighted[weighted != 0]})
+                yield buckets[first:end], values[first:end], label
+
+    def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = training.learn(examples_in(batches), features.buckets)
+        # One more place counts the shards that learned anything, by which their sum is divided.
+        weights = np.append(weights, weights.any())
+        yield pa.record_batch({"bucket": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     draw = F.xxhash64("doc_id")
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
@@ -154,10 +170,10 @@ def train_classifier(
         shards = max(1, math.ceil(sample.count() / training.examples_per_shard))
         examples = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         dealt = examples.repartitionById(shards, F.pmod(draw, F.lit(shards)).cast("int"))
-        learned = dealt.sortWithinPartitions(draw, "text").mapInArrow(learn_shard, "bucket long, weighted double")
-        summed = learned.groupBy("bucket").agg(F.sum("weighted").alias("weighted")).toArrow()
+        learned = dealt.sortWithinPartitions(draw, "text").mapInArrow(learn_shard, "bucket long, weight double")
+        summed = learned.groupBy("bucket").agg(F.sum("weight").alias("weight")).toArrow()
     sums = np.zeros(features.buckets + 1)
-    sums[summed["bucket"].to_numpy()] = summed["weighted"].to_numpy()
+    sums[summed["bucket"].to_numpy()] = summed["weight"].to_numpy()
     return QualityClassifier(features, (sums[:-1] / max(1, sums[-1])).astype(np.float32))
 
 
