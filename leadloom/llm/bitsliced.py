@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import runs, slices_by_size
+from leadloom.llm.arrays import slices_by_size
 from leadloom.llm.tables import read_corpus_table
 from leadloom.operators.staging import stage
 from leadloom.session import shuffle_partitions
@@ -139,18 +139,19 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _in_blocks(
     vectors: DataFrame, scale: float, values_per_block: int, as_row: Callable[..., dict], *columns: str
 ) -> DataFrame:
-    """Quantise vectors and turn each block of (ids, matrix) into one row of binary columns."""
+    """Quantise vectors and turn each block of equally long ones, as (ids, matrix), into one row of binary columns."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            widest = max(1, batch["embedding"].value_lengths().to_numpy().max(initial=0))
-            for block in slices_by_size(batch, np.full(len(batch), widest), values_per_block):
-                quantised = np.floor(scale * block["embedding"].flatten().to_numpy())
-                if np.abs(quantised).max(initial=0) >= 2**61:
-                    raise OverflowError("Components don't fit 64 bits; quantise with a smaller scale")
-                values = np.zeros(len(block) * widest, np.int64)
-                values[runs(np.arange(len(block)) * widest, block["embedding"].value_lengths().to_numpy())] = quantised
-                yield pa.RecordBatch.from_pylist([as_row(block["vec_id"].to_numpy(), values.reshape(-1, widest))])
+            lengths = batch["embedding"].value_lengths().to_numpy()
+            for length in np.unique(lengths):
+                alike = batch.filter(lengths == length)
+                for block in slices_by_size(alike, np.full(len(alike), length), values_per_block):
+                    values = np.floor(scale * block["embedding"].flatten().to_numpy()).reshape(len(block), length)
+                    if np.abs(values).max(initial=0) >= 2**61:
+                        raise OverflowError("Components don't fit 64 bits; quantise with a smaller scale")
+                    values = values.astype(np.int64) if length else np.zeros((len(block), 1), np.int64)
+                    yield pa.RecordBatch.from_pylist([as_row(block["vec_id"].to_numpy(), values)])
 
     return vectors.mapInArrow(build, ", ".join(f"{name} binary" for name in columns))
 
