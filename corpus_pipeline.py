@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes (spark, docs, sf_dir), where `docs` is all that the stage before it kept and `sf_dir` is the data
-folder. All stages but the last return the columns of `documents`.
+folder. All stages but the last return the columns that they are given, whatever those are named. Texts are read whole,
+a null in any other column is a value like any other, repeated rows are judged one by one until deduplication leaves
+one of them, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.llm.classifier import filter_by_classifier, train_on_labels
@@ -12,7 +16,7 @@ from leadloom.llm.near_duplicates import drop_near_duplicates
 from leadloom.llm.packing import pack_documents
 from leadloom.llm.quality_rules import filter_by_rules
 from leadloom.llm.tables import read_corpus_table
-from leadloom.operators.staging import stage
+from leadloom.operators.staging import stage_result
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
     return docs
