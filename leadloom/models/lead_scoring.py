@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadloom.analytics.outcomes import lead_outcomes, on_first_day
 from leadloom.functions.text import normalize
-from leadloom.models.logistic import fit_logistic, with_probability
+from leadloom.models.logistic import FEATURE_SLOTS, fit_logistic, with_probability
 from leadloom.operators.staging import stage
 from leadloom.plans.cleaning import Dataset
 from leadloom.storage.warehouse import Warehouse
@@ -26,10 +26,10 @@ def labelled_leads(leads: DataFrame, invoices: DataFrame) -> DataFrame:
     return outcomes.select("lead_number", "lead_date", label.alias("label"), "channel", *FORM_FIELDS)
 
 
-def train_lead_model(labelled: DataFrame, today: date, warehouse: Warehouse) -> None:
+def train_lead_model(labelled: DataFrame, today: date, warehouse: Warehouse, slots: int = FEATURE_SLOTS) -> None:
     """Fit on the leads whose 30 days were over before `today`, and store the model as a new version."""
     settled = labelled.where(F.col("lead_date") < today - timedelta(days=CONVERSION_DAYS + 1))
-    model = fit_logistic(settled, ["channel", *FORM_FIELDS])
+    model = fit_logistic(settled, ["channel", *FORM_FIELDS], slots)
     warehouse.store_model(MODEL, model.save)
 
 

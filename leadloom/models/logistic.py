@@ -12,10 +12,11 @@ from leadloom.operators.staging import stage
 
 # How far, in log odds, a category is expected to lie from the average. Rare ones are pulled in accordingly.
 EFFECT_SPREAD = 0.5
-_SLOTS = 1 << 13
+# Category values are hashed into this many weights unless a caller with more of them asks for more.
+FEATURE_SLOTS = 1 << 13
 
 
-def fit_logistic(examples: DataFrame, categories: list[str]) -> PipelineModel:
+def fit_logistic(examples: DataFrame, categories: list[str], slots: int) -> PipelineModel:
     """Learn the 0/1 column `label` from category columns. Missing and unseen values have no effect.
 
     Equal examples become one weighted row first, so the iterations run over combinations instead of examples.
@@ -26,7 +27,7 @@ def fit_logistic(examples: DataFrame, categories: list[str]) -> PipelineModel:
     training = stage(stack([combinations, prior]))
     penalty = 1 / (EFFECT_SPREAD**2 * training.agg(F.sum("weight")).first()[0])
     steps = [
-        FeatureHasher(inputCols=categories, categoricalCols=categories, outputCol="features", numFeatures=_SLOTS),
+        FeatureHasher(inputCols=categories, categoricalCols=categories, outputCol="features", numFeatures=slots),
         LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4),
     ]
     return Pipeline(stages=steps).fit(training)

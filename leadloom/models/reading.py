@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadloom.analytics.messaging import message_counts, sent_messages
 from leadloom.functions.measures import or_zero
-from leadloom.models.logistic import EFFECT_SPREAD, fit_logistic, with_probability
+from leadloom.models.logistic import EFFECT_SPREAD, FEATURE_SLOTS, fit_logistic, with_probability
 from leadloom.operators.gram import gram_matrix
 from leadloom.operators.skew import lookup_join
 from leadloom.operators.staging import stage
@@ -17,22 +17,23 @@ from leadloom.plans.heatmap import SLOT, send_slot
 
 _HOURS = 24
 _SLOTS = 7 * _HOURS
-_CAMPAIGN_GROUPS = 256
 
 
-def message_read_model(messages: DataFrame, score_from: date) -> DataFrame:
+def message_read_model(
+    messages: DataFrame, score_from: date, campaign_groups: int = 256, feature_slots: int = FEATURE_SLOTS
+) -> DataFrame:
     """The chance of being read for each message sent from `score_from` on, learnt from the earlier ones.
 
     A logistic regression gives each channel, weekday and hour its odds. Campaigns enter it hashed into groups, so
     that a large one can't pass its own appeal off as that of its slot. Each recipient then shifts the odds by how
     much more they read than expected: one Newton step towards their random effect, which is a plain aggregation.
     """
-    group = F.pmod(F.xxhash64("utm_key"), _CAMPAIGN_GROUPS).alias("campaign_group")
+    group = F.pmod(F.xxhash64("utm_key"), campaign_groups).alias("campaign_group")
     label = F.col("is_read").cast("int").alias("label")
     is_new = (F.col("sent_at") >= datetime.combine(score_from, time(), UTC)).alias("is_new")
     once = stage(each_message_once(sent_messages(messages), *send_slot(), group, "channel", "phone", label, is_new))
     categories = [*SLOT, "campaign_group", "channel"]
-    model = fit_logistic(once.where(~F.col("is_new")), categories)
+    model = fit_logistic(once.where(~F.col("is_new")), categories, feature_slots)
     # The model is applied to each combination rather than each message. The hash is a key without nulls.
     setting = F.xxhash64(*categories).alias("setting")
     settings = with_probability(once.select(*categories).distinct(), model, "usual").select(setting, "usual")
