@@ -62,6 +62,7 @@ LEAD_CHANGES = _schema(
 SHEET_LINES = _schema(
     "export_id line_no tab_name exported_at line_text", export_id=_LONG, line_no=_LONG, exported_at=_TIMESTAMP
 )
+HOLDOUTS = _schema("holdout_id utm_campaign_name phone withheld_at", holdout_id=_LONG, withheld_at=_TIMESTAMP)
 
 TABLES = {
     "leads_raw": LEADS,
@@ -71,5 +72,6 @@ TABLES = {
     "message_receipts": RECEIPTS,
     "lead_changes": LEAD_CHANGES,
     "sheet_lines": SHEET_LINES,
+    "campaign_holdouts": HOLDOUTS,
 }
 TABS = {"leads": LEADS, "sends": SENDS, "invoices": INVOICES}

@@ -145,6 +145,14 @@ class _Maker(Random):
             "changed_at": self.choice([at("2025-03-31"), self.instant()]),
         }
 
+    def holdout(self, holdout_id: int) -> dict:
+        return {
+            "holdout_id": holdout_id,
+            "utm_campaign_name": self.utm(SENT_KEYS[:9]),
+            "phone": self.key(PHONES),
+            "withheld_at": self.cell([self.instant()]),
+        }
+
     def export(self, export_id: int, tab: str) -> list[dict]:
         names = TABS.get(tab, TABS["sends"]).fieldNames()
         titles = [name.replace("_", " ").title() for name in names]
@@ -184,4 +192,5 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         message_receipts=[make.receipt(number, messages) for number in range(500)],
         lead_changes=make.with_repeats([make.change(number) for number in range(300)]),
         sheet_lines=[line for number, tab in enumerate(tabs) for line in make.export(number, tab)],
+        campaign_holdouts=make.with_repeats([make.holdout(number) for number in range(150)]),
     )

@@ -131,6 +131,15 @@ def test_an_opt_out_binds_only_later_messages_on_its_channel(run):
     assert rows(report, "utm_key", "channel", "sent_count", "recipients") == [("a", "email", 1, 1)]
 
 
+def test_lift_is_measured_against_the_withheld_even_if_one_was_messaged(run):
+    held = [{"utm_campaign_name": "A", "phone": phone(person), "withheld_at": at("2025-03-01")} for person in range(4)]
+    messaged = log(*((person, "2025-03-01", {}) for person in range(3, 12)))
+    days = {3: "2025-03-02", 4: "2025-02-28", 5: "2025-03-01", 6: "2025-03-15", 7: "2025-03-28", 8: "2025-03-29"}
+    lines = [line("a", "A", 5, day, lead_phone=phone(person)) for person, day in days.items()]
+    (lift,) = run("campaign_holdout_lift", campaign_holdouts=held, message_log=messaged, invoice_raw=lines).collect()
+    assert (*lift[:6], lift.lift) == ("a", 8, 3, 4, 1, 1, 0.5) and lift.incremental_low < 0 < 1 < lift.incremental_high
+
+
 def test_sheet_exports_reach_the_dashboards_without_their_broken_lines(run):
     invoice = {20: "A", 23: "X", 24: "250", 26: "2025-03-11", 27: "Spring"}
     texts = {
