@@ -1,4 +1,6 @@
-"""How common licences announce themselves, by SPDX identifier: one-line notices, standard headers and opening terms."""
+"""How common licences announce themselves, by SPDX identifier: notices, titles, standard headers and opening terms."""
+
+PROPRIETARY = "LicenseRef-Proprietary"
 
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
@@ -20,12 +22,17 @@ _BSD_ENDORSEMENT = (
 _BSD_DISCLAIMER = (
     'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
     "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
-    "PURPOSE ARE DISCLAIMED."
+    "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, "
+    "INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF "
+    "SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY "
+    "THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING "
+    "IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 )
 
 
-def _gnu(name: str, version: str) -> tuple[str, ...]:
-    return f"Licensed under the {name}, version {version}.", _GNU_HEADER.format(name=name, version=version)
+def _gnu(name: str, version: str, issued: str) -> tuple[str, ...]:
+    header = _GNU_HEADER.format(name=name, version=version)
+    return f"Licensed under the {name}, version {version}.", f"{name} Version {version}, {issued}", header
 
 
 def _creative_commons(code: str, name: str) -> tuple[str, ...]:
@@ -34,9 +41,10 @@ def _creative_commons(code: str, name: str) -> tuple[str, ...]:
 
 
 _WORDINGS = {
-    "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3", "19 November 2007"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
@@ -51,10 +59,10 @@ _WORDINGS = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "GPL-2.0": _gnu("GNU General Public License", "2"),
-    "GPL-3.0": _gnu("GNU General Public License", "3"),
-    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
+    "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007"),
     "MIT": (
         "Licensed under the MIT License.",
         "Released under the MIT License.",
@@ -67,6 +75,7 @@ _WORDINGS = {
     ),
     "MPL-2.0": (
         "Licensed under the Mozilla Public License, version 2.0.",
+        "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
@@ -75,5 +84,5 @@ _WORDINGS = {
 
 TEMPLATES = {
     **{name: (f"SPDX-License-Identifier: {name}", *wordings) for name, wordings in _WORDINGS.items()},
-    "LicenseRef-Proprietary": ("All rights reserved.", "Copyright (c). All rights reserved."),
+    PROPRIETARY: ("All rights reserved.", "Copyright (c). All rights reserved."),
 }

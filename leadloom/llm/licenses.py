@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadloom.llm.license_templates import TEMPLATES
+from leadloom.llm.license_templates import PROPRIETARY, TEMPLATES
 from leadloom.operators.skew import lookup_join
 from leadloom.operators.staging import stage, with_computed
 
@@ -19,6 +19,7 @@ CUES = ("licen", "copyright", "rights reserved", "public domain")
 _LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 # A run of comment lines, or else a single line.
 _PASSAGE = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;).*+\n?)++|^.++"
+_BLANK_LINE = r"\n[ \t\r]*+\n"
 _TOKEN = r"[\p{L}\p{N}]++(?:\.\d++)*+"
 
 
@@ -27,10 +28,11 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row of (`doc_id`, `path`, `text`): `license`, `similarity`, `origin` and `license_path`.
 
-    Every notice in a text, wherever it stands, and the whole of a file named like LICENSE or COPYING, is compared with
-    the templates. The best match of at least `min_similarity` is the file's own licence, of origin `notice` or
-    `license_file`. A file without one takes that of the licence file in the nearest directory above it, as `inherited`.
-    A licence file that matches nothing is `NOASSERTION` and still hides those further up.
+    Every notice in a text, wherever it stands, is compared with the templates, and so is a file named like LICENSE or
+    COPYING, as a whole and by paragraph. The best match of at least `min_similarity` is the file's own licence, of
+    origin `notice` or `license_file`; "All rights reserved" precedes many licences, so it counts only by itself. A file
+    without one takes that of the licence file in the nearest directory above it, as `inherited`. A licence file that
+    matches nothing is `NOASSERTION` and still hides those further up.
 
     Ties go to the first licence by name, and between the files of a directory to the first by name. A null or empty
     text has no notice. A null path lies in no directory; empty parts of a path don't count. Every row gives one row,
@@ -38,7 +40,7 @@ def scan_licenses(
     """
     found = stage(_with_passages(files))
     passages = found.where(F.size("passages") > 0).select("wording", "passages").dropDuplicates(["wording"])
-    matches = stage(_best_matches(passages, templates).where(F.col("similarity") >= min_similarity))
+    matches = stage(_best_matches(_cosines(passages, templates).where(F.col("similarity") >= min_similarity)))
     own = lookup_join(found.drop("passages"), matches, ["wording"], "left").drop("wording")
     own = stage(own.withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))))
 
@@ -65,7 +67,8 @@ def _with_passages(files: DataFrame) -> DataFrame:
     )
     notices = F.filter(F.regexp_extract_all("text", F.lit(_PASSAGE), 0), _has_cue)
     notices = F.when(_has_cue(F.col("text")), notices).otherwise(F.array())
-    whole = F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array())
+    paragraphs = F.filter(F.split("text", _BLANK_LINE), _has_cue)
+    whole = F.when(F.col("is_license_file"), F.array_append(paragraphs, F.col("text"))).otherwise(F.array())
     found = with_computed(placed, passages=F.array_union(notices, whole)).drop("text")
     return found.withColumn("wording", F.unhex(F.sha2(F.to_json("passages"), 256)))
 
@@ -103,8 +106,8 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     return stage(terms.withColumn("weight", F.col("weight") / length).groupBy("term", "idf").agg(postings))
 
 
-def _best_matches(wordings: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The `license` and cosine `similarity` of the template that is closest to any passage of each `wording`."""
+def _cosines(wordings: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The `similarity` of each passage of a `wording` to each template that shares a term with it."""
     passages = wordings.select("wording", F.posexplode("passages").alias("passage", "text"))
     index = _template_index(wordings.sparkSession, templates)
     # The index is no larger than the templates, which the caller holds in memory.
@@ -115,9 +118,12 @@ def _best_matches(wordings: DataFrame, templates: Mapping[str, Sequence[str]]) -
     products = unit.select("wording", "passage", "value", F.inline("postings"))
     # Rounding keeps the order of summation from breaking ties.
     cosine = F.round(F.sum(F.col("value") * F.col("weight")), 9).alias("similarity")
-    cosines = products.groupBy("wording", "passage", "license", "template").agg(cosine)
-    best = F.min_by("license", F.struct(-F.col("similarity"), "license")).alias("license")
-    return cosines.groupBy("wording").agg(best, F.max("similarity").alias("similarity"))
+    return products.groupBy("wording", "passage", "license", "template").agg(cosine)
+
+
+def _best_matches(cosines: DataFrame) -> DataFrame:
+    best = F.min(F.struct(F.col("license") == PROPRIETARY, -F.col("similarity"), "license", "similarity"))
+    return cosines.groupBy("wording").agg(best.alias("best")).select("wording", "best.license", "best.similarity")
 
 
 def _inherited_by_directory(files: DataFrame) -> DataFrame:

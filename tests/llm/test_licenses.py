@@ -13,6 +13,8 @@ from tests.support import plan_of
 
 FILES = "doc_id bigint, path string, text string"
 GPL_LINE = "This work is licensed under the GNU General Public License, version 3."
+GPL_OUTLINE = "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nUse with the GNU Affero General Public License."
+BSD_TERMS = textwrap.fill(TEMPLATES["BSD-2-Clause"][-1])
 
 
 def commented(name: str, marker: str) -> str:
@@ -35,6 +37,8 @@ TREE = [
     ("p/vendored/y", "", "MIT", "inherited", "p/LICENSE"),
     ("p/odd/licence.txt", None, "NOASSERTION", "license_file", "p/odd/licence.txt"),
     ("p/odd/z", "z", "NOASSERTION", "inherited", "p/odd/licence.txt"),
+    ("r/LICENSE", f"All rights reserved.\n\n{BSD_TERMS}", "BSD-2-Clause", "license_file", "r/LICENSE"),
+    ("s/COPYING", GPL_OUTLINE, "GPL-3.0", "license_file", "s/COPYING"),
     ("q/free", prose(4, 50), None, None, None),
     ("q/spdx", "// SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause", "notice", "q/spdx"),
     ("", "ALL RIGHTS RESERVED", "LicenseRef-Proprietary", "notice", ""),
