@@ -40,7 +40,8 @@ class CurrentLeads:
     def start(self, leads: DataFrame) -> None:
         """Begin with the sheet. Its rows have no change id, so a change made at the same instant wins."""
         from_sheet = [F.lit(None).cast("bigint").alias("change_id"), F.lit(False).alias("deleted")]
-        self._leads.create(lead_latest_state(leads).select("lead_id", "lead_updated_at", *from_sheet, *_STATE))
+        latest = lead_latest_state(leads).select("lead_id", "lead_updated_at", *from_sheet, *_STATE)
+        self._leads.create(latest, keys_like=leads)
 
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Take in rows of the change feed. One that is older than what is stored has no effect."""

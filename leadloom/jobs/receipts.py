@@ -10,7 +10,7 @@ from leadloom.operators.staging import staged
 from leadloom.plans.cleaning import each_message_once
 from leadloom.sources.schemas import RECEIPTS
 from leadloom.sources.tables import read_table
-from leadloom.storage.keyed import IDS_PER_PARTITION, KeyedTable, by_range
+from leadloom.storage.keyed import KeyedTable, by_range
 from leadloom.storage.warehouse import Batch, Warehouse, no_rows
 
 # The column that each type of receipt fills. The log itself knows only the first two.
@@ -26,14 +26,14 @@ class StoredMessages:
     nor rewrites most of it. Every time is the earliest reported, which makes order and redelivery irrelevant.
     """
 
-    def __init__(self, warehouse: Warehouse, ids_per_partition: int = IDS_PER_PARTITION):
+    def __init__(self, warehouse: Warehouse, ids_per_partition: int | None = None):
         self._messages = KeyedTable(warehouse.table("messages"), by_range("message_id", ids_per_partition))
         self._rejects = KeyedTable(warehouse.table("receipt_rejects"), by_range("receipt_id", ids_per_partition))
 
     def start(self, log: DataFrame) -> None:
         """Begin with each message of the log once, and no rejects."""
         self._rejects.create(no_rows(log.sparkSession, _REJECTS))
-        self._messages.create(_as_logged(log))
+        self._messages.create(_as_logged(log), keys_like=log)
 
     def add(self, log: DataFrame, batch: Batch) -> None:
         """Append the messages of a later export that aren't stored yet."""

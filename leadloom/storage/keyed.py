@@ -9,30 +9,44 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.measures import or_zero
 from leadloom.operators.skew import lookup_join
 from leadloom.storage.warehouse import Batch, Table, partitions_of
 
-IDS_PER_PARTITION = 1 << 22
-# Ranges beyond this many share partitions with earlier ones, so that scattered ids can't make a folder each.
-_RANGES = 4096
+# A new table is cut into ranges of at least this many rows, and into at most this many ranges.
+_LEAST_ROWS, _FIRST_RANGES = 1 << 14, 1024
+# As it grows beyond this many, new ranges share partitions with old ones, so scattered ids can't make a folder each.
+_MOST_PARTITIONS = 4096
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How keys map to partitions. `size` is for a new table; a stored one keeps the size that it was begun with."""
+    """How keys map to partitions, given a size. That is chosen for a table's first rows and then stays with it."""
 
     partition_number: Callable[[int], Column]
-    size: int
+    size_for: Callable[[DataFrame], int]
 
 
-def by_range(key: Column | str, width: int = IDS_PER_PARTITION) -> Layout:
-    """For ids handed out in sequence, and for times: recent keys, which change most, lie in the same few partitions."""
-    return Layout(lambda size: F.pmod(F.call_function("div", key, F.lit(size)), _RANGES), width)
+def by_range(key: Column | str, width: int | None = None) -> Layout:
+    """For ids handed out in sequence, and for times: recent keys, which change most, lie in the same few partitions.
+
+    Give a `width` if the table will grow far beyond its first rows.
+    """
+
+    def fitted_width(rows: DataFrame) -> int:
+        lowest, highest, count = rows.agg(or_zero(F.min(key)), or_zero(F.max(key)), F.count(key)).first()
+        ranges = max(1, min(_FIRST_RANGES, count // _LEAST_ROWS))
+        return max(_LEAST_ROWS, min((highest - lowest) // ranges + 1, 2**62))
+
+    def partition_number(size: int) -> Column:
+        return F.pmod(F.call_function("div", key, F.lit(size)), _MOST_PARTITIONS)
+
+    return Layout(partition_number, lambda rows: width or fitted_width(rows))
 
 
 def by_hash(key: Column | str, buckets: int) -> Layout:
     """For keys without a useful order."""
-    return Layout(lambda size: F.pmod(F.xxhash64(key), size), buckets)
+    return Layout(lambda size: F.pmod(F.xxhash64(key), size), lambda _: buckets)
 
 
 class KeyedTable:
@@ -40,13 +54,13 @@ class KeyedTable:
         self.table = table
         self._layout = layout
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table afresh with these rows."""
-        self.table.create(rows, self._partition(self._layout.size))
+    def create(self, rows: DataFrame, keys_like: DataFrame | None = None) -> None:
+        """Start the table afresh with these rows. If they are costly, `keys_like` has the same keys more cheaply."""
+        self.table.create(rows, self._partition(rows if keys_like is None else keys_like, afresh=True))
 
     def near(self, keys: DataFrame) -> DataFrame:
         """All rows of the partitions that some keys fall into."""
-        return self.table.read(partitions_of(keys, self._partition()))
+        return self.table.read(partitions_of(keys, self._partition(keys)))
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows with one of the keys in a table of one column. Their range is pushed into the scan."""
@@ -57,14 +71,15 @@ class KeyedTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without rewriting any."""
-        self.table.append(rows, self._partition(), batch)
+        self.table.append(rows, self._partition(rows), batch)
 
     def rewrite(self, changes: DataFrame, revise: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Replace the partitions that the changes fall into by what `revise` makes of their rows."""
         if not self.table.has_applied(batch):
-            touched = partitions_of(changes, self._partition())
+            partition = self._partition(changes)
+            touched = partitions_of(changes, partition)
             stored = self.table.read(touched) if self.table.exists() else changes.limit(0)
-            self.table.replace_partitions(revise(stored), self._partition(), touched, batch)
+            self.table.replace_partitions(revise(stored), partition, touched, batch)
 
     def merge(self, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Take in changes with the table's own columns. `fold` reduces rows and changes to what they amount to."""
@@ -80,8 +95,9 @@ class KeyedTable:
 
         self.rewrite(rows, revise, batch)
 
-    def _partition(self, size: int | None = None) -> Column:
+    def _partition(self, rows: DataFrame, afresh: bool = False) -> Column:
         """Partitions are named `<number>_<size>`, which tells later jobs the size."""
-        stored_sizes = (int(name.rpartition("_")[2]) for name in self.table.version().folders)
-        size = size or next(stored_sizes, self._layout.size)
-        return F.concat(self._layout.partition_number(size).cast("string"), F.lit(f"_{size}"))
+        stored = None if afresh else next(iter(self.table.version().folders), None)
+        size = int(stored.rpartition("_")[2]) if stored else self._layout.size_for(rows)
+        number = F.coalesce(self._layout.partition_number(size).cast("string"), F.lit("null"))
+        return F.concat(number, F.lit(f"_{size}"))

@@ -24,7 +24,7 @@ def start_lead_status_counts(lead_changes: DataFrame, target: StreamTarget) -> S
     counts are never recomputed from all leads. The stored tables are the stream's only state.
     """
     counts = KeyedTable(target.warehouse.table(STATUS_COUNTS), by_hash("utm_key", target.partitions))
-    states = KeyedTable(target.warehouse.table(LEAD_STATES), by_range("lead_id"))
+    states = KeyedTable(target.warehouse.table(LEAD_STATES), by_range("lead_id", target.ids_per_partition))
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         before = states.matching(arrived.select("lead_id")) if states.table.exists() else arrived.limit(0)

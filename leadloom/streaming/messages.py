@@ -70,8 +70,8 @@ def start_click_matching(
     message is stored once in `live_click_messages`, a click lies in `live_waiting_clicks` only until its message has
     come, and a batch reads just the ranges of message ids that it mentions.
     """
-    names = (CLICK_MESSAGES, WAITING_CLICKS, CLICKS)
-    known, waiting, matched = (KeyedTable(target.warehouse.table(name), by_range("message_id")) for name in names)
+    names, by_message = (CLICK_MESSAGES, WAITING_CLICKS, CLICKS), by_range("message_id", target.ids_per_partition)
+    known, waiting, matched = (KeyedTable(target.warehouse.table(name), by_message) for name in names)
     messages = clean_messages(message_log).select("message_id", "utm_key", "channel", "sent_at")
     clicked = message_receipts.where(F.col("receipt_type") == "clicked")
     clicks = clicked.select("message_id", F.col("event_at").alias("clicked_at")).dropna()

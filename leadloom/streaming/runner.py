@@ -35,13 +35,15 @@ class StreamTarget:
 
     Without an `interval` such as "1 minute", the stream works off what has arrived and stops. `state_partitions`
     is fixed by the first start and defaults to the session's shuffle partitions. If the log repeats a message only
-    within a known time, `copies_within` (such as "30 days") lets the message counters forget older ids.
+    within a known time, `copies_within` (such as "30 days") lets the message counters forget older ids. Tables
+    that are partitioned by ranges of ids fit those to the first batch, unless `ids_per_partition` is given.
     """
 
     warehouse: Warehouse
     interval: str | None = None
     state_partitions: int | None = None
     copies_within: str | None = None
+    ids_per_partition: int | None = None
 
     @property
     def partitions(self) -> int:
