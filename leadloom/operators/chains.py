@@ -15,22 +15,22 @@ def expected_visits(moves: DataFrame, core_states: int = 1500) -> DataFrame:
     `moves` has the `value`, a probability, of going from `source` to `target`, and must connect all states. The result
     has the same columns. It is a part of (I - Q)⁻¹, whose whole would be quadratic in the number of states.
 
-    States with few neighbours are taken out round by round, and moves through them become direct ones. A core of at
+    States with few neighbours are taken out pass by pass, and moves through them become direct ones. A core of at
     most `core_states` is inverted in one task. Then the states are put back, each from its neighbours' visits alone.
     """
     source, target, value = map(F.col, ("source", "target", "value"))
     nothing = F.lit(0.0)
     blanks = ((target, source, nothing), (source, source, nothing), (target, target, nothing))
-    links, rounds = _summed(_cells(moves, (source, target, value), *blanks)), []
+    links, passes = _summed(_cells(moves, (source, target, value), *blanks)), []
     state, stay, entering, leaving = map(F.col, ("state", "stay", "entering", "leaving"))
     while links.where(source == target).count() > core_states:
         detours = stage(_detours(links))
-        rounds.append(detours)
+        passes.append(detours)
         for end in ("source", "target"):
             links = links.join(detours.select(state.alias(end)).distinct(), end, "left_anti")
         links = _summed(links.unionByName(_cells(detours, (source, target, entering[0] * stay * leaving[1]))))
     visits = stage(_inverted(links))
-    for detours in reversed(rounds):
+    for detours in reversed(passes):
         out, back = stay * leaving[0], entering[1] * stay
         onward = ((state, target, out * value), (source, state, value * back), (state, state, out * value * back))
         unmoved = _cells(detours.select(state, stay).distinct(), (state, state, stay))
