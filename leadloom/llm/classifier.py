@@ -122,6 +122,8 @@ class Training:
 
 @dataclass(frozen=True, eq=False)
 class QualityClassifier:
+    """A trained model: one weight for each of the features' buckets."""
+
     features: Features
     weights: np.ndarray
 

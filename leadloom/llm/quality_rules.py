@@ -76,7 +76,7 @@ def adaptive_thresholds(sketches: DataFrame, rules: Rules = Rules()) -> DataFram
     )
     groups = sketches.select("lang", "source").distinct()
     offers = groups.select(group_key("lang", "source").alias("group"), F.posexplode(scopes).alias("depth", "scope"))
-    offers = offers.join(stage(by_scope), "scope")
+    offers = lookup_join(offers, stage(by_scope), ["scope"])
     sound = offers.where((F.col("documents") >= rules.min_documents) | (F.col("depth") == 0))
     return sound.groupBy("group").agg(F.max_by("limits", "depth").alias("limits"))
 

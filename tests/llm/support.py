@@ -20,8 +20,8 @@ ODD_TEXTS = (
     " \t\r\n\v\f ",
     "one",
     "Two  WORDS\n",
-    "no break   em\u0085next \x1c \0 nul",
-    "it's déjà vu, İstanbul ΟΔΟΣ 😀😀 é ́ 中文。 1,200.50",
+    "no\u00a0break \u2003 em\u0085next \x1c \0 nul",
+    "it's déjà vu, İstanbul ΟΔΟΣ 😀😀 e\u0301 \u0301 中文。 1,200.50",
     "a <|endoftext|>\n <|startoftext|> b.\n\n  c ,d'll  ",
     "x" * 3000,
 )

@@ -62,7 +62,7 @@ def test_the_sample_mix_follows_its_targets(spark, sample_dir):
 
 
 def test_a_hot_source_and_odd_rows_give_one_plan_for_any_partitioning(spark, large_spark):
-    random, sources = Random(2), ["hot"] * 6 + ["Zebra", "apple", "é", "😀", "￿", "", None]
+    random, sources = Random(2), ["hot"] * 6 + ["Zebra", "apple", "é", "😀", "\uffff", "", None]
     rows = [(number, prose(number, random.randint(1, 90)), "en", random.choice(sources)) for number in range(400)]
     rows += [(500 + number, text, None, None) for number, text in enumerate([*ODD_TEXTS, prose(1, 5000)])]
     rows += [rows[0], rows[0], (None, "no id", "en", "hot"), (600, "", "en", "wordless")]

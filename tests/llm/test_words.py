@@ -15,7 +15,7 @@ from tests.llm.support import ODD_TEXTS, frame, prose, split_words
 
 def jumbled_texts(count: int) -> list[str]:
     random = Random(1)
-    parts = [*"ab Z.,'\n\t1!é  　\u0085́ΣД中", "  ", "'s", "'ll", "<|endoftext|>", "the", "\r\n"]
+    parts = [*"ab Z.,'\n\t1!é\u00a0\u2003\u3000\u0085\u0301ΣД中", "  ", "'s", "'ll", "<|endoftext|>", "the", "\r\n"]
     return ["".join(random.choices(parts, k=random.randint(0, 14))) for _ in range(count)]
 
 
