@@ -8,6 +8,8 @@ then found from the most significant of those downwards, and only their scores a
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import slices_by_size
 from leadloom.llm.tables import read_corpus_table
+from leadloom.operators.reshape import stack
 from leadloom.operators.staging import stage
 from leadloom.session import shuffle_partitions
 
@@ -23,7 +26,7 @@ _VALUES_PER_INDEX_BLOCK, _VALUES_PER_QUERY_BLOCK = 1 << 19, 1 << 15
 # A task meets this many query blocks with this many index blocks, whatever the size of either table.
 _BLOCKS_PER_TILE = 64
 # Queries are answered together until one bitmap for each of them has this many words, which keeps sums in the cache.
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 256
 
 
 def _bitmaps(flags: np.ndarray) -> np.ndarray:
@@ -153,7 +156,9 @@ def _in_blocks(
                     values = values.astype(np.int64) if length else np.zeros((len(block), 1), np.int64)
                     yield pa.RecordBatch.from_pylist([as_row(block["vec_id"].to_numpy(), values)])
 
-    return vectors.mapInArrow(build, ", ".join(f"{name} binary" for name in columns))
+    blocks = vectors.mapInArrow(build, ", ".join(f"{name} binary" for name in columns))
+    in_task = F.monotonically_increasing_id() % (1 << 33)
+    return blocks.withColumns({"task": F.spark_partition_id(), "number_in_task": in_task})
 
 
 @dataclass(frozen=True)
@@ -188,39 +193,50 @@ class BitSlicedIndex:
         def as_row(ids: np.ndarray, values: np.ndarray) -> dict:
             return {"query_ids": ids.tobytes(), "queries": values.tobytes()}
 
-        def search_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for position in range(len(batch)):
-                    (pair,) = batch.slice(position, 1).to_pylist()
-                    ids, values = np.frombuffer(pair["query_ids"], np.int64), np.frombuffer(pair["queries"], np.int64)
-                    found = SlicedBlock.from_row(pair).search(ids, values.reshape(len(ids), -1), k)
-                    yield pa.concat_batches(list(found))
+        def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
+            for _, tile in groupby(rows, itemgetter("tile")):
+                waiting = []
+                for row in tile:
+                    if row["ids"] is None:
+                        ids = np.frombuffer(row["query_ids"], np.int64)
+                        waiting.append((ids, np.frombuffer(row["queries"], np.int64).reshape(len(ids), -1)))
+                    else:
+                        block = SlicedBlock.from_row(row)
+                        yield from (pa.concat_batches(list(block.search(*asking, k))) for asking in waiting)
 
         asked = stage(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
         # Few queries would otherwise lie in many tiny blocks, each of which has to meet every block of the index.
         values = asked.agg(F.sum(F.size("embedding"))).first()[0] or 1
         gathered = asked.coalesce(math.ceil(values / _VALUES_PER_QUERY_BLOCK))
         query_blocks = stage(_in_blocks(gathered, self.scale, _VALUES_PER_QUERY_BLOCK, as_row, "query_ids", "queries"))
-        found = _tiled(self.blocks, query_blocks).mapInArrow(search_pairs, "query_id long, vec_id long, score long")
+        found = _tiled(self.blocks, query_blocks).mapInArrow(search_tiles, "query_id long, vec_id long, score long")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _tiled(index_blocks: DataFrame, query_blocks: DataFrame) -> DataFrame:
-    """Bring every query block to every index block, in a grid of tiles of bounded size. Neither side is broadcast."""
+    """Copy the blocks into a grid, so that every query block meets every index block in exactly one `tile`.
+
+    A tile's query blocks come first. A task holds only those, and its index blocks stream past. Nothing is broadcast.
+    """
     tasks, blocks = shuffle_partitions(index_blocks.sparkSession), index_blocks.count()
     lanes = {
-        "index_lane": max(1, math.ceil(blocks / _BLOCKS_PER_TILE), min(blocks, tasks)),
+        "index_lane": max(1, math.ceil(blocks / _BLOCKS_PER_TILE), min(2 * blocks, tasks)),
         "query_lane": max(1, math.ceil(query_blocks.count() / _BLOCKS_PER_TILE)),
     }
 
     def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.hash(*rows.columns), F.lit(lanes[own])))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(lanes[other] - 1))))
-        return copied.repartition(tasks, *lanes)
-
-    queries = on_grid(query_blocks, "query_lane", "index_lane").hint("merge")
-    return on_grid(index_blocks, "index_lane", "query_lane").join(queries, list(lanes))
+        # Taking every task's first block, then every task's second and so on, fills the lanes evenly.
+        number = F.col("number_in_task") * rows.agg(F.max("task") + 1).scalar() + F.col("task")
+        placed = rows.withColumn(own, number % lanes[own])
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(lanes[other] - 1))))
+
+    both = stack([on_grid(index_blocks, "index_lane", "query_lane"), on_grid(query_blocks, "query_lane", "index_lane")])
+    tiles = both.withColumn("tile", F.col("query_lane") * lanes["index_lane"] + F.col("index_lane")).drop(*lanes)
+    shares = min(math.prod(lanes.values()), tasks)
+    dealt = tiles.repartitionById(shares, (F.col("tile") % shares).cast("int"))
+    return dealt.sortWithinPartitions("tile", F.col("ids").isNotNull())
 
 
 def run_top_inner_products(spark: SparkSession, data_dir: str, query_every: int = 50, k: int = 5) -> DataFrame:

@@ -50,7 +50,7 @@ def test_ties_and_odd_vectors_across_many_blocks_and_tiles(spark, tmp_path, monk
     data_dir = write_corpus(tmp_path, embeddings=[*odd, *vectors[::-1], *unusable])
     found = run_top_inner_products(spark, data_dir)
     assert_equals_sql(found, data_dir)
-    assert not any(node in plan_of(found) for node in ("Broadcast", "Cartesian"))
+    assert not any(node in plan_of(found) for node in ("Broadcast", "Cartesian", "Join"))
 
 
 def test_fewer_rows_than_k_and_no_rows(spark):
