@@ -2,20 +2,26 @@
 
 import json
 import os
-from itertools import batched
+from collections.abc import Iterator
+from functools import cached_property, partial
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from leadloom.llm.arrays import binary_column, offsets_of, runs, text_bytes
+from leadloom.llm.arrays import binary_column, list_column, offsets_of, text_bytes
 
 END_ID = 2
 ID_TYPE = np.dtype("<u4")
 # Words repeat more within a larger slice, so encoding takes more text at a time than other work does.
 ENCODING_SLICE_BYTES = 2 << 20
 
+_ID_LISTS = pa.list_(pa.uint32())
+_PARTS_PER_CALL = 128
+_MARKS = '.,;:!?)"*#$%&\n'
 # Split patterns that end a token at every place where `_cut_points` cuts.
 _WORD_PATTERNS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
@@ -39,16 +45,13 @@ class TextEncoder:
 
     Where the tokenizer's definition shows that no token spans two words, texts are cut into words and only words
     not seen before go to the library. Any other tokenizer gets whole texts. Broadcast the encoder: executors then
-    need no vocabulary file, and a worker's memory of at most `remembered_words` serves all of its tasks.
+    need no vocabulary file, and a worker's memory of about `memory_bytes` serves all of its tasks.
     """
 
-    _LONGEST_REMEMBERED = 64
-
-    def __init__(self, path: str | Path, remembered_words: int = 600_000):
+    def __init__(self, path: str | Path, memory_bytes: int = 32 << 20):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._remembered_words = remembered_words
-        self._known: dict[str, bytes] = {}
-        self._tokenizer: Tokenizer | None = None
+        self._memory_bytes = memory_bytes
+        self._known = pa.table({"part": pa.array([], pa.string()), "ids": pa.array([], _ID_LISTS)})
         self.by_words = _encodes_word_by_word(json.loads(self._definition))
         self.largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
 
@@ -57,43 +60,62 @@ class TextEncoder:
         data, text_offsets = text_bytes(texts)
         cuts = _cut_points(data, text_offsets) if self.by_words else np.unique(text_offsets)
         parts = binary_column(data, cuts).view(pa.string()).dictionary_encode()
-        encoded = self._encode_distinct(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        part = parts.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[runs(offsets_of(lengths)[part], lengths[part])]
-        return ids, offsets_of(lengths[part])[np.searchsorted(cuts, text_offsets)]
+        encoded = self._encode_distinct(parts.dictionary).take(parts.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)].astype(int)
 
     def encode_with_end(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """`encode`, with one more id after each text."""
         ids, offsets = self.encode(texts)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_distinct(self, parts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_padding()
-            self._tokenizer.no_truncation()
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoded = list(map(self._known.get, parts))
-        for places in batched([place for place, ids in enumerate(encoded) if ids is None], 256):
-            answers = self._tokenizer.encode_batch_fast([parts[place] for place in places], add_special_tokens=False)
-            for place, answer in zip(places, answers):
-                encoded[place] = np.array(answer.ids, ID_TYPE).tobytes()
-                # Frequent words turn up early, so a full memory simply stays as it is.
-                if len(self._known) < self._remembered_words and len(parts[place]) <= self._LONGEST_REMEMBERED:
-                    self._known[parts[place]] = encoded[place]
-        return encoded
+    def _encode_distinct(self, parts: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["part"], parts)
+        remembered, places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(parts)), places)
+        rest = pc.utf8_slice_codeunits(parts.take(new), 1)
+        is_plain = np.asarray(pc.and_(pc.starts_with(parts.take(new), " "), pc.utf8_is_alpha(rest))) & self.by_words
+        plain, other = new[is_plain], new[~is_plain]
+        ids = pa.concat_arrays([*self._encode_plain_words(parts.take(plain)), self._encode_each(parts.take(other))])
+        if self._known.nbytes < self._memory_bytes:
+            # Frequent words turn up early, so a full memory simply stays as it is.
+            learned = pa.table({"part": parts.take(np.concatenate([plain, other])), "ids": ids})
+            self._known = pa.concat_tables([self._known, learned])
+        return pa.concat_arrays([*remembered.chunks, ids]).take(np.argsort(np.concatenate([places, plain, other])))
+
+    def _encode_plain_words(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Words of a space and letters cost half as much run together, and the library tells which ids are whose."""
+        for first in range(0, len(words), _PARTS_PER_CALL):
+            some = words[first : first + _PARTS_PER_CALL]
+            answer = self._tokenizer.encode(text_bytes(some)[0].tobytes().decode(), add_special_tokens=False)
+            lengths = np.bincount(np.array(answer.word_ids, int))
+            split_as_expected = len(lengths) == len(some)
+            together = list_column(np.array(answer.ids, ID_TYPE), offsets_of(lengths))
+            yield together if split_as_expected else self._encode_each(some)
+
+    def _encode_each(self, parts: pa.Array) -> pa.Array:
+        ask = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        answers = chain.from_iterable(map(ask, batched(parts.to_pylist(), _PARTS_PER_CALL)))
+        return pa.array([answer.ids for answer in answers], _ID_LISTS)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
 
 
 def _cut_points(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Where texts end, a space follows anything but white space, or a full stop or comma follows an ASCII letter."""
+    """Where texts end, a space follows anything but white space, or one of `_MARKS` follows an ASCII letter."""
     padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
     here, back_1, back_2, back_3 = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
     # In UTF-8, all white space beyond ASCII starts with C2 and has two bytes, or with E1 to E3 and has three.
     after_visible = (back_1 > 0x20) & (back_2 != 0xC2) & ((back_3 < 0xE1) | (back_3 > 0xE3))
     after_letter = ((back_1 | 0x20) >= ord("a")) & ((back_1 | 0x20) <= ord("z"))
-    is_cut = (here == ord(" ")) & after_visible | ((here == ord(".")) | (here == ord(","))) & after_letter
+    is_mark = np.frombuffer(here.tobytes().translate(bytes(chr(byte) in _MARKS for byte in range(256))), bool)
+    is_cut = (here == ord(" ")) & after_visible | is_mark & after_letter
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
@@ -110,7 +132,8 @@ def _encodes_word_by_word(definition: dict) -> bool:
         return keeps_matches and step["pattern"].get("Regex") in _WORD_PATTERNS
 
     def stays_whole(added: dict) -> bool:
-        return not (added["lstrip"] or added["rstrip"] or added["single_word"] or set(added["content"]) & set(" .,"))
+        looks_around = added["lstrip"] or added["rstrip"] or added["single_word"]
+        return not looks_around and set(added["content"]).isdisjoint(" " + _MARKS)
 
     splitting = _steps(definition.get("pre_tokenizer"), "pretokenizers")
     return (

@@ -1,4 +1,5 @@
 import json
+import string
 from itertools import pairwise
 from random import Random
 
@@ -42,7 +43,8 @@ def test_slices_keep_every_text_whole():
 
 
 def assert_encodes_like_the_library(encoder: TextEncoder, library: Tokenizer) -> None:
-    texts = [*ODD_TEXTS, prose(1, 2000), *jumbled_texts(5000), None]
+    marked = [f"so{mark}{after} a{mark}b" for mark in string.printable for after in ("", mark, "s", "'s", "\n")]
+    texts = [*ODD_TEXTS, prose(1, 2000), *jumbled_texts(5000), *marked, None]
     expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     for _ in ("with an empty memory", "with a full one"):
         ids, offsets = encoder.encode(pa.array(texts))
@@ -51,7 +53,7 @@ def assert_encodes_like_the_library(encoder: TextEncoder, library: Tokenizer) ->
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(name):
-    encoder = TextEncoder(tokenizer_file(name), remembered_words=1000)
+    encoder = TextEncoder(tokenizer_file(name), memory_bytes=1000)
     assert encoder.by_words
     assert_encodes_like_the_library(encoder, Tokenizer.from_file(str(tokenizer_file(name))))
 
