@@ -86,15 +86,6 @@ def lookup_join(
     return _salted_join(facts, lookup, key, how, reduce(or_, hot)) if hot else facts.join(lookup, list(key), how)
 
 
-def join_keeping_lookup(facts: DataFrame, lookup: DataFrame, key: str, keys_like: DataFrame | None = None) -> DataFrame:
-    """The right outer join of `lookup_join`'s tables: a lookup row without facts appears once.
-
-    Spark can't broadcast the side that an outer join keeps, so the unmatched rows are added apart.
-    """
-    unmatched = lookup.join(facts.select(key).distinct(), key, "left_anti")
-    return lookup_join(facts, lookup, [key], keys_like=keys_like).unionByName(unmatched, allowMissingColumns=True)
-
-
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A left outer join in which either side may have hot keys. Each such key is spread on the side where it is hot."""
     hot_on_right = None if is_small(right) else hot_key_test(right, [key], skip_nulls=True)

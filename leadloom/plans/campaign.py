@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from leadloom.functions.buckets import CAMPAIGN_AGING
 from leadloom.functions.measures import bare_sale_key, money_sum, or_zero, ratio, settled, sum_where
 from leadloom.operators.reshape import labelled_rows, stack
-from leadloom.operators.skew import join_keeping_lookup, lookup_join, many_to_many_join
+from leadloom.operators.skew import lookup_join, many_to_many_join
+from leadloom.operators.staging import stage
 from leadloom.operators.tally import tally
-from leadloom.plans.activity import all_activity, invoice_activity, lead_activity
+from leadloom.plans.activity import all_activity, invoice_activity
 from leadloom.plans.cleaning import Dataset
 from leadloom.plans.funnel import engagement_sums, funnel_sql
 from leadloom.storage.warehouse import Warehouse
@@ -67,8 +68,9 @@ def campaign_aging(described: DataFrame, leads: DataFrame, invoices: DataFrame)
     as the dashboard defines it. Figures therefore repeat where keys of one master start on the same day and differ
     in another attribute; `report_reconciliation` measures by how much.
     """
-    lead_groups = _aging_groups(described, lead_activity(leads), leads).drop("revenue")
-    invoice_groups = _aging_groups(described, invoice_activity(invoices), invoices)
+    groups = stage(aging_groups(described, leads, invoices))
+    lead_groups = groups.where("is_lead").drop("is_lead", "sale", "revenue")
+    invoice_groups = groups.where("not is_lead").drop("is_lead", "lead")
     paired_on = ["master_campaign_name", "sent_date", "bucket_order"]
     of_invoices = {name: f"invoice_{name}" for name in ATTRIBUTES if name not in paired_on}
     paired = (
@@ -86,11 +88,17 @@ def campaign_aging(described: DataFrame, leads: DataFrame, invoices: DataFrame)
     )
 
 
-def _aging_groups(described: DataFrame, activity: DataFrame, sheet: DataFrame) -> DataFrame:
-    # A campaign without any row stays on the dashboard, as an empty entry of unknown age.
-    aged = join_keeping_lookup(activity.drop("channel"), described.select("utm_key", *ATTRIBUTES), "utm_key", sheet)
+def aging_groups(described: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The results per campaign attributes and bucket, on separate rows for leads (`is_lead`) and invoice lines."""
+    described = described.select("utm_key", *ATTRIBUTES)
+    activity, side = all_activity(leads, invoices).drop("channel"), ["utm_key", "is_lead"]
+    aged = lookup_join(activity, described, ["utm_key"], keys_like=[leads, invoices])
+    # A campaign without leads or without lines stays on the dashboard, as an empty entry of unknown age. An outer join
+    # would keep it too, but Spark can't broadcast the side that such a join keeps.
+    expected = described.withColumn("is_lead", F.explode(F.lit([True, False])))
+    idle = expected.join(activity.select(*side).distinct(), side, "left_anti")
     bucket = CAMPAIGN_AGING.order(F.datediff("day", "sent_date"))
-    return tally(aged.withColumn("bucket_order", bucket), [*ATTRIBUTES, "bucket_order"])
+    return tally(stack([aged, idle]).withColumn("bucket_order", bucket), [*ATTRIBUTES, "bucket_order", "is_lead"])
 
 
 def control_totals(aging: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from leadloom.operators.chains import expected_visits
 from leadloom.operators.components import connected_components
 from leadloom.operators.fuzzy import near_matches
 from leadloom.operators.gram import gram_matrix
-from leadloom.operators.skew import hot_key_test, join_keeping_lookup, lookup_join, many_to_many_join
+from leadloom.operators.skew import hot_key_test, lookup_join, many_to_many_join
 from leadloom.operators.staging import stage
 from leadloom.operators.tally import count_ids, pool, tally, tally_per_bit
 from leadloom.operators.timeline import Timeline
@@ -39,11 +39,6 @@ def test_lookup_join_equals_a_plain_join(facts, lookup, how):
     assert_same_rows(lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
-def test_keeping_the_lookup_equals_a_right_join_though_most_salts_stay_empty(facts, lookup):
-    first_task = facts.where("id < 300")
-    assert_same_rows(join_keeping_lookup(first_task, lookup, "key"), first_task.join(lookup, "key", "right"))
-
-
 def test_many_to_many_join_equals_a_left_join_whichever_side_is_hot(facts, lookup):
     for left, right in ((facts, lookup), (lookup, facts)):
         assert_same_rows(many_to_many_join(left, right, "key"), left.join(right, "key", "left"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadloom.analytics.attribution import multi_touch_attribution
 from leadloom.jobs.refresh import ANCHOR, CLEANING, MAPPING, Refresh, dashboard_waves, monthly_reports
 from leadloom.periods import AS_OF
-from leadloom.plans.campaign import campaign_aging, campaigns
+from leadloom.plans.campaign import aging_groups, campaigns
 from leadloom.plans.cleaning import Dataset, clean_campaigns, clean_invoices, clean_leads, clean_messages
 from leadloom.plans.conversion import conversion_curve
 from leadloom.plans.monthly import monthly_brand_contribution
@@ -45,7 +45,7 @@ def test_the_horizon_reaches_the_scans(stored):
 def test_aging_broadcasts_its_campaigns_and_the_curve_parses_leads_once(spark, tiny_dir):
     data = Dataset(spark, tiny_dir)
     sheets = campaigns(data.sends), data.leads, data.invoices
-    assert plan_of(campaign_aging(*sheets)).count("BroadcastHashJoin Inner BuildRight") == 2
+    assert "BroadcastHashJoin Inner BuildRight" in plan_of(aging_groups(*sheets))
     assert "leads_raw" not in plan_of(conversion_curve(*sheets))
 
 
