@@ -14,7 +14,7 @@ from leadloom.llm.warc import read_warc, run_warc_round_trip, write_warc
 from leadloom.llm.warc_records import Page, page_record, read_records
 from leadloom.storage.folders import Folder
 from tests.llm.support import answer_by_sql, frame, prose, with_clashes, write_corpus
-from tests.support import Crash, assert_same_rows
+from tests.support import Crash, assert_same_rows, plan_of
 
 # Pages made up for the test: copies on either side of 1,000 bytes, and text that imitates the format.
 ODD_PAGES = [
@@ -99,3 +99,4 @@ def test_ranges_are_even_in_bytes_though_large_rows_lie_together(spark):
     ranged = sort_into_ranges(sizes, range_cuts(sizes, 6)).groupBy(F.spark_partition_id()).agg(F.sum("bytes"))
     totals = [row[1] for row in ranged.collect()]
     assert len(totals) == 6 and max(totals) < 1.5 * min(totals)
+    assert "from_json" not in plan_of(ranged)
