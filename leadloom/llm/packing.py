@@ -26,6 +26,8 @@ from leadloom.session import shuffle_partitions
 
 # The pieces that the heuristic chooses among. This bounds a task's memory and costs one part-filled sequence each time.
 PIECES_AT_ONCE = 4096
+# The text that one task packs: enough to fill its sequences well, and little enough to sort and to do again if lost.
+LEAST_SHARE_BYTES, MOST_SHARE_BYTES = 4 << 20, 256 << 20
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, ids binary, loss_mask binary"
@@ -126,6 +128,17 @@ def _placed(pieces: tuple[_Piece, ...], limits: Limits, first_sequence: int) ->
     )
 
 
+def _count_shares(examples: DataFrame) -> int:
+    """The number of tasks follows the bytes of text, so it keeps up with long examples and with a growing corpus."""
+
+    def with_turn(total: Column, turn: Column) -> Column:
+        return total + F.zeroifnull(F.octet_length(turn["text"])) + 1
+
+    size = examples.agg(F.sum(F.aggregate("turns", F.lit(0).cast("bigint"), with_turn))).first()[0] or 1
+    worthwhile = min(shuffle_partitions(examples.sparkSession), math.ceil(size / LEAST_SHARE_BYTES))
+    return max(worthwhile, math.ceil(size / MOST_SHARE_BYTES))
+
+
 def pack_examples(
     examples: DataFrame, tokenizer: str | Path, limits: Limits = Limits(), end_id: int = END_ID
 ) -> DataFrame:
@@ -151,8 +164,8 @@ def pack_examples(
             yield placed
 
     turns = F.transform("turns", lambda turn: F.struct(turn["text"].alias("text"), turn["learn"].alias("learn")))
+    shares = _count_shares(examples)
     # Dealing rows out in turn spreads any source or run of copies evenly; sorting makes a retried task repeat itself.
-    shares = max(1, min(shuffle_partitions(spark), math.ceil(examples.count() / PIECES_AT_ONCE)))
     dealt = examples.select(F.col("doc_id").cast("bigint"), turns.alias("turns")).repartition(shares)
     pieces = dealt.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "turns").mapInArrow(pack_share, _PIECES)
     return pieces.withColumn("sequence_id", F.col("sequence_id") * shares + F.spark_partition_id())

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadloom.llm import packing
@@ -92,5 +93,15 @@ def test_the_sample_documents_are_packed_with_little_padding(spark, sample_dir,
     assert sum(map(len, ids.values())) > 0.99 * 4096 * len(sequences_within(pieces, Limits()))
 
 
+def test_few_long_texts_are_packed_by_more_tasks_than_a_shuffle_has(spark, encode, monkeypatch):
+    monkeypatch.setattr(packing, "MOST_SHARE_BYTES", 10_000)
+    text = prose(1, 2000)[:4999]
+    packed = pack_documents(frame(spark, "documents", [(number, text) for number in range(12)]).coalesce(1))
+    pieces = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(piece.task for piece in pieces) == dict.fromkeys(range(6), 2)
+    assert sorted((piece.doc_id, piece.length) for piece in pieces) == [(n, len(encode(text))) for n in range(12)]
+    sequences_within(pieces, Limits())
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(frame(spark, "documents", [])).collect() == []
