@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom.cli import run_command
 from leadloom.llm.bitsliced import run_top_inner_products
 from leadloom.llm.classifier import run_quality_scores
+from leadloom.llm.conversations import run_packed_conversations
 from leadloom.llm.licenses import scan_licenses
 from leadloom.llm.mixing import run_source_mix
 from leadloom.llm.near_duplicates import run_near_duplicate_groups
@@ -27,6 +28,7 @@ JOBS = (
     run_adaptive_quality_rules,
     run_license_scan,
     run_near_duplicate_groups,
+    run_packed_conversations,
     run_packed_sequences,
     run_quality_scores,
     run_source_mix,

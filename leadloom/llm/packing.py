@@ -24,6 +24,7 @@ from leadloom.llm.tables import read_corpus_table
 from leadloom.llm.tokens import ENCODING_SLICE_BYTES, END_ID, ID_TYPE, TextEncoder, tokenizer_file
 from leadloom.session import shuffle_partitions
 
+VOCABULARY = "word_bpe_49k.json"
 # The pieces that the heuristic chooses among. This bounds a task's memory and costs one part-filled sequence each time.
 PIECES_AT_ONCE = 4096
 # The text that one task packs: enough to fill its sequences well, and little enough to sort and to do again if lost.
@@ -197,7 +198,7 @@ def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataF
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack plain documents under the default limits, and add a checksum of each piece's ids."""
-    pieces = pack_examples(as_examples(documents), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    pieces = pack_examples(as_examples(documents), tokenizer_file(VOCABULARY, tokenizer_dir))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
