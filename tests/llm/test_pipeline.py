@@ -1,5 +1,8 @@
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from leadloom.operators.staging import stage
 from tests.llm.support import ODD_TEXTS, frame, prose, with_clashes, write_corpus
@@ -35,5 +38,30 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert Counter(row.doc_id for row in docs.where("start = 0").collect()) == ids["source_mixing"]
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_rules", {1: 2, 2: 1, 3: 1, None: 1}),
+        ("quality_classifier", {1: 2, 2: 1, 3: 1, 4: 1, 5: 1, None: 2}),
+        ("near_dedup", {1: 1, 3: 1, 4: 1, 5: 1, None: 2}),
+        ("source_mixing", {1: 4, 2: 2, 3: 2, None: 2}),
+        ("packing", {1: 2, 2: 1, 3: 1, 4: 1, 5: 1, None: 2}),
+    ],
+)
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_removed(spark, tmp_path, name, expected):
+    copied = (prose(1, 64), "en", "a")
+    odd = [(1, *copied), (1, *copied), (2, *copied), (None, prose(2, 64), None, "a"), (4, "", "en", "a"), (5,), ()]
+    # The null source has as many words as the other, so the mix takes it once and the other twice.
+    long = [(3, prose(3, 32_000), "en", "a"), (6, prose(6, 32_256), None, None)]
+    docs = with_clashes(frame(spark, "documents", odd + long), "row kept key count digest turns tie_break a.b")
+    docs = docs.withColumn("limits", F.create_map(F.lit("n"), "doc_id"))
+    result = stage(dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path)))
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert Counter(row.doc_id for row in result.select("doc_id").collect()) == expected | {6: 1}
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
