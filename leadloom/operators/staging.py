@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadloom.storage.folders import Folder, scratch_folder, temporary_folder
 
-# Where `stage` writes while `stage_result` is computing.
+# Where `stage` writes within a `workspace`.
 _workspace: ContextVar[Folder | None] = ContextVar("workspace", default=None)
 
 
@@ -19,20 +19,25 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and gives later joins a measured size.
     """
-    workspace = _workspace.get()
-    folder = workspace / uuid4().hex if workspace else scratch_folder(rows.sparkSession, "stage")
-    return _through_files(rows, folder.path)
+    return _through_files(rows, _new_path(rows.sparkSession))
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage what `compute` returns, and remove whatever it staged on the way there."""
-    with temporary_folder(spark, "workspace") as workspace:
-        outer = _workspace.set(workspace)
+    path = _new_path(spark)
+    with workspace(spark):
+        return _through_files(compute(), path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """What is staged within the `with` block is removed after it, so store any result before it ends."""
+    with temporary_folder(spark, "workspace") as folder:
+        outer = _workspace.set(folder)
         try:
-            rows = compute()
+            yield
         finally:
             _workspace.reset(outer)
-        return stage(rows)
 
 
 @contextmanager
@@ -42,6 +47,11 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _through_files(rows, folder.path)
 
 
+def _new_path(spark: SparkSession) -> str:
+    current = _workspace.get()
+    return (current / uuid4().hex if current else scratch_folder(spark, "stage")).path
+
+
 def _through_files(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
