@@ -7,7 +7,8 @@ shards, each shard is learned in a task of its own, and their weights are averag
 import math
 import string
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +21,9 @@ from leadloom.llm.sharing import share_model
 from leadloom.llm.tables import read_corpus_table
 from leadloom.llm.words import Words
 from leadloom.operators.staging import staged
+from leadloom.storage.warehouse import Warehouse
 
+MODEL = "quality_classifier"
 KEEP_FROM = 0.3
 FOLDS = 5
 # A learner holds examples with this many features in memory, which is 64 MB.
@@ -127,6 +130,18 @@ class QualityClassifier:
     features: Features
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """The model that `save` stored, with which further corpora are scored without their own labels."""
+        stored = spark.read.parquet(path).first().asDict()
+        weights = np.array(stored.pop("weights"), np.float32)
+        return cls(Features(**stored), weights)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the features' settings and the weights in a new folder, as one row of Parquet."""
+        stored = pa.Table.from_pylist([asdict(self.features) | {"weights": self.weights}])
+        spark.createDataFrame(stored).write.parquet(path)
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Sparse dot products with the weights, through the logistic function."""
         buckets, values, offsets = self.features.of(texts)
@@ -196,8 +211,14 @@ def filter_by_classifier(documents: DataFrame, model: QualityClassifier, keep_fr
     return documents.where(model.score(documents.sparkSession) >= keep_from)
 
 
-def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what the labelled documents call quality, and score every document for it."""
-    score = train_on_labels(spark, data_dir).score(spark).alias("score")
+def run_quality_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn what the labelled documents call quality, and score every document for it.
+
+    With `output_dir` the model is also published in that warehouse, as `quality_classifier`.
+    """
+    model = train_on_labels(spark, data_dir)
+    if output_dir:
+        Warehouse(spark, output_dir).store_model(MODEL, partial(model.save, spark))
+    score = model.score(spark).alias("score")
     scored = read_corpus_table(spark, data_dir, "documents").select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))

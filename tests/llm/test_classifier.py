@@ -4,7 +4,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from leadloom.llm.classifier import Features, Training, filter_by_classifier, run_quality_scores, train_classifier
+from leadloom.llm.classifier import (
+    MODEL,
+    Features,
+    QualityClassifier,
+    Training,
+    filter_by_classifier,
+    run_quality_scores,
+    train_classifier,
+)
+from leadloom.llm.tables import read_corpus_table
 from tests.llm.support import ODD_TEXTS, frame, prose, stored_rows, with_clashes, write_corpus
 
 LABELS = "doc_id bigint, label int"
@@ -67,3 +76,10 @@ def test_held_out_labels_are_predicted_but_never_read(spark, sample_dir, tmp_pat
     texts = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
     again = run_quality_scores(spark, write_corpus(tmp_path, documents=texts, labels=flipped))
     assert {row.doc_id: row for row in again.collect()} == scored
+
+
+def test_a_published_model_scores_as_the_trained_one_did(spark, tiny_dir, warehouse):
+    trained = run_quality_scores(spark, tiny_dir, warehouse.root.path).select("doc_id", "score")
+    model = QualityClassifier.load(spark, warehouse.model_path(MODEL))
+    again = read_corpus_table(spark, tiny_dir, "documents").select("doc_id", model.score(spark))
+    assert model.weights.any() and sorted(again.collect()) == sorted(trained.collect())
