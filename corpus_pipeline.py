@@ -6,8 +6,6 @@ a null in any other column is a value like any other, repeated rows are judged o
 one of them, and an empty table stays empty.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.llm.classifier import filter_by_classifier, train_on_labels
@@ -16,7 +14,8 @@ from leadloom.llm.near_duplicates import drop_near_duplicates
 from leadloom.llm.packing import pack_documents
 from leadloom.llm.quality_rules import filter_by_rules
 from leadloom.llm.tables import read_corpus_table
-from leadloom.operators.staging import stage_result
+from leadloom.operators.staging import workspace
+from leadloom.storage.warehouse import Batch, Warehouse
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +55,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next.
+
+    With `output_dir` the results stay there, as tables named after their stages, and running again after a failure
+    carries on behind the last one that was stored. Take a new folder for changed documents; one that holds the results
+    of another data folder is refused.
+    """
+    warehouse, corpus = Warehouse(spark, output_dir), Batch(str(sf_dir).rstrip("/"))
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
+    for name, apply in STAGES:
+        table = warehouse.table(name)
+        if not table.exists():
+            with workspace(spark):
+                table.replace(apply(spark, docs, sf_dir), batch=corpus)
+        elif not table.has_applied(corpus):
+            raise FileExistsError(f"{output_dir} holds the results of another data folder than {sf_dir}")
+        docs = table.read()
     return docs
