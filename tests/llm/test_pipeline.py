@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -63,5 +64,28 @@ def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_removed(spark, tmp_
     assert Counter(row.doc_id for row in result.select("doc_id").collect()) == expected | {6: 1}
 
 
+def test_a_failed_run_carries_on_behind_its_last_stored_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("drop_first")
+        return stage(docs).where("doc_id > 1")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fail_once")
+        return docs.withColumn("text", F.raise_error("lost").cast("string")) if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", fail_once)])
+    data_dir, output_dir = write_corpus(tmp_path, documents=[(1, "one"), (2, "two")]), str(tmp_path / "results")
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+    assert [row.text for row in corpus_pipeline.run(spark, data_dir, output_dir).collect()] == ["two"]
+    assert calls == ["drop_first", "fail_once", "fail_once"]
+
+    (tmp_path / "other").mkdir()
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, write_corpus(tmp_path / "other"), output_dir)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
