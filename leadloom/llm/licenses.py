@@ -1,5 +1,6 @@
 """Finding the licence of every file in a tree: from its own notice, or from the nearest licence file above it."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -13,7 +14,7 @@ from leadloom.operators.staging import stage, with_computed
 
 # What SPDX calls a licence that is there but wasn't recognised.
 UNRECOGNISED = "NOASSERTION"
-# A passage is a notice if it holds one of these, in any case.
+# A text is searched for notices if it holds one of these, in any case.
 CUES = ("licen", "copyright", "rights reserved", "public domain")
 
 _LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
@@ -28,8 +29,9 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row of (`doc_id`, `path`, `text`): `license`, `similarity`, `origin` and `license_path`.
 
-    Every notice in a text, wherever it stands, is compared with the templates, and so is a file named like LICENSE or
-    COPYING, as a whole and by paragraph. The best match of at least `min_similarity` is the file's own licence, of
+    Every notice in a text, wherever it stands, is compared with the templates. To find those that wrap, so is every run
+    of adjacent paragraphs in a text with one of the `CUES`, up to the longest template's length. A file named like
+    LICENSE or COPYING is also compared whole. The best match of at least `min_similarity` is the file's own licence, of
     origin `notice` or `license_file`; "All rights reserved" precedes many licences, so it counts only by itself. A file
     without one takes that of the licence file in the nearest directory above it, as `inherited`. A licence file that
     matches nothing is `NOASSERTION` and still hides those further up.
@@ -39,9 +41,9 @@ def scan_licenses(
     repeated or not, with nulls if nothing applies, so an empty table gives none. Other columns are ignored.
     """
     found = stage(_with_passages(files))
-    passages = found.where(F.size("passages") > 0).select("wording", "passages").dropDuplicates(["wording"])
-    matches = stage(_best_matches(_cosines(passages, templates).where(F.col("similarity") >= min_similarity)))
-    own = lookup_join(found.drop("passages"), matches, ["wording"], "left").drop("wording")
+    wordings = found.where(F.size("passages") > 0).select("wording", "passages", "text").dropDuplicates(["wording"])
+    matches = stage(_best_matches(_cosines(wordings, templates, min_similarity)))
+    own = lookup_join(found.drop("passages", "text"), matches, ["wording"], "left").drop("wording")
     own = stage(own.withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))))
 
     origin = F.when(F.col("is_license_file"), "license_file").otherwise("notice").alias("origin")
@@ -56,7 +58,7 @@ def _has_cue(text: Column) -> Column:
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
-    """Each file's place in the tree, its `passages` to compare, and a digest of those as `wording`."""
+    """Each file's place in the tree, its `passages` to compare, its `text` if that has a cue, and their digest."""
     parts, text = F.array_remove(F.split("path", "/"), ""), F.coalesce("text", F.lit(""))
     placed = files.select(
         "doc_id",
@@ -66,19 +68,73 @@ def _with_passages(files: DataFrame) -> DataFrame:
         F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
     )
     notices = F.filter(F.regexp_extract_all("text", F.lit(_PASSAGE), 0), _has_cue)
-    notices = F.when(_has_cue(F.col("text")), notices).otherwise(F.array())
     paragraphs = F.filter(F.split("text", _BLANK_LINE), _has_cue)
-    whole = F.when(F.col("is_license_file"), F.array_append(paragraphs, F.col("text"))).otherwise(F.array())
-    found = with_computed(placed, passages=F.array_union(notices, whole)).drop("text")
-    return found.withColumn("wording", F.unhex(F.sha2(F.to_json("passages"), 256)))
+    notices = F.when(F.col("has_cue"), F.concat(notices, paragraphs)).otherwise(F.array())
+    whole = F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array())
+    cued = with_computed(placed, has_cue=_has_cue(F.col("text")))
+    found = with_computed(cued, passages=F.array_union(notices, whole), text=F.when(F.col("has_cue"), F.col("text")))
+    return found.drop("has_cue").withColumn("wording", F.unhex(F.sha2(F.to_json(F.struct("passages", "text")), 256)))
 
 
-def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
-    """The words and word pairs of each `text` as `term`, with 1 + ln(count) as `tf`."""
-    words = F.col("words")
-    pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
-    split = with_computed(texts, words=F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0))
-    terms = split.select(*key, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
+
+
+def _pairs(words: Column) -> Column:
+    return F.array_compact(F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1))))
+
+
+def _paragraphs(wordings: DataFrame, known: list[str]) -> DataFrame:
+    """The `words` of each `paragraph` of a `text`, with none left out.
+
+    A paragraph ends at a line without words, such as a bare comment marker. A header may also touch the code or prose
+    around it, so one ends too where lines with a cue or a `known` word pair meet lines with neither.
+    """
+    lines = wordings.select("wording", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = with_computed(lines, words=_words(F.col("text")))
+    familiar = _has_cue(F.col("text")) | F.exists(_pairs(F.col("words")), lambda pair: pair.isin(known))
+    lines = lines.where(F.size("words") > 0).select("wording", "line", "words", familiar.alias("familiar"))
+    in_order = Window.partitionBy("wording").orderBy("line")
+    after_gap = F.lag("line").over(in_order) != F.col("line") - 1
+    lines = lines.withColumn("opens", after_gap | (F.lag("familiar").over(in_order) != F.col("familiar")))
+    lines = lines.withColumn("paragraph", F.count_if("opens").over(in_order))
+    words = F.flatten(F.sort_array(F.collect_list(F.struct("line", "words")))["words"])
+    return lines.groupBy("wording", "paragraph").agg(words.alias("words"))
+
+
+def _runs(paragraphs: DataFrame, longest: int) -> DataFrame:
+    """Each paragraph as a `passage`, alone and with one more after another until they have `longest` words or more."""
+    text = Window.partitionBy("wording")
+    placed = paragraphs.withColumn("start", F.sum(F.size("words")).over(text.orderBy("paragraph")) - F.size("words"))
+    placed = placed.withColumn("run", F.collect_list("words").over(text.orderBy("start").rangeBetween(0, longest - 1)))
+    runs = placed.withColumn("taken", F.explode(F.sequence(F.lit(1), F.size("run"))))
+    runs = with_computed(runs, passage=F.struct("start", "taken"), words=F.flatten(F.slice("run", 1, F.col("taken"))))
+    return runs.select("wording", "passage", "words")
+
+
+def _with_terms(passages: DataFrame) -> DataFrame:
+    """Replace `words` by `terms`: the words and word pairs."""
+    return with_computed(passages, terms=F.concat("words", _pairs(F.col("words")))).drop("words")
+
+
+def _may_reach(min_similarity: float, known: list[str]) -> Column:
+    """False only if the `terms` can't be so similar to any template, which spares most passages the shuffles.
+
+    A cosine is at most the share of the vector's length that lies on `known` terms. In units of the highest IDF, each
+    other term adds 1 or more to the squared length, and a known one that occurs n times at most (1 + ln n)² < 4n / e.
+    """
+    shared = F.filter("terms", lambda term: term.isin(known))
+
+    def suffices(shared: Column) -> Column:
+        at_most = 4 / math.e * F.size(shared)
+        return at_most >= max(min_similarity, 0) ** 2 * (at_most + F.size(F.array_except("terms", shared)))
+
+    return F.exists(F.array(shared), suffices)
+
+
+def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
+    """Each `term` among the `terms` of a passage, with 1 + ln(count) as `tf`."""
+    terms = passages.select(*key, F.explode("terms").alias("term"))
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -86,11 +142,8 @@ def _idf(licenses: int, having_term: Column) -> Column:
     return 1 + F.log((1 + licenses) / (1 + having_term))
 
 
-def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each `term` of the templates with its `idf` and `postings`, its weights in their vectors of length one.
-
-    Rarity is measured among the licences, not in the corpus, where a popular licence would make its own name common.
-    """
+def _template_words(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The `words` of each `template` of each `license`."""
     wordings = F.array(
         *(
             F.struct(F.lit(name).alias("license"), F.lit(number).alias("template"), F.lit(text).alias("text"))
@@ -98,19 +151,39 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]])
             for number, text in enumerate(texts)
         )
     )
-    terms = _term_frequencies(spark.range(1).coalesce(1).select(F.inline(wordings)), "license", "template")
+    texts = spark.range(1).coalesce(1).select(F.inline(wordings))
+    return with_computed(texts, words=_words(F.col("text"))).drop("text")
+
+
+def _template_index(templates: DataFrame, licenses: int) -> DataFrame:
+    """Each `term` of the templates with its `idf` and `postings`, its weights in their vectors of length one.
+
+    Rarity is measured among the licences, not in the corpus, where a popular licence would make its own name common.
+    """
+    terms = _term_frequencies(_with_terms(templates), "license", "template")
     having_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    terms = terms.withColumn("idf", _idf(len(templates), having_term)).withColumn("weight", F.col("tf") * F.col("idf"))
+    terms = terms.withColumn("idf", _idf(licenses, having_term)).withColumn("weight", F.col("tf") * F.col("idf"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("license", "template")))
     postings = F.collect_list(F.struct("license", "template", "weight")).alias("postings")
     return stage(terms.withColumn("weight", F.col("weight") / length).groupBy("term", "idf").agg(postings))
 
 
-def _cosines(wordings: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The `similarity` of each passage of a `wording` to each template that shares a term with it."""
-    passages = wordings.select("wording", F.posexplode("passages").alias("passage", "text"))
-    index = _template_index(wordings.sparkSession, templates)
+def _all_passages(wordings: DataFrame, known: list[str], longest: int) -> DataFrame:
+    """The `words` of each `passage` of a `wording`: those that it lists, and the runs of its text's paragraphs."""
+    listed = wordings.select("wording", F.posexplode("passages").alias("start", "text"))
+    passage = F.struct("start", F.lit(0).alias("taken")).alias("passage")
+    listed = listed.select("wording", passage, _words(F.col("text")).alias("words"))
+    return listed.unionByName(_runs(_paragraphs(wordings, known), longest))
+
+
+def _cosines(wordings: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
+    """Each `similarity` of at least `min_similarity` between a passage of a `wording` and a template."""
+    template_words = _template_words(wordings.sparkSession, templates)
+    index = _template_index(template_words, len(templates))
     # The index is no larger than the templates, which the caller holds in memory.
+    known = [row.term for row in index.select("term").collect()]
+    longest = max(1, *(len(row.words) for row in template_words.collect()))
+    passages = _with_terms(_all_passages(wordings, known, longest)).where(_may_reach(min_similarity, known))
     terms = _term_frequencies(passages, "wording", "passage").join(F.broadcast(index), "term", "left")
     terms = terms.withColumn("value", F.col("tf") * F.coalesce("idf", _idf(len(templates), F.lit(0))))
     length = F.sqrt(F.sum(F.col("value") ** 2).over(Window.partitionBy("wording", "passage")))
@@ -118,7 +191,8 @@ def _cosines(wordings: DataFrame, templates: Mapping[str, Sequence[str]]) -> Dat
     products = unit.select("wording", "passage", "value", F.inline("postings"))
     # Rounding keeps the order of summation from breaking ties.
     cosine = F.round(F.sum(F.col("value") * F.col("weight")), 9).alias("similarity")
-    return products.groupBy("wording", "passage", "license", "template").agg(cosine)
+    cosines = products.groupBy("wording", "passage", "license", "template").agg(cosine)
+    return cosines.where(F.col("similarity") >= min_similarity)
 
 
 def _best_matches(cosines: DataFrame) -> DataFrame:

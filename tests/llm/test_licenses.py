@@ -79,6 +79,30 @@ def test_notices_win_and_other_files_inherit_from_the_nearest_licence_file(large
     assert "Python" not in plan_of(scanned)
 
 
+def test_wrapped_headers_are_scored_whole_without_a_marker_on_each_line(spark):
+    # Headers and the files around them are made up for the test.
+    layouts = [
+        '"""\n{header}\n"""\n{rest}',
+        "/* {header} */\n{rest}",
+        "{rest}\n<!--\n{header}\n-->",
+        "{rest}\n\n{header}\n\n{rest}",
+        "{rest}\n{header}\n{rest}",
+    ]
+    rows = []
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause"):
+        clauses = re.split(r" (?=\d\. |The above|TH\w+ SOFTWARE IS)", TEMPLATES[name][-1])
+        header = "\n\n".join(["Copyright 2020 Someone\nAll rights reserved.", *map(textwrap.fill, clauses)])
+        rows += [(None, name, layout.format(header=header, rest=prose(5, 600))) for layout in layouts]
+    found = scan_licenses(frame(spark, FILES, rows)).collect()
+    assert Counter(row[1:5] for row in found) == Counter((name, name, 1, "notice") for _, name, _ in rows)
+
+
+def test_a_passage_that_barely_reaches_the_threshold_is_found(spark):
+    text = f"{TEMPLATES['MIT'][-1]} {' '.join(prose(6, 100).split())}"
+    found = scan_licenses(frame(spark, FILES, [(1, "a", text)]), min_similarity=best_cosine(text) - 1e-6).first()
+    assert (found.license, found.similarity) == ("MIT", pytest.approx(best_cosine(text)))
+
+
 def test_own_templates_ties_and_a_licence_at_the_root(spark):
     files = frame(spark, FILES, [(1, "LICENSE", "house rules"), (2, "a/b", "text"), (3, None, "text")])
     found = scan_licenses(files, {"Second": ["House rules."], "First": ["House rules!"]})
