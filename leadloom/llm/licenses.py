@@ -18,8 +18,7 @@ UNRECOGNISED = "NOASSERTION"
 CUES = ("licen", "copyright", "rights reserved", "public domain")
 
 _LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
-# A run of comment lines, or else a single line.
-_PASSAGE = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;).*+\n?)++|^.++"
+_COMMENT_RUN = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;).*+\n?)++"
 _BLANK_LINE = r"\n[ \t\r]*+\n"
 _TOKEN = r"[\p{L}\p{N}]++(?:\.\d++)*+"
 
@@ -29,12 +28,13 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row of (`doc_id`, `path`, `text`): `license`, `similarity`, `origin` and `license_path`.
 
-    Every notice in a text, wherever it stands, is compared with the templates. To find those that wrap, so is every run
-    of adjacent paragraphs in a text with one of the `CUES`, up to the longest template's length. A file named like
-    LICENSE or COPYING is also compared whole. The best match of at least `min_similarity` is the file's own licence, of
-    origin `notice` or `license_file`; "All rights reserved" precedes many licences, so it counts only by itself. A file
-    without one takes that of the licence file in the nearest directory above it, as `inherited`. A licence file that
-    matches nothing is `NOASSERTION` and still hides those further up.
+    Every line, run of comment lines and paragraph with one of the `CUES` is compared with the templates, wherever it
+    stands. To find notices that wrap, so is every run of adjacent paragraphs in such a text, with or without a cue, up
+    to the longest template's length. A file named like LICENSE or COPYING is also compared whole. The best match of at
+    least `min_similarity` is the file's own licence, of origin `notice` or `license_file`; "All rights reserved"
+    precedes many licences, so it counts only by itself. A file without one takes that of the licence file in the
+    nearest directory above it, as `inherited`. A licence file that matches nothing is `NOASSERTION` and still hides
+    those further up.
 
     Ties go to the first licence by name, and between the files of a directory to the first by name. A null or empty
     text has no notice. A null path lies in no directory; empty parts of a path don't count. Every row gives one row,
@@ -67,9 +67,9 @@ def _with_passages(files: DataFrame) -> DataFrame:
         F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/").alias("directory"),
         F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
     )
-    notices = F.filter(F.regexp_extract_all("text", F.lit(_PASSAGE), 0), _has_cue)
-    paragraphs = F.filter(F.split("text", _BLANK_LINE), _has_cue)
-    notices = F.when(F.col("has_cue"), F.concat(notices, paragraphs)).otherwise(F.array())
+    comments = F.regexp_extract_all("text", F.lit(_COMMENT_RUN), 0)
+    pieces = F.concat(F.split("text", "\n"), comments, F.split("text", _BLANK_LINE))
+    notices = F.when(F.col("has_cue"), F.filter(pieces, _has_cue)).otherwise(F.array())
     whole = F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array())
     cued = with_computed(placed, has_cue=_has_cue(F.col("text")))
     found = with_computed(cued, passages=F.array_union(notices, whole), text=F.when(F.col("has_cue"), F.col("text")))

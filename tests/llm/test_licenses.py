@@ -97,6 +97,23 @@ def test_wrapped_headers_are_scored_whole_without_a_marker_on_each_line(spark):
     assert Counter(row[1:5] for row in found) == Counter((name, name, 1, "notice") for _, name, _ in rows)
 
 
+def test_a_short_notice_counts_among_other_comment_lines(spark):
+    # The files and their copyright holder are made up for the test.
+    texts = {
+        "p/LICENSE": TEMPLATES["MIT"][-1],
+        "p/a.c": "// Copyright 2020 Acme Inc.\n// SPDX-License-Identifier: GPL-2.0\nint x;",
+        "p/b.c": "/*\n * SPDX-License-Identifier: MPL-2.0\n * Copyright Acme Inc.\n * All rights reserved.\n */",
+        "q/c.py": "# Copyright (c) Acme Corporation.\r\n# Licensed under the MIT License.\r\n",
+    }
+    found = scan_licenses(frame(spark, FILES, [(None, *file) for file in texts.items()])).collect()
+    assert {row.path: row[2:5] for row in found} == {
+        "p/LICENSE": ("MIT", 1, "license_file"),
+        "p/a.c": ("GPL-2.0", 1, "notice"),
+        "p/b.c": ("MPL-2.0", 1, "notice"),
+        "q/c.py": ("MIT", 1, "notice"),
+    }
+
+
 def test_a_passage_that_barely_reaches_the_threshold_is_found(spark):
     text = f"{TEMPLATES['MIT'][-1]} {' '.join(prose(6, 100).split())}"
     found = scan_licenses(frame(spark, FILES, [(1, "a", text)]), min_similarity=best_cosine(text) - 1e-6).first()
