@@ -6,6 +6,8 @@ a null in any other column is a value like any other, repeated rows are judged o
 one of them, and an empty table stays empty.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.llm.classifier import filter_by_classifier, train_on_labels
@@ -15,7 +17,10 @@ from leadloom.llm.packing import pack_documents
 from leadloom.llm.quality_rules import filter_by_rules
 from leadloom.llm.tables import read_corpus_table
 from leadloom.operators.staging import workspace
-from leadloom.storage.warehouse import Batch, Warehouse
+from leadloom.storage.folders import Folder, scratch_folder
+
+# Names the data folder that the results beside it come from.
+_SOURCE_FILE = "_source.json"
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,18 +63,29 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next.
 
-    With `output_dir` the results stay there, as tables named after their stages, and running again after a failure
-    carries on behind the last one that was stored. Take a new folder for changed documents; one that holds the results
-    of another data folder is refused.
+    With `output_dir` the results stay there, in `<stage>/<attempt>`, and running again after a failure carries on
+    behind the last stage that has Spark's `_SUCCESS` file. Every attempt takes a new folder, so nothing is overwritten.
+    Take a new `output_dir` for changed documents; one that was used for another data folder is refused.
     """
-    warehouse, corpus = Warehouse(spark, output_dir), Batch(str(sf_dir).rstrip("/"))
     docs = read_corpus_table(spark, sf_dir, "documents")
+    results = Folder(spark, output_dir) if output_dir else scratch_folder(spark, "pipeline")
+    _claim(results, str(sf_dir).rstrip("/"))
     for name, apply in STAGES:
-        table = warehouse.table(name)
-        if not table.exists():
+        stored = _finished_attempt(results / name)
+        if stored is None:
+            stored = results / name / uuid4().hex
             with workspace(spark):
-                table.replace(apply(spark, docs, sf_dir), batch=corpus)
-        elif not table.has_applied(corpus):
-            raise FileExistsError(f"{output_dir} holds the results of another data folder than {sf_dir}")
-        docs = table.read()
+                apply(spark, docs, sf_dir).write.parquet(stored.path)
+        docs = spark.read.parquet(stored.path)
     return docs
+
+
+def _claim(results: Folder, data_dir: str) -> None:
+    if not results.holds(_SOURCE_FILE):
+        results.write_json(_SOURCE_FILE, data_dir)
+    elif results.read_json(_SOURCE_FILE) != data_dir:
+        raise FileExistsError(f"{results.path} holds the results of another data folder than {data_dir}")
+
+
+def _finished_attempt(attempts: Folder) -> Folder | None:
+    return next((attempts / name for name in attempts.names() if (attempts / name).holds("_SUCCESS")), None)

@@ -87,5 +87,17 @@ def test_a_failed_run_carries_on_behind_its_last_stored_stage(spark, tmp_path, m
         corpus_pipeline.run(spark, write_corpus(tmp_path / "other"), output_dir)
 
 
+def test_results_are_plain_parquet_and_count_only_once_marked_as_finished(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, sf_dir: docs.where("doc_id = 1"))])
+    data_dir, results = write_corpus(tmp_path, documents=[(1, "one"), (2, "two")]), tmp_path / "results"
+    corpus_pipeline.run(spark, data_dir, str(results))
+    (marker,) = results.rglob("_SUCCESS")
+    marker.unlink()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, sf_dir: docs)])
+    assert corpus_pipeline.run(spark, data_dir, str(results)).count() == 2
+    assert sorted(spark.read.parquet(str(attempt)).count() for attempt in (results / "only").iterdir()) == [1, 2]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
